@@ -1,0 +1,23 @@
+"""Running independent Spark actions side by side, so that one's last tasks do not leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_ACTIONS = 4
+
+
+def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> list[Result]:
+    """The action's results in the order of the items. The caller's job group and pool apply to all of them."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        # Each action gets its own copy of the thread's Spark properties, which running queries write to.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
