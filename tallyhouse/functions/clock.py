@@ -20,7 +20,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 @SqlRule
 def micros(time: str = "transaction_date") -> str:
     """Microseconds on the wall clock since 1970."""
-    return f"cast(cast({time} - {_EPOCH} AS decimal(19,6)) * {SECOND} AS bigint)"
+    return f"({time} - {_EPOCH}) div INTERVAL 1 MICROSECOND"
 
 
 @SqlRule

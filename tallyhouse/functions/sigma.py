@@ -20,16 +20,6 @@ MOMENTS = {
     "debit_squares": "if(amount < 0, cast(amount * amount AS decimal(28,4)), NULL)",
 }
 
-# The baseline in whole cents, measured from its truncated mean: sum = count * centre + rest. Centring keeps
-# every product below within 38 digits for up to 10^13 debits of any size.
-_SUM = "cast(debit_sum * 100 AS decimal(38,0))"
-_CENTRE = f"({_SUM} div debit_count)"
-_REST = f"({_SUM} % debit_count)"
-_CENTRED_SQUARES = (
-    "(cast(debit_squares - debit_squares % 1 AS decimal(38,0)) * 10000"
-    f" + cast(debit_squares % 1 * 10000 AS int) - {_CENTRE} * ({_SUM} + {_REST}))"
-)
-
 
 def baseline() -> list[Column]:
     """Aggregates that make a baseline from a group of transactions."""
@@ -45,7 +35,7 @@ def mean() -> str:
 @SqlRule
 def deviation() -> str:
     """The baseline's population standard deviation."""
-    variance = f"double({_CENTRED_SQUARES}) / debit_count - pow(double({_REST}) / debit_count, 2)"
+    variance = _in_centred_cents("double(b.squares) / b.n - pow(double(b.rest) / b.n, 2)")
     return f"if(debit_count > 0, sqrt({variance}) / 100, NULL)"
 
 
@@ -56,16 +46,37 @@ def is_beyond(sigmas: float = 3, amount: str = "amount") -> str:
     Floating point settles the clear cases. Only near the boundary, where rounding could tip the verdict, is
     the slower whole-number form evaluated. Null without a baseline or an amount.
     """
+    limit, tolerance = sigmas**2, 1e-12 * (1 + sigmas) ** 2
+    # (x - mean)^2 > limit * variance, divided through by the mean square so that no precision cancels out.
     mean_square = "try_divide(double(debit_squares), debit_count)"
-    margin = f"(pow({amount} - {mean.sql()}, 2) - {sigmas**2}D * ({mean_square} - pow({mean.sql()}, 2)))"
-    is_close = f"abs({margin}) <= {1e-12 * (1 + sigmas) ** 2}D * {mean_square}"
-    return f"if({is_close}, {_exactly_beyond(sigmas, amount)}, {margin} > 0)"
+    reach = f"(pow({amount} - {mean.sql()}, 2) + {limit}D * pow({mean.sql()}, 2)) / {mean_square}"
+    return f"""CASE
+        WHEN {reach} < {limit - tolerance}D THEN false
+        WHEN {reach} > {limit + tolerance}D THEN true
+        WHEN debit_count > 0 THEN {_exactly_beyond(sigmas, amount)}
+    END"""
 
 
 def _exactly_beyond(sigmas: float, amount: str) -> str:
     """With d = amount - centre and sigmas^2 = p/q: q(nd - rest)^2 > p(n * squares - rest^2), divided by n."""
     p, q = (Fraction(str(sigmas)) ** 2).as_integer_ratio()
-    distance = f"(cast({amount} * 100 AS decimal(38,0)) - {_CENTRE})"
-    whole_part = f"{q} * {distance} * (debit_count * {distance} - 2 * {_REST}) - {p} * {_CENTRED_SQUARES}"
-    rounded_up_part = f"({p + q} * {_REST} * {_REST} + debit_count - 1) div debit_count"
-    return f"{whole_part} + ({rounded_up_part}) > 0"
+    distance = f"(cast({amount} * 100 AS decimal(38,0)) - b.centre)"
+    whole_part = f"{q} * {distance} * (b.n * {distance} - 2 * b.rest) - {p} * b.squares"
+    rounded_up_part = f"({p + q} * b.rest * b.rest + b.n - 1) div b.n"
+    return _in_centred_cents(f"{whole_part} + ({rounded_up_part}) > 0")
+
+
+def _in_centred_cents(formula: str) -> str:
+    """A formula over the baseline `b` in whole cents: sum = n * centre + rest, and `squares` is about the centre.
+
+    Centring keeps every product within 38 digits for up to 10^13 debits of any size. The lambda keeps this wide
+    arithmetic out of generated code, which would otherwise grow too long for the JVM to compile.
+    """
+    total = "cast(debit_sum * 100 AS decimal(38,0))"
+    squares = "cast(floor(debit_squares) AS decimal(38,0)) * 10000 + int(debit_squares % 1 * 10000)"
+    centre, rest = f"({total} div debit_count)", f"({total} % debit_count)"
+    centred = (
+        f"struct(debit_count AS n, {centre} AS centre, {rest} AS rest,"
+        f" {squares} - {centre} * ({total} + {rest}) AS squares)"
+    )
+    return f"transform(array({centred}), b -> {formula})[0]"

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.concurrency import for_each
+from tallyhouse.concurrency import for_each
 from tallyhouse.operators.audit import column_profiles
 from tallyhouse.operators.changes import apply_defaults
 from tallyhouse.operators.constraints import mark_duplicates, mark_orphans

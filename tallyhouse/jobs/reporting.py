@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import views
-from tallyhouse.jobs.concurrency import for_each
+from tallyhouse.concurrency import for_each
 from tallyhouse.operators import cash_flow, credit, fraud, ledger, loans, segments
 from tallyhouse.operators.activity import customer_activity
 from tallyhouse.sources.bank import Bank, Warehouse

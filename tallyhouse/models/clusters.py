@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.concurrency import for_each
+from tallyhouse.concurrency import for_each
 from tallyhouse.operators.activity import with_owner
 from tallyhouse.operators.hot_keys import spread_join
 from tallyhouse.sources.scratch import cached, materialize
@@ -60,16 +60,16 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     axes = F.lit([row.merchant_category for row in most_used])
     on_axis = F.when(F.array_contains(axes, F.col("merchant_category")), F.struct("merchant_category", "share"))
     coordinates = F.transform(axes, lambda axis: F.coalesce(F.col("shares")[axis], F.lit(0.0)))
-    points = (
+    positions = (
         profiles.groupBy("customer_id")
         .agg(F.map_from_entries(F.collect_list(on_axis)).alias("shares"))
-        .select("customer_id", array_to_vector(coordinates).alias("features"))
+        .select("customer_id", coordinates.alias("position"))
         .sortWithinPartitions("customer_id")
     )
+    points = materialize(positions, "customer_positions").withColumn("features", array_to_vector("position"))
 
     def fit(start: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed + start, maxIter=60, tol=1e-3, predictionCol="cluster_no").fit(points)
 
-    with cached(points):
-        best = min(for_each(profiles.sparkSession, range(RESTARTS), fit), key=lambda model: model.summary.trainingCost)
-        return materialize(best.transform(points).select("customer_id", "cluster_no"), "cluster_members")
+    best = min(for_each(profiles.sparkSession, range(RESTARTS), fit), key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select("customer_id", "cluster_no")

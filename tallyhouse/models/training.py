@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,9 @@ class Features:
 
     def fit_probability(self, examples: DataFrame, outcome: str) -> PipelineModel:
         """Logistic regression on a boolean column."""
-        learner = LogisticRegression(labelCol="target", weightCol="weight", family="binomial", regParam=0.003)
+        learner = LogisticRegression(
+            labelCol="target", weightCol="weight", family="binomial", regParam=0.003, tol=1e-5
+        )
         return self._fit(learner, examples, outcome, prior_targets=(0.0, 1.0))
 
     def fit_value(self, examples: DataFrame, target: str, prior: float) -> PipelineModel:
@@ -66,8 +68,9 @@ class Features:
             inputs.append("x_categories")
             stages.append(CountVectorizer(inputCol="x_values", outputCol="x_categories", vocabSize=MAX_CATEGORY_VALUES))
         stages += [VectorAssembler(inputCols=inputs, outputCol="features"), learner]
-        with cached(self._encoded(weighted.unionByName(prior, allowMissingColumns=True))) as encoded:
-            return Pipeline(stages=stages).fit(encoded)
+        encoded = self._encoded(weighted.unionByName(prior, allowMissingColumns=True))
+        needed = encoded.select("target", "weight", encoded.colRegex("`x_.*`"))
+        return Pipeline(stages=stages).fit(materialize(needed.hint("rebalance"), "training_examples"))
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         numbers = [f"coalesce(double({value}), 0) AS x_{name}" for name, value in self.numeric.items()]

@@ -10,14 +10,14 @@ between the rows of one key; hashing it, unlike a random salt, sends a retried t
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tallyhouse.functions.search import count_at_most
+from pyspark.sql.types import StructField, StructType
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -39,12 +39,12 @@ _COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "m
 
 @dataclass(frozen=True)
 class Measure:
-    """A `sum`, `min` or `max` over a window frame. `other_slices` is the frame's reach beyond a slice."""
+    """A `sum`, `min` or `max` over a window frame. A slice's own result is combined with `other_slices`."""
 
     aggregate: str
     value: str
     frame: str
-    other_slices: str | None
+    other_slices: str | None = None
 
 
 def earlier(aggregate: str, value: str) -> Measure:
@@ -64,12 +64,12 @@ def so_far(aggregate: str, value: str) -> Measure:
 
 def tied(aggregate: str, value: str) -> Measure:
     """Over the group's rows at this very position."""
-    return Measure(aggregate, value, _TIED, None)
+    return Measure(aggregate, value, _TIED)
 
 
 def overall(aggregate: str, value: str) -> Measure:
     """Over the whole group."""
-    return Measure(aggregate, value, _OVERALL, _OVERALL)
+    return Measure(aggregate, value, _OVERALL)
 
 
 class _Cuts:
@@ -101,14 +101,20 @@ class _Cuts:
         """The number of pieces that the largest group needs."""
         return max(self._cuts_per_group.values()) + 1
 
-    def slice_of(self, position: str) -> str:
-        """A number that rises with the position: odd exactly on a cut, even between two."""
-        edges = [(group, cut + step) for group, cut in self.points for step in (0, 1)]
-        groups, positions = (
-            f"cast(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)" for numbers in zip(*edges)
-        )
-        row = f"named_struct('0', {self.group}, '1', {position})"
-        return count_at_most.sql(f"arrays_zip({groups}, {positions})", row, len(edges))
+    def with_slices(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """Add `_slice`, which rises with `_position` and is odd exactly on a cut, and `_shard` within it."""
+        if not self.points:
+            return rows.selectExpr("*", "0 AS _slice", "0 AS _shard")
+        edges = [{"grp": group, "pos": cut + step} for group, cut in self.points for step in (0, 1)]
+        place = f"if({self.is_hot}, struct({self.group} AS grp, _position AS pos), NULL)"
+        rows = rows.selectExpr("*", f"{place} AS _place", "0 AS _slice")
+        # A binary search that counts the edges at or before the row, unrolled to stay in generated code.
+        for bit in reversed(range(len(edges).bit_length())):
+            probes = json.dumps(edges[2**bit - 1 :: 2 ** (bit + 1)])
+            probe = f"get(from_json('{probes}', 'array<struct<grp: bigint, pos: bigint>>'), _slice)"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({probe} <= _place, 1, 0)"))
+        shard = f"if(_slice % 2 = 1, int(pmod(xxhash64({row_id}), {self.ways})), 0)"
+        return rows.selectExpr("* EXCEPT (_place)", f"{shard} AS _shard")
 
 
 class SlicedGroups:
@@ -124,33 +130,32 @@ class SlicedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: str, row_id: str):
         self._keys = list(keys)
         rows = rows.selectExpr("*", f"greatest({position}, {_FIRST_POSITION}L) AS _position")
-        self._cuts = cuts = _Cuts(rows, keys, "_position")
-        slice_no = shard_no = "0"
-        if cuts.points:
-            slice_no = f"if({cuts.is_hot}, {cuts.slice_of('_position')}, 0)"
-            shard_no = f"if(_slice % 2 = 1, int(pmod(xxhash64({row_id}), {cuts.ways})), 0)"
-        self.rows = rows.selectExpr("*", f"{slice_no} AS _slice").selectExpr("*", f"{shard_no} AS _shard")
+        self._cuts = _Cuts(rows, keys, "_position")
+        self.rows = self._cuts.with_slices(rows, row_id)
 
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure to `self.rows`, or to rows derived from them. All calls share a shuffle."""
-        window = f"PARTITION BY {', '.join(self._keys)}, _slice, _shard ORDER BY _position"
-        local = rows.selectExpr(
+        pieces = [*self._keys, "_slice", "_shard"]
+        window = f"PARTITION BY {', '.join(pieces)} ORDER BY _position"
+        # Shuffling first means that the measures' inputs are computed afterwards and do not travel.
+        local = rows.repartition(*pieces).selectExpr(
             "*", *(f"{m.aggregate}({m.value}) OVER ({window} {m.frame}) AS {name}" for name, m in measures.items())
         )
         if not self._cuts.points:
             return local
 
-        same_slice = " AND ".join(f"{key} <=> _of_{key}" for key in [*self._keys, "_slice"])
         results = []
         for name, m in measures.items():
-            complete = f"coalesce(_carried_{name}, {name})"
-            combined = _COMBINE[m.aggregate].format(f"_carried_{name}", name)
-            result = complete if m.frame == _OVERALL else f"if(_slice % 2 = 1, {complete}, {combined})"
-            results.append(f"cast({result} AS {local.schema[name].dataType.simpleString()}) AS {name}")
-        carried = F.broadcast(self._carried(rows, measures))
+            result = f"coalesce(_carried_{name}, {name})"
+            if m.other_slices:
+                combined = _COMBINE[m.aggregate].format(f"_carried_{name}", name)
+                result = f"if(_slice % 2 = 1, {result}, {_cast(combined, local.schema[name])})"
+            results.append(f"{result} AS {name}")
+        carried = F.broadcast(self._carried(rows, measures, local.schema))
+        same_slice = " AND ".join(f"{key} <=> _of_{key}" for key in [*self._keys, "_slice"])
         return local.join(carried, F.expr(same_slice), "left").selectExpr(*_quoted(rows.columns), *results)
 
-    def _carried(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+    def _carried(self, rows: DataFrame, measures: dict[str, Measure], types: StructType) -> DataFrame:
         """What each slice of a hot group cannot see for itself. At most three rows per cut."""
         totals = (
             rows.where(self._cuts.is_hot)
@@ -160,9 +165,11 @@ class SlicedGroups:
         window = f"PARTITION BY {', '.join(self._keys)} ORDER BY _slice"
         carried = []
         for name, m in measures.items():
-            on_cut = f"{m.aggregate}({name}) OVER ({window} {m.frame})"
-            between = f"{m.aggregate}({name}) OVER ({window} {m.other_slices})" if m.other_slices else "NULL"
-            carried.append(f"if(_slice % 2 = 1, {on_cut}, {between}) AS _carried_{name}")
+            value = f"{m.aggregate}({name}) OVER ({window} {m.frame})"
+            if m.frame != _OVERALL:
+                beyond = f"{m.aggregate}({name}) OVER ({window} {m.other_slices})" if m.other_slices else "NULL"
+                value = f"if(_slice % 2 = 1, {value}, {beyond})"
+            carried.append(f"{_cast(value, types[name])} AS _carried_{name}")
         return totals.selectExpr(*(f"{key} AS _of_{key}" for key in [*self._keys, "_slice"]), *carried)
 
 
@@ -205,5 +212,9 @@ def _slice_count(spark: SparkSession) -> int:
     return min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
 
 
+def _cast(value: str, like: StructField) -> str:
+    return f"cast({value} AS {like.dataType.simpleString()})"
+
+
 def _quoted(names: Sequence[str]) -> list[str]:
     return [f"`{name}`" for name in names]

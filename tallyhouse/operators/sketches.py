@@ -70,10 +70,11 @@ def approx_busiest_accounts(transactions: DataFrame, min_share: float = 0.001) -
     tracked = math.ceil(14 / min_share)
     return (
         transactions.where("account_id IS NOT NULL")
-        .select("account_id")
-        .withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS)
+        .selectExpr("account_id", f"spark_partition_id() % {_MERGE_TASKS} AS merge_task")
         .groupBy("merge_task")
         .agg(F.expr(f"approx_top_k_accumulate(account_id, {tracked}) AS sketch"), F.expr("count(*) AS seen"))
+        # Grouped, because merging no sketches at all is an error.
+        .groupBy(F.lit("ledger"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(seen) AS total_txn_count"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "total_txn_count")
         .where(f"count >= {0.75 * min_share}D * total_txn_count")

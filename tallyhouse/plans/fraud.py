@@ -10,19 +10,18 @@ from tallyhouse.sources.bank import DataFolder
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits more than three deviations from their account's mean debit, largest first."""
-    return fraud.amount_outliers(DataFolder(spark, data_dir).transactions).orderBy("amount", "transaction_id")
+    return _in_order(fraud.amount_outliers(DataFolder(spark, data_dir).transactions), "amount")
 
 
 def odd_hour_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases from one o'clock until just before five in the morning, in time order."""
-    purchases = fraud.odd_hour_purchases(DataFolder(spark, data_dir).transactions)
-    return purchases.orderBy("transaction_date", "transaction_id")
+    return _in_order(fraud.odd_hour_purchases(DataFolder(spark, data_dir).transactions), "transaction_date")
 
 
 def rapid_fire_debits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Debits within 15 minutes of the account's previous one, by account and time."""
     debits = fraud.rapid_fire_debits(DataFolder(spark, data_dir).transactions)
-    return debits.orderBy("account_id", "transaction_date", "transaction_id")
+    return _in_order(debits, "account_id", "transaction_date")
 
 
 def fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +75,12 @@ def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger with one transaction in forty rewritten as a labelled anomaly."""
     bank = DataFolder(spark, data_dir)
     return sampling.inject_anomalies(bank.transactions, bank.accounts, bank.customers)
+
+
+def _in_order(findings: DataFrame, *order: str) -> DataFrame:
+    """Sort by `order`, then by id.
+
+    A sort runs the stage before it twice, first to sample the ranges. Shuffling the few findings makes that
+    stage trivial, so the search through the ledger runs once.
+    """
+    return findings.hint("rebalance", "transaction_id").orderBy(*order, "transaction_id")

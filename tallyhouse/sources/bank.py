@@ -110,6 +110,13 @@ class Warehouse(Bank):
         """Let SQL in this session name the tables and views without the namespace."""
         self.spark.catalog.setCurrentDatabase(self.namespace)
 
+    def attach(self) -> Warehouse:
+        """Enter the stored core tables in the catalog, for a session whose catalog does not outlive it."""
+        for table in schemas.BANK_TABLES:
+            if self.stored(table.name).exists():
+                self._publish(table.name, self.stored(table.name))
+        return self
+
     def read(self, name: str) -> DataFrame:
         """A table or view, by its name in the namespace."""
         return self.spark.table(f"{self.namespace}.{name}")
