@@ -10,7 +10,7 @@ from tallyhouse.operators import changes
 from tallyhouse.operators.activity import with_account
 from tallyhouse.operators.cash_flow import summed_flow_totals, with_net
 from tallyhouse.operators.fraud import fraud_flags
-from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.schemas import CORRECTIONS, TRANSACTIONS
 from tallyhouse.sources.scratch import cached, materialize
 from tallyhouse.sources.stored import StoredTable
 
@@ -27,9 +27,12 @@ def book_new_loans(book: StoredTable, loans: DataFrame, new_loans: DataFrame) ->
 
 
 def merge_ledger_corrections(ledger: StoredTable, transactions: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Apply corrections to the stored ledger, which starts as `transactions`, and return it."""
+    """Apply corrections to the stored ledger, which starts as `transactions`, and return it.
+
+    The corrections so far are kept beside the ledger, so an older one that arrives later undoes nothing.
+    """
     present = ledger.read() if ledger.exists() else transactions
-    return ledger.replace(changes.corrected_ledger(present, corrections))
+    return ledger.replace(changes.corrected_ledger(present, _corrections_so_far(ledger, corrections)))
 
 
 def upsert_customers(table: StoredTable, customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -49,10 +52,9 @@ def refresh_monthly_cash_flow(report: StoredTable, transactions: DataFrame, corr
     kept beside the report, and a refresh adds to them just the corrected rows less the rows that they replace.
     `net_change` is what all corrections together have done to a month's net.
     """
-    uncorrected, applied = report.companion("uncorrected"), report.companion("corrections")
+    uncorrected = report.companion("uncorrected")
     uncorrected.create_if_absent(lambda: changes.monthly_flow_totals(transactions))
-    known = applied.read().unionByName(corrections) if applied.exists() else corrections
-    differences = changes.monthly_flow_changes(transactions, applied.replace(changes.final_corrections(known)))
+    differences = changes.monthly_flow_changes(transactions, _corrections_so_far(report, corrections))
     totals = (
         differences.selectExpr("*", "total_inflow - total_outflow AS net_change")
         .unionByName(uncorrected.read(), allowMissingColumns=True)
@@ -81,3 +83,9 @@ def refresh_fraud_flags(flags: StoredTable, transactions: DataFrame, arrivals: D
         new_flags = materialize(fraud_flags(histories), "refreshed_flags")
     flags.replace(new_flags.unionByName(with_account(stored, touched, "left_anti")))
     return changes.flag_changes(with_account(stored, touched, "left_semi"), new_flags)
+
+
+def _corrections_so_far(table: StoredTable, corrections: DataFrame) -> DataFrame:
+    """Add a batch to the corrections that are kept for a table, and return the final one per transaction."""
+    kept = table.companion("corrections", CORRECTIONS)
+    return kept.replace(changes.final_corrections(kept.read().unionByName(corrections)))

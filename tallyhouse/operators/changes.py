@@ -47,9 +47,8 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
     return latest_per_key(corrections, "transaction_id", "corrected_at", "correction_id")
 
 
-def corrected_ledger(transactions: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The ledger with voids removed and restatements put in, and each row's `row_state`."""
-    final = final_corrections(corrections)
+def corrected_ledger(transactions: DataFrame, final: DataFrame) -> DataFrame:
+    """The ledger after `final_corrections`: voids removed, restatements put in, and each row's `row_state`."""
     kept = transactions.join(final.select("transaction_id"), "transaction_id", "left_anti")
     superseded = transactions.join(final.select("transaction_id"), "transaction_id", "left_semi")
     restated = final.where("NOT is_void").join(

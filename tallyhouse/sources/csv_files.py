@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tallyhouse.schemas import Table
 from tallyhouse.sources import csv_format, filesystem
 from tallyhouse.sources.stored import StoredTable
 
@@ -91,6 +92,11 @@ def write_csv(rows: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE)
     return StoredTable(spark, path).replace_files(writer)
 
 
+def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The files of `write_csv` as lines for the load, each file standing for one folder's `TABLE.csv`."""
+    return read_lines(spark, folder).withColumn("file_name", F.concat("file_name", F.lit(f"/{table.name}.csv")))
+
+
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The `record`s in the files of `write_csv`, which are small enough to read whole."""
     record = r"""r'((?:[^"\r]++|"[^"]*+")++)\r\n'"""

@@ -22,6 +22,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def query(data_dir: str, sql: str) -> list[tuple]:
+    with connect(data_dir) as connection:
+        return connection.execute(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
     """Names, types and rows must agree, in any order. Returns the number of rows."""
     with connect(data_dir) as connection:
