@@ -63,14 +63,19 @@ def quarantine_of(table: Table) -> str:
 
 
 def _load_table(lines: DataFrame, table: Table, warehouse: Warehouse, tag: str) -> None:
-    with cached(parse_lines(lines, table)) as parsed:
-        linked = mark_orphans(parsed, table, warehouse.scan(table.parent)) if table.parent else parsed
-        with cached(mark_duplicates(linked, table)) as judged:
-            accepted = judged.where("fault IS NULL").select(*table.columns)
-            warehouse.write(quarantine_of(table), rejected_lines(judged), tag)
-            stored_count, accepted_count = warehouse.write(table.name, accepted, tag).count(), accepted.count()
-    if stored_count != accepted_count:
-        raise RuntimeError(f"{table.name} holds {stored_count} rows, but {accepted_count} lines were accepted")
+    parsed = parse_lines(lines, table)
+    if table.parent:
+        parsed = mark_orphans(parsed, table, warehouse.scan(table.parent))
+    with cached(parsed):
+        judged = mark_duplicates(parsed, table)
+        outputs = {
+            table.name: judged.where("fault IS NULL").select(*table.columns),
+            quarantine_of(table): rejected_lines(judged),
+        }
+        stored = for_each(warehouse.spark, outputs, lambda name: warehouse.write(name, outputs[name], tag).count())
+        data_lines = parsed.count()
+    if sum(stored) != data_lines:
+        raise RuntimeError(f"Of {data_lines} lines of {table.name}, {sum(stored)} were stored or quarantined")
 
 
 def load_folders_strictly(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -90,11 +95,11 @@ def _load_table_strictly(
     lines: DataFrame, table: Table, warehouse: Warehouse, earlier_logs: list[DataFrame]
 ) -> DataFrame:
     files = lines_of(lines, table).select("folder", "file_name").distinct()
-    with cached(parse_lines(lines, table)) as parsed:
-        linked = parsed
-        if table.parent:
-            linked = mark_orphans(parsed, table, warehouse.read(f"folder_{table.parent.name}"), ["folder"])
-        log = _file_log(files, mark_duplicates(linked, table, ["folder"]), earlier_logs)
+    parsed = parse_lines(lines, table)
+    if table.parent:
+        parsed = mark_orphans(parsed, table, warehouse.read(f"folder_{table.parent.name}"), ["folder"])
+    with cached(parsed):
+        log = _file_log(files, mark_duplicates(parsed, table, ["folder"]), earlier_logs)
         log = warehouse.stored(f"folder_{table.name}_log").replace(log)
         loaded_folders = log.where("status = 'loaded'").select("folder")
         rows = spread_join(parsed, loaded_folders, ["folder"], "line_no", "left_semi")

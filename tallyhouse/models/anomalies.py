@@ -35,11 +35,8 @@ def unsupervised_anomaly_scores(transactions: DataFrame, accounts: DataFrame, cu
     An aspect that a null makes unknown is no surprise.
     """
     entries = _with_bank_habits(materialize(_describe(transactions, accounts, customers), "anomaly_entries"))
-    entries = running(
-        entries, ["account_id", "kind"], "transaction_id", "transaction_id", own_kind=overall("sum", "1")
-    )
     history = along_accounts(
-        materialize(entries, "anomaly_entries"),
+        running(entries, ["account_id", "kind"], "transaction_id", "transaction_id", own_kind=overall("sum", "1")),
         own_count=overall("sum", "1"),
         own_sized=overall("sum", "int(excess IS NOT NULL)"),
         own_excess=overall("sum", "excess"),
@@ -91,10 +88,12 @@ def _with_bank_habits(entries: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(squares), sum(sized)) AS mean_square"),
     )
     dated = cells.where("watch IS NOT NULL")
-    watches = dated.groupBy("watch").agg((F.sum("entries") / dated.agg(F.sum("entries")).scalar()).alias("bank_watch_share"))
+    six_watches = dated.groupBy("watch").agg(
+        (F.sum("entries") / dated.agg(F.sum("entries")).scalar()).alias("bank_watch_share")
+    )
     return (
         spread_join(entries, kinds, ["kind"], "transaction_id")
-        .join(F.broadcast(watches), "watch", "left")
+        .join(F.broadcast(six_watches), "watch", "left")
         .selectExpr(
             "*",
             "size - usual_size AS excess",

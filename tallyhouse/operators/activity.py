@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
-from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.operators.hot_keys import fits_broadcast, spread_join
 
 
 def ledger_end(transactions: DataFrame) -> Column:
@@ -32,7 +32,13 @@ def account_owners(accounts: DataFrame, customers: DataFrame, *columns: str | Co
 def with_owner(
     transactions: DataFrame, accounts: DataFrame, customers: DataFrame, *columns: str | Column
 ) -> DataFrame:
-    """Transactions that have a known owner. The small tables join first, so the ledger moves once at most."""
+    """Transactions that have a known owner, with `customer_id` and the given customer columns.
+
+    Unless both lookups can be broadcast they are joined to each other first, so the ledger moves once at most.
+    """
+    holders, owners = accounts.select("account_id", "customer_id"), customers.select("customer_id", *columns)
+    if fits_broadcast(holders) and fits_broadcast(owners):
+        return transactions.join(holders, "account_id").join(owners, "customer_id")
     return with_account(transactions, account_owners(accounts, customers, *columns))
 
 

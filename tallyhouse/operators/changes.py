@@ -30,11 +30,13 @@ def unseen(arrivals: DataFrame, known: DataFrame, key: str = "transaction_id") -
     """One copy of each arriving row whose numeric key is not in `known`.
 
     Only the arrivals' range of keys is read from `known`. Keys rise with time, so Parquet statistics then skip
-    all of a large table but its tail.
+    all of a large table but its tail. That is matched against the arrivals first, so that the side which Spark
+    can broadcast is the small one.
     """
     lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
     in_range = known.select(key).where(F.col(key).between(lowest, highest))
-    return arrivals.dropDuplicates([key]).join(in_range, key, "left_anti")
+    seen = in_range.join(arrivals.select(key).distinct(), key, "left_semi")
+    return arrivals.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
 def unbooked_loans(book: DataFrame, new_loans: DataFrame) -> DataFrame:

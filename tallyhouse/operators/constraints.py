@@ -11,9 +11,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.hot_keys import overall, running, spread_join
+from tallyhouse.operators.hot_keys import spread_join
 from tallyhouse.schemas import BANK_TABLES, Table
 from tallyhouse.sources.csv_format import fault, field_rule, split_lines
+from tallyhouse.sources.scratch import materialize
 
 
 def check_types(lines: DataFrame) -> DataFrame:
@@ -103,12 +104,23 @@ def mark_orphans(parsed: DataFrame, table: Table, parents: DataFrame, scope: Seq
 
 
 def mark_duplicates(parsed: DataFrame, table: Table, scope: Sequence[str] = ()) -> DataFrame:
-    """Give a fault to each sound line whose key is on an earlier sound line of the same `scope`."""
-    place = "if(fault IS NULL, struct(file_name, line_no), NULL)"
-    scattered = "xxhash64(file_name, line_no)"
+    """Give a fault to each sound line whose key is on an earlier sound line of the same `scope`.
+
+    Only keys and places are shuffled to find the repeated keys. Those are usually few enough to broadcast.
+    """
+    key, place = [*scope, table.key], "struct(file_name, line_no)"
+    repeated = materialize(
+        parsed.where("fault IS NULL")
+        .groupBy(*key)
+        .agg(F.expr(f"min({place}) AS first_place"), F.expr("count(*) AS lines"))
+        .where("lines > 1")
+        .drop("lines"),
+        "repeated_keys",
+    )
+    is_duplicate = f"fault IS NULL AND {place} > first_place"
     return (
-        running(parsed, [*scope, table.key], scattered, "line_no", first_place=overall("min", place))
-        .withColumn("fault", F.expr(f"if({place} > first_place, {fault('duplicate_key', table.key)}, fault)"))
+        spread_join(parsed, repeated, key, "file_name, line_no", "left")
+        .withColumn("fault", F.expr(f"if({is_duplicate}, {fault('duplicate_key', table.key)}, fault)"))
         .drop("first_place")
     )
 

@@ -188,7 +188,7 @@ def spread_join(
     it, the facts of hot keys are salted and only their lookup rows are copied. Adaptive execution is no
     substitute: it does not split a join whose lookup side is an aggregate or another join on the same key.
     """
-    cuts = None if _fits_broadcast(lookup) else _Cuts(facts, keys)
+    cuts = None if fits_broadcast(lookup) else _Cuts(facts, keys)
     if cuts is None or not cuts.points:
         return facts.join(lookup, list(keys), how)
     salted = facts.selectExpr("*", f"if({cuts.is_hot}, int(pmod(xxhash64({row_id}), {cuts.ways})), 0) AS _salt")
@@ -197,7 +197,7 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

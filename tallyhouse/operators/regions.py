@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 
 from tallyhouse.functions import bands
 from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.sources.scratch import materialize
 
 
 @F.arrow_udf(StringType())
@@ -38,6 +39,7 @@ def region_spellings(customers: DataFrame) -> DataFrame:
 
 def tidy_customer_tiers(customers: DataFrame) -> DataFrame:
     """Every customer with one spelling per region, and with income tiers that have no gap."""
-    return spread_join(customers, region_spellings(customers), ["region"], "customer_id", "left").select(
+    spellings = materialize(region_spellings(customers), "region_spellings")
+    return spread_join(customers, spellings, ["region"], "customer_id", "left").select(
         "customer_id", "region", "tidy_region", bands.income_tier(contiguous=True).alias("income_tier")
     )

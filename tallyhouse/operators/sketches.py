@@ -36,15 +36,13 @@ def daily_customer_summaries(transactions: DataFrame, accounts: DataFrame, custo
 
 def approx_active_customers(summaries: DataFrame, days: int = 30) -> DataFrame:
     """Estimated active customers for each row of `daily_customer_summaries`: that day, and its trailing `days`."""
-    return (
-        summaries.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
-        .groupBy("region", F.expr("date_add(activity_date, age) AS activity_date"))
-        .agg(
-            F.expr("max(if(age = 0, txn_count, NULL)) AS txn_count"),
-            F.expr("max(if(age = 0, hll_sketch_estimate(customers), NULL)) AS active_1d"),
-            F.expr(f"hll_sketch_estimate(hll_union_agg(customers)) AS active_{days}d"),
-        )
-        .where("txn_count IS NOT NULL")
+    trailing = f"OVER (PARTITION BY region ORDER BY activity_date RANGE {days - 1} PRECEDING)"
+    return summaries.selectExpr(
+        "region",
+        "activity_date",
+        "txn_count",
+        "hll_sketch_estimate(customers) AS active_1d",
+        f"hll_sketch_estimate(hll_union_agg(customers) {trailing}) AS active_{days}d",
     )
 
 
@@ -96,7 +94,7 @@ def approx_regional_spend_percentile(
     scales = spend.groupBy("region_key").agg(
         F.expr(f"percentile_approx(cents, array({fractions}), {_QUANTILE_ACCURACY}) AS scale")
     )
-    return spread_join(spend, scales, ["region_key"], "customer_id").select(
+    return spread_join(spend, materialize(scales, "spend_scales"), ["region_key"], "customer_id").select(
         "customer_id",
         "region",
         "total_spend",

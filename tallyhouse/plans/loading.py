@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.jobs import loading
+from tallyhouse.operators import changes
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.bank import DataFolder, Warehouse
 from tallyhouse.sources.scratch import scratch_path
@@ -50,6 +51,11 @@ def strict_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("file_name", "status", "first_bad_line", "loaded_rows")
 
 
+def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newly granted loans in the shape of the loans table, with their omitted columns defaulted."""
+    return changes.apply_defaults(DataFolder(spark, data_dir).new_loans, schemas.LOANS).distinct()
+
+
 def export_bank_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four tables as CSV files, and read their records back."""
     folders = loading.export_tables(DataFolder(spark, data_dir), scratch_path(spark, "export"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SUGGESTED_SETTINGS = {
@@ -15,6 +19,8 @@ SUGGESTED_SETTINGS = {
     ),
 }
 
+_settings_lock = threading.RLock()
+
 
 def open_session(name: str = "tallyhouse") -> SparkSession:
     """The session, with each suggested setting that the cluster or `spark-submit` has not made itself."""
@@ -23,3 +29,20 @@ def open_session(name: str = "tallyhouse") -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change session settings just for a call that takes its own copy of them, such as starting a stream."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in values}
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

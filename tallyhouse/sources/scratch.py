@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import settings
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path under `spark.checkpoint.dir` that nothing else uses."""
@@ -17,7 +19,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into a scratch table, for a costly result that a lazy plan reads several times."""
+    """Compute `rows` once into a scratch table.
+
+    This is for a costly result that a lazy plan reads several times, and for a lookup whose true size Spark has
+    to know in order to decide on broadcasting it.
+    """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -26,7 +32,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions. Lineage stays, so a lost executor only costs time."""
-    rows.persist()
+    # Otherwise the cache keeps every shuffle partition, however small, and each becomes an output file.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

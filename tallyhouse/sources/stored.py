@@ -13,28 +13,29 @@ from pyspark.sql.types import StructType
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.scratch import scratch_path
 
-_FOLDER_NAME = re.compile(r"(\d{10})-(whole|added)-(\w*)-[0-9a-f]{8}")
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table that the optimizer knows to be empty."""
-    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+_FOLDER_NAME = re.compile(r"(\d{10})-from(\d+)-(\w*)-[0-9a-f]{8}")
 
 
 class _Write(NamedTuple):
+    """A finished write. It takes the place of all earlier ones whose number is at least `replaces_from`."""
+
     number: int
-    is_whole: bool
+    replaces_from: int
     tag: str
     path: str
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (f"cast(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 class StoredTable:
     """A folder with one numbered subfolder per write, which counts once Spark has marked it a success.
 
-    The table's content is its latest whole write plus the rows added since. Nothing is ever overwritten or
-    removed, so a stopped job leaves the earlier content readable, and a job may replace a table from a
-    DataFrame that reads it. There can be many readers but only one writer at a time.
+    Nothing is ever overwritten or removed, so a stopped job leaves the earlier content readable, and a job may
+    replace a table from a DataFrame that reads it. There can be many readers but only one writer at a time.
 
     A write may carry a `tag`, such as a batch number. Repeating a finished write's tag does nothing, which is
     what makes restarts safe.
@@ -60,7 +61,7 @@ class StoredTable:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(write.tag == tag for write in self._writes() if write.tag)
+        return bool(tag) and any(write.tag == tag for write in self._writes())
 
     def next_number(self) -> int:
         """The number that the next write will get, from 1."""
@@ -77,44 +78,45 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        return self._store(rows, "whole", tag)
+        return self._store(rows, tag, replaces_from=0)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add `rows`, and return them as stored."""
-        return self._store(rows, "added", tag)
+        return self._store(rows, tag)
 
     def create_if_absent(self, first_rows: Callable[[], DataFrame]) -> None:
         if not self.exists():
             self.replace(first_rows())
 
-    def compact(self) -> None:
-        """Rewrite many small additions as one whole write, to keep reads cheap."""
-        self.replace(self.read())
+    def compact(self, at_least: int = 2) -> None:
+        """Rewrite the additions since the last compaction as one, if there are that many. Older rows stay put."""
+        additions = [write for write in self._current() if write.replaces_from == write.number]
+        if len(additions) >= at_least:
+            rows = self._scan(*(write.path for write in additions))
+            self._store(rows, "", replaces_from=additions[0].number)
 
     def replace_files(self, writer: DataFrameWriter) -> str:
         """Like `replace`, for files in another format. Returns the folder that holds them."""
-        return self._save(writer, "whole", "")
+        return self._save(writer, "", replaces_from=0)
 
     def current_paths(self) -> list[str]:
         """The subfolders that make up the present content."""
-        writes = self._writes()
-        start = max((write.number for write in writes if write.is_whole), default=0)
-        return [write.path for write in writes if write.number >= start]
+        return [write.path for write in self._current()]
 
     def superseded_paths(self) -> list[str]:
-        """Subfolders of earlier content, for a retention policy to clear once no reader needs them."""
-        current = set(self.current_paths())
-        return [write.path for write in self._writes() if write.path not in current]
+        """Subfolders of earlier content, for a retention policy to clear once no reader or restart needs them."""
+        return sorted({write.path for write in self._writes()}.difference(self.current_paths()))
 
-    def _store(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    def _store(self, rows: DataFrame, tag: str, replaces_from: int | None = None) -> DataFrame:
         self._schema = rows.schema
-        return self._scan(self._save(rows.write.format("parquet"), kind, tag))
+        return self._scan(self._save(rows.write.format("parquet"), tag, replaces_from))
 
-    def _save(self, writer: DataFrameWriter, kind: str, tag: str) -> str:
+    def _save(self, writer: DataFrameWriter, tag: str, replaces_from: int | None) -> str:
         for write in self._writes():
             if tag and write.tag == tag:
                 return write.path
-        name = f"{self.next_number():010d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
+        number = self.next_number()
+        name = f"{number:010d}-from{number if replaces_from is None else replaces_from}-{tag}-{uuid.uuid4().hex[:8]}"
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/{name}")
@@ -124,11 +126,19 @@ class StoredTable:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*paths)
 
+    def _current(self) -> list[_Write]:
+        current = []
+        for write in self._writes():
+            while current and current[-1].number >= write.replaces_from:
+                current.pop()
+            current.append(write)
+        return current
+
     def _writes(self) -> list[_Write]:
         writes = []
         for name in filesystem.child_names(self.spark, self.path):
             parts, path = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
             if parts and (name in self._finished or filesystem.exists(self.spark, f"{path}/_SUCCESS")):
                 self._finished.add(name)
-                writes.append(_Write(int(parts[1]), parts[2] == "whole", parts[3], path))
+                writes.append(_Write(int(parts[1]), int(parts[2]), parts[3], path))
         return writes

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,16 +72,16 @@ class RapidFireAlerts(FeedJob):
         return placed_debits(batch)
 
     def apply(self, fresh: DataFrame, tag: str) -> None:
-        self.untimely.append(fresh.where(f"NOT ({IS_TIMELY})"), tag)
+        self.append(self.untimely, fresh.where(f"NOT ({IS_TIMELY})"), tag)
         first, last = fresh.where(IS_TIMELY).agg(F.min("transaction_date"), F.max("transaction_date")).first()
         if first is None:
             return
-        reach = timedelta(minutes=fraud_rules.MAX_GAP_MINUTES + 1)
-        is_near = f"transaction_date BETWEEN TIMESTAMP_NTZ '{first - reach}' AND TIMESTAMP_NTZ '{last + reach}'"
+        reach = f"INTERVAL {fraud_rules.MAX_GAP_MINUTES + 1} MINUTES"
+        is_near = f"transaction_date BETWEEN TIMESTAMP_NTZ '{first}' - {reach} AND TIMESTAMP_NTZ '{last}' + {reach}"
         found = fraud.rapid_fire_debits(self.journal.read().where(IS_TIMELY).where(is_near))
         raised = self.alerts.read().where(is_near)
         revised = found.join(raised, ["transaction_id", "minutes_since_last"], "left_anti")
-        self.alerts.append(revised.select(*found.columns), tag)
+        self.append(self.alerts, revised.select(*found.columns), tag)
 
     def result(self) -> DataFrame:
         alerts = self.alerts.read()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import clock, money
 from tallyhouse.functions.fraud_rules import MAX_GAP_MINUTES
@@ -13,8 +13,6 @@ from tallyhouse.sources import filesystem
 from tallyhouse.streaming.alerts import IS_TIMELY, MAX_POSTING_HOURS
 from tallyhouse.streaming.job import StreamJob
 
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-
 
 class BurstEpisodes(StreamJob):
     """One case per run of rapid-fire debits. A delayed debit can join two runs into one.
@@ -24,8 +22,12 @@ class BurstEpisodes(StreamJob):
     change it and it is written to `episodes`. Untimely debits go to `untimely`.
     """
 
+    is_stateful = True
+
     def __init__(self, feed: DataFrame, home: str, disorder_hours: int = 72):
         super().__init__(feed.sparkSession, home)
+        # Merging sessions before the shuffle means that a busy account sends few rows to its task.
+        self.settings["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
         debits = placed_debits(feed)
         self._untimely = (
             debits.where(f"NOT ({IS_TIMELY})")
@@ -54,15 +56,6 @@ class BurstEpisodes(StreamJob):
         streams = {"episodes": _episodes(self._sessions), "untimely": self._untimely}
         return {name: self.file_sink(name, stream) for name, stream in streams.items()}
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start with sessions merged before the shuffle, so that a busy account sends few rows to its task."""
-        before = self.spark.conf.get(_MERGE_BEFORE_SHUFFLE)
-        self.spark.conf.set(_MERGE_BEFORE_SHUFFLE, "true")
-        try:
-            return super().start(**trigger)
-        finally:
-            self.spark.conf.set(_MERGE_BEFORE_SHUFFLE, before)
-
     def untimely(self) -> DataFrame:
         return self.read_file_sink("untimely", self._untimely)
 
@@ -92,6 +85,8 @@ class ConfirmedFraud(StreamJob):
     `disorder_hours` out of its own time order.
     """
 
+    is_stateful = True
+
     def __init__(self, feed: DataFrame, reviews: DataFrame, home: str, days: int = 7, disorder_hours: int = 72):
         super().__init__(feed.sparkSession, home)
         delay = f"{disorder_hours + 1} hours"

@@ -35,9 +35,9 @@ class CsvIngest(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
         with cached(parse_lines(csv_files.number_lines(batch), TRANSACTIONS)) as parsed:
-            self.staging.append(_accepted(parsed), tag)
-            self.quarantine.append(rejected_lines(parsed), tag)
-            self.file_log.append(_file_log(parsed), tag)
+            self.append(self.staging, _accepted(parsed), tag)
+            self.append(self.quarantine, rejected_lines(parsed), tag)
+            self.append(self.file_log, _file_log(parsed), tag)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         transaction_files = self._located.where(F.col("file_name").endswith(f"/{TRANSACTIONS.name}.csv"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.changes import unseen
+from tallyhouse.session import settings
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.stored import StoredTable, no_rows
 
@@ -23,12 +24,18 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType, max_files: i
 class StreamJob(ABC):
     """Streaming queries whose checkpoints and tables lie together under `home`, on shared storage.
 
-    A job that is built again with the same home goes on where the last one stopped.
+    A job that is built again with the same home goes on where the last one stopped. `settings` holds session
+    settings for these queries alone.
     """
 
+    is_stateful = False
+    # Small per-batch additions to a table are merged when there are this many.
+    compact_every = 50
+
     def __init__(self, spark: SparkSession, home: str):
         self.spark = spark
         self.home = home.rstrip("/")
+        self.settings: dict[str, str] = {}
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -40,10 +47,11 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start with the given `DataStreamWriter.trigger` options, such as `processingTime="1 minute"`."""
-        return [
-            writer.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
-            for name, writer in self.writers().items()
-        ]
+        with settings(self.spark, self.settings):
+            return [
+                writer.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
+                for name, writer in self.writers().items()
+            ]
 
     def catch_up(self) -> None:
         """Process whatever has arrived, then stop."""
@@ -61,6 +69,11 @@ class StreamJob(ABC):
     def table(self, name: str, schema: StructType | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.home}/{name}", schema)
 
+    def append(self, table: StoredTable, rows: DataFrame, tag: str) -> DataFrame:
+        """Add a batch's rows to one of the job's tables, once, and return them as stored."""
+        table.compact(self.compact_every)
+        return table.append(rows, tag)
+
     def file_sink(self, name: str, stream: DataFrame) -> DataStreamWriter:
         """Append a stream to a Parquet folder, which Spark keeps exactly-once by itself."""
         return stream.writeStream.format("parquet").option("path", f"{self.home}/{name}")
@@ -98,7 +111,7 @@ class FeedJob(StreamJob):
         delivered = self.journal.read().select("transaction_id")
         if self.ledger is not None:
             delivered = delivered.union(self.ledger.select("transaction_id"))
-        self.apply(self.journal.append(unseen(self.relevant(batch), delivered), tag), tag)
+        self.apply(self.append(self.journal, unseen(self.relevant(batch), delivered), tag), tag)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"feed": self.feed.writeStream.foreachBatch(self.process_batch)}

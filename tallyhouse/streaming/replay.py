@@ -47,6 +47,9 @@ class LandingReplay:
 
 def replay(job: StreamJob, *sources: TableReplay | LandingReplay) -> DataFrame:
     """Make all deliveries, letting the job catch up after each, and return its result."""
+    # State is never repartitioned, and each partition pays a commit per batch. One per core is enough here.
+    if job.is_stateful:
+        job.settings.setdefault("spark.sql.shuffle.partitions", str(job.spark.sparkContext.defaultParallelism))
     for number in range(max(source.deliveries for source in sources)):
         for source in sources:
             source.deliver(number)
