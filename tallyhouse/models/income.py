@@ -39,7 +39,9 @@ def describe_customers(customers: DataFrame, accounts: DataFrame, transactions:
         **{f"{kind}_count": f"int({condition})" for kind, condition in _KINDS.items()},
         **{f"{kind}_log_sum": f"if({condition}, ln(abs(amount)), NULL)" for kind, condition in _KINDS.items()},
     }
-    per_account = transactions.groupBy("account_id").agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
+    per_account = transactions.groupBy("account_id").agg(
+        *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items())
+    )
     per_customer = (
         accounts.join(per_account, "account_id", "left")
         .groupBy("customer_id")

@@ -15,7 +15,7 @@ from tallyhouse.schemas import CREDIT_TYPES, DEBIT_TYPES
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """The number of rows in each named table."""
-    counts = [rows.select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count")) for name, rows in tables.items()]
+    counts = [rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name, rows in tables.items()]
     return functools.reduce(DataFrame.unionByName, counts)
 
 
@@ -47,11 +47,12 @@ def ledger_convention_audit(transactions: DataFrame, accounts: DataFrame) -> Dat
         "before_opening": f"{clock.day_of.sql()} < opened_date",
     }
     found = ", ".join(f"if({condition}, '{issue}', NULL)" for issue, condition in issues.items())
+    doubled = double_bookings(transactions).selectExpr("transaction_id", "'double_booking' AS issue", "account_id")
     return (
         with_account(transactions, accounts.selectExpr("account_id", "opened_date", "true AS is_known"), "left")
         .selectExpr("transaction_id", f"explode(array({found})) AS issue", "account_id")
         .where("issue IS NOT NULL")
-        .unionByName(double_bookings(transactions).selectExpr("transaction_id", "'double_booking' AS issue", "account_id"))
+        .unionByName(doubled)
     )
 
 

@@ -23,6 +23,8 @@ SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 # Bounds everything that is collected or broadcast here, whatever the size of the input.
 MAX_SLICES = 32_768
+_WIDE_ROW_BYTES = 256
+_UNKNOWN_SIZE = 2**63 - 1
 
 # Null positions sort first. One above the minimum leaves room for a frame that ends at `1 PRECEDING`.
 _FIRST_POSITION = -(2**63) + 1
@@ -81,8 +83,12 @@ class _Cuts:
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: str = "0L"):
         self.group = f"xxhash64({', '.join(keys)})"
         sample_size = SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)
+        # Thinning by the input's size makes the sample cheap; keeping one row per bucket is what bounds it.
+        share = min(1.0, sample_size * _WIDE_ROW_BYTES / max(1, _input_bytes(rows)))
         cuts = (
-            rows.selectExpr(f"{self.group} AS grp", f"{position} AS pos", "rand(0) AS draw")
+            rows.selectExpr(f"{self.group} AS grp", f"{position} AS pos")
+            .sample(share, seed=0)
+            .withColumn("draw", F.rand(1))
             .groupBy(F.expr(f"floor(draw * {sample_size})"))
             .agg(F.expr("min_by(grp, draw) AS grp"), F.expr("min_by(pos, draw) AS pos"))
             .selectExpr("grp", "pos", "row_number() OVER (PARTITION BY grp ORDER BY pos) AS sample_no")
@@ -200,7 +206,18 @@ def spread_join(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that `rows` come from, as far as Spark knows it."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (_estimated_bytes(tables.apply(number)) for number in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def _slice_count(spark: SparkSession) -> int:

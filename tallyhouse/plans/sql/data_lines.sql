@@ -1,7 +1,7 @@
 -- A line is well-formed if its fields, each with its comma, put it together again and are as many as declared.
 SELECT *,
     array_to_string(pieces, '') = line || ','
-        AND len(pieces) = (SELECT count(*) FROM ${bank_columns} AS declared WHERE declared.table_name = split.table_name)
+        AND len(pieces) = (SELECT count(*) FROM ${bank_columns} WHERE table_name = split.table_name)
         AS is_well_formed
 FROM (
     SELECT file_name, line_no, regexp_extract(file_name, '(?s)^(.*)/', 1) AS folder,

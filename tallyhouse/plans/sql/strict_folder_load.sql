@@ -5,7 +5,8 @@ WITH lines AS MATERIALIZED ${checked_lines}, verdicts AS (
             fault IS NOT NULL
             OR line_no > min(line_no) OVER (PARTITION BY file_name, own_key)
             OR (parent_key IS NOT NULL AND NOT EXISTS (
-                FROM lines WHERE folder = child.folder AND table_name = child.parent_table AND own_key = child.parent_key
+                FROM lines
+                WHERE folder = child.folder AND table_name = child.parent_table AND own_key = child.parent_key
             )) AS is_bad
         FROM lines AS child
     )

@@ -23,8 +23,11 @@ _settings_lock = threading.RLock()
 
 
 def open_session(name: str = "tallyhouse") -> SparkSession:
-    """The session, with each suggested setting that the cluster or `spark-submit` has not made itself."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    """The session, with each suggested setting that the cluster or `spark-submit` has not made itself.
+
+    Jobs run unattended, so no web page is served; Spark's event log is the way to inspect a run.
+    """
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
     for key, value in SUGGESTED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

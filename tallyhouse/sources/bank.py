@@ -142,11 +142,13 @@ class Warehouse(Bank):
 
     def _publish(self, name: str, stored: StoredTable) -> None:
         (path,) = stored.current_paths()
-        table = f"{self.namespace}.{name}"
-        if self.spark.catalog.tableExists(table):
+        table, rows = f"{self.namespace}.{name}", stored.read()
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, path, "parquet", rows.schema)
+        elif self.read(name).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
         else:
-            self.spark.catalog.createTable(table, path, "parquet", stored.read().schema)
+            raise ValueError(f"{table} exists with other columns. Rename or drop it, then run the job again.")
 
 
 def _literal(text: str) -> str:

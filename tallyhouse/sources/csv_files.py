@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schemas import Table
 from tallyhouse.sources import csv_format, filesystem
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
 LINES_PER_FILE = 250_000
@@ -17,11 +18,17 @@ LINES_PER_FILE = 250_000
 # A file is delivered either whole, as `FOLDER/TABLE.csv`, or in pieces that were written in parallel. A piece's
 # path gives the file's URL-encoded name and the number that the piece's first line has in the file.
 _PIECE = r"r'(?:^|/)file=([^/]+)/line=(-?\d+)/[^/]+$'"
+_BLOCK = ["file_name", "first_line", "block"]
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """`file_name`, `line_no` and `raw_line` of every file under a landing folder."""
-    return number_lines(located_lines(spark, spark.read, landing))
+    """`file_name`, `line_no` and `raw_line` of every file under a landing folder.
+
+    The text is read once into a scratch table. So the checks and loads that follow all see the same delivery,
+    and each can skip the files of other tables.
+    """
+    ordered = materialize(in_read_order(located_lines(spark, spark.read, landing)), "landing")
+    return number_lines(ordered, materialize(block_offsets(ordered), "landing_blocks"))
 
 
 def located_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
@@ -40,23 +47,26 @@ def located_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReade
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number `located_lines` from 1 within each file.
+def in_read_order(located: DataFrame) -> DataFrame:
+    """`located_lines` with a `read_order` that rises by one from line to line within a block."""
+    return located.withColumn("read_order", F.monotonically_increasing_id())
 
-    A large file is read as many blocks in parallel. Lines are numbered within their block and then moved up by
-    the lines of the blocks before it, so no task ever holds a whole file.
-    """
-    block = ["file_name", "first_line", "block"]
-    before = "sum(lines) OVER (PARTITION BY file_name, first_line ORDER BY block) - lines + first_line - 1"
-    offsets = located.groupBy(*block).agg(F.expr("count(*) AS lines")).selectExpr(*block, f"{before} AS before")
-    in_block = f"row_number() OVER (PARTITION BY {', '.join(block)} ORDER BY read_order)"
+
+def block_offsets(ordered: DataFrame) -> DataFrame:
+    """What turns each block's read order into line numbers, from the line counts of the blocks before it."""
+    lines_before = "sum(lines) OVER (PARTITION BY file_name, first_line ORDER BY block) - lines"
     return (
-        located.withColumn("read_order", F.monotonically_increasing_id())
-        .join(offsets, block)
-        .selectExpr("file_name", f"before + {in_block} AS line_no", "raw_line")
+        ordered.groupBy(*_BLOCK)
+        .agg(F.expr("count(*) AS lines"), F.expr("min(read_order) AS first_read"))
+        .selectExpr(*_BLOCK, f"first_line + {lines_before} - first_read AS line_offset")
     )
 
 
+def number_lines(ordered: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Lines numbered from 1 within their file, although a large file is read as many blocks in parallel."""
+    return ordered.join(offsets, _BLOCK).selectExpr("file_name", "read_order + line_offset AS line_no", "raw_line")
+
+
 def write_pieces(lines: DataFrame, landing: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Put archived lines back into a landing folder as text, each file in pieces of bounded size.
 

@@ -73,6 +73,7 @@ def split_lines(lines: DataFrame, table: Table) -> DataFrame:
         WHEN line RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
         THEN transform(regexp_extract_all(line || ',', r'({_FIELD}),'), field -> {unquote})
     END"""
+    texts = [rf"nullif(nullif(get(fields, {place}), ''), r'\N') AS {name}" for place, name in enumerate(table.columns)]
     carried = (*LINE_COLUMNS, "folder")
     return (
         lines_of(lines, table)
@@ -80,11 +81,7 @@ def split_lines(lines: DataFrame, table: Table) -> DataFrame:
         .selectExpr("*", r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line) AS line")
         # Exploding a one-element array stops later filters from each repeating the split.
         .selectExpr(*carried, f"explode(array({fields})) AS fields")
-        .selectExpr(
-            *carried,
-            f"array_size(fields) <=> {len(table.columns)} AS is_well_formed",
-            *(rf"nullif(nullif(get(fields, {place}), ''), r'\N') AS {name}" for place, name in enumerate(table.columns)),
-        )
+        .selectExpr(*carried, f"array_size(fields) <=> {len(table.columns)} AS is_well_formed", *texts)
     )
 
 

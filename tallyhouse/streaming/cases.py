@@ -107,9 +107,8 @@ class ConfirmedFraud(StreamJob):
         self._matches = (
             postings.join(confirmations, F.expr(in_reach))
             .where(f"{elapsed} <= {days * clock.DAY}")
-            .selectExpr(
-                "review_id", "transaction_id", "account_id", "amount", f"int({elapsed} div {clock.HOUR}) AS hours_to_confirm"
-            )
+            .withColumn("hours_to_confirm", F.expr(f"int({elapsed} div {clock.HOUR})"))
+            .select("review_id", "transaction_id", "account_id", "amount", "hours_to_confirm")
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:

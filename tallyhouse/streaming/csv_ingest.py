@@ -34,7 +34,9 @@ class CsvIngest(StreamJob):
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
-        with cached(parse_lines(csv_files.number_lines(batch), TRANSACTIONS)) as parsed:
+        ordered = csv_files.in_read_order(batch)
+        lines = csv_files.number_lines(ordered, csv_files.block_offsets(ordered))
+        with cached(parse_lines(lines, TRANSACTIONS)) as parsed:
             self.append(self.staging, _accepted(parsed), tag)
             self.append(self.quarantine, rejected_lines(parsed), tag)
             self.append(self.file_log, _file_log(parsed), tag)

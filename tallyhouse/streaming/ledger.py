@@ -75,7 +75,9 @@ class CreditUtilization(TotalsJob):
         )
 
     def summarise(self, transactions: DataFrame) -> DataFrame:
-        entries = transactions.selectExpr("account_id", "0 AS opening_balance", "1 AS new_txn_count", "amount AS balance")
+        entries = transactions.selectExpr(
+            "account_id", "0 AS opening_balance", "1 AS new_txn_count", "amount AS balance"
+        )
         return self.combine(entries).join(self.accounts, "account_id", "left_semi")
 
     def combine(self, parts: DataFrame) -> DataFrame:

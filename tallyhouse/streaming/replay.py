@@ -23,10 +23,7 @@ class TableReplay:
         self.stream = read_inbox(rows.sparkSession, inbox, rows.schema)
         self._inbox = inbox
         self._rows = rows
-        time = clock.micros.sql(time_column)
-        fractions = [number / deliveries for number in range(1, deliveries)]
-        cuts = rows.selectExpr(f"{time} AS time").approxQuantile("time", fractions, 0.01)
-        self._delivery_no = " + ".join(["0", *(f"int({time} > {int(cut)})" for cut in cuts)])
+        self._delivery_no = _equal_parts(rows, clock.micros.sql(time_column), deliveries)
 
     def deliver(self, number: int) -> None:
         self._rows.where(f"{self._delivery_no} = {number}").write.mode("append").parquet(self._inbox)
@@ -39,10 +36,10 @@ class LandingReplay:
         self.deliveries = deliveries
         self._landing = landing
         self._lines = lines
+        self._delivery_no = _equal_parts(lines.select("file_name").distinct(), "hash(file_name)", deliveries)
 
     def deliver(self, number: int) -> None:
-        is_due = F.pmod(F.xxhash64("file_name"), self.deliveries) == number
-        csv_files.write_pieces(self._lines.where(is_due), self._landing)
+        csv_files.write_pieces(self._lines.where(f"{self._delivery_no} = {number}"), self._landing)
 
 
 def replay(job: StreamJob, *sources: TableReplay | LandingReplay) -> DataFrame:
@@ -55,3 +52,10 @@ def replay(job: StreamJob, *sources: TableReplay | LandingReplay) -> DataFrame:
             source.deliver(number)
         job.catch_up()
     return job.result()
+
+
+def _equal_parts(rows: DataFrame, number: str, parts: int) -> str:
+    """SQL for a row's part, from 0, when `rows` are cut by rising `number` into parts of about equal size."""
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = rows.selectExpr(f"{number} AS number").approxQuantile("number", fractions, 0.01)
+    return " + ".join(["0", *(f"int({number} > {int(cut)})" for cut in cuts)])

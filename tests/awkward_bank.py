@@ -27,8 +27,8 @@ INPUT_SCHEMAS = {
 }
 
 LARGEST = Decimal("9999999999.99")
-NAMES = ["Ana Ode", 'Bo "Bee" Ray', "Cy, Jr.", " padded ", "back\\slash\\", "", "two\nlines", "cr\r\nlf", "名前", None]
-REGIONS = ["Hill"] * 6 + ["Véra", "Véra", "VERA", " Hill", "hill ", "Lake", "", "  ", None]
+NAMES = ["Ana", 'Bo "Bee" Ray', "Cy, Jr.", " padded ", "back\\slash\\", "", "two\nlines", "cr\r\nlf", "名前", None]
+REGIONS = ["Hill"] * 6 + ["V\u00e9ra", "Ve\u0301ra", "VERA", " Hill", "hill ", "Lake", "", "  ", None]
 INCOMES = ["-5", "0", "0.99", "1", "39999.99", "40000", "80000", "80000.50", "80001", "120000", "120000.01"]
 CATEGORIES = ["food"] * 4 + ["fuel", "toys", "Food", "food ", "", 'a, "b"', None]
 TYPES = ["purchase"] * 5 + ["transfer", "withdrawal", "payment", "deposit", "Purchase", None]
@@ -43,12 +43,13 @@ MOMENTS = [
     datetime(2025, 9, 1, 4, 44),
 ]
 GAPS = [0, 0, 0.000001, 1, 59, 60, 359, 360, 899, 900, 900.000001, 901, 959, 959.999999, 960, 1859, 1860]
-BAD_FIELDS = [
-    *("", '""', "\\N", '"\\N"', "\\n", " ", "abc", 'a"b', '"open', '"a"b', '"a""', "1,2", '"1,2"', "é" * 51, "𝄞" * 101),
-    *("007", "+7", "-7", "7 ", "７", "1" * 19, "1e3", ".5", "5.", "1.234", "1" * 11, "1000.0", "-0.0", '"12.5"'),
-    *("2023-02-29", "2024-02-29", "2024-2-9", "0000-01-01", "1582-10-10", "2024-03-10 02:30:00", "2024-01-01T00:00:00"),
-    *("2024-01-01 24:00:00", "2024-01-01 23:59:60", "CREDIT", "Paid", "paid\r", "DEPOSIT", "loan", "﻿1", "a\rb"),
-]
+ODD_TEXTS = ["", '""', "\\N", '"\\N"', "\\n", " ", "abc", 'a"b', '"open', '"a"b', '"a""', "1,2", '"1,2"']
+LONG_TEXTS = ["é" * 51, "𝄞" * 101]
+ODD_NUMBERS = ["007", "+7", "-7", "7 ", "７", "1" * 19, "1e3", ".5", "5.", "1.234", "1" * 11, "1000.0", "-0.0"]
+ODD_DATES = ["2023-02-29", "2024-02-29", "2024-2-9", "0000-01-01", "1582-10-10"]
+ODD_TIMES = ["2024-03-10 02:30:00", "2024-01-01T00:00:00", "2024-01-01 24:00:00", "2024-01-01 23:59:60"]
+ODD_WORDS = ["CREDIT", "Paid", "paid\r", "DEPOSIT", "loan", "\ufeff1", "a\rb"]
+ODD_FIELDS = [*ODD_TEXTS, *LONG_TEXTS, *ODD_NUMBERS, '"12.5"', *ODD_DATES, *ODD_TIMES, *ODD_WORDS]
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:
@@ -163,7 +164,7 @@ class AwkwardBank:
         return review_id, transaction_id, arrival[-1] + delay, self.random.random() < 0.4
 
     def landing_lines(self) -> list[tuple]:
-        makers = {"customers": self.customer, "accounts": self.account, "transactions": self.transaction, "loans": self.loan}
+        makers = dict(customers=self.customer, accounts=self.account, transactions=self.transaction, loans=self.loan)
         files = {}
         for folder in ("north", "Süd+Ost/a b%20", "_north_2"):
             for kind, make in makers.items():
@@ -185,9 +186,9 @@ class AwkwardBank:
         numbered = [
             (name, number, line)
             for name, lines in files.items()
-            for number, line in enumerate(["﻿a,header\r", *lines], start=1)
+            for number, line in enumerate(["\ufeffa,header\r", *lines], start=1)
         ]
-        gappy = [("gaps/transactions.csv", 3, "﻿950,,,,,"), ("gaps/transactions.csv", 9, "951,,,2,,")]
+        gappy = [("gaps/transactions.csv", 3, "\ufeff950,,,,,"), ("gaps/transactions.csv", 9, "951,,,2,,")]
         return self.random.sample(numbered + gappy, len(numbered) + len(gappy))
 
     def corrupted(self, row: tuple) -> str:
@@ -195,5 +196,5 @@ class AwkwardBank:
         needs_quotes = [set(text) & set(',"') or self.random.random() < 0.1 for text in texts]
         fields = ['"' + text.replace('"', '""') + '"' if quote else text for text, quote in zip(texts, needs_quotes)]
         while self.random.random() < 0.4:
-            fields[self.random.randrange(len(fields))] = self.pick(BAD_FIELDS)
+            fields[self.random.randrange(len(fields))] = self.pick(ODD_FIELDS)
         return ",".join(fields) + self.pick(["", "\r", "\r", "\r", "", "\r", "", "\r\r"])

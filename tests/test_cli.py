@@ -19,7 +19,11 @@ def run(spark, tmp_path):
 
 def test_reports_can_follow_a_load_made_by_another_process(spark, run, tmp_path):
     # Made-up files of a one-customer branch.
-    files = {"customers": "1,Ana,Hill,1,", "accounts": "1,1,credit,10,", "transactions": "1,1,2024-01-01 02:00:00,-8,,purchase"}
+    files = {
+        "customers": "1,Ana,Hill,1,",
+        "accounts": "1,1,credit,10,",
+        "transactions": "1,1,2024-01-01 02:00:00,-8,,purchase",
+    }
     (tmp_path / "landing" / "north").mkdir(parents=True)
     for name, line in files.items():
         (tmp_path / "landing" / "north" / f"{name}.csv").write_bytes(f"header\r\n{line}\r\n".encode())

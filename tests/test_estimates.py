@@ -28,12 +28,12 @@ def test_active_customers(bank):
     for region, day, txn_count, active_1d, active_30d in rows:
         assert txn_count == len(seen[region, day])
         for estimate, days in ((active_1d, 1), (active_30d, 30)):
-            exact = len({customer for back in range(days) for customer in seen.get((region, day - timedelta(back)), [])})
+            exact = len(set().union(*(seen.get((region, day - timedelta(back)), []) for back in range(days))))
             assert abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
 def test_spend_quantiles(bank):
-    debits = "SELECT merchant_category, list(-amount ORDER BY -amount) FROM bank_transactions WHERE amount < 0 GROUP BY 1"
+    debits = "SELECT merchant_category, list_sort(list(-amount)) FROM bank_transactions WHERE amount < 0 GROUP BY 1"
     sizes = dict(query(bank[1], debits))
     rows = estimates.approx_spend_quantiles(*bank).collect()
     assert len(rows) == len(sizes)

@@ -161,8 +161,10 @@ def test_anomaly_scores_find_fraud_without_seeing_a_verdict(bank):
 
 
 def test_what_is_unusual_depends_on_the_account(spark, bank):
-    habits = [(account, f"2024-05-{day:02d} {hour}", -20) for account, hour in ((1, "02"), (2, "14")) for day in range(1, 30)]
-    entries = ledger(spark, (1, "2024-06-01 02:00", -20), (2, "2024-06-01 02:00", -20), (2, "2024-06-02 14:00", -9000), *habits)
+    usual_hours = {1: "02:00", 2: "14:00"}
+    habits = [(account, f"2024-05-{day:02d} {usual_hours[account]}", -20) for account in (1, 2) for day in range(1, 30)]
+    latest = [(1, "2024-06-01 02:00", -20), (2, "2024-06-01 02:00", -20), (2, "2024-06-02 14:00", -9000)]
+    entries = ledger(spark, *latest, *habits)
     scores = anomalies.unsupervised_anomaly_scores(entries, bank.accounts.limit(0), bank.customers)
     night_owl, day_shopper, splurge = scores.orderBy("transaction_id").take(3)
     assert night_owl.hour_surprise < 0.2 < 2 < day_shopper.hour_surprise

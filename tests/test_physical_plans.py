@@ -22,7 +22,9 @@ def shuffles_of(plan: str, column: str) -> int:
     return len(re.findall(rf"\) Exchange\nInput \[\d+\]: \[[^\n]*\b{column}#", plan))
 
 
-@pytest.mark.parametrize("plan", [fraud.fraud_flags, fraud.fraud_rule_hits, fraud.burst_clusters, ledger.running_balance])
+@pytest.mark.parametrize(
+    "plan", [fraud.fraud_flags, fraud.fraud_rule_hits, fraud.burst_clusters, ledger.running_balance]
+)
 def test_the_ledger_is_shuffled_once(explained, plan):
     assert shuffles_of(explained(plan), "transaction_id") == 1
 

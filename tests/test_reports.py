@@ -177,6 +177,10 @@ def falling(value):
     return value is None, value and -value
 
 
+def newest_first(time):
+    return time is None, time and at("00:00") - time
+
+
 @pytest.mark.parametrize(
     "plan, order",
     [
@@ -188,7 +192,7 @@ def falling(value):
         (fraud_plans.amount_outliers, {"amount": rising}),
         (fraud_plans.odd_hour_purchases, {"transaction_date": rising}),
         (fraud_plans.rapid_fire_debits, {"account_id": rising, "transaction_date": rising}),
-        (fraud_plans.latest_fraud_flags, {"transaction_date": lambda time: at("00:00") - time, "transaction_id": rising}),
+        (fraud_plans.latest_fraud_flags, {"transaction_date": newest_first, "transaction_id": rising}),
         (customer_plans.segment_activity, {"region": rising, "income_tier": rising}),
         (customer_plans.frequency_recency, {"txn_count": falling}),
         (risk_plans.loan_default_rates, {"default_rate_pct": falling}),

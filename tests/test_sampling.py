@@ -33,7 +33,8 @@ def test_a_small_table_is_sampled_whole(spark, small_dir):
 @pytest.mark.parametrize("folder, rate", [("medium_dir", 0.025), ("awkward_dir", 0.6)])
 def test_planted_anomalies_have_their_stated_shapes(request, big_spark, folder, rate):
     bank = DataFolder(big_spark, request.getfixturevalue(folder))
-    incomes = dict(query(bank.path, "SELECT account_id, income FROM bank_accounts JOIN bank_customers USING (customer_id)"))
+    owned = "SELECT account_id, income FROM bank_accounts JOIN bank_customers USING (customer_id)"
+    incomes = dict(query(bank.path, owned))
     rewritten = defaultdict(list)
     for row in sampling.inject_anomalies(bank.transactions, bank.accounts, bank.customers, rate).collect():
         rewritten[row.transaction_id].append(row)
@@ -74,4 +75,6 @@ def test_planting_depends_on_the_seed_and_not_on_partitioning(spark, small_dir):
     def planted(transactions, seed):
         return set(sampling.inject_anomalies(transactions, bank.accounts, bank.customers, seed=seed).collect())
 
-    assert planted(bank.transactions, 42) == planted(bank.transactions.repartition(5), 42) != planted(bank.transactions, 7)
+    first = planted(bank.transactions, 42)
+    assert planted(bank.transactions.repartition(5), 42) == first
+    assert planted(bank.transactions, 7) != first

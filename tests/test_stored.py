@@ -38,10 +38,20 @@ def test_a_failed_write_leaves_the_earlier_content(spark, stored):
 
 def test_a_repeated_tag_writes_nothing_even_after_compaction(spark, stored):
     stored.append(spark.range(2), "batch0")
+    stored.append(spark.range(2, 3), "batch1")
     stored.compact()
     assert values(stored.append(spark.range(7), "batch0"), "id") == [0, 1]
-    assert values(stored.read(), "id") == [0, 1]
-    assert len(os.listdir(stored.path)) == 2
+    assert values(stored.read(), "id") == [0, 1, 2]
+    assert len(os.listdir(stored.path)) == 3
+
+
+def test_compaction_rewrites_only_the_latest_additions(spark, stored):
+    stored.replace(spark.range(1))
+    for number in range(1, 6):
+        stored.append(spark.range(number, number + 1))
+        stored.compact(at_least=2)
+    parts = [values(spark.read.parquet(path), "id") for path in stored.current_paths()]
+    assert parts == [[0], [1, 2], [3, 4], [5]]
 
 
 def test_an_absent_table_needs_a_schema_to_be_read(spark, stored):

@@ -137,7 +137,8 @@ def test_csv_files_are_ingested_once_as_they_land(spark, home, tmp_path):
         job = CsvIngest(spark, str(tmp_path / "landing"), home)
         job.catch_up()
     assert values(job.staging.read(), "amount") == ["-2.50", "4.00"]
-    assert values(job.quarantine.read(), "file_name", "line_no", "column_name") == [("north/transactions.csv", 4, "amount")]
+    refused = values(job.quarantine.read(), "file_name", "line_no", "column_name")
+    assert refused == [("north/transactions.csv", 4, "amount")]
     assert values(job.result(), "file_name", "accepted_lines", "rejected_lines") == [
         ("north/transactions.csv", 1, 1),
         ("south/transactions.csv", 1, 0),
