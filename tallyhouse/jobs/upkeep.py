@@ -11,7 +11,7 @@ from tallyhouse.operators.activity import with_account
 from tallyhouse.operators.cash_flow import summed_flow_totals, with_net
 from tallyhouse.operators.fraud import fraud_flags
 from tallyhouse.schemas import CORRECTIONS, TRANSACTIONS
-from tallyhouse.sources.scratch import cached, materialize
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -77,12 +77,12 @@ def refresh_fraud_flags(flags: StoredTable, transactions: DataFrame, arrivals: D
     pending = received.read().unionByName(arrivals.select(*TRANSACTIONS.columns))
     pending = received.replace(changes.unseen(pending, transactions))
 
-    touched = arrivals.select("account_id").distinct()
-    stored = flags.read()
-    with cached(with_account(transactions.unionByName(pending), touched, "left_semi")) as histories:
-        new_flags = materialize(fraud_flags(histories), "refreshed_flags")
-    flags.replace(new_flags.unionByName(with_account(stored, touched, "left_anti")))
-    return changes.flag_changes(with_account(stored, touched, "left_semi"), new_flags)
+    touched = materialize(arrivals.select("account_id").distinct(), "touched_accounts")
+    histories = with_account(transactions.unionByName(pending), touched, "left_semi").drop("merchant_category")
+    before = flags.read()
+    rejudged = fraud_flags(materialize(histories, "touched_histories"))
+    after = flags.replace(rejudged.unionByName(with_account(before, touched, "left_anti")))
+    return changes.flag_changes(*(with_account(version, touched, "left_semi") for version in (before, after)))
 
 
 def _corrections_so_far(table: StoredTable, corrections: DataFrame) -> DataFrame:

@@ -85,28 +85,19 @@ def regional_cash_flow_as_of(
     """Cash flow per month, with each transaction credited to the region where its owner lived at the time.
 
     This is an as-of join without pairs: a customer's flows and updates are put on one timeline, and each flow
-    takes the latest region so far. Customers who never moved need no timeline and are summed up front.
+    takes the latest region so far. Flows are summed first as far as that allows. They need their exact time only
+    in a month with an update, and no place on a timeline at all if the customer never moved.
     """
-    homes = customers.selectExpr("customer_id", "region", "true AS is_first").unionByName(
-        updates.selectExpr("customer_id", "region", "false AS is_first")
-    )
-    residents = (
-        homes.groupBy("customer_id")
-        .agg(
-            F.expr("bool_or(is_first) AS is_known"),
-            F.expr("max(if(is_first, region, NULL)) AS first_region"),
-            F.expr("min(struct(region)) != max(struct(region)) AS has_moved"),
-        )
-        .where("is_known")
-    )
+    month = clock.month_of.sql()
+    happened_at = f"if(array_contains(update_months, {month}), transaction_date, cast({month} AS timestamp_ntz))"
     dated = transactions.where("transaction_date IS NOT NULL")
     flows = (
-        with_owner(dated, accounts, residents, "first_region", "has_moved")
+        with_owner(dated, accounts, _residents(customers, updates), "first_region", "has_moved", "update_months")
         .groupBy(
             "first_region",
-            clock.month_of().alias("month"),
+            F.expr(f"{month} AS month"),
             F.expr("if(has_moved, customer_id, NULL) AS customer_id"),
-            F.expr("if(has_moved, transaction_date, NULL) AS happened_at"),
+            F.expr(f"if(has_moved, {happened_at}, NULL) AS happened_at"),
         )
         .agg(*flow_totals())
     )
@@ -121,3 +112,18 @@ def regional_cash_flow_as_of(
         .agg(*summed_flow_totals())
         .withColumn("month", clock.month_label())
     )
+
+
+def _residents(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each known customer's first region, whether they ever had another, and the months that hold an update."""
+    return (
+        customers.unionByName(updates, allowMissingColumns=True)
+        .groupBy("customer_id")
+        .agg(
+            F.expr("bool_or(updated_at IS NULL) AS is_known"),
+            F.expr("max(if(updated_at IS NULL, region, NULL)) AS first_region"),
+            F.expr("min(struct(region)) != max(struct(region)) AS has_moved"),
+            F.collect_set(clock.month_of("updated_at")).alias("update_months"),
+        )
+        .where("is_known")
+    )

@@ -11,8 +11,8 @@ between the rows of one key; hashing it, unlike a random salt, sends a retried t
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,12 +100,19 @@ class _Cuts:
 
     @property
     def is_hot(self) -> str:
-        return f"{self.group} IN ({', '.join(f'{group}L' for group in sorted(self._cuts_per_group))})"
+        return self._is_among(self._cuts_per_group)
 
     @property
-    def ways(self) -> int:
-        """The number of pieces that the largest group needs."""
-        return max(self._cuts_per_group.values()) + 1
+    def ways(self) -> str:
+        """Into how many parts to scatter a row's group: the next power of two above its number of cuts."""
+        groups_by_ways = defaultdict(list)
+        for group, cuts in self._cuts_per_group.most_common():
+            groups_by_ways[2 ** cuts.bit_length()].append(group)
+        tiers = " ".join(f"WHEN {self._is_among(groups)} THEN {ways}" for ways, groups in groups_by_ways.items())
+        return f"CASE WHEN NOT {self.is_hot} THEN 1 {tiers} ELSE 1 END"
+
+    def _is_among(self, groups: Iterable[int]) -> str:
+        return f"{self.group} IN ({', '.join(f'{group}L' for group in sorted(groups))})"
 
     def with_slices(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add `_slice`, which rises with `_position` and is odd exactly on a cut, and `_shard` within it."""
@@ -119,7 +126,7 @@ class _Cuts:
             probes = json.dumps(edges[2**bit - 1 :: 2 ** (bit + 1)])
             probe = f"get(from_json('{probes}', 'array<struct<grp: bigint, pos: bigint>>'), _slice)"
             rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({probe} <= _place, 1, 0)"))
-        shard = f"if(_slice % 2 = 1, int(pmod(xxhash64({row_id}), {self.ways})), 0)"
+        shard = f"if(_slice % 2 = 1, hash({row_id}) & ({self.ways} - 1), 0)"
         return rows.selectExpr("* EXCEPT (_place)", f"{shard} AS _shard")
 
 
@@ -197,9 +204,9 @@ def spread_join(
     cuts = None if fits_broadcast(lookup) else _Cuts(facts, keys)
     if cuts is None or not cuts.points:
         return facts.join(lookup, list(keys), how)
-    salted = facts.selectExpr("*", f"if({cuts.is_hot}, int(pmod(xxhash64({row_id}), {cuts.ways})), 0) AS _salt")
+    salted = facts.selectExpr("*", f"hash({row_id}) & ({cuts.ways} - 1) AS _salt")
     same_types = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    copies = same_types.selectExpr("*", f"explode(sequence(0, if({cuts.is_hot}, {cuts.ways - 1}, 0))) AS _salt")
+    copies = same_types.selectExpr("*", f"explode(sequence(0, {cuts.ways} - 1)) AS _salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

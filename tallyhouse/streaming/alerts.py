@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import fraud_rules, sigma
+from tallyhouse.functions import clock, fraud_rules, sigma
 from tallyhouse.operators import fraud
 from tallyhouse.operators.activity import with_account
 from tallyhouse.operators.bursts import placed_debits
+from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.job import FeedJob
 
 # A debit posted further than this from its own time is too stale, or too doubtful, for the rules on pace.
 MAX_POSTING_HOURS = 24
 IS_TIMELY = f"abs(posted_at - transaction_date) <= INTERVAL {MAX_POSTING_HOURS} HOURS"
+_REACH_MINUTES = fraud_rules.MAX_GAP_MINUTES + 1
 
 
 class OddHourAlerts(FeedJob):
@@ -73,17 +76,30 @@ class RapidFireAlerts(FeedJob):
 
     def apply(self, fresh: DataFrame, tag: str) -> None:
         self.append(self.untimely, fresh.where(f"NOT ({IS_TIMELY})"), tag)
-        first, last = fresh.where(IS_TIMELY).agg(F.min("transaction_date"), F.max("transaction_date")).first()
+        timely = fresh.where(IS_TIMELY)
+        first, last = timely.agg(F.min("transaction_date"), F.max("transaction_date")).first()
         if first is None:
             return
-        reach = f"INTERVAL {fraud_rules.MAX_GAP_MINUTES + 1} MINUTES"
-        is_near = f"transaction_date BETWEEN TIMESTAMP_NTZ '{first}' - {reach} AND TIMESTAMP_NTZ '{last}' + {reach}"
-        found = fraud.rapid_fire_debits(self.journal.read().where(IS_TIMELY).where(is_near))
-        raised = self.alerts.read().where(is_near)
-        revised = found.join(raised, ["transaction_id", "minutes_since_last"], "left_anti")
-        self.append(self.alerts, revised.select(*found.columns), tag)
+        # The period lets Parquet skip old files, and the slots narrow that down to the batch's own neighbours.
+        reach = f"INTERVAL {_REACH_MINUTES} MINUTES"
+        in_period = f"transaction_date BETWEEN TIMESTAMP_NTZ '{first}' - {reach} AND TIMESTAMP_NTZ '{last}' + {reach}"
+        neighbours = _near(self.journal.read().where(IS_TIMELY).where(in_period), timely)
+        with cached(neighbours):
+            found = fraud.rapid_fire_debits(neighbours)
+            raised = self.alerts.read().where(in_period)
+            revised = found.join(raised, ["transaction_id", "minutes_since_last"], "left_anti")
+            self.append(self.alerts, revised.select(*found.columns), tag)
 
     def result(self) -> DataFrame:
         alerts = self.alerts.read()
         shortest = F.expr("min(minutes_since_last) AS minutes_since_last")
         return alerts.groupBy(*fraud.FINDING_COLUMNS, "fraud_flag").agg(shortest).select(*alerts.columns)
+
+
+def _near(debits: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The debits in the same time slot as an arrival on their account, or in the slot on either side."""
+    length = _REACH_MINUTES * clock.MINUTE
+    slot = clock.slot_of.sql(length)
+    slots = arrivals.selectExpr("account_id", f"explode(array({slot} - {length}, {slot}, {slot} + {length})) AS slot")
+    slotted = debits.selectExpr(*fraud.FINDING_COLUMNS, f"{slot} AS slot")
+    return spread_join(slotted, slots.distinct(), ["account_id", "slot"], "transaction_id", "left_semi")

@@ -6,7 +6,6 @@ A job stops after each delivery and resumes from its checkpoint for the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock
 from tallyhouse.sources import csv_files
