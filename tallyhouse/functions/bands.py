@@ -8,6 +8,9 @@ from tallyhouse.functions.rule import SqlRule, first_match
 MEDIUM_RISK_FROM = "0.3"
 HIGH_RISK_ABOVE = "0.7"
 RISK_TIERS = ("Low Risk", "Medium Risk", "High Risk")
+# The most days without a transaction that still count as Active, and as Cooling Off.
+ACTIVE_DAYS = 30
+COOLING_OFF_DAYS = 90
 
 
 @SqlRule
@@ -39,7 +42,9 @@ def frequency_segment(txn_count: str = "txn_count") -> str:
 @SqlRule
 def recency_segment(days: str = "days_since_last_txn") -> str:
     """The band of the days since the last transaction. Unknown recency is 'Dormant'."""
-    return first_match({"Active": f"{days} <= 30", "Cooling Off": f"{days} <= 90"}, "Dormant")
+    return first_match(
+        {"Active": f"{days} <= {ACTIVE_DAYS}", "Cooling Off": f"{days} <= {COOLING_OFF_DAYS}"}, "Dormant"
+    )
 
 
 @SqlRule

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from typing import NamedTuple
 
+from tallyhouse.concurrency import for_each
 from tallyhouse.functions import bands, clock, fraud_rules, money, sigma
 from tallyhouse.schemas import BANK_TABLES
 from tallyhouse.sources.bank import Bank, Warehouse
@@ -131,7 +132,10 @@ def register_views(bank: Bank, warehouse: Warehouse, views: Iterable[View] = ALL
     This session can also read each by its bare name.
     """
     tables = {table.name: bank.sql_name(table) for table in BANK_TABLES}
-    for view in views:
+
+    def register(view: View) -> None:
         full_name = f"{warehouse.namespace}.{view.name}"
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {view.query.format(**tables)}")
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS TABLE {full_name}")
+
+    for_each(warehouse.spark, views, register)

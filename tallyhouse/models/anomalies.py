@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.activity import account_owners, with_account
+from tallyhouse.operators.activity import with_owner
 from tallyhouse.operators.fraud import along_accounts
 from tallyhouse.operators.hot_keys import earlier, later, overall, running, spread_join, tied
 from tallyhouse.sources.scratch import materialize
@@ -59,9 +59,9 @@ def unsupervised_anomaly_scores(transactions: DataFrame, accounts: DataFrame, cu
 
 def _describe(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each transaction's kind, watch and log size, the size taken against its owner's income or a typical one."""
-    incomes = account_owners(accounts, customers, F.expr("ln(income) AS log_income"))
+    owned = with_owner(transactions, accounts, customers, F.expr("ln(income) AS log_income"), how="left")
     typical = F.coalesce(customers.agg(F.expr("avg(ln(income))")).scalar(), F.lit(0.0))
-    return with_account(transactions, incomes, "left").select(
+    return owned.select(
         "transaction_id",
         "account_id",
         "transaction_date",

@@ -6,12 +6,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bands import COOLING_OFF_DAYS
 from tallyhouse.models.training import Features, ModelFolder, ranking_quality
 from tallyhouse.operators.activity import ledger_end, with_owner
 from tallyhouse.sources.scratch import cached
 
 # A customer is Dormant after this many days without a transaction.
-HORIZON_DAYS = 91
+HORIZON_DAYS = COOLING_OFF_DAYS + 1
 _RECENT_DAYS = (30, 91, 365)
 
 _PACE = "(txn_count / (tenure_days - idle_days + 30))"

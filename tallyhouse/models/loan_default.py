@@ -6,7 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from tallyhouse.models.training import Features, ModelFolder, ranking_quality, split
-from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.operators.activity import with_customer
 
 # Each input is measured from an everyday value, so that an unknown one counts as ordinary.
 FEATURES = Features(
@@ -19,7 +19,7 @@ FEATURES = Features(
 
 
 def describe_loans(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    return spread_join(loans, customers.select("customer_id", "income"), ["customer_id"], "loan_id", "left")
+    return with_customer(loans, customers, "loan_id", "income", how="left")
 
 
 def score(model: PipelineModel, loans: DataFrame, customers: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ def ledger_end(transactions: DataFrame) -> Column:
     return transactions.agg(clock.day_of("max(transaction_date)")).scalar()
 
 
-def with_customer(rows: DataFrame, customers: DataFrame, row_id: str, *columns: str | Column) -> DataFrame:
-    """Accounts or loans with some of their customer's columns. Rows without a known customer are left out."""
-    return spread_join(rows, customers.select("customer_id", *columns), ["customer_id"], row_id)
+def with_customer(
+    rows: DataFrame, customers: DataFrame, row_id: str, *columns: str | Column, how: str = "inner"
+) -> DataFrame:
+    """Accounts or loans with some of their customer's columns."""
+    return spread_join(rows, customers.select("customer_id", *columns), ["customer_id"], row_id, how)
 
 
 def with_account(transactions: DataFrame, per_account: DataFrame, how: str = "inner") -> DataFrame:
@@ -24,22 +26,22 @@ def with_account(transactions: DataFrame, per_account: DataFrame, how: str = "in
     return spread_join(transactions, per_account, ["account_id"], "transaction_id", how)
 
 
-def account_owners(accounts: DataFrame, customers: DataFrame, *columns: str | Column) -> DataFrame:
-    """Each account that has a known owner, with `customer_id` and the given customer columns."""
-    return with_customer(accounts.select("account_id", "customer_id"), customers, "account_id", *columns)
+def account_owners(accounts: DataFrame, customers: DataFrame, *columns: str | Column, how: str = "inner") -> DataFrame:
+    """`account_id` and `customer_id` with the given columns of the owner."""
+    return with_customer(accounts.select("account_id", "customer_id"), customers, "account_id", *columns, how=how)
 
 
 def with_owner(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, *columns: str | Column
+    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, *columns: str | Column, how: str = "inner"
 ) -> DataFrame:
-    """Transactions that have a known owner, with `customer_id` and the given customer columns.
+    """Transactions with `customer_id` and the given columns of their owner. A left join keeps those without one.
 
     Unless both lookups can be broadcast they are joined to each other first, so the ledger moves once at most.
     """
     holders, owners = accounts.select("account_id", "customer_id"), customers.select("customer_id", *columns)
     if fits_broadcast(holders) and fits_broadcast(owners):
-        return transactions.join(holders, "account_id").join(owners, "customer_id")
-    return with_account(transactions, account_owners(accounts, customers, *columns))
+        return transactions.join(holders, "account_id", how).join(owners, "customer_id", how)
+    return with_account(transactions, account_owners(accounts, customers, *columns, how=how), how)
 
 
 def account_profiles(accounts: DataFrame, customers: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
-from tallyhouse.operators.activity import account_owners, with_account, with_owner
+from tallyhouse.operators.activity import with_owner
 from tallyhouse.operators.customer_history import effective_updates
 from tallyhouse.operators.hot_keys import running, so_far
 from tallyhouse.sources.scratch import materialize
@@ -62,7 +62,7 @@ def cash_flow_rollup(transactions: DataFrame, accounts: DataFrame, customers: Da
     not from the ledger, and the total row is there even when the ledger is empty.
     """
     cells = (
-        with_account(transactions, account_owners(accounts, customers, "region"), "left")
+        with_owner(transactions, accounts, customers, "region", how="left")
         .groupBy("region", clock.month_of().alias("month"))
         .agg(*flow_totals())
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import clock, fraud_rules, money, sigma
+from tallyhouse.functions import bands, clock, fraud_rules, money, sigma
 from tallyhouse.functions.fraud_rules import MAX_GAP_MINUTES, ODD_HOURS, SIGMAS
 from tallyhouse.operators.hot_keys import Measure, earlier, overall, running, tied
 
@@ -148,6 +148,21 @@ def point_in_time_outliers(
     )
 
 
+def dormant_account_debits(transactions: DataFrame, idle_days: int = bands.COOLING_OFF_DAYS) -> DataFrame:
+    """Debits that wake an account after more than `idle_days` calendar days, and are its largest so far.
+
+    This is how a taken-over account looks, and a quiet account seldom has the eleven debits of the sigma rule.
+    """
+    history = along_accounts(
+        transactions.dropna(subset=["account_id", "transaction_date"]),
+        last_used_at=earlier("max", "transaction_date"),
+        largest_earlier_debit=earlier("max", "greatest(-amount, 0)"),
+    )
+    return history.selectExpr(
+        *FINDING_COLUMNS, "datediff(transaction_date, last_used_at) AS idle_days", "largest_earlier_debit"
+    ).where(f"idle_days > {idle_days} AND -amount > largest_earlier_debit")
+
+
 def account_baselines(transactions: DataFrame, min_debits: int = MIN_BASELINE_DEBITS) -> DataFrame:
     """The debit baseline of each account that has enough debits to judge new ones by."""
     return (

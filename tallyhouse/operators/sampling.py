@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import money
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.fraud_rules import MAX_GAP_MINUTES, ODD_HOURS
-from tallyhouse.operators.activity import account_owners, with_account
+from tallyhouse.operators.activity import with_owner
 
 # What each kind of planted anomaly looks like. All ranges include both ends.
 ANOMALY_KINDS = ("large_amount", "odd_hour", "burst")
@@ -52,7 +52,7 @@ def inject_anomalies(
     END"""
 
     # Only the few drawn transactions need their owner, so the bulk of the ledger is not joined at all.
-    drawn = with_account(transactions.where(is_drawn), account_owners(accounts, customers, "income"), "left")
+    drawn = with_owner(transactions.where(is_drawn), accounts, customers, "income", how="left")
     return (
         drawn.unionByName(transactions.where(f"NOT {is_drawn}"), allowMissingColumns=True)
         .selectExpr("*", f"{kind} AS anomaly_kind")

@@ -101,6 +101,22 @@ def recency_migration(transactions: DataFrame, accounts: DataFrame, customers: D
     )
 
 
+def signup_cohort_activity(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Retention: how many of each signup year's customers transacted in each month, and what they spent.
+
+    Customers who never transact count towards their cohort's size, which the activity bands cannot show.
+    """
+    members = customers.where("signup_date IS NOT NULL").withColumn("signup_year", F.year("signup_date"))
+    sizes = members.groupBy("signup_year").agg(F.expr("count(*) AS cohort_size"))
+    return (
+        with_owner(transactions.where("transaction_date IS NOT NULL"), accounts, members, "signup_year")
+        .groupBy("signup_year", clock.month_of().alias("month"))
+        .agg(F.expr("count(DISTINCT customer_id) AS active_customers"), money.outflow().alias("total_spend"))
+        .join(sizes, "signup_year")
+        .withColumns({"month": clock.month_label(), "active_pct": money.percentage("active_customers", "cohort_size")})
+    )
+
+
 def category_spend_mix(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """What each income tier spends on, by merchant category."""
     tier = bands.income_tier().alias("income_tier")

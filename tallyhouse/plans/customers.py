@@ -55,6 +55,12 @@ def recency_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.recency_migration(bank.transactions, bank.accounts, bank.customers)
 
 
+def signup_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each signup year's customers who are active in each month."""
+    bank = DataFolder(spark, data_dir)
+    return segments.signup_cohort_activity(bank.transactions, bank.accounts, bank.customers)
+
+
 def category_spend_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each income tier spends on."""
     bank = DataFolder(spark, data_dir)

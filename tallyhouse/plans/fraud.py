@@ -59,6 +59,11 @@ def burst_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.burst_episodes(DataFolder(spark, data_dir).transactions)
 
 
+def dormant_account_debits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Debits that wake a dormant account and are larger than any it had before."""
+    return fraud.dormant_account_debits(DataFolder(spark, data_dir).transactions)
+
+
 def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's precision and recall at three thresholds, against analysts' verdicts."""
     bank = DataFolder(spark, data_dir)

@@ -28,7 +28,10 @@ class OddHourAlerts(FeedJob):
         super().__init__(feed, home)
 
     def relevant(self, batch: DataFrame) -> DataFrame:
-        return with_account(fraud.odd_hour_purchases(batch), self.owners, "left").select(
+        purchases = fraud.odd_hour_purchases(batch)
+        # Spark cannot broadcast the kept side of an outer join, so it would shuffle every account in every batch.
+        their_owners = self.owners.join(purchases.select("account_id").distinct(), "account_id", "left_semi")
+        return with_account(purchases, their_owners, "left").select(
             *fraud.FINDING_COLUMNS, "customer_id", "txn_hour", "fraud_flag"
         )
 

@@ -60,7 +60,10 @@ class BurstEpisodes(StreamJob):
         return self.read_file_sink("untimely", self._untimely)
 
     def result(self) -> DataFrame:
-        """The written episodes, and those still open, which are read from the query's state."""
+        """The written episodes, and those still open, which are read from the query's state.
+
+        Call this between batches: the two are read one after the other.
+        """
         closed = self.read_file_sink("episodes", _episodes(self._sessions))
         if not filesystem.child_names(self.spark, f"{self.checkpoint('episodes')}/commits"):
             return closed

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
 from tallyhouse.operators import cash_flow, credit, segments
-from tallyhouse.operators.activity import with_owner
+from tallyhouse.operators.activity import account_owners, with_account
 from tallyhouse.schemas import TRANSACTIONS
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import no_rows
 from tallyhouse.streaming.job import FeedJob
 
@@ -78,7 +79,7 @@ class CreditUtilization(TotalsJob):
         entries = transactions.selectExpr(
             "account_id", "0 AS opening_balance", "1 AS new_txn_count", "amount AS balance"
         )
-        return self.combine(entries).join(self.accounts, "account_id", "left_semi")
+        return self.combine(entries).join(self.accounts.select("account_id"), "account_id")
 
     def combine(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy("account_id").agg(
@@ -97,11 +98,13 @@ class CreditUtilization(TotalsJob):
 
 
 class RegionalCashFlow(TotalsJob):
-    """The feed's cash flow per owner's region and day. A late transaction restates its own day."""
+    """The feed's cash flow per owner's region and day. A late transaction restates its own day.
+
+    Accounts and customers are joined once per start, not once per batch.
+    """
 
     def __init__(self, feed: DataFrame, home: str, accounts: DataFrame, customers: DataFrame):
-        self.accounts = accounts
-        self.customers = customers
+        self.regions = materialize(account_owners(accounts, customers, "region"), "account_regions")
         super().__init__(feed, home)
 
     def relevant(self, batch: DataFrame) -> DataFrame:
@@ -109,7 +112,7 @@ class RegionalCashFlow(TotalsJob):
 
     def summarise(self, transactions: DataFrame) -> DataFrame:
         return (
-            with_owner(transactions, self.accounts, self.customers, "region")
+            with_account(transactions, self.regions)
             .groupBy("region", clock.day_of().alias("flow_date"))
             .agg(*cash_flow.flow_totals())
         )
@@ -125,7 +128,7 @@ class FrequencyRecency(TotalsJob):
     """Each customer's frequency and recency bands.
 
     The table holds the time of the last transaction and the days are worked out on reading, so customers age
-    without being written. Transactions of unknown accounts are kept as one row, since they move the clock too.
+    without being written. One more row holds the latest time of all, since unknown accounts move the clock too.
     """
 
     def __init__(self, feed: DataFrame, home: str, ledger: DataFrame, accounts: DataFrame):
@@ -136,7 +139,8 @@ class FrequencyRecency(TotalsJob):
         per_account = transactions.groupBy("account_id").agg(
             F.expr("count(*) AS txn_count"), F.expr("max(transaction_date) AS last_txn_at")
         )
-        return self.combine(per_account.join(self.accounts, "account_id", "left"))
+        latest = transactions.selectExpr("max(transaction_date) AS last_txn_at")
+        return self.combine(per_account.join(self.accounts, "account_id").unionByName(latest, allowMissingColumns=True))
 
     def combine(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy("has_account", "customer_id").agg(
