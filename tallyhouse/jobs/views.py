@@ -24,8 +24,11 @@ class View(NamedTuple):
     query: str
 
 
-# A view cannot look for busy accounts before it runs, so it cuts every account into hours and scatters the
-# undated rows. Only hourly summaries ever meet per account.
+# A view cannot look for busy accounts before it runs, so it sums up every account in slots of time and scatters
+# the undated rows. Only those summaries meet per account. A slot is so short that each debit in it but the first
+# is rapid-fire, whatever its exact gap, so the ledger itself needs no window.
+_SLOT = clock.slot_of.sql((fraud_rules.MAX_GAP_MINUTES + 1) * clock.MINUTE)
+
 FRAUD_FLAGS = View(
     "vw_fraud_flags",
     "amount",
@@ -33,12 +36,13 @@ FRAUD_FLAGS = View(
     WITH entries AS (
         SELECT *,
             if(amount < 0, transaction_date, NULL) AS debit_at,
-            coalesce({clock.slot_of.sql(clock.HOUR)}, 1 + pmod(xxhash64(transaction_id), 4096)) AS slot
+            coalesce({_SLOT}, 1 + pmod(xxhash64(transaction_id), 4096)) AS slot
         FROM {{transactions}}
         WHERE account_id IS NOT NULL
     ), slots AS (
         SELECT account_id, slot,
             {", ".join(f"sum(sum({value})) OVER account AS {name}" for name, value in sigma.MOMENTS.items())},
+            min(if(amount < 0, struct(debit_at, transaction_id), NULL)).transaction_id AS first_debit,
             max(max(debit_at)) OVER earlier_slots AS earlier_debit_at
         FROM entries
         GROUP BY account_id, slot
@@ -48,10 +52,9 @@ FRAUD_FLAGS = View(
             )
     ), history AS (
         SELECT *,
-            (debit_at - coalesce(lag(debit_at) OVER in_slot, earlier_debit_at)) div INTERVAL 1 MINUTE
+            (debit_at - if(transaction_id = first_debit, earlier_debit_at, debit_at)) div INTERVAL 1 MINUTE
                 AS minutes_since_last
         FROM entries JOIN slots USING (account_id, slot)
-        WINDOW in_slot AS (PARTITION BY account_id, slot ORDER BY debit_at NULLS FIRST, transaction_id)
     )
     SELECT transaction_id, account_id, transaction_date, amount, transaction_type, fraud_flag
     FROM (SELECT *, {fraud_rules.dashboard_label.sql()} AS fraud_flag FROM history)

@@ -24,8 +24,9 @@ def running_balance(transactions: DataFrame) -> DataFrame:
 
 
 def account_statement(transactions: DataFrame, account_id: int) -> DataFrame:
-    """One account's transactions with the running balance."""
-    return running_balance(transactions.where(F.col("account_id") == account_id)).drop("transaction_id")
+    """One account's transactions in time order, with the running balance."""
+    balances = running_balance(transactions.where(F.col("account_id") == account_id))
+    return balances.orderBy("transaction_date", "transaction_id").drop("transaction_id")
 
 
 def monthly_spend_change(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from tallyhouse.sources.bank import DataFolder
 
 def account_statement(spark: SparkSession, data_dir: str, account_id: int = 1) -> DataFrame:
     """One account's transactions in time order, with the running balance."""
-    statement = ledger.account_statement(DataFolder(spark, data_dir).transactions, account_id)
-    return statement.orderBy("transaction_date")
+    return ledger.account_statement(DataFolder(spark, data_dir).transactions, account_id)
 
 
 def running_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ class OddHourAlerts(FeedJob):
         super().__init__(feed, home)
 
     def relevant(self, batch: DataFrame) -> DataFrame:
-        purchases = fraud.odd_hour_purchases(batch)
+        purchases = fraud.odd_hour_purchases(batch).distinct()
         # Spark cannot broadcast the kept side of an outer join, so it would shuffle every account in every batch.
         their_owners = self.owners.join(purchases.select("account_id").distinct(), "account_id", "left_semi")
         return with_account(purchases, their_owners, "left").select(
@@ -49,8 +49,9 @@ class AmountOutlierAlerts(FeedJob):
         super().__init__(feed, home, ledger)
 
     def relevant(self, batch: DataFrame) -> DataFrame:
+        debits = batch.where("amount < 0").select(*fraud.FINDING_COLUMNS).distinct()
         return (
-            with_account(batch, self.baselines)
+            with_account(debits, self.baselines)
             .where(fraud_rules.is_outlying_debit())
             .select(
                 *fraud.FINDING_COLUMNS,

@@ -12,6 +12,7 @@ from tallyhouse.sources import csv_files
 from tallyhouse.streaming.job import StreamJob, read_inbox
 
 DELIVERIES = 3
+_MIN_PIECE_LINES = 5_000
 
 
 class TableReplay:
@@ -36,9 +37,13 @@ class LandingReplay:
         self._landing = landing
         self._lines = lines
         self._delivery_no = _equal_parts(lines.select("file_name").distinct(), "hash(file_name)", deliveries)
+        # Pieces small enough that even a single file gives every core something to do.
+        pieces = deliveries * lines.sparkSession.sparkContext.defaultParallelism
+        self._piece_lines = min(csv_files.LINES_PER_FILE, max(_MIN_PIECE_LINES, lines.count() // pieces))
 
     def deliver(self, number: int) -> None:
-        csv_files.write_pieces(self._lines.where(f"{self._delivery_no} = {number}"), self._landing)
+        due = self._lines.where(f"{self._delivery_no} = {number}")
+        csv_files.write_pieces(due, self._landing, self._piece_lines)
 
 
 def replay(job: StreamJob, *sources: TableReplay | LandingReplay) -> DataFrame:
