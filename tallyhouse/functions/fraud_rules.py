@@ -13,6 +13,9 @@ OUTLIER = "Outlier amount"
 ODD_HOUR = "Odd hour"
 RAPID_FIRE = "Rapid-fire burst"
 
+# Gaps are counted in whole minutes, so this is the shortest pause that is not rapid-fire.
+BREAK_MINUTES = MAX_GAP_MINUTES + 1
+
 
 @SqlRule
 def finding(label: str) -> str:

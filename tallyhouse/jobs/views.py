@@ -27,7 +27,7 @@ class View(NamedTuple):
 # A view cannot look for busy accounts before it runs, so it sums up every account in slots of time and scatters
 # the undated rows. Only those summaries meet per account. A slot is so short that each debit in it but the first
 # is rapid-fire, whatever its exact gap, so the ledger itself needs no window.
-_SLOT = clock.slot_of.sql((fraud_rules.MAX_GAP_MINUTES + 1) * clock.MINUTE)
+_SLOT = clock.slot_of.sql(fraud_rules.BREAK_MINUTES * clock.MINUTE)
 
 FRAUD_FLAGS = View(
     "vw_fraud_flags",

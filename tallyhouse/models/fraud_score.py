@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.fraud_rules import MAX_GAP_MINUTES, ODD_HOURS
+from tallyhouse.functions.fraud_rules import BREAK_MINUTES, ODD_HOURS
 from tallyhouse.models.training import Features, ModelFolder, ranking_quality, split
 from tallyhouse.operators.fraud import along_accounts
 from tallyhouse.operators.fraud_insight import verdicts
@@ -13,7 +13,7 @@ from tallyhouse.operators.hot_keys import earlier, later, overall, tied
 from tallyhouse.sources.scratch import cached
 
 _AT_NIGHT = "int(txn_hour BETWEEN {} AND {})".format(*ODD_HOURS)
-_IN_BURST = f"int(seconds_to_neighbour < {60 * (MAX_GAP_MINUTES + 1)})"
+_IN_BURST = f"int(seconds_to_neighbour < {60 * BREAK_MINUTES})"
 
 FEATURES = Features(
     numeric={

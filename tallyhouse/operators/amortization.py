@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tallyhouse.functions import money
 from tallyhouse.functions.lending import DAYS_PER_PERIOD, MAX_PERIODS
+from tallyhouse.operators.hot_keys import fits_broadcast
 
 # A yearly rate in hundredths of a percent, over this, is the rate per period.
 _RATE_SCALE = 12 * 100 * 100
@@ -28,6 +29,9 @@ def loan_amortization(loans: DataFrame) -> DataFrame:
         f"{money.cents.sql('interest_rate')} AS rate",
         f"datediff(due_date, issue_date) div {DAYS_PER_PERIOD} AS periods",
     ).where(f"principal > 0 AND rate >= 0 AND periods BETWEEN 1 AND {MAX_PERIODS}")
+    if fits_broadcast(terms):
+        # A loan grows into dozens of rows, so a book that is read by one or two tasks is spread over all cores.
+        terms = terms.repartition(loans.sparkSession.sparkContext.defaultParallelism, "loan_id")
     schedule = (
         terms.withColumn("openings", _opening_balances("principal", "rate", "periods"))
         .selectExpr("*", "posexplode(openings) AS (elapsed, opening)")

@@ -17,7 +17,6 @@ from tallyhouse.streaming.job import FeedJob
 # A debit posted further than this from its own time is too stale, or too doubtful, for the rules on pace.
 MAX_POSTING_HOURS = 24
 IS_TIMELY = f"abs(posted_at - transaction_date) <= INTERVAL {MAX_POSTING_HOURS} HOURS"
-_REACH_MINUTES = fraud_rules.MAX_GAP_MINUTES + 1
 
 
 class OddHourAlerts(FeedJob):
@@ -85,7 +84,7 @@ class RapidFireAlerts(FeedJob):
         if first is None:
             return
         # The period lets Parquet skip old files, and the slots narrow that down to the batch's own neighbours.
-        reach = f"INTERVAL {_REACH_MINUTES} MINUTES"
+        reach = f"INTERVAL {fraud_rules.BREAK_MINUTES} MINUTES"
         in_period = f"transaction_date BETWEEN TIMESTAMP_NTZ '{first}' - {reach} AND TIMESTAMP_NTZ '{last}' + {reach}"
         neighbours = _near(self.journal.read().where(IS_TIMELY).where(in_period), timely)
         with cached(neighbours):
@@ -102,7 +101,7 @@ class RapidFireAlerts(FeedJob):
 
 def _near(debits: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The debits in the same time slot as an arrival on their account, or in the slot on either side."""
-    length = _REACH_MINUTES * clock.MINUTE
+    length = fraud_rules.BREAK_MINUTES * clock.MINUTE
     slot = clock.slot_of.sql(length)
     slots = arrivals.selectExpr("account_id", f"explode(array({slot} - {length}, {slot}, {slot} + {length})) AS slot")
     slotted = debits.selectExpr(*fraud.FINDING_COLUMNS, f"{slot} AS slot")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions import clock, money
-from tallyhouse.functions.fraud_rules import MAX_GAP_MINUTES
+from tallyhouse.functions.fraud_rules import BREAK_MINUTES
 from tallyhouse.operators.bursts import MIN_BURST_DEBITS, placed_debits
 from tallyhouse.sources import filesystem
 from tallyhouse.streaming.alerts import IS_TIMELY, MAX_POSTING_HOURS
@@ -36,7 +36,7 @@ class BurstEpisodes(StreamJob):
             .dropDuplicates(["transaction_id", "posted"])
             .drop("posted")
         )
-        longest_gap = f"{(MAX_GAP_MINUTES + 1) * clock.MINUTE - 1} microseconds"
+        longest_gap = f"{BREAK_MINUTES * clock.MINUTE - 1} microseconds"
         self._sessions = (
             debits.where(IS_TIMELY)
             .withColumn("happened", clock.instant("transaction_date"))
@@ -60,7 +60,7 @@ class BurstEpisodes(StreamJob):
         return self.read_file_sink("untimely", self._untimely)
 
     def result(self) -> DataFrame:
-        """The written episodes, and those still open, which are read from the query's state.
+        """The closed episodes, and those still open, which are copied from the query's state to `open_episodes`.
 
         Call this between batches: the two are read one after the other.
         """
@@ -68,7 +68,7 @@ class BurstEpisodes(StreamJob):
         if not filesystem.child_names(self.spark, f"{self.checkpoint('episodes')}/commits"):
             return closed
         state = self.spark.read.format("statestore").load(self.checkpoint("episodes"))
-        return closed.unionByName(_episodes(state.select("value.*")))
+        return closed.unionByName(self.table("open_episodes").replace(_episodes(state.select("value.*"))))
 
 
 def _episodes(sessions: DataFrame) -> DataFrame:
@@ -103,8 +103,8 @@ class ConfirmedFraud(StreamJob):
             .select("review_id", F.expr("transaction_id AS subject"), clock.instant("reviewed_at").alias("reviewed"))
             .withWatermark("reviewed", delay)
         )
-        # Spark adds intervals in the session's zone. So the join allows a spare day, which is what lets it drop
-        # old state, and the exact limit is applied to the elapsed time.
+        # The time range is what lets Spark drop old state. It has a day to spare, because intervals are added in
+        # the session's zone; the exact limit is put on the elapsed time.
         in_reach = f"transaction_id = subject AND reviewed BETWEEN posted AND posted + INTERVAL {days + 1} DAYS"
         elapsed = "(unix_micros(reviewed) - unix_micros(posted))"
         self._matches = (

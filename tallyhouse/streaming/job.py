@@ -89,8 +89,10 @@ class FeedJob(StreamJob):
 
     No watermark can promise that, and a state store would have to hold every id for good. Instead first
     deliveries go into a `journal` table, and each batch is checked against the slice of it that has the batch's
-    ids. Transactions that are in `ledger` count as delivered. All writes are tagged with their batch, so a batch
-    that is run again after a failure does only what it had left to do.
+    ids. All writes are tagged with their batch, so a batch that is run again after a failure does only what it had
+    left to do.
+
+    `ledger` is the ledger as it stood when the job first started. Its transactions count as delivered.
     """
 
     def __init__(self, feed: DataFrame, home: str, ledger: DataFrame | None = None):

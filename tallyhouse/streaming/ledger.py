@@ -34,8 +34,6 @@ class TotalsJob(FeedJob):
     and every `compact_every` batches the sum is stored in their place.
     """
 
-    compact_every = 50
-
     def __init__(self, feed: DataFrame, home: str, ledger: DataFrame | None = None):
         super().__init__(feed, home, ledger)
         self.parts = self.table("totals")

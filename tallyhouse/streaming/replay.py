@@ -51,9 +51,12 @@ def replay(job: StreamJob, *sources: TableReplay | LandingReplay) -> DataFrame:
     # State is never repartitioned, and each partition pays a commit per batch. One per core is enough here.
     if job.is_stateful:
         job.settings.setdefault("spark.sql.shuffle.partitions", str(job.spark.sparkContext.defaultParallelism))
-    for number in range(max(source.deliveries for source in sources)):
+    deliveries = max(source.deliveries for source in sources)
+    for number in range(deliveries):
         for source in sources:
             source.deliver(number)
+        # Only the last delivery needs an extra batch to apply its watermark; the others have a successor.
+        job.settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(number == deliveries - 1).lower()
         job.catch_up()
     return job.result()
 

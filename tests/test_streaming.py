@@ -124,6 +124,17 @@ def test_a_verdict_may_arrive_before_its_transaction(spark, inbox, home, tmp_pat
     assert values(job.result(), "review_id", "hours_to_confirm") == [(1, 168)]
 
 
+def test_state_is_dropped_once_the_streams_have_moved_on(spark, inbox, home, tmp_path):
+    reviews = Inbox(spark, tmp_path / "reviews", schemas.FRAUD_REVIEWS)
+    inbox.deliver(*(debit(hour, f"{hour}:00") for hour in range(10, 24)), debit(99, "2025-01-01"))
+    reviews.deliver(*((hour, hour, f"{hour}:30", True) for hour in range(10, 24)), (99, 98, "2025-01-01", True))
+    jobs = cases.ConfirmedFraud(inbox.stream, reviews.stream, home), cases.BurstEpisodes(inbox.stream, home)
+    for query in [query for job in jobs for query in job.start(availableNow=True)]:
+        query.awaitTermination()
+        assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 3
+    assert jobs[0].result().count() == 14
+
+
 def test_csv_files_are_ingested_once_as_they_land(spark, home, tmp_path):
     # Made-up lines, one of them broken on purpose.
     files = {
