@@ -58,7 +58,7 @@ def describe_customers(
 def score(model: PipelineModel, transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """From a saved model, each customer's chance of staying silent for the 91 days after the ledger's end."""
     today = describe_customers(transactions, accounts, customers, days_back=(0,))
-    return FEATURES.probability(model, today, "dormancy_prob").select("customer_id", "dormancy_prob")
+    return FEATURES.predict(model, today, "dormancy_prob").select("customer_id", "dormancy_prob")
 
 
 def train_and_score(
@@ -68,7 +68,7 @@ def train_and_score(
     tested, learned = HORIZON_DAYS, 2 * HORIZON_DAYS
     with cached(describe_customers(transactions, accounts, customers, (tested, learned))) as snapshots:
         model = FEATURES.fit_probability(snapshots.where(f"days_back = {learned}"), "went_dormant")
-        scored = FEATURES.probability(model, snapshots.where(f"days_back = {tested}"), "dormancy_prob")
+        scored = FEATURES.predict(model, snapshots.where(f"days_back = {tested}"), "dormancy_prob")
         scores = folder.scores.replace(scored.select("customer_id", "went_dormant", "dormancy_prob"))
     folder.save(model)
     folder.report(ranking_quality(scores, "went_dormant", "dormancy_prob"))

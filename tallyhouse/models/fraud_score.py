@@ -58,7 +58,7 @@ def describe_transactions(transactions: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, transactions: DataFrame) -> DataFrame:
     """`fraud_score` per transaction from a saved model."""
-    scored = FEATURES.probability(model, describe_transactions(transactions), "fraud_score")
+    scored = FEATURES.predict(model, describe_transactions(transactions), "fraud_score")
     return scored.select("transaction_id", "fraud_score")
 
 
@@ -73,7 +73,7 @@ def train_and_score(
     )
     with cached(labelled):
         model = FEATURES.fit_probability(labelled.where("split = 'train'"), "label")
-        scored = FEATURES.probability(model, labelled, "fraud_score")
+        scored = FEATURES.predict(model, labelled, "fraud_score")
         scores = folder.scores.replace(scored.select("transaction_id", "split", "label", "fraud_score"))
     folder.save(model)
     folder.report(ranking_quality(scores.where("split = 'test'"), "label", "fraud_score"))

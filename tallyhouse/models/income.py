@@ -79,4 +79,4 @@ def train_and_score(
 
 def _estimated(model: PipelineModel, described: DataFrame) -> DataFrame:
     plausible = f"greatest(1D, least(exp(log_income), {_LARGEST_INCOME}D))"
-    return FEATURES.value(model, described, "log_income").selectExpr("*", f"{plausible} AS estimated_income")
+    return FEATURES.predict(model, described, "log_income").selectExpr("*", f"{plausible} AS estimated_income")

@@ -24,7 +24,7 @@ def describe_loans(loans: DataFrame, customers: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, loans: DataFrame, customers: DataFrame) -> DataFrame:
     """`default_prob` per loan from a saved model."""
-    scored = FEATURES.probability(model, describe_loans(loans, customers), "default_prob")
+    scored = FEATURES.predict(model, describe_loans(loans, customers), "default_prob")
     return scored.select("loan_id", "default_prob")
 
 
@@ -36,7 +36,7 @@ def train_and_score(
         "*", "status = 'defaulted' AS label", split("status", f"issue_date < DATE '{test_from}'") + " AS split"
     )
     model = FEATURES.fit_probability(labelled.where("split = 'train'"), "label")
-    scored = FEATURES.probability(model, labelled, "default_prob")
+    scored = FEATURES.predict(model, labelled, "default_prob")
     scores = folder.scores.replace(scored.select("loan_id", "split", "label", "default_prob"))
     folder.save(model)
     folder.report(ranking_quality(scores.where("split = 'test'"), "label", "default_prob"))

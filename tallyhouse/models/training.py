@@ -1,7 +1,8 @@
 """Fitting, saving and testing the supervised models.
 
-All are linear models on hand-made features, fitted by MLlib on every training row. They are cheap to fit and to
-explain, and unlike sampled trees they come out the same however the rows are partitioned.
+All are generalized linear models on hand-made features, fitted by MLlib on every training row. Newton's method
+gets there in a handful of passes, and unlike sampled trees or a gradient search it arrives at the same model
+however the rows are partitioned.
 """
 
 from __future__ import annotations
@@ -9,12 +10,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,10 @@ log = logging.getLogger(__name__)
 
 # The most common values of the categorical inputs get a coefficient each; rarer ones share the intercept.
 MAX_CATEGORY_VALUES = 1_000
-_PRIOR_WEIGHT = 0.001
+# Ridge penalties, tried in turn. Only a handful of examples that are too easy to separate needs the stronger ones.
+_PENALTIES = (0.003, 0.3, 30, 3e6)
+_MAX_PASSES = 25
+_PRIOR_WEIGHT = 0.01
 
 
 @dataclass(frozen=True)
@@ -38,39 +40,41 @@ class Features:
 
     def fit_probability(self, examples: DataFrame, outcome: str) -> PipelineModel:
         """Logistic regression on a boolean column."""
-        learner = LogisticRegression(
-            labelCol="target", weightCol="weight", family="binomial", regParam=0.003, tol=1e-5
-        )
-        return self._fit(learner, examples, outcome, prior_targets=(0.0, 1.0))
+        training = self._training_table(examples, outcome, prior_targets=(0.0, 1.0))
+        for penalty in _PENALTIES:
+            model = self._pipeline("binomial", penalty).fit(training)
+            if model.stages[-1].summary.numIterations < _MAX_PASSES:
+                return model
+        raise RuntimeError(f"The model of {outcome} does not converge")
 
     def fit_value(self, examples: DataFrame, target: str, prior: float) -> PipelineModel:
-        """Ridge regression, which predicts `prior` if there are no examples."""
-        learner = LinearRegression(labelCol="target", weightCol="weight", regParam=1e-5, solver="normal")
-        return self._fit(learner, examples, target, prior_targets=(prior,))
-
-    def probability(self, model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-        scored = model.transform(self._encoded(rows))
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        """Least squares, which predicts `prior` if there are no examples."""
+        training = self._training_table(examples, target, prior_targets=(prior - 1, prior + 1))
+        return self._pipeline("gaussian", penalty=1e-5).fit(training)
 
-    def value(self, model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+    def predict(self, model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
+        """`rows` with the model's probability or value as the column `name`."""
         return model.transform(self._encoded(rows)).select(*rows.columns, F.col("prediction").alias(name))
 
-    def _fit(
-        self, learner: Estimator, examples: DataFrame, target: str, prior_targets: tuple[float, ...]
-    ) -> PipelineModel:
-        # A prior of almost no weight keeps the fit defined with no examples, or with only one outcome.
+    def _training_table(self, examples: DataFrame, target: str, prior_targets: tuple[float, float]) -> DataFrame:
+        # Two prior rows of almost no weight keep the fit defined with no examples, or with only one outcome.
         prior = examples.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(prior_targets))).alias("target"), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
         weighted = examples.selectExpr("*", f"double({target}) AS target", "1D AS weight")
+        encoded = self._encoded(weighted.unionByName(prior, allowMissingColumns=True))
+        needed = encoded.select("target", "weight", encoded.colRegex("`x_.*`"))
+        return materialize(needed.hint("rebalance"), "training_examples")
+
+    def _pipeline(self, family: str, penalty: float) -> Pipeline:
         inputs, stages = [f"x_{name}" for name in self.numeric], []
         if self.categorical:
             inputs.append("x_categories")
             stages.append(CountVectorizer(inputCol="x_values", outputCol="x_categories", vocabSize=MAX_CATEGORY_VALUES))
-        stages += [VectorAssembler(inputCols=inputs, outputCol="features"), learner]
-        encoded = self._encoded(weighted.unionByName(prior, allowMissingColumns=True))
-        needed = encoded.select("target", "weight", encoded.colRegex("`x_.*`"))
-        return Pipeline(stages=stages).fit(materialize(needed.hint("rebalance"), "training_examples"))
+        learner = GeneralizedLinearRegression(
+            family=family, labelCol="target", weightCol="weight", regParam=penalty, maxIter=_MAX_PASSES
+        )
+        return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol="features"), learner])
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         numbers = [f"coalesce(double({value}), 0) AS x_{name}" for name, value in self.numeric.items()]
