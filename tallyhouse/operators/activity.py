@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
-from tallyhouse.operators.hot_keys import fits_broadcast, spread_join
+from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.sizing import fits_broadcast
 
 
 def ledger_end(transactions: DataFrame) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, LongType
 
 from tallyhouse.functions import money
 from tallyhouse.functions.lending import DAYS_PER_PERIOD, MAX_PERIODS
-from tallyhouse.operators.hot_keys import fits_broadcast
+from tallyhouse.sizing import fits_broadcast
 
 # A yearly rate in hundredths of a percent, over this, is the rate per period.
 _RATE_SCALE = 12 * 100 * 100

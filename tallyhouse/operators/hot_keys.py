@@ -10,7 +10,6 @@ between the rows of one key; hashing it, unlike a random salt, sends a retried t
 
 from __future__ import annotations
 
-import json
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -19,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.sizing import fits_broadcast, input_bytes
+
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 # Bounds everything that is collected or broadcast here, whatever the size of the input.
 MAX_SLICES = 32_768
+# Stored rows are narrower than this, so a sampling rate worked out from it draws enough of them.
 _WIDE_ROW_BYTES = 256
-_UNKNOWN_SIZE = 2**63 - 1
 
 # Null positions sort first. One above the minimum leaves room for a frame that ends at `1 PRECEDING`.
 _FIRST_POSITION = -(2**63) + 1
@@ -84,7 +85,7 @@ class _Cuts:
         self.group = f"xxhash64({', '.join(keys)})"
         sample_size = SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)
         # Thinning by the input's size makes the sample cheap; keeping one row per bucket is what bounds it.
-        share = min(1.0, sample_size * _WIDE_ROW_BYTES / max(1, _input_bytes(rows)))
+        share = min(1.0, sample_size * _WIDE_ROW_BYTES / max(1, input_bytes(rows)))
         cuts = (
             rows.selectExpr(f"{self.group} AS grp", f"{position} AS pos")
             .sample(share, seed=0)
@@ -118,16 +119,16 @@ class _Cuts:
         """Add `_slice`, which rises with `_position` and is odd exactly on a cut, and `_shard` within it."""
         if not self.points:
             return rows.selectExpr("*", "0 AS _slice", "0 AS _shard")
-        edges = [{"grp": group, "pos": cut + step} for group, cut in self.points for step in (0, 1)]
-        place = f"if({self.is_hot}, struct({self.group} AS grp, _position AS pos), NULL)"
-        rows = rows.selectExpr("*", f"{place} AS _place", "0 AS _slice")
+        edges = [(group, cut + step) for group, cut in self.points for step in (0, 1)]
+        rows = rows.selectExpr("*", f"if({self.is_hot}, {self.group}, NULL) AS _hot_group", "0 AS _slice")
         # A binary search that counts the edges at or before the row, unrolled to stay in generated code.
         for bit in reversed(range(len(edges).bit_length())):
-            probes = json.dumps(edges[2**bit - 1 :: 2 ** (bit + 1)])
-            probe = f"get(from_json('{probes}', 'array<struct<grp: bigint, pos: bigint>>'), _slice)"
-            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({probe} <= _place, 1, 0)"))
+            probes = edges[2**bit - 1 :: 2 ** (bit + 1)]
+            group, cut = (f"get({_constant_array(numbers)}, _slice)" for numbers in zip(*probes))
+            is_passed = f"_hot_group > {group} OR (_hot_group = {group} AND _position >= {cut})"
+            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({is_passed}, 1, 0)"))
         shard = f"if(_slice % 2 = 1, hash({row_id}) & ({self.ways} - 1), 0)"
-        return rows.selectExpr("* EXCEPT (_place)", f"{shard} AS _shard")
+        return rows.selectExpr("* EXCEPT (_hot_group)", f"{shard} AS _shard")
 
 
 class SlicedGroups:
@@ -210,23 +211,6 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` come from, as far as Spark knows it."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (_estimated_bytes(tables.apply(number)) for number in range(tables.size()))
-    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
-
-
-def _estimated_bytes(plan) -> int:
-    return int(str(plan.stats().sizeInBytes()))
-
-
 def _slice_count(spark: SparkSession) -> int:
     """Several slices per shuffle partition, so that hashing them to partitions evens out."""
     partitions = max(
@@ -236,6 +220,11 @@ def _slice_count(spark: SparkSession) -> int:
     return min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
 
 
+def _constant_array(numbers: Iterable[int]) -> str:
+    """One string literal, which keeps the plan small until the optimizer folds it into an array."""
+    return f"cast(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)"
+
+
 def _cast(value: str, like: StructField) -> str:
     return f"cast({value} AS {like.dataType.simpleString()})"
 

@@ -18,7 +18,7 @@ LINES_PER_FILE = 250_000
 # A file is delivered either whole, as `FOLDER/TABLE.csv`, or in pieces that were written in parallel. A piece's
 # path gives the file's URL-encoded name and the number that the piece's first line has in the file.
 _PIECE = r"r'(?:^|/)file=([^/]+)/line=(-?\d+)/[^/]+$'"
-_BLOCK = ["file_name", "first_line", "block"]
+_SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
@@ -27,24 +27,15 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
     The text is read once into a scratch table. So the checks and loads that follow all see the same delivery,
     and each can skip the files of other tables.
     """
-    ordered = materialize(in_read_order(located_lines(spark, spark.read, landing)), "landing")
-    return number_lines(ordered, materialize(block_offsets(ordered), "landing_blocks"))
+    ordered = materialize(in_read_order(located_lines(spark.read, landing)), "landing")
+    return number_lines(ordered, materialize(describe_blocks(ordered, landing), "landing_blocks"))
 
 
-def located_lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    """The lines under a landing folder, as a batch or a stream, with the file and block that each is from."""
-    depth = re.sub(r"^[^:]+:(//[^/]*)?", "", filesystem.qualified(spark, landing)).rstrip("/").count("/")
-    below_landing = rf"regexp_replace(_metadata.file_path, '^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/', '')"
-    path = f"url_decode(replace({below_landing}, '+', '%2B'))"
-    piece_of, piece_from = (f"nullif(regexp_extract({path}, {_PIECE}, {group}), '')" for group in (1, 2))
+def located_lines(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
+    """The lines under a landing folder, as a batch or a stream, with the `path` and `block` that each is from."""
     # Split on line feeds alone, so that a stray carriage return stays visible to the checks.
     text = reader.options(lineSep="\n", recursiveFileLookup=True).text(landing)
-    return text.selectExpr(
-        f"coalesce(url_decode(url_decode({piece_of})), {path}) AS file_name",
-        f"coalesce(bigint({piece_from}), 1) AS first_line",
-        "_metadata.file_block_start AS block",
-        "value AS raw_line",
-    )
+    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS raw_line")
 
 
 def in_read_order(located: DataFrame) -> DataFrame:
@@ -52,19 +43,29 @@ def in_read_order(located: DataFrame) -> DataFrame:
     return located.withColumn("read_order", F.monotonically_increasing_id())
 
 
-def block_offsets(ordered: DataFrame) -> DataFrame:
-    """What turns each block's read order into line numbers, from the line counts of the blocks before it."""
-    lines_before = "sum(lines) OVER (PARTITION BY file_name, first_line ORDER BY block) - lines"
+def describe_blocks(ordered: DataFrame, landing: str) -> DataFrame:
+    """Each block's `file_name`, and the offset that turns its read order into line numbers."""
+    root = re.sub(_SCHEME_AND_HOST, "", filesystem.qualified(ordered.sparkSession, landing)).rstrip("/")
+    below_root = f"regexp_replace(path, '{_SCHEME_AND_HOST}(/[^/]+){{{root.count('/')}}}/', '')"
+    piece_of, piece_from = (f"nullif(regexp_extract(name, {_PIECE}, {group}), '')" for group in (1, 2))
+    lines_before = "sum(lines) OVER (PARTITION BY path ORDER BY block) - lines"
     return (
-        ordered.groupBy(*_BLOCK)
+        ordered.groupBy("path", "block")
         .agg(F.expr("count(*) AS lines"), F.expr("min(read_order) AS first_read"))
-        .selectExpr(*_BLOCK, f"first_line + {lines_before} - first_read AS line_offset")
+        .selectExpr("*", f"url_decode(replace({below_root}, '+', '%2B')) AS name")
+        .selectExpr(
+            "path",
+            "block",
+            f"coalesce(url_decode(url_decode({piece_of})), name) AS file_name",
+            f"coalesce(bigint({piece_from}), 1) + {lines_before} - first_read AS line_offset",
+        )
     )
 
 
-def number_lines(ordered: DataFrame, offsets: DataFrame) -> DataFrame:
+def number_lines(ordered: DataFrame, blocks: DataFrame) -> DataFrame:
     """Lines numbered from 1 within their file, although a large file is read as many blocks in parallel."""
-    return ordered.join(offsets, _BLOCK).selectExpr("file_name", "read_order + line_offset AS line_no", "raw_line")
+    numbered = ordered.join(blocks, ["path", "block"])
+    return numbered.selectExpr("file_name", "read_order + line_offset AS line_no", "raw_line")
 
 
 def write_pieces(lines: DataFrame, landing: str, lines_per_file: int = LINES_PER_FILE) -> None:

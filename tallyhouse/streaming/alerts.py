@@ -9,14 +9,15 @@ from tallyhouse.functions import clock, fraud_rules, sigma
 from tallyhouse.operators import fraud
 from tallyhouse.operators.activity import with_account
 from tallyhouse.operators.bursts import placed_debits
-from tallyhouse.operators.hot_keys import spread_join
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming.job import FeedJob
 
 # A debit posted further than this from its own time is too stale, or too doubtful, for the rules on pace.
 MAX_POSTING_HOURS = 24
 IS_TIMELY = f"abs(posted_at - transaction_date) <= INTERVAL {MAX_POSTING_HOURS} HOURS"
+# A batch of at most this many debits is broadcast, at three rows each, to find its neighbours.
+_SMALL_BATCH_DEBITS = 100_000
 
 
 class OddHourAlerts(FeedJob):
@@ -80,18 +81,19 @@ class RapidFireAlerts(FeedJob):
     def apply(self, fresh: DataFrame, tag: str) -> None:
         self.append(self.untimely, fresh.where(f"NOT ({IS_TIMELY})"), tag)
         timely = fresh.where(IS_TIMELY)
-        first, last = timely.agg(F.min("transaction_date"), F.max("transaction_date")).first()
-        if first is None:
+        count, first, last = timely.selectExpr("count(*)", "min(transaction_date)", "max(transaction_date)").first()
+        if not count:
             return
-        # The period lets Parquet skip old files, and the slots narrow that down to the batch's own neighbours.
         reach = f"INTERVAL {fraud_rules.BREAK_MINUTES} MINUTES"
         in_period = f"transaction_date BETWEEN TIMESTAMP_NTZ '{first}' - {reach} AND TIMESTAMP_NTZ '{last}' + {reach}"
-        neighbours = _near(self.journal.read().where(IS_TIMELY).where(in_period), timely)
-        with cached(neighbours):
-            found = fraud.rapid_fire_debits(neighbours)
-            raised = self.alerts.read().where(in_period)
-            revised = found.join(raised, ["transaction_id", "minutes_since_last"], "left_anti")
-            self.append(self.alerts, revised.select(*found.columns), tag)
+        # The period lets Parquet skip old files. A small batch narrows a large journal further, to its neighbours.
+        debits = self.journal.read().where(IS_TIMELY).where(in_period)
+        if count <= _SMALL_BATCH_DEBITS and not fits_broadcast(debits):
+            debits = _near(debits, timely)
+        found = fraud.rapid_fire_debits(debits)
+        raised = self.alerts.read().where(in_period)
+        revised = found.join(raised, ["transaction_id", "minutes_since_last"], "left_anti")
+        self.append(self.alerts, revised.select(*found.columns), tag)
 
     def result(self) -> DataFrame:
         alerts = self.alerts.read()
@@ -105,4 +107,4 @@ def _near(debits: DataFrame, arrivals: DataFrame) -> DataFrame:
     slot = clock.slot_of.sql(length)
     slots = arrivals.selectExpr("account_id", f"explode(array({slot} - {length}, {slot}, {slot} + {length})) AS slot")
     slotted = debits.selectExpr(*fraud.FINDING_COLUMNS, f"{slot} AS slot")
-    return spread_join(slotted, slots.distinct(), ["account_id", "slot"], "transaction_id", "left_semi")
+    return slotted.join(F.broadcast(slots.distinct()), ["account_id", "slot"], "left_semi")

@@ -26,7 +26,8 @@ class CsvIngest(StreamJob):
         super().__init__(spark, home)
         filesystem.make_folder(spark, landing)
         reader = spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
-        self._located = csv_files.located_lines(spark, reader, landing)
+        self._landing = landing
+        self._located = csv_files.located_lines(reader, landing)
         nothing = parse_lines(no_rows(spark, schemas.LANDING_LINES), TRANSACTIONS)
         self.staging = self.table("staging", _accepted(nothing).schema)
         self.quarantine = self.table("quarantine", rejected_lines(nothing).schema)
@@ -35,15 +36,16 @@ class CsvIngest(StreamJob):
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
         ordered = csv_files.in_read_order(batch)
-        lines = csv_files.number_lines(ordered, csv_files.block_offsets(ordered))
+        lines = csv_files.number_lines(ordered, csv_files.describe_blocks(ordered, self._landing))
         with cached(parse_lines(lines, TRANSACTIONS)) as parsed:
             self.append(self.staging, _accepted(parsed), tag)
             self.append(self.quarantine, rejected_lines(parsed), tag)
             self.append(self.file_log, _file_log(parsed), tag)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        transaction_files = self._located.where(F.col("file_name").endswith(f"/{TRANSACTIONS.name}.csv"))
-        return {"files": transaction_files.writeStream.foreachBatch(self.process_batch)}
+        # This only saves reading the other tables' files; each batch goes by the exact names.
+        candidates = self._located.where(F.col("path").contains(f"{TRANSACTIONS.name}.csv"))
+        return {"files": candidates.writeStream.foreachBatch(self.process_batch)}
 
     def result(self) -> DataFrame:
         """One row per file, also where its pieces came in different batches."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -75,15 +77,23 @@ def test_arrival_order_and_compaction_do_not_matter(spark, awkward_dir, inbox, h
     bank.feed.repartition(4).write.mode("append").parquet(inbox.path)
     file_by_file = read_inbox(spark, inbox.path, schemas.FEED, max_files=1)
 
-    totals = live.FrequencyRecency(file_by_file, f"{home}/totals", bank.transactions, bank.accounts)
+    totals = live.FrequencyRecency(file_by_file, home, bank.transactions, bank.accounts)
     totals.compact_every = 3
     totals.catch_up()
     assert totals.parts.superseded_paths()
     assert_matches_sql(totals.result(), "stream_frequency_recency", awkward_dir)
 
-    pace = alerts.RapidFireAlerts(file_by_file, f"{home}/pace")
-    pace.catch_up()
-    assert_matches_sql(pace.result(), "stream_rapid_fire_alerts", awkward_dir)
+
+def test_small_batches_in_any_order_find_their_neighbours_in_a_large_journal(spark, awkward_dir, inbox, home):
+    # A batch adds about 4 kB to the journal, which thus counts as large from the second on.
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "6k")
+    DataFolder(spark, awkward_dir).feed.repartition(4).write.mode("append").parquet(inbox.path)
+    job = alerts.RapidFireAlerts(read_inbox(session, inbox.path, schemas.FEED, max_files=1), home)
+    with mock.patch.object(alerts, "_near", wraps=alerts._near) as narrowing:
+        job.catch_up()
+    assert narrowing.call_count == 3
+    assert_matches_sql(job.result(), "stream_rapid_fire_alerts", awkward_dir)
 
 
 def test_a_delayed_debit_revises_an_alert(inbox, home):
