@@ -33,7 +33,10 @@ def purchase_profiles(transactions: DataFrame, accounts: DataFrame, customers: D
 
 
 def customer_clusters(profiles: DataFrame, mean_profiles: StoredTable, clusters: int = 4, seed: int = 42) -> DataFrame:
-    """Each customer's cluster and squared distance from its mean profile, which goes to `mean_profiles`."""
+    """Each customer's cluster and squared distance from its mean profile, which goes to `mean_profiles`.
+
+    Clusters are numbered from the largest down, so that the numbers keep their meaning from run to run.
+    """
     profiles = materialize(profiles, "purchase_profiles")
     members = _assign(profiles, clusters, seed)
     placed = profiles.join(members, "customer_id")
@@ -69,7 +72,9 @@ def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     points = materialize(positions, "customer_positions").withColumn("features", array_to_vector("position"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + start, maxIter=60, tol=1e-3, predictionCol="cluster_no").fit(points)
+        return KMeans(k=clusters, seed=seed + start, maxIter=60, tol=1e-3).fit(points)
 
     best = min(for_each(profiles.sparkSession, range(RESTARTS), fit), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("customer_id", "cluster_no")
+    largest_first = sorted(range(clusters), key=lambda number: -best.summary.clusterSizes[number])
+    cluster_no = F.array_position(F.lit(largest_first), F.col("prediction")).cast("int") - 1
+    return best.transform(points).select("customer_id", cluster_no.alias("cluster_no"))

@@ -34,7 +34,8 @@ def loan_amortization(loans: DataFrame) -> DataFrame:
         terms = terms.repartition(loans.sparkSession.sparkContext.defaultParallelism, "loan_id")
     schedule = (
         terms.withColumn("openings", _opening_balances("principal", "rate", "periods"))
-        .selectExpr("*", "posexplode(openings) AS (elapsed, opening)")
+        # No array is empty, but for a plain explode Spark would call Python a second time to make sure.
+        .selectExpr("*", "posexplode_outer(openings) AS (elapsed, opening)")
         .selectExpr(
             "*",
             f"(2 * opening * rate + {_RATE_SCALE}) div {2 * _RATE_SCALE} AS charged",

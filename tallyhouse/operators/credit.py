@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import bands, clock, money
 from tallyhouse.operators.activity import fill_quiet_months, ledger_end, with_account
 from tallyhouse.operators.hot_keys import SlicedGroups, earlier, so_far
+from tallyhouse.sources.scratch import materialize
 
 
 def credit_accounts(accounts: DataFrame) -> DataFrame:
@@ -53,10 +54,9 @@ def high_risk_spells(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     Transactions at one time act together. A spell ends at the first time that is no longer high risk; one
     that is still going has a null end.
     """
-    charges = with_account(
-        transactions.dropna(subset=["transaction_date", "amount"]),
-        credit_accounts(accounts).where("credit_limit > 0"),
-    )
+    limits = credit_accounts(accounts).where("credit_limit > 0").select("account_id", "credit_limit")
+    entries = transactions.select("transaction_id", "account_id", "transaction_date", "amount").dropna()
+    charges = materialize(with_account(entries, limits), "card_charges")
     histories = SlicedGroups(charges, ["account_id"], clock.micros.sql(), "transaction_id")
     in_or_ending_spell = (
         histories.measure(histories.rows, debt=so_far("sum", "-amount"), old_debt=earlier("sum", "-amount"))

@@ -33,15 +33,17 @@ def iterated_amount_outliers(
     remaining = transactions.where("amount < 0 AND account_id IS NOT NULL").selectExpr(
         "transaction_id", "account_id", "amount", "0 AS done"
     )
+    cents = money.cents.sql("amount")
+    survives = f"{cents} BETWEEN lowest_kept AND highest_kept"
+    first_miss = f"int(array_position(transform(fences, fence -> {cents} BETWEEN fence.low AND fence.high), false))"
     removed = []
     while True:
         fences = materialize(_fences(remaining, sigmas, amounts_per_side), "outlier_fences")
-        outside = f"{money.cents.sql('amount')} NOT BETWEEN fence.low AND fence.high"
-        judged = with_account(remaining, fences).selectExpr(
-            "*", f"int(array_position(transform(fences, fence -> {outside}), true)) AS step"
-        )
+        judged = with_account(remaining, fences)
         removed.append(
-            judged.where("step > 0").selectExpr(
+            judged.where(f"NOT {survives}")
+            .withColumn("step", F.expr(first_miss))
+            .selectExpr(
                 "transaction_id",
                 "account_id",
                 "amount",
@@ -52,7 +54,7 @@ def iterated_amount_outliers(
         )
         if fences.where("NOT is_stable").isEmpty():
             return functools.reduce(DataFrame.unionByName, removed)
-        survivors = judged.where("step = 0 AND NOT is_stable").selectExpr(
+        survivors = judged.where(f"{survives} AND NOT is_stable").selectExpr(
             "transaction_id", "account_id", "amount", "done + size(fences) AS done"
         )
         remaining = materialize(survivors, "outlier_survivors")
@@ -83,8 +85,11 @@ def _fences(debits: DataFrame, sigmas: float, amounts_per_side: int) -> DataFram
         .where(sigma.is_beyond(sigmas, "lowest") | sigma.is_beyond(sigmas, "highest"))
     )
     account = F.struct(*sigma.MOMENTS, "extremes", "is_complete")
-    return accounts.select("account_id", _repeat_rule(account, sigmas).alias("outcome")).select(
-        "account_id", "outcome.*"
+    return accounts.select("account_id", _repeat_rule(account, sigmas).alias("outcome")).selectExpr(
+        "account_id",
+        "outcome.*",
+        "array_max(outcome.fences.low) AS lowest_kept",
+        "array_min(outcome.fences.high) AS highest_kept",
     )
 
 
@@ -115,6 +120,6 @@ def _repeat_rule(account: Column, sigmas: float) -> Column:
 
     @F.arrow_udf("fences array<struct<low: bigint, high: bigint, mean: double, deviation: double>>, is_stable boolean")
     def repeat_all(accounts: pa.Array) -> pa.Array:
-        return pa.array([repeat(**row) for row in accounts.to_pylist()])
+        return pa.array([repeat(**row.as_py()) for row in accounts])
 
     return repeat_all(account)

@@ -121,7 +121,7 @@ def test_customer_clusters(bank, tmp_path):
     distances = ((shares.to_numpy()[:, None] - means.to_numpy()) ** 2).sum(axis=2)
 
     assert members.purchase_count.to_dict() == counts.sum(axis=1).to_dict()
-    assert list(means.index) == [0, 1, 2, 3]
+    assert list(members.cluster_no.value_counts().index) == [0, 1, 2, 3]
     assert members.sq_distance.to_numpy() == pytest.approx(distances[np.arange(len(members)), members.cluster_no])
     assert (distances.argmin(axis=1) == members.cluster_no).mean() > 0.98
     assert members.sq_distance.sum() < 0.62 * ((shares - shares.mean()) ** 2).to_numpy().sum()
@@ -129,6 +129,15 @@ def test_customer_clusters(bank, tmp_path):
         assert row.mean_share == pytest.approx(means.loc[row.cluster_no, row.merchant_category])
 
 
+@pytest.mark.parametrize("tastes", [1, 2, 4])
+def test_each_distinct_profile_gets_a_cluster_while_there_are_enough(spark, tmp_path, tastes):
+    """All but a few of the customers buy the same thing."""
+    category = f"string(if(id < {tastes}, id, 0)) AS merchant_category"
+    profiles = spark.range(200).selectExpr("id AS customer_id", "1L AS purchase_count", category, "1D AS share")
+    members = clusters.customer_clusters(profiles, StoredTable(spark, str(tmp_path))).collect()
+    assert {(row.cluster_no, row.sq_distance) for row in members} == {(number, 0) for number in range(tastes)}
+
+
 def test_outflow_forecast_beats_repeating_the_last_week(bank):
     owners = bank.accounts, bank.customers
     rows = regional_outflow_forecast(bank.transactions, *owners).collect()

@@ -46,3 +46,7 @@ def test_filters_and_columns_reach_the_scan(explained):
     assert "EqualTo(account_id,1)" in explained(ledger.account_statement)
     assert "EqualTo(transaction_type,purchase)" in explained(fraud.odd_hour_purchases)
     assert "struct<transaction_date:timestamp_ntz,amount:decimal(12,2)>" in explained(ledger.monthly_cash_flow)
+
+
+def test_schedules_call_python_once(explained):
+    assert explained(risk.loan_amortization).count(") ArrowEvalPython") == 1
