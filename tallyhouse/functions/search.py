@@ -6,8 +6,12 @@ from tallyhouse.functions.rule import SqlRule
 
 
 @SqlRule
-def count_at_most(sorted_array: str, value: str, max_length: int) -> str:
-    """How many elements of an ascending array are at most `value`, by binary search."""
+def count_while(condition: str, max_length: int) -> str:
+    """By binary search, the number of array indexes `{i}`, from 0, that meet a condition which later ones fail.
+
+    The loop is one expression on purpose. Unrolled into projections, Spark's optimizer substitutes each step into
+    the next, which takes exponential time.
+    """
     strides = ", ".join(str(2**bit) for bit in reversed(range(max_length.bit_length())))
-    advance = f"if(get({sorted_array}, passed + stride - 1) <= {value}, passed + stride, passed)"
-    return f"aggregate(array({strides}), 0, (passed, stride) -> {advance})"
+    probe = condition.format(i="passed + stride - 1")
+    return f"aggregate(array({strides}), 0, (passed, stride) -> if({probe}, passed + stride, passed))"

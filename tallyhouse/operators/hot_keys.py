@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyhouse.functions.search import count_while
 from tallyhouse.sizing import fits_broadcast, input_bytes
 
 SLICES_PER_PARTITION = 4
@@ -120,15 +121,13 @@ class _Cuts:
         if not self.points:
             return rows.selectExpr("*", "0 AS _slice", "0 AS _shard")
         edges = [(group, cut + step) for group, cut in self.points for step in (0, 1)]
-        rows = rows.selectExpr("*", f"if({self.is_hot}, {self.group}, NULL) AS _hot_group", "0 AS _slice")
-        # A binary search that counts the edges at or before the row, unrolled to stay in generated code.
-        for bit in reversed(range(len(edges).bit_length())):
-            probes = edges[2**bit - 1 :: 2 ** (bit + 1)]
-            group, cut = (f"get({_constant_array(numbers)}, _slice)" for numbers in zip(*probes))
-            is_passed = f"_hot_group > {group} OR (_hot_group = {group} AND _position >= {cut})"
-            rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if({is_passed}, 1, 0)"))
-        shard = f"if(_slice % 2 = 1, hash({row_id}) & ({self.ways} - 1), 0)"
-        return rows.selectExpr("* EXCEPT (_hot_group)", f"{shard} AS _shard")
+        group, edge = (f"get({_constant_array(numbers)}, {{i}})" for numbers in zip(*edges))
+        edges_passed = count_while.sql(f"if(_group = {group}, _position >= {edge}, _group > {group})", len(edges))
+        return (
+            rows.selectExpr("*", f"{self.group} AS _group")
+            .selectExpr("* EXCEPT (_group)", f"if({self.is_hot}, {edges_passed}, 0) AS _slice")
+            .selectExpr("*", f"if(_slice % 2 = 1, hash({row_id}) & ({self.ways} - 1), 0) AS _shard")
+        )
 
 
 class SlicedGroups:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
-from tallyhouse.functions.search import count_at_most
+from tallyhouse.functions.search import count_while
 from tallyhouse.operators.activity import with_owner
 from tallyhouse.operators.hot_keys import spread_join
 from tallyhouse.operators.ledger import customer_spend
@@ -98,5 +98,5 @@ def approx_regional_spend_percentile(
         "customer_id",
         "region",
         "total_spend",
-        (count_at_most("scale", "cents", steps) / steps).alias("spend_percentile"),
+        (count_while("get(scale, {i}) <= cents", steps) / steps).alias("spend_percentile"),
     )

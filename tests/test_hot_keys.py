@@ -87,3 +87,11 @@ def test_a_hot_join_key_is_spread(wide_spark, hot_key):
     facts = wide_spark.range(60_000).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
     lookup = wide_spark.range(60_000).selectExpr("id AS key", "id AS extra")
     assert largest_task_share(hot_keys.spread_join(facts, lookup, ["key"], "id", "left")) < 0.12
+
+
+def test_thousands_of_cuts_plan_and_run_as_on_a_large_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "20000")
+    rows = session.range(150_000).selectExpr("id", "id % 3 AS key")
+    result = hot_keys.running(rows, ["key"], "id", "id", seen=hot_keys.so_far("sum", "1"))
+    assert result.where("seen = id div 3 + 1").count() == 150_000
