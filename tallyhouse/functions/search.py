@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from tallyhouse.functions.rule import SqlRule
 
 
@@ -15,3 +17,8 @@ def count_while(condition: str, max_length: int) -> str:
     strides = ", ".join(str(2**bit) for bit in reversed(range(max_length.bit_length())))
     probe = condition.format(i="passed + stride - 1")
     return f"aggregate(array({strides}), 0, (passed, stride) -> if({probe}, passed + stride, passed))"
+
+
+def constant_array(values: Iterable, element_type: str = "bigint") -> str:
+    """SQL for an array of numbers or nulls: one string literal, which keeps the plan small until it is folded."""
+    return f"try_cast(split('{','.join(map(str, values))}', ',') AS array<{element_type}>)"

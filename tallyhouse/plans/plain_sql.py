@@ -10,7 +10,7 @@ import re
 from importlib import resources
 
 
-def statement(name: str) -> str:
-    """The statement `sql/NAME.sql`, with every `${other}` replaced by that file's text in parentheses."""
-    text = (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{statement(part[1])})", text)
+def statement(name: str, package: str = __package__) -> str:
+    """A package's statement `sql/NAME.sql`, with every `${other}` replaced by that file's text in parentheses."""
+    text = (resources.files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\$\{(\w+)\}", lambda part: f"(\n{statement(part[1], package)})", text)

@@ -13,10 +13,6 @@ SUGGESTED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split a skewed partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Keep streaming state on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _settings_lock = threading.RLock()
@@ -34,9 +30,18 @@ def open_session(name: str = "tallyhouse") -> SparkSession:
     return spark
 
 
+def sibling_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but without this one's temporary views and current namespace."""
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings just for a call that takes its own copy of them, such as starting a stream."""
+    """Change session settings just for a call that takes its own copy of them, such as caching a plan."""
     with _settings_lock:
         before = {key: spark.conf.get(key, None) for key in values}
         for key, value in values.items():

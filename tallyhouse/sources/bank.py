@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 import uuid
 from abc import ABC, abstractmethod
 
@@ -111,10 +113,16 @@ class Warehouse(Bank):
         self.spark.catalog.setCurrentDatabase(self.namespace)
 
     def attach(self) -> Warehouse:
-        """Enter the stored core tables in the catalog, for a session whose catalog does not outlive it."""
-        for table in schemas.BANK_TABLES:
-            if self.stored(table.name).exists():
-                self._publish(table.name, self.stored(table.name))
+        """Enter every stored table and view in the catalog, for a session whose catalog does not know them.
+
+        Only commit files and view definitions are read. No row is copied and nothing is computed.
+        """
+        for name in filesystem.child_sizes(self.spark, self.location):
+            if name.isidentifier() and (stored := self.stored(name)).exists():
+                self.publish(stored)
+        for file in filesystem.child_sizes(self.spark, self._view_folder):
+            if file.endswith(".json"):
+                self._create_view(**json.loads(filesystem.read_bytes(self.spark, f"{self._view_folder}/{file}")))
         return self
 
     def read(self, name: str) -> DataFrame:
@@ -129,7 +137,7 @@ class Warehouse(Bank):
         """Create or replace a table. Its name moves to the new files only once they are complete."""
         stored = self.stored(name)
         stored.replace(rows, tag)
-        self._publish(name, stored)
+        self.publish(stored)
         return self.read(name)
 
     def resume(self, name: str, tag: str) -> bool:
@@ -137,19 +145,42 @@ class Warehouse(Bank):
         stored = self.stored(name)
         if not stored.has(tag):
             return False
-        self._publish(name, stored)
+        self.publish(stored)
         return True
 
-    def _publish(self, name: str, stored: StoredTable) -> None:
-        (path,) = stored.current_paths()
-        table, rows = f"{self.namespace}.{name}", stored.read()
+    def publish(self, stored: StoredTable) -> None:
+        """Point the catalog name of one of the warehouse's tables at its present files."""
+        parts = [path.removeprefix(f"{stored.path}/") for path in stored.current_paths()]
+        pattern = f"{stored.path}/{parts[0] if len(parts) == 1 else '{' + ','.join(parts) + '}'}"
+        table, rows = f"{self.namespace}.{stored.name}", stored.read()
         if not self.spark.catalog.tableExists(table):
-            self.spark.catalog.createTable(table, path, "parquet", rows.schema)
-        elif self.read(name).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
+            self.spark.catalog.createTable(table, pattern, "parquet", rows.schema)
+        elif self._catalog_types(table) == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(pattern)}")
         else:
             raise ValueError(f"{table} exists with other columns. Rename or drop it, then run the job again.")
 
+    def define_view(self, name: str, query: str, elsewhere: dict[str, str] | None = None) -> None:
+        """Create or replace a view, and store its definition for later sessions.
+
+        The query names tables in braces. They are the warehouse's own, unless `elsewhere` has their SQL names.
+        """
+        definition = {"name": name, "query": query, "elsewhere": elsewhere or {}}
+        self._create_view(**definition)
+        filesystem.write_bytes(self.spark, f"{self._view_folder}/{name}.json", json.dumps(definition).encode())
+
+    @property
+    def _view_folder(self) -> str:
+        return f"{self.location}/_views"
+
+    def _create_view(self, name: str, query: str, elsewhere: dict[str, str]) -> None:
+        resolved = re.sub(r"\{(\w+)\}", lambda table: elsewhere.get(table[1], f"{self.namespace}.{table[1]}"), query)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.namespace}.{name} AS {resolved}")
+
+    def _catalog_types(self, table: str) -> list[tuple[str, str]]:
+        """A table's columns as the catalog has them, although its files may be gone."""
+        return [(column.col_name, column.data_type) for column in self.spark.sql(f"DESCRIBE {table}").collect()]
+
 
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = _hadoop(spark, "Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -26,9 +33,45 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(hadoop_path)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it is absent."""
+def child_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The sorted names in a folder, with their sizes in bytes; none if it is absent."""
     filesystem, hadoop_path = _resolve(spark, folder)
     if not filesystem.exists(hadoop_path):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+        return {}
+    return dict(sorted((status.getPath().getName(), status.getLen()) for status in filesystem.listStatus(hadoop_path)))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    with closing(filesystem.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file its content in one step, so that no reader sees a part of it."""
+    unfinished = f"{path.rpartition('/')[0]}/.unfinished-{uuid.uuid4().hex}"
+    filesystem, hadoop_path = _resolve(spark, unfinished)
+    with closing(filesystem.create(hadoop_path)) as stream:
+        stream.write(content)
+    put_in_place(spark, unfinished, path)
+
+
+def put_in_place(spark: SparkSession, finished: str, path: str) -> None:
+    """Make a finished file the content of `path`, whether or not that has an earlier version."""
+    (filesystem, source), (_, target) = _resolve(spark, finished), _resolve(spark, path)
+    if filesystem.exists(target):
+        rename = _hadoop(spark, "Options$Rename")
+        options = spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        _hadoop(spark, "FileContext").getFileContext(filesystem.getUri(), filesystem.getConf()).rename(
+            source, target, options
+        )
+    elif not filesystem.rename(source, target):
+        raise OSError(f"Could not rename {finished} to {path}")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this very run has made, under a random name."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    filesystem.delete(hadoop_path, True)

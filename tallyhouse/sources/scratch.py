@@ -9,13 +9,39 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import settings
+from tallyhouse.sizing import input_bytes
+from tallyhouse.sources import filesystem
+
+MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 16 << 20
+
+_handed_out: list[str] = []
+
+
+def working_folder(spark: SparkSession) -> str:
+    """The library's folder under `spark.checkpoint.dir`."""
+    return f"{_shared_folder(spark).rstrip('/')}/tallyhouse"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path under `spark.checkpoint.dir` that nothing else uses."""
-    return f"{_shared_folder(spark).rstrip('/')}/tallyhouse/{purpose}-{uuid.uuid4().hex}"
+    """A path in the working folder that nothing else uses."""
+    path = f"{working_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _handed_out.append(path)
+    return path
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a job, the scratch tables that this process has made during it, in any thread."""
+    before = len(_handed_out)
+    try:
+        yield
+    finally:
+        while len(_handed_out) > before:
+            filesystem.remove_own_folder(spark, _handed_out.pop())
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -29,6 +55,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def lookup(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store a narrow table that is about to be joined to a large one, and mark it for broadcast if it proves small.
+
+    That spares the large table a shuffle. Otherwise the join is an ordinary one between two stored tables, whose
+    skewed partitions adaptive execution can split.
+    """
+    stored = materialize(rows, purpose)
+    is_small = input_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(stored) if is_small else stored
+
+
+@contextmanager
+def temporary(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a copy that is removed once the actions that need it have run."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, purpose)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        filesystem.remove_own_folder(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a few actions. Lineage stays, so a lost executor only costs time."""

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.scratch import scratch_path
 
-_FOLDER_NAME = re.compile(r"(\d{10})-from(\d+)-(\w*)-[0-9a-f]{8}")
+# A restart repeats only the last writes, so only their tags are remembered.
+REMEMBERED_TAGS = 16
 
 
-class _Write(NamedTuple):
-    """A finished write. It takes the place of all earlier ones whose number is at least `replaces_from`."""
+class Write(NamedTuple):
+    """A subfolder that is part of a table's content.
 
-    number: int
-    replaces_from: int
-    tag: str
-    path: str
+    `merges` counts how often an addition has been compacted, and is None for what stays put. A `KeyedTable` notes
+    the `key_ranges` of the files that still count, and whether those are all that the folder has.
+    """
+
+    folder: str
+    merges: int | None
+    key_ranges: dict[str, list[int]] | None = None
+    is_whole: bool = True
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -32,113 +37,159 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 class StoredTable:
-    """A folder with one numbered subfolder per write, which counts once Spark has marked it a success.
+    """A folder with one subfolder per write, and a numbered commit file that says which of them are the content.
 
-    Nothing is ever overwritten or removed, so a stopped job leaves the earlier content readable, and a job may
-    replace a table from a DataFrame that reads it. There can be many readers but only one writer at a time.
+    Nothing is overwritten, so a stopped job leaves the earlier content readable, and a job may replace a table from
+    a DataFrame that reads it. There can be many readers but only one writer at a time. Only the last commit is
+    ever read, and it is found without listing the earlier ones.
 
-    A write may carry a `tag`, such as a batch number. Repeating a finished write's tag does nothing, which is
+    A write may carry a `tag`, such as a batch number. Repeating the tag of a recent write does nothing, which is
     what makes restarts safe.
+
+    If `retained_writes` is set, a subfolder that this very object wrote is removed that many writes after it has
+    been superseded.
     """
 
+    retained_writes: int | None = None
+    rows_per_file = 20_000_000
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self._schema = schema
-        self._finished: set[str] = set()
+        self._number = 0
+        self._writes: list[Write] = []
+        self._tagged: dict[str, str] = {}
+        # The subfolders written here, with the number of the last commit that needed each.
+        self._own: dict[str, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> StoredTable:
         """A new table in the shared working space."""
         return cls(spark, scratch_path(spark, purpose))
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def companion(self, suffix: str, schema: StructType | None = None) -> StoredTable:
         """A table beside this one, for what a job has to remember in order to maintain it."""
         return StoredTable(self.spark, f"{self.path}_{suffix}", schema)
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return bool(self._current())
 
     def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return bool(tag) and any(write.tag == tag for write in self._writes())
+        """Whether a recent write with this tag has finished."""
+        self._current()
+        return tag in self._tagged
 
     def next_number(self) -> int:
         """The number that the next write will get, from 1."""
-        return max((write.number for write in self._writes()), default=0) + 1
+        self._current()
+        return self._number + 1
 
     def read(self) -> DataFrame:
         """The present content. Later writes do not change the returned DataFrame."""
-        paths = self.current_paths()
-        if paths:
-            return self._scan(*paths)
-        if self._schema is None:
-            raise FileNotFoundError(f"No finished write in {self.path}")
-        return no_rows(self.spark, self._schema)
+        return self._scan(self.current_paths())
+
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows of the recent write with this tag."""
+        self._current()
+        return self._scan([f"{self.path}/{self._tagged[tag]}"])
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make `rows` the whole content, and return them as stored."""
-        return self._store(rows, tag, replaces_from=0)
+        return self._store(rows, tag, kept=[])
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add `rows`, and return them as stored."""
-        return self._store(rows, tag)
+        return self._store(rows, tag, kept=self._current(), merges=0)
 
     def create_if_absent(self, first_rows: Callable[[], DataFrame]) -> None:
         if not self.exists():
             self.replace(first_rows())
 
     def compact(self, at_least: int = 2) -> None:
-        """Rewrite the additions since the last compaction as one, if there are that many. Older rows stay put."""
-        additions = [write for write in self._current() if write.replaces_from == write.number]
-        if len(additions) >= at_least:
-            rows = self._scan(*(write.path for write in additions))
-            self._store(rows, "", replaces_from=additions[0].number)
-
-    def replace_files(self, writer: DataFrameWriter) -> str:
-        """Like `replace`, for files in another format. Returns the folder that holds them."""
-        return self._save(writer, "", replaces_from=0)
+        """Rewrite the latest additions as one if there are that many, and likewise as many results of that.
+
+        So the number of subfolders, and how often a row is rewritten, grow with the logarithm of the additions.
+        """
+        while (current := self._current()) and (merges := current[-1].merges) is not None:
+            first = len(current)
+            while first and current[first - 1].merges == merges:
+                first -= 1
+            if len(current) - first < max(at_least, 2):
+                return
+            self._store(self.arranged(self._scan(self._paths(current[first:]))), "", current[:first], merges + 1)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in the order that suits this table's files."""
+        return rows
 
     def current_paths(self) -> list[str]:
-        """The subfolders that make up the present content."""
-        return [write.path for write in self._current()]
+        """The subfolders and files that make up the present content."""
+        return self._paths(self._current())
 
     def superseded_paths(self) -> list[str]:
         """Subfolders of earlier content, for a retention policy to clear once no reader or restart needs them."""
-        return sorted({write.path for write in self._writes()}.difference(self.current_paths()))
-
-    def _store(self, rows: DataFrame, tag: str, replaces_from: int | None = None) -> DataFrame:
+        needed = {write.folder for write in self._current()}
+        folders = (name for name in filesystem.child_sizes(self.spark, self.path) if name[:10].isdigit())
+        return [f"{self.path}/{name}" for name in folders if name not in needed and int(name[:10]) <= self._number]
+
+    def _store(self, rows: DataFrame, tag: str, kept: list[Write], merges: int | None = None) -> DataFrame:
+        if self.has(tag):
+            return self.read_tagged(tag)
+        number = self._number + 1
+        folder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet(f"{self.path}/{folder}")
         self._schema = rows.schema
-        return self._scan(self._save(rows.write.format("parquet"), tag, replaces_from))
-
-    def _save(self, writer: DataFrameWriter, tag: str, replaces_from: int | None) -> str:
-        for write in self._writes():
-            if tag and write.tag == tag:
-                return write.path
-        number = self.next_number()
-        name = f"{number:010d}-from{number if replaces_from is None else replaces_from}-{tag}-{uuid.uuid4().hex[:8]}"
-        if not _FOLDER_NAME.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/{name}")
-        return f"{self.path}/{name}"
-
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths)
-
-    def _current(self) -> list[_Write]:
-        current = []
-        for write in self._writes():
-            while current and current[-1].number >= write.replaces_from:
-                current.pop()
-            current.append(write)
-        return current
-
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for name in filesystem.child_names(self.spark, self.path):
-            parts, path = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and (name in self._finished or filesystem.exists(self.spark, f"{path}/_SUCCESS")):
-                self._finished.add(name)
-                writes.append(_Write(int(parts[1]), int(parts[2]), parts[3], path))
-        return writes
+        writes = [*kept, self._described(Write(folder, merges))]
+        tagged = dict([*self._tagged.items(), (tag, folder)][-REMEMBERED_TAGS:]) if tag else self._tagged
+        commit = {"schema": rows.schema.jsonValue(), "writes": writes, "tagged": tagged}
+        filesystem.write_bytes(self.spark, self._commit_path(number), json.dumps(commit).encode())
+        self._number, self._writes, self._tagged = number, writes, tagged
+        if self.retained_writes is not None:
+            self._own[folder] = number
+            self._release_superseded()
+        return self._scan([f"{self.path}/{folder}"])
+
+    def _described(self, write: Write) -> Write:
+        return write
+
+    def _release_superseded(self) -> None:
+        needed = {write.folder for write in self._writes}
+        for folder, last_needed in list(self._own.items()):
+            if folder in needed:
+                self._own[folder] = self._number
+            elif self._number - last_needed > self.retained_writes and folder not in self._tagged.values():
+                filesystem.remove_own_folder(self.spark, f"{self.path}/{folder}")
+                del self._own[folder]
+
+    def _paths(self, writes: list[Write]) -> list[str]:
+        return [
+            f"{self.path}/{write.folder}/{file}".rstrip("/")
+            for write in writes
+            for file in ([""] if write.is_whole else write.key_ranges)
+        ]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if self._schema is None:
+            raise FileNotFoundError(f"No finished write in {self.path}")
+        return self.spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self.spark, self._schema)
+
+    def _current(self) -> list[Write]:
+        """Catch up with other writers. Commits have no gaps, so strides that double and then halve find the last."""
+        last, stride = self._number, 1
+        while filesystem.exists(self.spark, self._commit_path(last + stride)):
+            last, stride = last + stride, 2 * stride
+        while stride := stride // 2:
+            last += stride * filesystem.exists(self.spark, self._commit_path(last + stride))
+        if last > self._number:
+            commit = json.loads(filesystem.read_bytes(self.spark, self._commit_path(last)))
+            self._number, self._tagged, self._schema = last, commit["tagged"], StructType.fromJson(commit["schema"])
+            self._writes = [Write(*write) for write in commit["writes"]]
+        return self._writes
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:010d}.json"

@@ -27,10 +27,10 @@ def query(data_dir: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str, package: str = "tallyhouse.plans") -> int:
     """Names, types and rows must agree, in any order. Returns the number of rows."""
     with connect(data_dir) as connection:
-        cursor = connection.execute(statement(name))
+        cursor = connection.execute(statement(name, package))
         types = [(column[0], str(column[1]).lower()) for column in cursor.description]
         expected = cursor.fetchall()
     assert result.dtypes == [(column, SPARK_TYPE_NAMES.get(kind, kind)) for column, kind in types]

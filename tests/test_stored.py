@@ -1,12 +1,15 @@
 from __future__ import annotations
 
-import os
+from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources import filesystem, scratch
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.scratch import materialize, releasing_scratch, scratch_path
 from tallyhouse.sources.stored import StoredTable
 from tests.rows import values
 
@@ -42,16 +45,66 @@ def test_a_repeated_tag_writes_nothing_even_after_compaction(spark, stored):
     stored.compact()
     assert values(stored.append(spark.range(7), "batch0"), "id") == [0, 1]
     assert values(stored.read(), "id") == [0, 1, 2]
-    assert len(os.listdir(stored.path)) == 3
+    assert len(stored.superseded_paths() + stored.current_paths()) == 3
 
 
 def test_compaction_rewrites_only_the_latest_additions(spark, stored):
     stored.replace(spark.range(1))
-    for number in range(1, 6):
+    for number in range(1, 8):
         stored.append(spark.range(number, number + 1))
         stored.compact(at_least=2)
     parts = [values(spark.read.parquet(path), "id") for path in stored.current_paths()]
-    assert parts == [[0], [1, 2], [3, 4], [5]]
+    assert parts == [[0], [1, 2, 3, 4], [5, 6], [7]]
+
+
+def test_a_long_history_is_neither_listed_nor_walked(spark, stored, monkeypatch):
+    stored.replace(spark.range(3))
+    commits = Path(stored.path, "_commits")
+    for number in range(2, 5001):
+        (commits / f"{number:010d}.json").write_bytes((commits / "0000000001.json").read_bytes())
+    monkeypatch.delattr(filesystem, "child_sizes")
+    with mock.patch.object(filesystem, "exists", wraps=filesystem.exists) as probe:
+        restarted = StoredTable(spark, stored.path)
+        restarted.append(spark.range(3, 4))
+        assert (restarted.next_number(), restarted.read().count()) == (5002, 4)
+    assert probe.call_count < 32
+
+
+def test_retention_removes_only_what_this_writer_made_and_nothing_needs(spark, stored):
+    StoredTable(spark, stored.path).replace(spark.range(1))
+    (inherited,) = stored.current_paths()
+    stored.retained_writes = 1
+    for size in range(2, 6):
+        previous = stored.current_paths()
+        stored.replace(spark.range(size))
+    assert stored.superseded_paths() == [inherited, *previous]
+    assert stored.read().count() == 5
+
+
+def test_a_keyed_table_reads_and_rewrites_only_the_files_around_its_keys(spark, stored):
+    stored.rows_per_file = 10
+    stored.replace(spark.range(100, numPartitions=1).union(spark.sql(f"VALUES ({2**63 - 1}), (NULL), ({-(2**63)})")))
+    keyed, keys = KeyedTable.over(stored, "id"), spark.sql("VALUES (9L), (90), (500), (NULL)")
+    assert values(keyed.read_around(keys), "id") == [*range(10), *range(90, 100)]
+    assert values(keyed.read_from(2**63 - 1), "id") == [2**63 - 1]
+    assert keyed.rewrite(keys, lambda rows: rows.where("id NOT IN (9, 90)")).count() == 18
+    assert values(stored.read(), "id") == [None, -(2**63), *(n for n in range(100) if n not in (9, 90)), 2**63 - 1]
+
+
+def test_a_job_releases_its_own_scratch_tables_and_no_others(spark):
+    earlier = materialize(spark.range(2), "earlier")
+    with releasing_scratch(spark):
+        (file, *_) = materialize(spark.range(2), "own").inputFiles()
+    assert not filesystem.exists(spark, file) and earlier.count() == 2
+
+
+def test_a_lookup_is_broadcast_only_within_its_bound(big_spark, monkeypatch):
+    def is_broadcast(count: int) -> bool:
+        joined = big_spark.range(10).join(scratch.lookup(big_spark.range(count), "ids"), "id")
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", 5)
+    assert is_broadcast(5) and not is_broadcast(6)
 
 
 def test_an_absent_table_needs_a_schema_to_be_read(spark, stored):
