@@ -24,41 +24,69 @@ class View(NamedTuple):
     query: str
 
 
-# A view cannot look for busy accounts before it runs, so it sums up every account in slots of time and scatters
-# the undated rows. Only those summaries meet per account. A slot is so short that each debit in it but the first
-# is rapid-fire, whatever its exact gap, so the ledger itself needs no window.
-_SLOT = clock.slot_of.sql(fraud_rules.BREAK_MINUTES * clock.MINUTE)
+# The pass that sums the busiest accounts' baselines also says into how many shards to scatter each. Within a shard
+# the rules are a plain window, which settles every ordinary account. A slot of time is so short that all its debits
+# but the first are rapid-fire. So all that the shards of a busy account still have to compare is the debit that
+# opens each slot with the others that do, and with those that close the slot before.
+_BUSIEST_ACCOUNTS = 4096
+_ROWS_PER_SHARD = 500
+_MAX_SHARDS = 8192
+_SLOT = fraud_rules.BREAK_MINUTES * clock.MINUTE
+_FLAG_COLUMNS = "transaction_id, account_id, transaction_date, amount, transaction_type"
+
+
+def _for_moments(template: str) -> str:
+    return ", ".join(template.format(name=name, value=value) for name, value in sigma.MOMENTS.items())
+
 
 FRAUD_FLAGS = View(
     "vw_fraud_flags",
     "amount",
     f"""
-    WITH entries AS (
-        SELECT *,
-            if(amount < 0, transaction_date, NULL) AS debit_at,
-            coalesce({_SLOT}, 1 + pmod(xxhash64(transaction_id), 4096)) AS slot
+    WITH busiest AS (
+        SELECT account_id, count(*) AS txn_count, least(ceil(count(*) / {_ROWS_PER_SHARD}), {_MAX_SHARDS}) AS shards,
+            {_for_moments("sum({value}) AS whole_{name}")}
         FROM {{transactions}}
         WHERE account_id IS NOT NULL
-    ), slots AS (
-        SELECT account_id, slot,
-            {", ".join(f"sum(sum({value})) OVER account AS {name}" for name, value in sigma.MOMENTS.items())},
-            min(if(amount < 0, struct(debit_at, transaction_id), NULL)).transaction_id AS first_debit,
-            max(max(debit_at)) OVER earlier_slots AS earlier_debit_at
-        FROM entries
-        GROUP BY account_id, slot
-        WINDOW account AS (PARTITION BY account_id),
-            earlier_slots AS (
-                PARTITION BY account_id ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-            )
+        GROUP BY account_id
+        HAVING txn_count > {_ROWS_PER_SHARD}
+        ORDER BY txn_count DESC, account_id
+        LIMIT {_BUSIEST_ACCOUNTS}
+    ), scattered AS (
+        SELECT /*+ BROADCAST(busiest) */ *, pmod(xxhash64(transaction_id), shards) AS shard
+        FROM {{transactions}} LEFT JOIN busiest USING (account_id)
+        WHERE account_id IS NOT NULL
+        DISTRIBUTE BY account_id, shard
+    ), entries AS (
+        SELECT *, if(amount < 0, transaction_date, NULL) AS debit_at,
+            if(amount < 0 AND shard IS NOT NULL, {clock.slot_of.sql(_SLOT)}, NULL) AS slot
+        FROM scattered
     ), history AS (
-        SELECT *,
-            (debit_at - if(transaction_id = first_debit, earlier_debit_at, debit_at)) div INTERVAL 1 MINUTE
-                AS minutes_since_last
-        FROM entries JOIN slots USING (account_id, slot)
+        SELECT {_FLAG_COLUMNS}, slot,
+            {_for_moments("coalesce(whole_{name}, sum({value}) OVER whole_shard) AS {name}")},
+            (debit_at - lag(debit_at) OVER in_order) div INTERVAL 1 MINUTE AS minutes_since_last,
+            slot IS DISTINCT FROM lag(slot) OVER in_order AS opens_slot,
+            slot IS NOT NULL AND slot IS DISTINCT FROM lead(slot) OVER in_order AS closes_slot
+        FROM entries
+        WINDOW in_order AS (PARTITION BY account_id, shard ORDER BY debit_at, transaction_id),
+            whole_shard AS (PARTITION BY account_id, shard)
+    ), meetings AS (
+        SELECT {_FLAG_COLUMNS}, label, is_witness,
+            CASE WHEN is_witness THEN slot + {_SLOT} WHEN opens_slot THEN slot END AS meeting
+        FROM (SELECT *, {fraud_rules.dashboard_label.sql()} AS label FROM history)
+        LATERAL VIEW explode(if(closes_slot, array(false, true), array(false))) AS is_witness
+        WHERE is_witness OR opens_slot OR label IS NOT NULL
+    ), compared AS (
+        SELECT *, (transaction_date - lag(transaction_date) OVER met) div INTERVAL 1 MINUTE AS minutes_since_last
+        FROM meetings
+        WINDOW met AS (
+            PARTITION BY account_id, meeting, if(meeting IS NULL, transaction_id, NULL)
+            ORDER BY transaction_date, transaction_id
+        )
     )
-    SELECT transaction_id, account_id, transaction_date, amount, transaction_type, fraud_flag
-    FROM (SELECT *, {fraud_rules.dashboard_label.sql()} AS fraud_flag FROM history)
-    WHERE fraud_flag IS NOT NULL
+    SELECT {_FLAG_COLUMNS}, coalesce(label, '{fraud_rules.RAPID_FIRE}') AS fraud_flag
+    FROM compared
+    WHERE NOT is_witness AND (label IS NOT NULL OR {fraud_rules.is_rapid_fire.sql()})
     """,
 )
 
@@ -132,13 +160,12 @@ ALL_VIEWS = (FRAUD_FLAGS, CUSTOMER_SEGMENTS, LOAN_DEFAULT_RATES, CREDIT_UTILIZAT
 def register_views(bank: Bank, warehouse: Warehouse, views: Iterable[View] = ALL_VIEWS) -> None:
     """Create or replace views over a bank's tables in the warehouse's namespace.
 
-    This session can also read each by its bare name.
+    This session can also read each by its bare name, and a later one gets them back from `Warehouse.attach`.
     """
-    tables = {table.name: bank.sql_name(table) for table in BANK_TABLES}
+    elsewhere = {} if bank is warehouse else {table.name: bank.sql_name(table) for table in BANK_TABLES}
 
     def register(view: View) -> None:
-        full_name = f"{warehouse.namespace}.{view.name}"
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {full_name} AS {view.query.format(**tables)}")
-        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS TABLE {full_name}")
+        warehouse.define_view(view.name, view.query, elsewhere)
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS TABLE {warehouse.namespace}.{view.name}")
 
     for_each(warehouse.spark, views, register)

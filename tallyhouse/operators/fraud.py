@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import bands, clock, fraud_rules, money, sigma
 from tallyhouse.functions.fraud_rules import MAX_GAP_MINUTES, ODD_HOURS, SIGMAS
-from tallyhouse.operators.hot_keys import Measure, earlier, overall, running, tied
+from tallyhouse.operators.hot_keys import Measure, earlier, running, with_predecessor
+from tallyhouse.sizing import fits_broadcast
+from tallyhouse.sources.scratch import lookup
 
 FINDING_COLUMNS = ("transaction_id", "account_id", "transaction_date", "amount")
 # Fewer debits than this say too little about an account to judge its next one.
@@ -23,21 +25,17 @@ def along_accounts(transactions: DataFrame, **measures: Measure) -> DataFrame:
     return running(transactions, ["account_id"], clock.micros.sql(), "transaction_id", **measures)
 
 
-def with_debit_history(transactions: DataFrame, **more_measures: Measure) -> DataFrame:
-    """Add the account's debit baseline and, on dated debits, the whole `minutes_since_last` debit.
+def with_debit_gaps(transactions: DataFrame, **totals: str) -> DataFrame:
+    """Add, on dated debits, the whole `minutes_since_last` debit of the account. Those at one time go by id."""
+    debit_at = f"if(amount < 0, {clock.micros.sql()}, NULL)"
+    history = with_predecessor(transactions, "account_id", debit_at, "transaction_id", **totals)
+    gap = f"({debit_at} - previous_position) div {clock.MINUTE}"
+    return history.withColumn("minutes_since_last", F.expr(gap)).drop("previous_position")
 
-    Debits at one time follow each other in id order. Columns that the caller does not use cost nothing.
-    """
-    history = along_accounts(
-        transactions,
-        **{name: overall("sum", value) for name, value in sigma.MOMENTS.items()},
-        earlier_debit_at=earlier("max", "if(amount < 0, transaction_date, NULL)"),
-        first_tied_debit=tied("min", "if(amount < 0, transaction_id, NULL)"),
-        **more_measures,
-    )
-    previous = "if(transaction_id > first_tied_debit, transaction_date, earlier_debit_at)"
-    gap = f"if(amount < 0, (transaction_date - {previous}) div INTERVAL 1 MINUTE, NULL)"
-    return history.withColumn("minutes_since_last", F.expr(gap)).drop("earlier_debit_at", "first_tied_debit")
+
+def with_debit_history(transactions: DataFrame) -> DataFrame:
+    """`with_debit_gaps`, and the account's debit baseline."""
+    return with_debit_gaps(transactions, **sigma.MOMENTS)
 
 
 def suspects(transactions: DataFrame) -> DataFrame:
@@ -50,10 +48,19 @@ def suspects(transactions: DataFrame) -> DataFrame:
 def amount_outliers(transactions: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Debits more than `sigmas` population deviations from their account's mean debit.
 
-    A debit is part of its own baseline, so at three sigmas an account needs eleven debits to have one.
+    A debit is part of its own baseline, so at three sigmas an account needs eleven debits to have one. Nothing has
+    to be put in order: the baselines of the accounts whose smallest or largest debit stands out are joined back.
     """
     debits = transactions.where("amount < 0 AND account_id IS NOT NULL")
-    return outlier_findings(with_debit_history(debits), sigmas)
+    baselines = (
+        debits.groupBy("account_id")
+        .agg(*sigma.baseline(), F.expr("min(amount) AS lowest"), F.expr("max(amount) AS highest"))
+        .where(sigma.is_beyond(sigmas, "lowest") | sigma.is_beyond(sigmas, "highest"))
+        .drop("lowest", "highest")
+    )
+    if not fits_broadcast(baselines):
+        baselines = lookup(baselines, "outlying_accounts")
+    return outlier_findings(debits.join(baselines, "account_id"), sigmas)
 
 
 def outlier_findings(history: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
@@ -82,7 +89,7 @@ def odd_hour_purchases(transactions: DataFrame, hours: tuple[int, int] = ODD_HOU
 def rapid_fire_debits(transactions: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
     """Debits at most `max_gap_minutes` whole minutes after the account's previous one."""
     debits = transactions.where("amount < 0 AND transaction_date IS NOT NULL")
-    return rapid_fire_findings(with_debit_history(debits), max_gap_minutes)
+    return rapid_fire_findings(with_debit_gaps(debits), max_gap_minutes)
 
 
 def rapid_fire_findings(history: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:

@@ -12,15 +12,18 @@ import functools
 import math
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money, sigma
 from tallyhouse.functions.fraud_rules import SIGMAS
-from tallyhouse.operators.activity import with_account
-from tallyhouse.operators.hot_keys import overall, running, so_far
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.hot_keys import overall, running, so_far, tied
+from tallyhouse.shipping import ship_library
+from tallyhouse.sources.scratch import lookup, materialize
+
+_OUTCOME = "fences array<struct<low: bigint, high: bigint, mean: double, deviation: double>>, is_stable boolean"
 
 
 def iterated_amount_outliers(
@@ -30,6 +33,7 @@ def iterated_amount_outliers(
 
     `amounts_per_side` bounds what one account brings into memory per pass. It does not affect the result.
     """
+    ship_library(transactions.sparkSession)
     remaining = transactions.where("amount < 0 AND account_id IS NOT NULL").selectExpr(
         "transaction_id", "account_id", "amount", "0 AS done"
     )
@@ -38,8 +42,8 @@ def iterated_amount_outliers(
     first_miss = f"int(array_position(transform(fences, fence -> {cents} BETWEEN fence.low AND fence.high), false))"
     removed = []
     while True:
-        fences = materialize(_fences(remaining, sigmas, amounts_per_side), "outlier_fences")
-        judged = with_account(remaining, fences)
+        fences = lookup(_fences(remaining, sigmas, amounts_per_side), "outlier_fences")
+        judged = remaining.join(fences, "account_id")
         removed.append(
             judged.where(f"NOT {survives}")
             .withColumn("step", F.expr(first_miss))
@@ -62,30 +66,38 @@ def iterated_amount_outliers(
 
 def _fences(debits: DataFrame, sigmas: float, amounts_per_side: int) -> DataFrame:
     """For each account with an outlier, the range of cents that each repetition keeps."""
-    amounts = debits.groupBy("account_id", "amount").agg(*sigma.baseline())
+    cents = money.cents.sql("amount")
     ranked = running(
-        amounts,
+        debits,
         ["account_id"],
-        money.cents.sql("amount"),
-        "amount",
+        cents,
+        "transaction_id",
         place=so_far("sum", "1"),
         places=overall("sum", "1"),
+        copies=tied("sum", "1"),
+        first_copy=tied("min", "transaction_id"),
     )
-    is_extreme = f"place <= {amounts_per_side} OR place > places - {amounts_per_side}"
-    extreme = f"named_struct('cents', {money.cents.sql('amount')}, 'copies', debit_count)"
+    is_low, is_high = f"place - copies < {amounts_per_side}", f"places - place < {amounts_per_side}"
+    extreme = f"if(transaction_id = first_copy AND ({is_low} OR {is_high}), struct({cents} AS cents, copies), NULL)"
     accounts = (
         ranked.groupBy("account_id")
         .agg(
-            *(F.expr(f"sum({moment}) AS {moment}") for moment in sigma.MOMENTS),
-            F.expr(f"sort_array(collect_list(if({is_extreme}, {extreme}, NULL))) AS extremes"),
-            F.expr(f"bool_and({is_extreme}) AS is_complete"),
+            *sigma.baseline(),
+            F.expr(f"sort_array(collect_list({extreme})) AS extremes"),
+            F.expr(f"count_if(transaction_id = first_copy AND {is_low}) AS low_count"),
+            F.expr(f"bool_and({is_low} OR {is_high}) AS is_complete"),
             F.expr("min(amount) AS lowest"),
             F.expr("max(amount) AS highest"),
         )
         .where(sigma.is_beyond(sigmas, "lowest") | sigma.is_beyond(sigmas, "highest"))
     )
-    account = F.struct(*sigma.MOMENTS, "extremes", "is_complete")
-    return accounts.select("account_id", _repeat_rule(account, sigmas).alias("outcome")).selectExpr(
+
+    @F.arrow_udf(_OUTCOME)
+    def repeat_rule(batch: pa.Array) -> pa.Array:
+        return _repeat_rule(batch, sigmas)
+
+    outcome = repeat_rule(F.struct(*sigma.MOMENTS, "extremes", "low_count", "is_complete"))
+    return accounts.select("account_id", outcome.alias("outcome")).selectExpr(
         "account_id",
         "outcome.*",
         "array_max(outcome.fences.low) AS lowest_kept",
@@ -93,33 +105,60 @@ def _fences(debits: DataFrame, sigmas: float, amounts_per_side: int) -> DataFram
     )
 
 
-def _repeat_rule(account: Column, sigmas: float) -> Column:
-    """Apply the rule to one account's extremes until it is stable or they run out, in unbounded integers."""
+def _repeat_rule(accounts: pa.StructArray, sigmas: float) -> pa.StructArray:
+    """Apply the rule to all accounts of a batch together, until each is stable or has run out of extremes.
+
+    The amounts stay in Arrow's flat buffers, where those left of an account lie from `first` up to `stop`. Only each
+    account's sums, and the few amounts that are removed, become the unbounded integers that exactness needs.
+    """
     p, q = (Fraction(str(sigmas)) ** 2).as_integer_ratio()
+    count, total, squares = (_whole_units(accounts.field(name)) for name in sigma.MOMENTS)
+    extremes = accounts.field("extremes")
+    cents, copies = (extremes.values.field(name).to_numpy() for name in ("cents", "copies"))
+    first, stop = extremes.offsets.to_numpy()[:-1].astype(np.int64), extremes.offsets.to_numpy()[1:].astype(np.int64)
+    gap = first + accounts.field("low_count").to_numpy()
+    is_complete = accounts.field("is_complete").to_numpy(zero_copy_only=False)
+
+    is_stable, active, rounds = is_complete.copy(), np.arange(len(accounts)), []
+    while len(active) or not rounds:
+        n, spread = count[active], count[active] * squares[active] - total[active] ** 2
+        reach = np.frompyfunc(math.isqrt, 1, 1)(p * spread // q)
+        low, high = (-((reach - total[active]) // n)).astype(np.int64), ((total[active] + reach) // n).astype(np.int64)
+        fence = (active, low, high, total[active] / (100 * n), np.sqrt(spread.astype(float)) / (100 * n))
+        new_first, new_stop = (_first_reaching(cents, first[active], stop[active], limit) for limit in (low, high + 1))
+        has_lost = new_stop - new_first < stop[active] - first[active]
+        rounds.append([column[has_lost] for column in fence])
+        is_stable[active[~has_lost]] = True
+
+        for start, end in ((first[active], new_first), (new_stop, stop[active])):
+            owner = np.repeat(active, end - start)
+            gone = np.repeat(end - np.cumsum(end - start), end - start) + np.arange(len(owner))
+            for power, moment in enumerate((count, total, squares)):
+                np.subtract.at(moment, owner, copies[gone].astype(object) * cents[gone].astype(object) ** power)
+        first[active], stop[active] = new_first, new_stop
+        has_extremes = np.where(is_complete[active], new_first < new_stop, (new_first < gap[active]) & (gap[active] < new_stop))
+        active = active[has_lost & has_extremes]
+
+    owner, *columns = (np.concatenate(column) for column in zip(*rounds))
+    by_account = np.argsort(owner, kind="stable")
+    typed = [column[by_account].astype(kind) for column, kind in zip(columns, (np.int64, np.int64, float, float))]
+    offsets = np.searchsorted(owner[by_account], np.arange(len(accounts) + 1)).astype(np.int32)
+    fences = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(typed, ["low", "high", "mean", "deviation"]))
+    return pa.StructArray.from_arrays([fences, is_stable], ["fences", "is_stable"])
+
+
+def _whole_units(numbers: pa.Array) -> np.ndarray:
+    """Integers, or decimals in units of their last place, as Python integers."""
+    if not pa.types.is_decimal(numbers.type):
+        return numbers.to_numpy().astype(object)
+    halves = np.frombuffer(numbers.buffers()[1], "<u8, <i8", len(numbers), 16 * numbers.offset)
+    return halves["f0"].astype(object) + halves["f1"].astype(object) * 2**64
+
 
-    def repeat(debit_count, debit_sum, debit_squares, extremes, is_complete):
-        count, total, squares = debit_count, int(Fraction(debit_sum) * 100), int(Fraction(debit_squares) * 10_000)
-        first, last, fences = 0, len(extremes) - 1, []
-        while count and (is_complete or first < len(extremes) // 2 <= last):
-            spread = count * squares - total**2
-            reach = math.isqrt(p * spread // q)
-            low, high = -((reach - total) // count), (total + reach) // count
-            if low <= extremes[first]["cents"] and extremes[last]["cents"] <= high:
-                return {"fences": fences, "is_stable": True}
-            mean, deviation = total / (100 * count), math.sqrt(spread) / (100 * count)
-            fences.append({"low": low, "high": high, "mean": mean, "deviation": deviation})
-            while first <= last and (extremes[first]["cents"] < low or extremes[last]["cents"] > high):
-                if extremes[first]["cents"] < low:
-                    gone, first = extremes[first], first + 1
-                else:
-                    gone, last = extremes[last], last - 1
-                count -= gone["copies"]
-                total -= gone["copies"] * gone["cents"]
-                squares -= gone["copies"] * gone["cents"] ** 2
-        return {"fences": fences, "is_stable": is_complete}
-
-    @F.arrow_udf("fences array<struct<low: bigint, high: bigint, mean: double, deviation: double>>, is_stable boolean")
-    def repeat_all(accounts: pa.Array) -> pa.Array:
-        return pa.array([repeat(**row.as_py()) for row in accounts])
-
-    return repeat_all(account)
+def _first_reaching(values: np.ndarray, start: np.ndarray, stop: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """By binary search in each sorted run, the first index whose value is at least the run's limit."""
+    while (is_open := start < stop).any():
+        middle = (start + stop) // 2
+        is_below = is_open & (values[np.minimum(middle, len(values) - 1)] < limits)
+        start, stop = np.where(is_below, middle + 1, start), np.where(is_below, stop, middle)
+    return start

@@ -2,7 +2,8 @@
 
 A pooled account or a big region would put its rows into a single task. Here a sample of fixed size finds
 such keys and only they are split, so ordinary keys cost what a plain window or join costs. The sample only
-decides how work is divided: results are exact whatever it picks.
+decides how work is divided: results are exact whatever it picks. So it is drawn once per input and shared by
+later calls, and not at all for an input that is small enough to broadcast, in which no key can burden a task.
 
 Arguments that name values are column names or SQL expressions. `row_id` is anything that mostly differs
 between the rows of one key; hashing it, unlike a random salt, sends a retried task's rows the same way again.
@@ -14,11 +15,11 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
-from tallyhouse.functions.search import count_while
+from tallyhouse.functions.search import constant_array, count_while
 from tallyhouse.sizing import fits_broadcast, input_bytes
 
 SLICES_PER_PARTITION = 4
@@ -27,9 +28,11 @@ SAMPLES_PER_SLICE = 16
 MAX_SLICES = 32_768
 # Stored rows are narrower than this, so a sampling rate worked out from it draws enough of them.
 _WIDE_ROW_BYTES = 256
+_REMEMBERED_SAMPLES = 64
 
 # Null positions sort first. One above the minimum leaves room for a frame that ends at `1 PRECEDING`.
 _FIRST_POSITION = -(2**63) + 1
+_NULL_GROUP = _FIRST_POSITION
 
 _EARLIER = "ASC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _LATER = "DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -79,30 +82,49 @@ def overall(aggregate: str, value: str) -> Measure:
 class _Cuts:
     """Sampled positions that divide each hot group into pieces of about equal size.
 
-    Groups are known by a hash of their key. A collision would merely split an ordinary group as well.
+    A group is known by its key if that is one whole number, and otherwise by a hash of it. A collision would merely
+    split an ordinary group as well.
     """
 
+    _remembered: dict[tuple, list[Row]] = {}
+
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: str = "0L"):
-        self.group = f"xxhash64({', '.join(keys)})"
-        sample_size = SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)
-        # Thinning by the input's size makes the sample cheap; keeping one row per bucket is what bounds it.
-        share = min(1.0, sample_size * _WIDE_ROW_BYTES / max(1, input_bytes(rows)))
-        cuts = (
-            rows.selectExpr(f"{self.group} AS grp", f"{position} AS pos")
-            .sample(share, seed=0)
-            .withColumn("draw", F.rand(1))
-            .groupBy(F.expr(f"floor(draw * {sample_size})"))
-            .agg(F.expr("min_by(grp, draw) AS grp"), F.expr("min_by(pos, draw) AS pos"))
-            .selectExpr("grp", "pos", "row_number() OVER (PARTITION BY grp ORDER BY pos) AS sample_no")
-            .where(f"sample_no % {SAMPLES_PER_SLICE} = 0")
-            .collect()
-        )
+        self._plain_key = keys[0] if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType) else None
+        self.group = f"coalesce({keys[0]}, {_NULL_GROUP}L)" if self._plain_key else f"xxhash64({', '.join(keys)})"
+        cuts = [] if fits_broadcast(rows) else self._drawn(rows.selectExpr(f"{self.group} AS grp", f"{position} AS pos"))
         self.points = sorted({(cut.grp, cut.pos) for cut in cuts})
         self._cuts_per_group = Counter(cut.grp for cut in cuts)
 
+    @classmethod
+    def _drawn(cls, placed: DataFrame) -> list[Row]:
+        sample_size, share = _sample_plan(placed)
+        identity = (placed.semanticHash(), sample_size, share)
+        cuts = cls._remembered.get(identity)
+        if cuts is None:
+            # Thinning by the input's size makes the sample cheap; keeping one row per bucket is what bounds it.
+            cuts = (
+                placed.sample(share, seed=0)
+                .withColumn("draw", F.rand(1))
+                .groupBy(F.expr(f"floor(draw * {sample_size})"))
+                .agg(F.expr("min_by(grp, draw) AS grp"), F.expr("min_by(pos, draw) AS pos"))
+                .selectExpr("grp", "pos", "row_number() OVER (PARTITION BY grp ORDER BY pos) AS sample_no")
+                .where(f"sample_no % {SAMPLES_PER_SLICE} = 0")
+                .collect()
+            )
+            cls._remembered = dict([*cls._remembered.items(), (identity, cuts)][-_REMEMBERED_SAMPLES:])
+        return cuts
+
     @property
     def is_hot(self) -> str:
-        return self._is_among(self._cuts_per_group)
+        """On a plain key, this is a condition that a scan can use to skip data."""
+        if not self.points:
+            return "false"
+        if not self._plain_key:
+            return self._is_among(self._cuts_per_group)
+        is_listed = f"{self._plain_key} IN ({_longs(self._cuts_per_group)})"
+        if _NULL_GROUP in self._cuts_per_group:
+            return f"({self._plain_key} IS NULL OR {is_listed})"
+        return f"({self._plain_key} IS NOT NULL AND {is_listed})"
 
     @property
     def ways(self) -> str:
@@ -114,14 +136,14 @@ class _Cuts:
         return f"CASE WHEN NOT {self.is_hot} THEN 1 {tiers} ELSE 1 END"
 
     def _is_among(self, groups: Iterable[int]) -> str:
-        return f"{self.group} IN ({', '.join(f'{group}L' for group in sorted(groups))})"
+        return f"{self.group} IN ({_longs(groups)})"
 
     def with_slices(self, rows: DataFrame, row_id: str) -> DataFrame:
         """Add `_slice`, which rises with `_position` and is odd exactly on a cut, and `_shard` within it."""
         if not self.points:
             return rows.selectExpr("*", "0 AS _slice", "0 AS _shard")
         edges = [(group, cut + step) for group, cut in self.points for step in (0, 1)]
-        group, edge = (f"get({_constant_array(numbers)}, {{i}})" for numbers in zip(*edges))
+        group, edge = (f"get({constant_array(numbers)}, {{i}})" for numbers in zip(*edges))
         edges_passed = count_while.sql(f"if(_group = {group}, _position >= {edge}, _group > {group})", len(edges))
         return (
             rows.selectExpr("*", f"{self.group} AS _group")
@@ -145,13 +167,15 @@ class SlicedGroups:
         rows = rows.selectExpr("*", f"greatest({position}, {_FIRST_POSITION}L) AS _position")
         self._cuts = _Cuts(rows, keys, "_position")
         self.rows = self._cuts.with_slices(rows, row_id)
+        self.is_hot = self._cuts.is_hot
+        # A further window within these needs no shuffle after `measure`, and sees the whole of an ordinary group.
+        self.pieces = [*self._keys, "_slice", "_shard"]
 
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure to `self.rows`, or to rows derived from them. All calls share a shuffle."""
-        pieces = [*self._keys, "_slice", "_shard"]
-        window = f"PARTITION BY {', '.join(pieces)} ORDER BY _position"
+        window = f"PARTITION BY {', '.join(self.pieces)} ORDER BY _position"
         # Shuffling first means that the measures' inputs are computed afterwards and do not travel.
-        local = rows.repartition(*pieces).selectExpr(
+        local = rows.repartition(*self.pieces).selectExpr(
             "*", *(f"{m.aggregate}({m.value}) OVER ({window} {m.frame}) AS {name}" for name, m in measures.items())
         )
         if not self._cuts.points:
@@ -192,6 +216,76 @@ def running(rows: DataFrame, keys: Sequence[str], position: str, row_id: str, **
     return groups.measure(groups.rows, **measures).drop("_position", "_slice", "_shard")
 
 
+def with_predecessor(rows: DataFrame, key: str, position: str, row_id: str, **totals: str) -> DataFrame:
+    """`rows` with the `previous_position` in their group, and the group's sum of each of `totals`.
+
+    The key, position and id are bigints, and ties go by id. A row with a null position has no predecessor and is
+    none. Unlike `running`, this needs no pass to carry anything between slices. Each cut is itself a row, and so the
+    predecessor of the slice after it, and the pass that finds the hot groups also sums them.
+    """
+    cuts = [] if fits_broadcast(rows) else _cut_rows(rows, key, position, row_id, totals)
+    pieces = [key, "_slice"] if cuts else [key]
+    within = f"PARTITION BY {', '.join(pieces)} ORDER BY {position}, {row_id}"
+    local = [
+        f"lag({position}) OVER ({within}) AS previous_position",
+        *(f"sum({value}) OVER ({within} {_OVERALL}) AS {name}" for name, value in totals.items()),
+    ]
+    if not cuts:
+        return rows.repartition(key).selectExpr("*", *local)
+
+    hot = {cut.grp: cut for cut in sorted(cuts, key=lambda cut: (cut.grp is None, cut.grp))}
+    numbers, known = {group: number for number, group in enumerate(hot)}, [group for group in hot if group is not None]
+    # A last cut, of no group, keeps the search within the arrays.
+    placed = sorted([*((numbers[cut.grp], cut.pos, cut.id) for cut in cuts if cut.pos is not None), (len(hot), 0, 0)])
+    cut_group, cut_position, cut_id = (f"get({constant_array(column)}, {{i}})" for column in zip(*placed))
+    is_past = f"if({position} = {cut_position}, {row_id} > {cut_id}, {position} > {cut_position})"
+    cuts_passed = count_while.sql(f"if(_hot = {cut_group}, {is_past}, _hot > {cut_group})", len(placed))
+    cuts_per_group = Counter(cut.grp for cut in cuts)
+    scattered = f"-1 - pmod(hash({row_id}), 1 + get({constant_array(map(cuts_per_group.get, hot), 'int')}, _hot))"
+    number = count_while.sql(f"{key} > get({constant_array(known)}, {{i}})", len(hot))
+    is_hot = f"{key} IN ({_longs(known) or 'NULL'}) OR ({key} IS NULL AND {None in hot})"
+    sliced = (
+        rows.selectExpr("*", f"if({is_hot}, if({key} IS NULL, {len(known)}, {number}), NULL) AS _hot")
+        .selectExpr("*", f"if(_hot IS NULL, 0, if({position} IS NULL, {scattered}, {cuts_passed})) AS _slice")
+        .repartition(*pieces)
+        .selectExpr("*", *local)
+    )
+
+    last_cut = f"if({cut_group} = _hot, {cut_position}, NULL)".format(i="_slice - 1")
+    completed = {"previous_position": f"coalesce(previous_position, {last_cut})"}
+    for name in totals:
+        sums = constant_array((cut[name] for cut in hot.values()), sliced.schema[name].dataType.simpleString())
+        completed[name] = f"if(_hot IS NULL, {name}, get({sums}, _hot))"
+    return sliced.withColumns({name: F.expr(value) for name, value in completed.items()}).drop("_hot", "_slice")
+
+
+def _cut_rows(rows: DataFrame, key: str, position: str, row_id: str, totals: dict[str, str]) -> list[Row]:
+    """Rows (`grp`, `pos`, `id`) that cut the largest groups into slices of about equal size, with their `totals`."""
+    sample_size, share = _sample_plan(rows)
+    draw = f"shiftrightunsigned(xxhash64({row_id}), 11) / {2.0**53 * share}D"
+    drawn = rows.selectExpr("*", f"{key} AS grp", f"{draw} AS draw")
+    sums = {"group_rows": "1", **totals}
+    in_group = "PARTITION BY grp ORDER BY bucket NULLS LAST"
+    return (
+        (drawn if totals else drawn.where("draw < 1"))
+        .groupBy("grp", F.expr(f"if(draw < 1, floor(draw * {sample_size}), NULL) AS bucket"))
+        .agg(
+            F.expr(f"min_by({position}, draw) AS pos"),
+            F.expr(f"min_by({row_id}, draw) AS id"),
+            *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
+        )
+        .withColumns({name: F.expr(f"sum({name}) OVER (PARTITION BY grp)") for name in sums})
+        .withColumn("claim", F.expr(f"group_rows / row_number() OVER ({in_group})"))
+        .where("bucket IS NOT NULL")
+        # This shares the sample out among the groups by their size.
+        .orderBy(F.desc("claim"))
+        .limit(sample_size)
+        .withColumn("sample_no", F.expr("row_number() OVER (PARTITION BY grp ORDER BY pos, id)"))
+        .where(f"sample_no % {SAMPLES_PER_SLICE} = 0")
+        .collect()
+    )
+
+
 def spread_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
@@ -210,6 +304,12 @@ def spread_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _sample_plan(rows: DataFrame) -> tuple[int, float]:
+    """How many rows to sample, and a share of the input that is sure to hold that many."""
+    sample_size = SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)
+    return sample_size, min(1.0, sample_size * _WIDE_ROW_BYTES / max(1, input_bytes(rows)))
+
+
 def _slice_count(spark: SparkSession) -> int:
     """Several slices per shuffle partition, so that hashing them to partitions evens out."""
     partitions = max(
@@ -219,9 +319,8 @@ def _slice_count(spark: SparkSession) -> int:
     return min(MAX_SLICES, SLICES_PER_PARTITION * partitions)
 
 
-def _constant_array(numbers: Iterable[int]) -> str:
-    """One string literal, which keeps the plan small until the optimizer folds it into an array."""
-    return f"cast(split('{','.join(map(str, numbers))}', ',') AS array<bigint>)"
+def _longs(numbers: Iterable[int]) -> str:
+    return ", ".join(f"{number}L" for number in sorted(numbers))
 
 
 def _cast(value: str, like: StructField) -> str:

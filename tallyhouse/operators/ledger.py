@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import clock, money
 from tallyhouse.operators.activity import customer_totals, fill_quiet_months, with_account
 from tallyhouse.operators.hot_keys import earlier, running, so_far
+from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.scratch import materialize
 
 
@@ -24,8 +25,9 @@ def running_balance(transactions: DataFrame) -> DataFrame:
 
 
 def account_statement(transactions: DataFrame, account_id: int) -> DataFrame:
-    """One account's transactions in time order, with the running balance."""
-    balances = running_balance(transactions.where(F.col("account_id") == account_id))
+    """One account's transactions in time order, with the running balance. A large ledger is searched only once."""
+    own = transactions.where(F.col("account_id") == account_id).drop("merchant_category")
+    balances = running_balance(own if fits_broadcast(own) else materialize(own, "statement"))
     return balances.orderBy("transaction_date", "transaction_id").drop("transaction_id")
 
 

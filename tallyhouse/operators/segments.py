@@ -120,15 +120,16 @@ def signup_cohort_activity(transactions: DataFrame, accounts: DataFrame, custome
 def category_spend_mix(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """What each income tier spends on, by merchant category."""
     tier = bands.income_tier().alias("income_tier")
-    return (
+    spend = materialize(
         with_owner(transactions.where("amount < 0"), accounts, customers, tier)
         .groupBy("income_tier", "merchant_category")
         .agg(
             F.expr("count(*) AS debit_count"),
             F.expr("count(DISTINCT customer_id) AS customer_count"),
             money.outflow().alias("total_spend"),
-        )
-        .selectExpr("*", "sum(total_spend) OVER (PARTITION BY income_tier) AS tier_spend")
-        .withColumn("share_pct", money.percentage("total_spend", money.or_zero.sql("tier_spend")))
-        .drop("tier_spend")
+        ),
+        "category_spend",
     )
+    four_tiers = spend.groupBy("income_tier").agg(money.total("total_spend").alias("tier_spend"))
+    shares = spend.join(F.broadcast(four_tiers), "income_tier")
+    return shares.withColumn("share_pct", money.percentage("total_spend", "tier_spend")).drop("tier_spend")

@@ -5,9 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.jobs import views
 from tallyhouse.operators import hot_keys
 from tallyhouse.schemas import ID, struct
 from tests.comparison import assert_same_rows
+from tests.metering import task_meter
 from tests.rows import table
 
 SCHEMA = struct(id=ID, key=ID, position=ID, value=ID)
@@ -49,7 +51,7 @@ def wide_spark(spark):
 
 
 @pytest.mark.parametrize("seed, count", [(1, 12), (2, 200), (3, 900)])
-def test_running_measures_equal_brute_force(spark, seed, count):
+def test_running_measures_equal_brute_force(big_spark, seed, count):
     rows = skewed_rows(seed, count)
     cases = [(frame, aggregate) for frame in REACHES for aggregate in (sum, min, max)]
     measures = {f"m{number}": frame(aggregate.__name__, "value") for number, (frame, aggregate) in enumerate(cases)}
@@ -62,10 +64,45 @@ def test_running_measures_equal_brute_force(spark, seed, count):
         seen = [other[3] for other in group if REACHES[frame](place(other), place(row))]
         return aggregate(seen) if seen else None
 
-    result = hot_keys.running(table(spark, SCHEMA, rows), ["key"], "position", "id", **measures)
+    result = hot_keys.running(table(big_spark, SCHEMA, rows), ["key"], "position", "id", **measures)
     assert_same_rows(result.collect(), [(*row, *(expected(row, *case) for case in cases)) for row in rows])
 
 
+@pytest.mark.parametrize("seed, count", [(1, 12), (2, 200), (3, 900)])
+def test_predecessors_and_totals_equal_brute_force(big_spark, seed, count):
+    rows, expected = skewed_rows(seed, count), []
+    for number, key, position, value in rows:
+        group = [row for row in rows if row[1] == key]
+        before = [row[2] for row in group if None not in (position, row[2]) and (row[2], row[0]) < (position, number)]
+        summed = [row[3] for row in group if row[3] is not None]
+        expected.append((number, key, position, value, max(before, default=None), sum(summed) if summed else None, None))
+    arguments = table(big_spark, SCHEMA, rows), "key", "position", "id"
+    assert_same_rows(hot_keys.with_predecessor(*arguments, total="value", nothing="bigint(NULL)").collect(), expected)
+    assert_same_rows(hot_keys.with_predecessor(*arguments).collect(), [row[:5] for row in expected])
+
+
+@pytest.mark.parametrize("position", ["id", "7L", "bigint(NULL)"])
+def test_predecessors_in_a_hot_group_are_found_in_many_tasks(wide_spark, position):
+    rows = wide_spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    result = hot_keys.with_predecessor(rows, "key", position, "id", members="1")
+    assert largest_task_share(result.where("members > 0")) < 0.12
+    assert result.where("members = 20000").count() == 20_000
+
+
+def test_the_fraud_view_spreads_a_huge_tie_on_one_account(wide_spark):
+    entries = wide_spark.range(60_000).selectExpr(
+        "id AS transaction_id",
+        "if(id % 3 = 0, -1, id) AS account_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS transaction_date",
+        "-1.00 AS amount",
+        "'transfer' AS transaction_type",
+    )
+    flags = wide_spark.sql(views.FRAUD_FLAGS.query, transactions=entries)
+    with task_meter(wide_spark) as measured:
+        assert flags.count() == 19_999
+    assert measured["largest_task"] < 0.12 * 60_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(big_spark, how):
     facts = table(big_spark, SCHEMA, skewed_rows(4, 600))
@@ -92,6 +129,7 @@ def test_a_hot_join_key_is_spread(wide_spark, hot_key):
 def test_thousands_of_cuts_plan_and_run_as_on_a_large_cluster(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "20000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = session.range(150_000).selectExpr("id", "id % 3 AS key")
     result = hot_keys.running(rows, ["key"], "id", "id", seen=hot_keys.so_far("sum", "1"))
     assert result.where("seen = id div 3 + 1").count() == 150_000

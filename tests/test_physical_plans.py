@@ -6,7 +6,10 @@ import re
 
 import pytest
 
-from tallyhouse.plans import customers, fraud, ledger, risk
+from tallyhouse.operators import hot_keys
+from tallyhouse.plans import customers, fraud, learning, ledger, quality, reporting, risk
+from tallyhouse.sources.bank import DataFolder
+from tests.metering import task_meter
 
 
 @pytest.fixture
@@ -50,3 +53,41 @@ def test_filters_and_columns_reach_the_scan(explained):
 
 def test_schedules_call_python_once(explained):
     assert explained(risk.loan_amortization).count(") ArrowEvalPython") == 1
+
+
+@pytest.fixture
+def passes(big_spark, medium_dir, monkeypatch):
+    """How many times a plan reads and shuffles the ledger's rows, with all that runs while it is being built."""
+    monkeypatch.setattr(hot_keys._Cuts, "_remembered", {})
+    size = DataFolder(big_spark, medium_dir).transactions.count()
+
+    def measure(plan) -> tuple[float, float]:
+        with task_meter(big_spark) as measured:
+            plan(big_spark, medium_dir).write.format("noop").mode("append").save()
+        return measured["read"] / size, measured["shuffled"] / size
+
+    return measure
+
+
+@pytest.mark.parametrize(
+    "plan, most_reads, most_shuffles",
+    [
+        (fraud.fraud_flags, 2, 1.5),
+        (fraud.latest_fraud_flags, 2, 1.5),
+        (fraud.rapid_fire_debits, 2, 1.5),
+        (fraud.amount_outliers, 2.1, 0.2),
+        (ledger.account_statement, 1.4, 0.3),
+        (reporting.fraud_flags_view, 2, 1.6),
+        (quality.ledger_convention_audit, 3.2, 1.2),
+        (fraud.iterated_amount_outliers, 4.2, 1),
+        (learning.unsupervised_anomaly_scores, 5.4, 1.3),
+    ],
+)
+def test_passes_over_the_ledger(passes, plan, most_reads, most_shuffles):
+    reads, shuffles = passes(plan)
+    assert reads <= most_reads and shuffles <= most_shuffles
+
+
+def test_cut_points_are_sampled_once_per_input_and_hot_keys_reach_the_scan(passes, explained):
+    assert [passes(ledger.running_balance)[0] for _ in range(2)] == [3, 2]
+    assert re.search(r"PushedFilters: \[[^\n]*account_id,1", explained(ledger.running_balance))
