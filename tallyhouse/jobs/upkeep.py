@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
 from tallyhouse.operators import changes
-from tallyhouse.operators.activity import with_account
 from tallyhouse.operators.cash_flow import summed_flow_totals, with_net
 from tallyhouse.operators.fraud import fraud_flags
 from tallyhouse.schemas import CORRECTIONS, TRANSACTIONS
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.keyed import KeyedTable
+from tallyhouse.sources.scratch import lookup, temporary
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -29,10 +29,16 @@ def book_new_loans(book: StoredTable, loans: DataFrame, new_loans: DataFrame) ->
 def merge_ledger_corrections(ledger: StoredTable, transactions: DataFrame, corrections: DataFrame) -> DataFrame:
     """Apply corrections to the stored ledger, which starts as `transactions`, and return it.
 
-    The corrections so far are kept beside the ledger, so an older one that arrives later undoes nothing.
+    Once the ledger is stored, only its files that can hold a corrected id are read and rewritten. The corrections so
+    far are kept beside it, so an older one that arrives later undoes nothing.
     """
-    present = ledger.read() if ledger.exists() else transactions
-    return ledger.replace(changes.corrected_ledger(present, _corrections_so_far(ledger, corrections)))
+    ledger = KeyedTable.over(ledger, TRANSACTIONS.key)
+    final = record_corrections(ledger, corrections)
+    if ledger.exists():
+        ledger.rewrite(final.select(ledger.key), lambda rows: changes.corrected_ledger(rows, final))
+    else:
+        ledger.replace(changes.corrected_ledger(transactions, final))
+    return ledger.read()
 
 
 def upsert_customers(table: StoredTable, customers: DataFrame, updates: DataFrame) -> DataFrame:
@@ -54,7 +60,8 @@ def refresh_monthly_cash_flow(report: StoredTable, transactions: DataFrame, corr
     """
     uncorrected = report.companion("uncorrected")
     uncorrected.create_if_absent(lambda: changes.monthly_flow_totals(transactions))
-    differences = changes.monthly_flow_changes(transactions, _corrections_so_far(report, corrections))
+    record_corrections(report, corrections)
+    differences = changes.monthly_flow_changes(transactions, corrections_of(report).read())
     totals = (
         differences.selectExpr("*", "total_inflow - total_outflow AS net_change")
         .unionByName(uncorrected.read(), allowMissingColumns=True)
@@ -69,23 +76,51 @@ def refresh_fraud_flags(flags: StoredTable, transactions: DataFrame, arrivals: D
     """Update the stored fraud dashboard for new transactions, and return every flag that changed.
 
     New debits move their account's baseline, so the whole history of each account with an arrival is judged
-    again. Other accounts keep their stored flags. Arrivals are kept beside the flags, and count as history in
-    later refreshes until `transactions` holds them.
+    again. Only the files of accounts with a change are rewritten. Arrivals are kept beside the flags, and count as
+    history in later refreshes until `transactions` holds them.
+
+    The changes go to the log `FLAGS_changes` first, and the flags are updated from that. A refresh that stopped in
+    between is finished by the next one, which returns its changes as well.
     """
-    flags.create_if_absent(lambda: fraud_flags(transactions))
+    flags, log = KeyedTable.over(flags, "account_id"), flags.companion("changes")
+    if not flags.exists():
+        with temporary(fraud_flags(transactions), "first_flags") as first_flags:
+            flags.replace(flags.arranged(first_flags))
+    unfinished = _apply_logged_changes(flags, log) if log.has(_next_refresh(flags)) else None
+
     received = flags.companion("arrivals", TRANSACTIONS.schema)
     pending = received.read().unionByName(arrivals.select(*TRANSACTIONS.columns))
-    pending = received.replace(changes.unseen(pending, transactions))
+    pending = received.replace(changes.unseen(pending, changes.within_keys_of(transactions, pending)))
+    touched = lookup(arrivals.select("account_id").distinct(), "touched_accounts")
+    histories = transactions.unionByName(pending).join(touched, "account_id", "left_semi").drop("merchant_category")
+    with temporary(histories, "touched_histories") as histories:
+        before = flags.read_around(touched).join(touched, "account_id", "left_semi")
+        log.append(changes.flag_changes(before, fraud_flags(histories)), _next_refresh(flags))
+    changed = _apply_logged_changes(flags, log)
+    return changed if unfinished is None else unfinished.unionByName(changed)
+
+
+def corrections_of(table: StoredTable) -> KeyedTable:
+    """The final correction so far of each transaction, as kept for a table."""
+    return KeyedTable.over(table.companion("corrections", CORRECTIONS), TRANSACTIONS.key)
 
-    touched = materialize(arrivals.select("account_id").distinct(), "touched_accounts")
-    histories = with_account(transactions.unionByName(pending), touched, "left_semi").drop("merchant_category")
-    before = flags.read()
-    rejudged = fraud_flags(materialize(histories, "touched_histories"))
-    after = flags.replace(rejudged.unionByName(with_account(before, touched, "left_anti")))
-    return changes.flag_changes(*(with_account(version, touched, "left_semi") for version in (before, after)))
 
+def record_corrections(table: StoredTable, corrections: DataFrame) -> DataFrame:
+    """Add a batch to the `corrections_of` a table, and return the final one for each transaction of the batch."""
+    kept, ids = corrections_of(table), corrections.select(TRANSACTIONS.key)
+    rewritten = kept.rewrite(ids, lambda rows: kept.arranged(changes.final_corrections(rows.unionByName(corrections))))
+    return rewritten.join(ids.distinct(), TRANSACTIONS.key, "left_semi")
 
-def _corrections_so_far(table: StoredTable, corrections: DataFrame) -> DataFrame:
-    """Add a batch to the corrections that are kept for a table, and return the final one per transaction."""
-    kept = table.companion("corrections", CORRECTIONS)
-    return kept.replace(changes.final_corrections(kept.read().unionByName(corrections)))
+
+def _next_refresh(flags: StoredTable) -> str:
+    return f"refresh{flags.next_number()}"
+
+
+def _apply_logged_changes(flags: KeyedTable, log: StoredTable) -> DataFrame:
+    logged = log.read_tagged(_next_refresh(flags))
+    new_rows = logged.where("new_row IS NOT NULL").select("new_row.*")
+    flags.rewrite(
+        logged.select("account_id"),
+        lambda rows: flags.arranged(rows.join(logged, "transaction_id", "left_anti").unionByName(new_rows)),
+    )
+    return logged.drop("new_row")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
@@ -18,13 +20,16 @@ def placed_debits(transactions: DataFrame) -> DataFrame:
     return transactions.where("amount < 0 AND account_id IS NOT NULL AND transaction_date IS NOT NULL")
 
 
-def burst_clusters(transactions: DataFrame, min_count: int = MIN_BURST_DEBITS, minutes: int = 15) -> DataFrame:
+def burst_clusters(
+    transactions: DataFrame, min_count: int = MIN_BURST_DEBITS, minutes: int = 15, carried: Sequence[str] = ()
+) -> DataFrame:
     """Debits whose trailing `minutes`, both ends included, hold at least `min_count` of the account's debits.
 
     Spark recounts a sliding frame for every row, which is quadratic on a busy account. Instead each debit
-    enters a running count at its own time and leaves it just after the window has passed.
+    enters a running count at its own time and leaves it just after the window has passed. Further columns can
+    be `carried` along.
     """
-    changes = placed_debits(transactions).selectExpr(*FINDING_COLUMNS, "explode(array(1, -1)) AS change")
+    changes = placed_debits(transactions).selectExpr(*FINDING_COLUMNS, *carried, "explode(array(1, -1)) AS change")
     changed_at = f"{clock.micros.sql()} + if(change = 1, 0, {minutes * clock.MINUTE + 1})"
     return (
         running(changes, ["account_id"], changed_at, "transaction_id", txns_in_window=so_far("sum", "change"))
@@ -41,28 +46,40 @@ def burst_episodes(
     Time is cut into slots just short enough that a slot's debits always belong to one episode. Slots are
     summed before the shuffle, so the busiest account has no more rows to chain than the calendar has slots.
     """
-    break_minutes = max_gap_minutes + 1
-    slots = (
+    runs = chained_runs(slot_runs(transactions, max_gap_minutes), max_gap_minutes)
+    return runs.where(f"debit_count >= {min_count}")
+
+
+def slot_runs(transactions: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """An account's debits of each slot of time as one short run."""
+    return (
         placed_debits(transactions)
-        .groupBy("account_id", clock.slot_of(break_minutes * clock.MINUTE).alias("slot"))
+        .groupBy("account_id", clock.slot_of((max_gap_minutes + 1) * clock.MINUTE).alias("slot"))
         .agg(
             F.expr("min(transaction_date) AS started_at"),
             F.expr("max(transaction_date) AS ended_at"),
             F.expr("count(*) AS debit_count"),
             money.outflow().alias("total_spend"),
         )
+        .drop("slot")
     )
-    in_order = "OVER (PARTITION BY account_id ORDER BY slot)"
+
+
+def chained_runs(runs: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES, **more: Column) -> DataFrame:
+    """Merge an account's runs of different debits where they overlap or no break parts them, with `more` aggregates."""
+    in_order = "PARTITION BY account_id ORDER BY started_at"
+    ended_before = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    is_break = f"pause >= INTERVAL {max_gap_minutes + 1} MINUTES"
     return (
-        slots.selectExpr("*", f"started_at - lag(ended_at) {in_order} AS pause")
-        .selectExpr("*", f"count_if(pause >= INTERVAL {break_minutes} MINUTES) {in_order} AS episode_no")
+        runs.selectExpr("*", f"started_at - {ended_before} AS pause")
+        .selectExpr("*", f"count_if({is_break}) OVER ({in_order}) AS episode_no")
         .groupBy("account_id", "episode_no")
         .agg(
             F.expr("min(started_at) AS started_at"),
             F.expr("max(ended_at) AS ended_at"),
             F.expr("sum(debit_count) AS debit_count"),
             money.total("total_spend").alias("total_spend"),
+            *(aggregate.alias(name) for name, aggregate in more.items()),
         )
-        .where(f"debit_count >= {min_count}")
         .drop("episode_no")
     )

@@ -27,21 +27,24 @@ def latest_per_key(rows: DataFrame, key: str, *order: str) -> DataFrame:
 
 
 def unseen(arrivals: DataFrame, known: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """One copy of each arriving row whose numeric key is not in `known`.
+    """One copy of each arriving row whose key is not in `known`.
 
-    Only the arrivals' range of keys is read from `known`. Keys rise with time, so Parquet statistics then skip
-    all of a large table but its tail. That is matched against the arrivals first, so that the side which Spark
-    can broadcast is the small one.
+    `known` is matched against the arrivals first, so that the side which Spark can broadcast is the small one.
     """
-    lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
-    in_range = known.select(key).where(F.col(key).between(lowest, highest))
-    seen = in_range.join(arrivals.select(key).distinct(), key, "left_semi")
+    seen = known.select(key).join(arrivals.select(key).distinct(), key, "left_semi")
     return arrivals.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
+def within_keys_of(known: DataFrame, arrivals: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """`known` cut to the arrivals' range of keys. Keys rise with time, so Parquet skips all of a table but its tail."""
+    lowest, highest = arrivals.agg(F.min(key), F.max(key)).first()
+    return known.where(F.col(key).between(lowest, highest))
+
+
 def unbooked_loans(book: DataFrame, new_loans: DataFrame) -> DataFrame:
     """The new loans that the book lacks, complete with due date and default status."""
-    return apply_defaults(loan_due_dates(unseen(new_loans, book, LOANS.key)), LOANS)
+    unbooked = unseen(new_loans, within_keys_of(book, new_loans, LOANS.key), LOANS.key)
+    return apply_defaults(loan_due_dates(unbooked), LOANS)
 
 
 def final_corrections(corrections: DataFrame) -> DataFrame:
@@ -50,14 +53,23 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def corrected_ledger(transactions: DataFrame, final: DataFrame) -> DataFrame:
-    """The ledger after `final_corrections`: voids removed, restatements put in, and each row's `row_state`."""
-    kept = transactions.join(final.select("transaction_id"), "transaction_id", "left_anti")
-    superseded = transactions.join(final.select("transaction_id"), "transaction_id", "left_semi")
-    restated = final.where("NOT is_void").join(
-        superseded.selectExpr("transaction_id", "'replaced' AS row_state"), "transaction_id", "left"
-    )
-    return kept.selectExpr(*TRANSACTIONS.columns, "'kept' AS row_state").unionByName(
-        restated.selectExpr(*TRANSACTIONS.columns, "coalesce(row_state, 'inserted') AS row_state")
+    """The ledger after `final_corrections`, in id order: voids removed, restatements put in, and each `row_state`.
+
+    One range shuffle both pairs each transaction with its correction and orders the result. Rows that have a
+    `row_state` from an earlier merge keep it.
+    """
+    if "row_state" not in transactions.columns:
+        transactions = transactions.withColumn("row_state", F.lit("kept"))
+    versions = transactions.unionByName(final.select("is_void", *TRANSACTIONS.columns), allowMissingColumns=True)
+    in_pair = "OVER (PARTITION BY transaction_id ORDER BY is_void NULLS FIRST)"
+    return (
+        versions.repartitionByRange("transaction_id")
+        .selectExpr("*", f"lag(row_state) {in_pair} AS earlier_state", f"lead(true) {in_pair} AS is_superseded")
+        .where("is_superseded IS NULL AND is_void IS NOT TRUE")
+        .selectExpr(
+            *TRANSACTIONS.columns,
+            "coalesce(row_state, if(earlier_state != 'inserted', 'replaced', 'inserted')) AS row_state",
+        )
     )
 
 
@@ -77,12 +89,12 @@ def monthly_flow_changes(transactions: DataFrame, final: DataFrame) -> DataFrame
 
 
 def flag_changes(old_flags: DataFrame, new_flags: DataFrame) -> DataFrame:
-    """Every transaction whose dashboard label was raised, cleared or relabelled."""
+    """Every transaction whose dashboard label was raised, cleared or relabelled, with its `new_row` if it has one."""
     keys = ["transaction_id", "account_id"]
     kind = "CASE WHEN old_flag IS NULL THEN 'raised' WHEN new_flag IS NULL THEN 'cleared' ELSE 'relabelled' END"
     return (
         old_flags.selectExpr(*keys, "fraud_flag AS old_flag")
-        .join(new_flags.selectExpr(*keys, "fraud_flag AS new_flag"), keys, "full")
+        .join(new_flags.selectExpr(*keys, "fraud_flag AS new_flag", "struct(*) AS new_row"), keys, "full")
         .where("old_flag IS DISTINCT FROM new_flag")
         .withColumn("change_kind", F.expr(kind))
     )

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, fraud_rules, sigma
 from tallyhouse.operators import fraud
 from tallyhouse.operators.activity import with_account
 from tallyhouse.operators.bursts import placed_debits
-from tallyhouse.sizing import fits_broadcast
-from tallyhouse.sources.stored import StoredTable
-from tallyhouse.streaming.job import FeedJob
+from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.sources.stored import no_rows
+from tallyhouse.streaming.job import FeedJob, Home
 
 # A debit posted further than this from its own time is too stale, or too doubtful, for the rules on pace.
 MAX_POSTING_HOURS = 24
 IS_TIMELY = f"abs(posted_at - transaction_date) <= INTERVAL {MAX_POSTING_HOURS} HOURS"
-# A batch of at most this many debits is broadcast, at three rows each, to find its neighbours.
-_SMALL_BATCH_DEBITS = 100_000
+# Debits that follow each other closely lie in the same slot of this length, or in neighbouring ones.
+SLOT = fraud_rules.BREAK_MINUTES * clock.MINUTE
 
 
 class OddHourAlerts(FeedJob):
     """An alert for each night-time purchase, addressed to the account's owner where there is one."""
 
-    def __init__(self, feed: DataFrame, home: str, accounts: DataFrame):
+    def __init__(self, feed: DataFrame, home: Home, accounts: DataFrame):
         self.owners = accounts.select("account_id", "customer_id")
         super().__init__(feed, home)
 
@@ -42,12 +43,14 @@ class AmountOutlierAlerts(FeedJob):
     The baselines are stored when the job first starts, and the feed never moves them.
     """
 
-    def __init__(self, feed: DataFrame, home: str, ledger: DataFrame):
-        stored = StoredTable(feed.sparkSession, f"{home}/baselines")
-        stored.create_if_absent(lambda: fraud.account_baselines(ledger))
-        self.baselines = stored.read()
+    def __init__(self, feed: DataFrame, home: Home, ledger: DataFrame):
         super().__init__(feed, home, ledger)
 
+    def prepare(self) -> None:
+        stored = self.table("baselines")
+        stored.create_if_absent(lambda: fraud.account_baselines(self.ledger))
+        self.baselines = stored.read()
+
     def relevant(self, batch: DataFrame) -> DataFrame:
         debits = batch.where("amount < 0").select(*fraud.FINDING_COLUMNS).distinct()
         return (
@@ -62,49 +65,52 @@ class AmountOutlierAlerts(FeedJob):
         )
 
 
-class RapidFireAlerts(FeedJob):
-    """An alert for each timely debit that closely follows another, in whatever order the two arrive.
+class PaceJob(FeedJob):
+    """A job on how closely an account's timely debits follow each other. The others go to the table `untimely`."""
 
-    A delayed debit can only shorten its successor's gap, so an alert is never withdrawn and need not wait for
-    a watermark. Each batch judges its debits together with their neighbours in the journal. Where that shortens
-    a gap, a revised alert is added, and the shortest gap is the one that stands. Untimely debits go to `untimely`.
-    """
+    journal_key = clock.slot_of.sql(SLOT)
 
-    def __init__(self, feed: DataFrame, home: str):
-        super().__init__(feed, home)
-        self.untimely = self.table("untimely", feed.schema)
-        self.alerts = self.table("alerts", fraud.rapid_fire_debits(self.journal.read().limit(0)).schema)
+    @abstractmethod
+    def apply_timely(self, debits: DataFrame, tag: str) -> None:
+        """Like `apply`, for the timely ones among the newly journalled debits."""
+
+    def prepare(self) -> None:
+        self.untimely = self.table("untimely", self.feed.schema)
 
     def relevant(self, batch: DataFrame) -> DataFrame:
         return placed_debits(batch)
 
     def apply(self, fresh: DataFrame, tag: str) -> None:
         self.append(self.untimely, fresh.where(f"NOT ({IS_TIMELY})"), tag)
-        timely = fresh.where(IS_TIMELY)
-        count, first, last = timely.selectExpr("count(*)", "min(transaction_date)", "max(transaction_date)").first()
-        if not count:
-            return
-        reach = f"INTERVAL {fraud_rules.BREAK_MINUTES} MINUTES"
-        in_period = f"transaction_date BETWEEN TIMESTAMP_NTZ '{first}' - {reach} AND TIMESTAMP_NTZ '{last}' + {reach}"
-        # The period lets Parquet skip old files. A small batch narrows a large journal further, to its neighbours.
-        debits = self.journal.read().where(IS_TIMELY).where(in_period)
-        if count <= _SMALL_BATCH_DEBITS and not fits_broadcast(debits):
-            debits = _near(debits, timely)
-        found = fraud.rapid_fire_debits(debits)
-        raised = self.alerts.read().where(in_period)
+        self.apply_timely(fresh.where(IS_TIMELY), tag)
+
+
+class RapidFireAlerts(PaceJob):
+    """Keeps the relation `alerts` current: one row per debit that closely follows another, whichever came first.
+
+    A delayed debit can only shorten its successor's gap, so an alert is never withdrawn and need not wait for
+    a watermark. Each batch judges its debits together with their neighbours in the journal, and adds new and
+    shortened gaps to `alert_revisions`. The relation shows the shortest gap of each debit.
+    """
+
+    def prepare(self) -> None:
+        super().prepare()
+        self.revisions = self.keyed_table("alert_revisions", self.journal_key)
+        self.revisions.create_if_absent(lambda: fraud.rapid_fire_debits(no_rows(self.spark, self.feed.schema)))
+        self.warehouse.publish(self.revisions)
+        columns = f"{', '.join(fraud.FINDING_COLUMNS)}, min(minutes_since_last) AS minutes_since_last, fraud_flag"
+        self.warehouse.define_view("alerts", f"SELECT {columns} FROM {{alert_revisions}} GROUP BY ALL")
+
+    def apply_timely(self, debits: DataFrame, tag: str) -> None:
+        slot = self.journal_key
+        nearby = debits.selectExpr("account_id", f"explode(array({slot} - {SLOT}, {slot}, {slot} + {SLOT})) AS slot")
+        journalled = self.journal.read_around(nearby.select("slot")).where(IS_TIMELY).selectExpr("*", f"{slot} AS slot")
+        neighbours = spread_join(journalled, nearby.distinct(), ["account_id", "slot"], "transaction_id", "left_semi")
+        found = fraud.rapid_fire_debits(neighbours)
+        raised = self.revisions.read_around(nearby.select("slot"))
         revised = found.join(raised, ["transaction_id", "minutes_since_last"], "left_anti")
-        self.append(self.alerts, revised.select(*found.columns), tag)
+        self.append(self.revisions, revised.select(*found.columns), tag)
+        self.warehouse.publish(self.revisions)
 
     def result(self) -> DataFrame:
-        alerts = self.alerts.read()
-        shortest = F.expr("min(minutes_since_last) AS minutes_since_last")
-        return alerts.groupBy(*fraud.FINDING_COLUMNS, "fraud_flag").agg(shortest).select(*alerts.columns)
-
-
-def _near(debits: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The debits in the same time slot as an arrival on their account, or in the slot on either side."""
-    length = fraud_rules.BREAK_MINUTES * clock.MINUTE
-    slot = clock.slot_of.sql(length)
-    slots = arrivals.selectExpr("account_id", f"explode(array({slot} - {length}, {slot}, {slot} + {length})) AS slot")
-    slotted = debits.selectExpr(*fraud.FINDING_COLUMNS, f"{slot} AS slot")
-    return slotted.join(F.broadcast(slots.distinct()), ["account_id", "slot"], "left_semi")
+        return self.warehouse.read("alerts")

@@ -1,4 +1,4 @@
-"""Cases for the fraud team, built with Spark's stateful operators. Watermarks keep their state bounded."""
+"""Cases for the fraud team. They are built from journals, so no row is lost however far out of order it comes."""
 
 from __future__ import annotations
 
@@ -6,116 +6,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions import clock, money
-from tallyhouse.functions.fraud_rules import BREAK_MINUTES
-from tallyhouse.operators.bursts import MIN_BURST_DEBITS, placed_debits
-from tallyhouse.sources import filesystem
-from tallyhouse.streaming.alerts import IS_TIMELY, MAX_POSTING_HOURS
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.functions import clock
+from tallyhouse.operators.bursts import MIN_BURST_DEBITS, chained_runs, slot_runs
+from tallyhouse.operators.changes import unseen
+from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.sources.stored import no_rows
+from tallyhouse.streaming.alerts import SLOT, PaceJob
+from tallyhouse.streaming.job import FeedJob, Home
 
+# A run is stored again whenever it grows. Its versions lie within one another, and the widest stands.
+_IS_OUTDATED = """coalesce(started_at <= max(ended_at) OVER (
+    PARTITION BY account_id ORDER BY started_at, debit_count DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+), false)"""
 
-class BurstEpisodes(StreamJob):
-    """One case per run of rapid-fire debits. A delayed debit can join two runs into one.
 
-    Episodes are session windows. A timely debit lies within a day of its posting, so once the feed has moved
-    two days past an episode, plus `disorder_hours` for a feed that is only roughly in posting order, nothing can
-    change it and it is written to `episodes`. Untimely debits go to `untimely`.
+class BurstEpisodes(PaceJob):
+    """Keeps the relation `episodes` current: one case per run of rapid-fire debits, open ones included.
+
+    Every run, however short, is stored in `runs`. A batch chains its debits with their accounts' runs of the same
+    period, and stores those that grew. A delayed debit can so join two runs into one.
     """
 
-    is_stateful = True
-
-    def __init__(self, feed: DataFrame, home: str, disorder_hours: int = 72):
-        super().__init__(feed.sparkSession, home)
-        # Merging sessions before the shuffle means that a busy account sends few rows to its task.
-        self.settings["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
-        debits = placed_debits(feed)
-        self._untimely = (
-            debits.where(f"NOT ({IS_TIMELY})")
-            .withColumn("posted", clock.instant("posted_at"))
-            .withWatermark("posted", f"{disorder_hours + 1} hours")
-            .dropDuplicates(["transaction_id", "posted"])
-            .drop("posted")
-        )
-        longest_gap = f"{BREAK_MINUTES * clock.MINUTE - 1} microseconds"
-        self._sessions = (
-            debits.where(IS_TIMELY)
-            .withColumn("happened", clock.instant("transaction_date"))
-            .withWatermark("happened", f"{2 * MAX_POSTING_HOURS + disorder_hours + 1} hours")
-            .dropDuplicates(["transaction_id", "happened"])
-            .groupBy("account_id", F.session_window("happened", longest_gap))
-            # Named as the state store names them, so that open and closed sessions read alike.
-            .agg(
-                F.expr("min(transaction_date) AS min"),
-                F.expr("max(transaction_date) AS max"),
-                F.expr("count(*) AS count"),
-                F.sum(money.cents("-amount")).alias("sum"),
-            )
+    def prepare(self) -> None:
+        super().prepare()
+        self.runs = self.keyed_table("runs", clock.micros.sql("ended_at"))
+        self.runs.create_if_absent(lambda: chained_runs(slot_runs(no_rows(self.spark, self.feed.schema))))
+        self.warehouse.publish(self.runs)
+        long_enough = f"SELECT *, {_IS_OUTDATED} AS is_outdated FROM {{runs}} WHERE debit_count >= {MIN_BURST_DEBITS}"
+        self.warehouse.define_view("episodes", f"SELECT * EXCEPT (is_outdated) FROM ({long_enough}) WHERE NOT is_outdated")
+
+    def apply_timely(self, debits: DataFrame, tag: str) -> None:
+        first, last = debits.agg(F.min(clock.micros()), F.max(clock.micros())).first()
+        if first is None:
+            return
+        in_period = (clock.micros("ended_at") >= first - SLOT) & (clock.micros("started_at") <= last + SLOT)
+        standing = (
+            self.runs.read_from(first - SLOT)
+            .where(in_period)
+            .join(debits.select("account_id").distinct(), "account_id", "left_semi")
+            .withColumn("is_outdated", F.expr(_IS_OUTDATED))
+            .where("NOT is_outdated")
+            .drop("is_outdated")
         )
-
-    def writers(self) -> dict[str, DataStreamWriter]:
-        streams = {"episodes": _episodes(self._sessions), "untimely": self._untimely}
-        return {name: self.file_sink(name, stream) for name, stream in streams.items()}
-
-    def untimely(self) -> DataFrame:
-        return self.read_file_sink("untimely", self._untimely)
+        pieces = slot_runs(debits).withColumn("is_new", F.lit(True)).unionByName(standing, allowMissingColumns=True)
+        grown = chained_runs(pieces, has_grown=F.bool_or("is_new")).where("has_grown").drop("has_grown")
+        self.append(self.runs, grown, tag)
+        self.warehouse.publish(self.runs)
 
     def result(self) -> DataFrame:
-        """The closed episodes, and those still open, which are copied from the query's state to `open_episodes`.
-
-        Call this between batches: the two are read one after the other.
-        """
-        closed = self.read_file_sink("episodes", _episodes(self._sessions))
-        if not filesystem.child_names(self.spark, f"{self.checkpoint('episodes')}/commits"):
-            return closed
-        state = self.spark.read.format("statestore").load(self.checkpoint("episodes"))
-        return closed.unionByName(self.table("open_episodes").replace(_episodes(state.select("value.*"))))
-
-
-def _episodes(sessions: DataFrame) -> DataFrame:
-    return sessions.where(f"count >= {MIN_BURST_DEBITS}").selectExpr(
-        "account_id",
-        "min AS started_at",
-        "max AS ended_at",
-        "count AS debit_count",
-        f"{money.from_cents.sql('sum', 22)} AS total_spend",
-    )
+        return self.warehouse.read("episodes")
 
 
-class ConfirmedFraud(StreamJob):
+class ConfirmedFraud(FeedJob):
     """Joins the feed with the stream of verdicts, to report fraud confirmed within `days` of its posting.
 
-    Either side may come first: the watermark follows the slower stream. Each stream may also run up to
-    `disorder_hours` out of its own time order.
+    Both sides are journalled, and each batch is matched against the other side's journal. So either may come
+    first, by any length of time, and each match is appended to `matches` exactly once.
     """
 
-    is_stateful = True
-
-    def __init__(self, feed: DataFrame, reviews: DataFrame, home: str, days: int = 7, disorder_hours: int = 72):
-        super().__init__(feed.sparkSession, home)
-        delay = f"{disorder_hours + 1} hours"
-        postings = (
-            feed.select("transaction_id", "account_id", "amount", clock.instant("posted_at").alias("posted"))
-            .withWatermark("posted", delay)
-            .dropDuplicates(["transaction_id", "posted"])
-        )
-        confirmations = (
-            reviews.where("is_fraud")
-            .select("review_id", F.expr("transaction_id AS subject"), clock.instant("reviewed_at").alias("reviewed"))
-            .withWatermark("reviewed", delay)
-        )
-        # The time range is what lets Spark drop old state. It has a day to spare, because intervals are added in
-        # the session's zone; the exact limit is put on the elapsed time.
-        in_reach = f"transaction_id = subject AND reviewed BETWEEN posted AND posted + INTERVAL {days + 1} DAYS"
-        elapsed = "(unix_micros(reviewed) - unix_micros(posted))"
-        self._matches = (
-            postings.join(confirmations, F.expr(in_reach))
-            .where(f"{elapsed} <= {days * clock.DAY}")
-            .withColumn("hours_to_confirm", F.expr(f"int({elapsed} div {clock.HOUR})"))
-            .select("review_id", "transaction_id", "account_id", "amount", "hours_to_confirm")
-        )
+    def __init__(self, feed: DataFrame, reviews: DataFrame, home: Home, days: int = 7):
+        super().__init__(feed, home)
+        self.days = days
+        self.reviews = reviews.where("is_fraud").select("review_id", "transaction_id", "reviewed_at")
+        self.confirmations = self.keyed_table("confirmations", "transaction_id", self.reviews.schema)
+        nothing = self._matched(no_rows(self.spark, self.reviews.schema), no_rows(self.spark, feed.schema))
+        self.matches = self.table("matches", nothing.schema)
+
+    def relevant(self, batch: DataFrame) -> DataFrame:
+        return batch.select("transaction_id", "account_id", "amount", "posted_at")
+
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch{batch_id}"
+        postings = self.journalled(batch.where("review_id IS NULL"), tag)
+        reviews = batch.where("review_id IS NOT NULL").select(*self.reviews.columns)
+        known = self.confirmations.read_around(reviews.select("transaction_id"))
+        reviews = self.append(self.confirmations, unseen(reviews, known, "review_id"), tag)
+
+        waiting = self.confirmations.read_around(postings.select("transaction_id"))
+        posted = self.journal.read_around(reviews.select("transaction_id"))
+        found = self._matched(reviews, posted).unionByName(self._matched(waiting, postings))
+        self.append(self.matches, found.distinct(), tag)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"matches": self.file_sink("matches", self._matches)}
+        both = self.feed.unionByName(self.reviews, allowMissingColumns=True)
+        return {"feed_and_reviews": both.writeStream.foreachBatch(self.process_batch)}
 
     def result(self) -> DataFrame:
-        return self.read_file_sink("matches", self._matches)
+        return self.matches.read()
+
+    def _matched(self, reviews: DataFrame, postings: DataFrame) -> DataFrame:
+        elapsed = "(reviewed_at - posted_at)"
+        return (
+            spread_join(reviews, postings, ["transaction_id"], "review_id")
+            .where(f"{elapsed} BETWEEN INTERVAL 0 DAYS AND INTERVAL {self.days} DAYS")
+            .withColumn("hours_to_confirm", F.expr(f"int({elapsed} div INTERVAL 1 HOUR)"))
+            .select("review_id", "transaction_id", "account_id", "amount", "hours_to_confirm")
+        )

@@ -13,7 +13,7 @@ from tallyhouse.sources import csv_files, filesystem
 from tallyhouse.sources.csv_format import parse_lines, rejected_lines
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import no_rows
-from tallyhouse.streaming.job import StreamJob
+from tallyhouse.streaming.job import Home, StreamJob
 
 
 class CsvIngest(StreamJob):
@@ -22,7 +22,7 @@ class CsvIngest(StreamJob):
     Lines are judged on their own. Repeated keys and unknown accounts are left for the load to find.
     """
 
-    def __init__(self, spark: SparkSession, landing: str, home: str, max_files: int | None = None):
+    def __init__(self, spark: SparkSession, landing: str, home: Home, max_files: int | None = None):
         super().__init__(spark, home)
         filesystem.make_folder(spark, landing)
         reader = spark.readStream if max_files is None else spark.readStream.option("maxFilesPerTrigger", max_files)
@@ -44,7 +44,8 @@ class CsvIngest(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         # This only saves reading the other tables' files; each batch goes by the exact names.
-        candidates = self._located.where(F.col("path").contains(f"{TRANSACTIONS.name}.csv"))
+        path = F.col("path")
+        candidates = self._located.where(path.contains(TRANSACTIONS.name) | path.contains(csv_files.PIECE_FOLDER))
         return {"files": candidates.writeStream.foreachBatch(self.process_batch)}
 
     def result(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.changes import unseen
-from tallyhouse.session import settings
 from tallyhouse.sources import filesystem
+from tallyhouse.sources.bank import Warehouse
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.stored import StoredTable, no_rows
 
+Home = str | Warehouse
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream of at most `max_files` files per batch."""
@@ -24,18 +28,21 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType, max_files: i
 class StreamJob(ABC):
     """Streaming queries whose checkpoints and tables lie together under `home`, on shared storage.
 
-    A job that is built again with the same home goes on where the last one stopped. `settings` holds session
-    settings for these queries alone.
+    The home is a warehouse, or a folder that then gets a catalog namespace of its own. A job that is built again
+    with the same home goes on where the last one stopped.
     """
 
-    is_stateful = False
     # Small per-batch additions to a table are merged when there are this many.
     compact_every = 50
+    # A running job removes its own superseded files after this many further writes to their table.
+    retained_writes = 500
 
-    def __init__(self, spark: SparkSession, home: str):
+    def __init__(self, spark: SparkSession, home: Home):
+        if not isinstance(home, Warehouse):
+            home = Warehouse(spark, home, f"stream_{hashlib.sha256(home.encode()).hexdigest()[:12]}")
         self.spark = spark
-        self.home = home.rstrip("/")
-        self.settings: dict[str, str] = {}
+        self.warehouse = home
+        self.home = home.location
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -47,11 +54,10 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start with the given `DataStreamWriter.trigger` options, such as `processingTime="1 minute"`."""
-        with settings(self.spark, self.settings):
-            return [
-                writer.option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
-                for name, writer in self.writers().items()
-            ]
+        return [
+            writer.option("checkpointLocation", f"{self.home}/checkpoints/{name}").trigger(**trigger).start()
+            for name, writer in self.writers().items()
+        ]
 
     def catch_up(self) -> None:
         """Process whatever has arrived, then stop."""
@@ -63,43 +69,47 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.home}/checkpoints/{name}"
-
     def table(self, name: str, schema: StructType | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.home}/{name}", schema)
+        table = StoredTable(self.spark, f"{self.home}/{name}", schema)
+        table.retained_writes = self.retained_writes
+        return table
+
+    def keyed_table(self, name: str, key: str, schema: StructType | None = None) -> KeyedTable:
+        return KeyedTable.over(self.table(name, schema), key)
 
     def append(self, table: StoredTable, rows: DataFrame, tag: str) -> DataFrame:
         """Add a batch's rows to one of the job's tables, once, and return them as stored."""
         table.compact(self.compact_every)
         return table.append(rows, tag)
 
-    def file_sink(self, name: str, stream: DataFrame) -> DataStreamWriter:
-        """Append a stream to a Parquet folder, which Spark keeps exactly-once by itself."""
-        return stream.writeStream.format("parquet").option("path", f"{self.home}/{name}")
-
-    def read_file_sink(self, name: str, stream: DataFrame) -> DataFrame:
-        if not filesystem.exists(self.spark, f"{self.home}/{name}"):
-            return no_rows(self.spark, stream.schema)
-        return self.spark.read.schema(stream.schema).parquet(f"{self.home}/{name}")
-
 
 class FeedJob(StreamJob):
     """A job that acts once on each transaction of an at-least-once feed, however late a copy or the original is.
 
     No watermark can promise that, and a state store would have to hold every id for good. Instead first
-    deliveries go into a `journal` table, and each batch is checked against the slice of it that has the batch's
-    ids. All writes are tagged with their batch, so a batch that is run again after a failure does only what it had
-    left to do.
+    deliveries go into a `journal` table, and a batch is checked against just those of its files that can hold
+    copies of the batch's rows. All writes are tagged with their batch, so a batch that is run again after a failure
+    does only what it had left to do.
 
-    `ledger` is the ledger as it stood when the job first started. Its transactions count as delivered.
+    `ledger` is the ledger as it stood when the job first started. Its ids are stored then, and count as delivered.
     """
 
-    def __init__(self, feed: DataFrame, home: str, ledger: DataFrame | None = None):
+    # What the journal's files are told apart by: any bigint in which the copies of a transaction agree.
+    journal_key = "transaction_id"
+
+    def __init__(self, feed: DataFrame, home: Home, ledger: DataFrame | None = None):
         super().__init__(feed.sparkSession, home)
         self.feed = feed
         self.ledger = ledger
-        self.journal = self.table("journal", self.relevant(no_rows(self.spark, feed.schema)).schema)
+        self.booked = self.keyed_table("ledger_ids", "transaction_id", feed.select("transaction_id").schema)
+        if ledger is not None:
+            self.booked.create_if_absent(lambda: self.booked.arranged(ledger.select("transaction_id")))
+        self.prepare()
+        journalled = self.relevant(no_rows(self.spark, feed.schema))
+        self.journal = self.keyed_table("journal", self.journal_key, journalled.schema)
+
+    def prepare(self) -> None:
+        """Open or create the job's other tables, at every start."""
 
     def relevant(self, batch: DataFrame) -> DataFrame:
         """The rows to journal for a batch: those that the job cares about, with the columns that it needs."""
@@ -108,12 +118,15 @@ class FeedJob(StreamJob):
     def apply(self, fresh: DataFrame, tag: str) -> None:
         """Update the job's other tables from newly journalled rows, tagging each write with `tag`."""
 
+    def journalled(self, batch: DataFrame, tag: str) -> DataFrame:
+        """Add the batch's first deliveries to the journal, and return them."""
+        journalled, booked = (table.read_around(batch.selectExpr(table.key)) for table in (self.journal, self.booked))
+        delivered = journalled.select("transaction_id").union(booked)
+        return self.append(self.journal, unseen(self.relevant(batch), delivered), tag)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
-        delivered = self.journal.read().select("transaction_id")
-        if self.ledger is not None:
-            delivered = delivered.union(self.ledger.select("transaction_id"))
-        self.apply(self.append(self.journal, unseen(self.relevant(batch), delivered), tag), tag)
+        self.apply(self.journalled(batch, tag), tag)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {"feed": self.feed.writeStream.foreachBatch(self.process_batch)}

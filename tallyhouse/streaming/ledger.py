@@ -7,19 +7,19 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import clock, money
-from tallyhouse.operators import cash_flow, credit, segments
+from tallyhouse.functions import bands, clock, money
+from tallyhouse.operators import cash_flow, credit
 from tallyhouse.operators.activity import account_owners, with_account
 from tallyhouse.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import no_rows
-from tallyhouse.streaming.job import FeedJob
+from tallyhouse.streaming.job import FeedJob, Home
 
 
 class LedgerAppend(FeedJob):
     """Appends each new transaction of the feed to a stored extension of the ledger, exactly once."""
 
-    def __init__(self, feed: DataFrame, home: str, ledger: DataFrame):
+    def __init__(self, feed: DataFrame, home: Home, ledger: DataFrame):
         super().__init__(feed, home, ledger)
 
     def whole_ledger(self) -> DataFrame:
@@ -28,46 +28,79 @@ class LedgerAppend(FeedJob):
 
 
 class TotalsJob(FeedJob):
-    """Keeps a table of totals current, starting from those of the ledger if there is one.
+    """Keeps the relation `name` of its warehouse current: one row per key, starting from the ledger if there is one.
 
-    A batch only appends its own totals, so its cost does not depend on the table's size. Reads add the parts up,
-    and every `compact_every` batches the sum is stored in their place.
+    A batch only appends its own totals to the table `NAME_parts`, so its cost does not depend on the number of
+    keys. The relation is a stored view that adds the parts up, and every `compact_every` batches their sum is
+    stored in their place. Any session can read it through `Warehouse(spark, home).attach()`.
     """
 
-    def __init__(self, feed: DataFrame, home: str, ledger: DataFrame | None = None):
-        super().__init__(feed, home, ledger)
-        self.parts = self.table("totals")
-        opening = no_rows(self.spark, feed.schema) if ledger is None else ledger
-        self.parts.create_if_absent(lambda: self.opening_totals(opening))
+    name: str
+    keys: tuple[str, ...]
+    # The aggregate that adds up the parts of each other column.
+    sums: dict[str, str]
+    # The view, as SQL over `totals`.
+    report: str
 
     @abstractmethod
     def summarise(self, transactions: DataFrame) -> DataFrame:
         """The totals of some transactions."""
 
-    @abstractmethod
-    def combine(self, parts: DataFrame) -> DataFrame:
-        """Several rows of totals per key, added up to one with the same columns."""
-
     def opening_totals(self, ledger: DataFrame) -> DataFrame:
         return self.summarise(ledger)
 
-    def totals(self) -> DataFrame:
-        return self.combine(self.parts.read())
+    def combine(self, parts: DataFrame) -> DataFrame:
+        """Several rows of totals per key, added up to one with the same columns."""
+        return parts.groupBy(*self.keys).agg(*(F.expr(total).alias(name) for name, total in self.sums.items()))
+
+    def prepare(self) -> None:
+        opening = no_rows(self.spark, self.feed.schema) if self.ledger is None else self.ledger
+        self.parts = self.table(f"{self.name}_parts")
+        self.parts.create_if_absent(lambda: self.opening_totals(opening))
+        self.warehouse.publish(self.parts)
+        keys, sums = ", ".join(self.keys), ", ".join(f"{total} AS {name}" for name, total in self.sums.items())
+        totals = f"SELECT {keys}, {sums} FROM {{{self.parts.name}}} GROUP BY {keys}"
+        self.warehouse.define_view(self.name, f"WITH totals AS ({totals}) {self.report}")
 
     def apply(self, fresh: DataFrame, tag: str) -> None:
         if len(self.parts.current_paths()) < self.compact_every:
             self.parts.append(self.summarise(fresh), tag)
         else:
             self.parts.replace(self.combine(self.parts.read().unionByName(self.summarise(fresh))), tag)
+        self.warehouse.publish(self.parts)
+
+    def result(self) -> DataFrame:
+        return self.warehouse.read(self.name)
 
 
 class CreditUtilization(TotalsJob):
     """Each credit account's balance, utilization and risk tier."""
 
-    def __init__(self, feed: DataFrame, home: str, ledger: DataFrame, accounts: DataFrame):
+    name = "account_balances"
+    keys = ("account_id",)
+    sums = {
+        "opening_balance": money.total.sql("opening_balance"),
+        "new_txn_count": "sum(new_txn_count)",
+        "balance": money.total.sql("balance"),
+    }
+    report = f"""
+        SELECT account_id,
+            {money.or_zero.sql("opening_balance")} AS opening_balance,
+            coalesce(new_txn_count, 0) AS new_txn_count,
+            {money.or_zero.sql("balance")} AS balance,
+            {money.percentage.sql("greatest(-balance, 0)", "credit_limit", precision=26)} AS utilization_pct,
+            {bands.risk_tier.sql("greatest(-balance, 0)")} AS risk_tier
+        FROM {{credit_accounts}} LEFT JOIN totals USING (account_id)
+    """
+
+    def __init__(self, feed: DataFrame, home: Home, ledger: DataFrame, accounts: DataFrame):
         self.accounts = credit.credit_accounts(accounts)
         super().__init__(feed, home, ledger)
 
+    def prepare(self) -> None:
+        self.accounts = self.warehouse.write("credit_accounts", self.accounts)
+        super().prepare()
+
     def opening_totals(self, ledger: DataFrame) -> DataFrame:
         return self.summarise(ledger).withColumns(
             {"opening_balance": F.col("balance"), "new_txn_count": F.expr("0L")}
@@ -79,21 +112,6 @@ class CreditUtilization(TotalsJob):
         )
         return self.combine(entries).join(self.accounts.select("account_id"), "account_id")
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("account_id").agg(
-            money.total("opening_balance").alias("opening_balance"),
-            F.expr("sum(new_txn_count) AS new_txn_count"),
-            money.total("balance").alias("balance"),
-        )
-
-    def result(self) -> DataFrame:
-        figures = ["opening_balance", "new_txn_count", "balance"]
-        return (
-            self.accounts.join(self.totals(), "account_id", "left")
-            .fillna(0, figures)
-            .select("account_id", *figures, *credit.utilization("greatest(-balance, 0)"))
-        )
-
 
 class RegionalCashFlow(TotalsJob):
     """The feed's cash flow per owner's region and day. A late transaction restates its own day.
@@ -101,7 +119,12 @@ class RegionalCashFlow(TotalsJob):
     Accounts and customers are joined once per start, not once per batch.
     """
 
-    def __init__(self, feed: DataFrame, home: str, accounts: DataFrame, customers: DataFrame):
+    name = "daily_cash_flow"
+    keys = ("region", "flow_date")
+    sums = {"txn_count": "sum(txn_count)"} | {flow: money.total.sql(flow) for flow in ("total_inflow", "total_outflow")}
+    report = f"SELECT *, {money.or_zero.sql('total_inflow - total_outflow')} AS net_cash_flow FROM totals"
+
+    def __init__(self, feed: DataFrame, home: Home, accounts: DataFrame, customers: DataFrame):
         self.regions = materialize(account_owners(accounts, customers, "region"), "account_regions")
         super().__init__(feed, home)
 
@@ -115,21 +138,28 @@ class RegionalCashFlow(TotalsJob):
             .agg(*cash_flow.flow_totals())
         )
 
-    def combine(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("region", "flow_date").agg(*cash_flow.summed_flow_totals())
-
-    def result(self) -> DataFrame:
-        return cash_flow.with_net(self.totals())
-
 
 class FrequencyRecency(TotalsJob):
     """Each customer's frequency and recency bands.
 
-    The table holds the time of the last transaction and the days are worked out on reading, so customers age
-    without being written. One more row holds the latest time of all, since unknown accounts move the clock too.
+    The parts hold the time of the last transaction and the view works out the days, so customers age without
+    being written. They also hold the latest time of all, since unknown accounts move the clock too.
     """
 
-    def __init__(self, feed: DataFrame, home: str, ledger: DataFrame, accounts: DataFrame):
+    name = "customer_activity"
+    keys = ("has_account", "customer_id")
+    sums = {"txn_count": "sum(txn_count)", "last_txn_at": "max(last_txn_at)"}
+    report = f"""
+        SELECT *, {bands.frequency_segment.sql()} AS frequency_segment, {bands.recency_segment.sql()} AS recency_segment
+        FROM (
+            SELECT customer_id, txn_count,
+                datediff((SELECT max(last_txn_at) FROM {{customer_activity_parts}}), last_txn_at) AS days_since_last_txn
+            FROM totals
+            WHERE has_account
+        )
+    """
+
+    def __init__(self, feed: DataFrame, home: Home, ledger: DataFrame, accounts: DataFrame):
         self.accounts = accounts.selectExpr("account_id", "customer_id", "true AS has_account")
         super().__init__(feed, home, ledger)
 
@@ -139,14 +169,3 @@ class FrequencyRecency(TotalsJob):
         )
         latest = transactions.selectExpr("max(transaction_date) AS last_txn_at")
         return self.combine(per_account.join(self.accounts, "account_id").unionByName(latest, allowMissingColumns=True))
-
-    def combine(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("has_account", "customer_id").agg(
-            F.expr("sum(txn_count) AS txn_count"), F.expr("max(last_txn_at) AS last_txn_at")
-        )
-
-    def result(self) -> DataFrame:
-        parts = self.parts.read()
-        days = F.datediff(parts.agg(F.max("last_txn_at")).scalar(), "last_txn_at")
-        activity = self.combine(parts).where("has_account").withColumn("days_since_last_txn", days)
-        return segments.frequency_recency(activity)

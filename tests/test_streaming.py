@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from unittest import mock
-
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse import schemas
-from tallyhouse.sources.bank import DataFolder
+from tallyhouse.operators.changes import unseen
+from tallyhouse.sources.bank import DataFolder, Warehouse
+from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming import alerts, cases
+from tallyhouse.streaming import job as feed_job
 from tallyhouse.streaming import ledger as live
 from tallyhouse.streaming.csv_ingest import CsvIngest
 from tallyhouse.streaming.job import read_inbox
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import at, ledger, table, values
 
 
@@ -84,16 +85,60 @@ def test_arrival_order_and_compaction_do_not_matter(spark, awkward_dir, inbox, h
     assert_matches_sql(totals.result(), "stream_frequency_recency", awkward_dir)
 
 
-def test_small_batches_in_any_order_find_their_neighbours_in_a_large_journal(spark, awkward_dir, inbox, home):
-    # A batch adds about 4 kB to the journal, which thus counts as large from the second on.
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "6k")
-    DataFolder(spark, awkward_dir).feed.repartition(4).write.mode("append").parquet(inbox.path)
-    job = alerts.RapidFireAlerts(read_inbox(session, inbox.path, schemas.FEED, max_files=1), home)
-    with mock.patch.object(alerts, "_near", wraps=alerts._near) as narrowing:
+@pytest.mark.parametrize(
+    "job_class, statement",
+    [(alerts.RapidFireAlerts, "stream_rapid_fire_alerts"), (cases.BurstEpisodes, "stream_burst_episodes")],
+)
+def test_batches_in_any_order_find_their_neighbours(big_spark, awkward_dir, inbox, home, job_class, statement):
+    DataFolder(big_spark, awkward_dir).feed.repartition(4).write.mode("append").parquet(inbox.path)
+    job = job_class(read_inbox(big_spark, inbox.path, schemas.FEED, max_files=1), home)
+    job.compact_every = 2
+    job.catch_up()
+    assert_matches_sql(job.result(), statement, awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "job_class, tables, relation",
+    [
+        (live.CreditUtilization, ("transactions", "accounts"), "account_balances"),
+        (live.RegionalCashFlow, ("accounts", "customers"), "daily_cash_flow"),
+        (live.FrequencyRecency, ("transactions", "accounts"), "customer_activity"),
+        (alerts.RapidFireAlerts, (), "alerts"),
+    ],
+)
+def test_after_each_batch_the_result_can_be_read_by_name_without_the_job(spark, inbox, home, job_class, tables, relation):
+    bank = {
+        "transactions": ledger(spark, (1, "09:00", -50)),
+        "accounts": table(spark, schemas.ACCOUNTS.schema, [(1, 1, "credit", 100)]),
+        "customers": table(spark, schemas.CUSTOMERS.schema, [(1, "Ana", "Hill")]),
+    }
+    job = job_class(inbox.stream, home, *(bank[name] for name in tables))
+    for number, rows in enumerate([[debit(2, "10:00"), debit(3, "10:14")], [debit(4, "10:10")]], start=1):
+        inbox.deliver(*rows)
+        job.catch_up()
+        read = Warehouse(spark.newSession(), home, f"{relation}_reader_{number}").attach().read(relation).collect()
+        assert_same_rows(read, job.result().collect())
+        assert len(read) == (number if relation == "alerts" else 1)
+
+
+def test_a_batch_with_one_old_id_reads_only_the_files_around_its_ids(spark, inbox, home, monkeypatch):
+    monkeypatch.setattr(StoredTable, "rows_per_file", 10)
+    job = live.LedgerAppend(inbox.stream, home, ledger(spark, *[(1, "09:00", -10)] * 200))
+    compared = []
+    monkeypatch.setattr(feed_job, "unseen", lambda rows, known: compared.append(known.count()) or unseen(rows, known))
+    inbox.deliver(debit(3, "09:00"), debit(500, "10:00"))
+    job.catch_up()
+    assert (values(job.result(), "transaction_id"), compared) == ([500], [10])
+
+
+def test_arriving_debits_are_held_against_the_ledger_alone(spark, inbox, home):
+    """The ten booked debits have mean -10 and deviation 1. Account 2 has too few."""
+    booked = ledger(spark, *[(1, "09:00", -9), (1, "09:00", -11)] * 5, *[(2, "09:00", -10)] * 9)
+    job = alerts.AmountOutlierAlerts(inbox.stream, home, booked)
+    for rows in ([(1, 1, -900), (30, 1, -900), (31, 1, -13)], [(32, 1, "-13.01"), (33, 2, -900), (34, 1, 900)]):
+        inbox.deliver(*((number, account, "10:00", amount, None, None, "10:00") for number, account, amount in rows))
         job.catch_up()
-    assert narrowing.call_count == 3
-    assert_matches_sql(job.result(), "stream_rapid_fire_alerts", awkward_dir)
+    assert values(job.result(), "transaction_id", "avg_amount", "stddev_amount") == [(30, -10, 1), (32, -10, 1)]
 
 
 def test_a_delayed_debit_revises_an_alert(inbox, home):
@@ -120,8 +165,17 @@ def test_a_delayed_debit_bridges_two_episodes(inbox, home):
     bridged = [(at("10:00"), at("10:30"), 3)]
     assert episodes_after(debit(3, "10:15", posted="2024-05-02 10:00"), debit(2, "10:30")) == bridged
     assert episodes_after(debit(4, "2024-07-01")) == bridged
-    assert values(inbox.spark.read.parquet(f"{home}/episodes"), "debit_count") == [3]
-    assert values(cases.BurstEpisodes(inbox.stream, home).untimely(), "transaction_id") == [8]
+    stored = Warehouse(inbox.spark, home, "episode_reader").attach()
+    assert values(stored.read("episodes"), "debit_count") == [3]
+    assert values(stored.read("untimely"), "transaction_id") == [8]
+
+
+def test_a_row_from_the_far_future_costs_no_episode(inbox, home):
+    job = cases.BurstEpisodes(inbox.stream, home)
+    for rows in ([debit(9, "2031-01-01")], [debit(8, "2031-01-02")], [debit(n, f"10:0{n}") for n in range(3)]):
+        inbox.deliver(*rows)
+        job.catch_up()
+    assert values(job.result(), "debit_count", "total_spend") == [(3, "30.00")]
 
 
 def test_a_verdict_may_arrive_before_its_transaction(spark, inbox, home, tmp_path):
@@ -134,15 +188,14 @@ def test_a_verdict_may_arrive_before_its_transaction(spark, inbox, home, tmp_pat
     assert values(job.result(), "review_id", "hours_to_confirm") == [(1, 168)]
 
 
-def test_state_is_dropped_once_the_streams_have_moved_on(spark, inbox, home, tmp_path):
-    reviews = Inbox(spark, tmp_path / "reviews", schemas.FRAUD_REVIEWS)
-    inbox.deliver(*(debit(hour, f"{hour}:00") for hour in range(10, 24)), debit(99, "2025-01-01"))
-    reviews.deliver(*((hour, hour, f"{hour}:30", True) for hour in range(10, 24)), (99, 98, "2025-01-01", True))
-    jobs = cases.ConfirmedFraud(inbox.stream, reviews.stream, home), cases.BurstEpisodes(inbox.stream, home)
-    for query in [query for job in jobs for query in job.start(availableNow=True)]:
-        query.awaitTermination()
-        assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) <= 3
-    assert jobs[0].result().count() == 14
+def test_every_confirmation_is_matched_once_whatever_the_order_of_both_streams(spark, medium_dir, home, tmp_path):
+    bank, streams = DataFolder(spark, medium_dir), []
+    for name, rows in {"feed": bank.feed, "reviews": bank.fraud_reviews}.items():
+        rows.repartition(3).write.parquet(str(tmp_path / name))
+        streams.append(read_inbox(spark, str(tmp_path / name), rows.schema, max_files=1))
+    job = cases.ConfirmedFraud(*streams, home)
+    job.catch_up()
+    assert assert_matches_sql(job.result(), "stream_confirmed_fraud", medium_dir) > 0
 
 
 def test_csv_files_are_ingested_once_as_they_land(spark, home, tmp_path):
