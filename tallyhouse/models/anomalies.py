@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.activity import with_owner
-from tallyhouse.operators.fraud import along_accounts
-from tallyhouse.operators.hot_keys import earlier, later, overall, running, spread_join, tied
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.functions import clock
+from tallyhouse.operators.activity import account_owners
+from tallyhouse.operators.hot_keys import SlicedGroups, earlier, later, overall, tied
+from tallyhouse.sources.scratch import lookup, materialize
 
 ASPECTS = ("amount", "hour", "category", "pace")
 
@@ -34,9 +34,10 @@ def unsupervised_anomaly_scores(transactions: DataFrame, accounts: DataFrame, cu
 
     An aspect that a null makes unknown is no surprise.
     """
-    entries = _with_bank_habits(materialize(_describe(transactions, accounts, customers), "anomaly_entries"))
-    history = along_accounts(
-        running(entries, ["account_id", "kind"], "transaction_id", "transaction_id", own_kind=overall("sum", "1")),
+    entries = materialize(_describe(transactions, accounts, customers), "anomaly_entries")
+    histories = SlicedGroups(entries, ["account_id"], clock.micros.sql(), "transaction_id")
+    history = histories.measure(
+        _with_habits(histories.rows, histories.is_hot),
         own_count=overall("sum", "1"),
         own_sized=overall("sum", "int(excess IS NOT NULL)"),
         own_excess=overall("sum", "excess"),
@@ -48,6 +49,8 @@ def unsupervised_anomaly_scores(transactions: DataFrame, accounts: DataFrame, cu
         same_time=tied("sum", "1"),
         next_at=later("min", "transaction_date"),
     )
+    own_kind = f"coalesce(hot_own_kind, count(*) OVER (PARTITION BY {', '.join(histories.pieces)}, kind))"
+    history = history.withColumn("own_kind", F.expr(own_kind))
     surprises = [f"coalesce({surprise}, 0) AS {aspect}_surprise" for aspect, surprise in _surprises().items()]
     ranked = ", ".join(f"struct({aspect}_surprise AS surprise, '{aspect}' AS aspect)" for aspect in ASPECTS)
     return history.selectExpr("transaction_id", "account_id", *surprises).selectExpr(
@@ -59,7 +62,8 @@ def unsupervised_anomaly_scores(transactions: DataFrame, accounts: DataFrame, cu
 
 def _describe(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Each transaction's kind, watch and log size, the size taken against its owner's income or a typical one."""
-    owned = with_owner(transactions, accounts, customers, F.expr("ln(income) AS log_income"), how="left")
+    incomes = account_owners(accounts, customers, F.expr("ln(income) AS log_income")).drop("customer_id")
+    owned = transactions.join(lookup(incomes, "account_incomes"), "account_id", "left")
     typical = F.coalesce(customers.agg(F.expr("avg(ln(income))")).scalar(), F.lit(0.0))
     return owned.select(
         "transaction_id",
@@ -71,10 +75,14 @@ def _describe(transactions: DataFrame, accounts: DataFrame, customers: DataFrame
     )
 
 
-def _with_bank_habits(entries: DataFrame) -> DataFrame:
-    """Add how common the kind and the watch are across the bank, and how far the size is from the kind's mean."""
+def _with_habits(entries: DataFrame, is_hot: str) -> DataFrame:
+    """Add how common the kind and the watch are across the bank, and how far the size is from the kind's mean.
+
+    The same aggregate counts the kinds of each hot account, whose rows will not all meet in one window.
+    """
+    entries = entries.withColumn("hot_account", F.expr(f"struct(if({is_hot}, account_id, NULL) AS id)"))
     cells = materialize(
-        entries.groupBy("kind", "watch").agg(
+        entries.groupBy("hot_account", "kind", "watch").agg(
             F.expr("count(*) AS entries"),
             F.expr("count(size) AS sized"),
             F.expr("sum(size) AS total"),
@@ -91,15 +99,18 @@ def _with_bank_habits(entries: DataFrame) -> DataFrame:
     six_watches = dated.groupBy("watch").agg(
         (F.sum("entries") / dated.agg(F.sum("entries")).scalar()).alias("bank_watch_share")
     )
+    own_kinds = cells.groupBy("hot_account", "kind").agg(
+        F.expr("sum(if(hot_account.id IS NULL, NULL, entries)) AS hot_own_kind")
+    )
     return (
-        spread_join(entries, kinds, ["kind"], "transaction_id")
+        entries.join(lookup(own_kinds.join(kinds, "kind"), "kind_habits"), ["hot_account", "kind"])
         .join(F.broadcast(six_watches), "watch", "left")
         .selectExpr(
             "*",
             "size - usual_size AS excess",
             f"greatest(mean_square - usual_size * usual_size, {_MIN_VARIANCE}D) AS size_variance",
         )
-        .drop("size", "usual_size", "mean_square")
+        .drop("hot_account", "size", "usual_size", "mean_square")
     )
 
 

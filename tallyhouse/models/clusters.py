@@ -1,4 +1,9 @@
-"""Customer segments found from what people buy, to complement the fixed bands."""
+"""Customer segments found from what people buy, to complement the fixed bands.
+
+Categories are free text, so there may be any number of them. The clusters come from Lloyd's steps, as joins of the
+long table of profiles to that of the means, in which every category counts. To need only one or two of those, they
+start from the best of several K-means runs on profiles hashed to a fixed number of axes.
+"""
 
 from __future__ import annotations
 
@@ -13,11 +18,13 @@ from tallyhouse.operators.hot_keys import spread_join
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored import StoredTable
 
-# K-means looks for its centres among this many of the most used categories. The mean profiles and distances
-# that are reported take in all categories.
-MAX_DIMENSIONS = 1_000
+HASHED_AXES = 1024
 # One start in four settles on a poor optimum, so several are tried.
 RESTARTS = 8
+# The steps end when no more than this share of the customers would move.
+SETTLED_SHARE = 0.005
+# Squared distances that differ by less than this are equal but for rounding.
+_ROUNDING = 1e-13
 
 
 def purchase_profiles(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
@@ -35,46 +42,91 @@ def purchase_profiles(transactions: DataFrame, accounts: DataFrame, customers: D
 def customer_clusters(profiles: DataFrame, mean_profiles: StoredTable, clusters: int = 4, seed: int = 42) -> DataFrame:
     """Each customer's cluster and squared distance from its mean profile, which goes to `mean_profiles`.
 
-    Clusters are numbered from the largest down, so that the numbers keep their meaning from run to run.
+    There are fewer clusters only if there are fewer different profiles. They are numbered from the largest down, so
+    that the numbers keep their meaning from run to run.
     """
     profiles = materialize(profiles, "purchase_profiles")
-    members = _assign(profiles, clusters, seed)
-    placed = profiles.join(members, "customer_id")
-    means = mean_profiles.replace(
-        placed.groupBy("cluster_no", "merchant_category")
-        .agg(F.expr("sum(share) AS shares"))
-        .join(members.groupBy("cluster_no").agg(F.expr("count(*) AS customer_count")), "cluster_no")
-        .selectExpr("cluster_no", "customer_count", "merchant_category", "shares / customer_count AS mean_share")
+    members = _first_members(profiles, clusters, seed)
+    while True:
+        members = materialize(members, "cluster_members")
+        means = materialize(_means(profiles, members), "cluster_means")
+        placed = materialize(_with_distances(profiles, members, means, clusters), "cluster_distances")
+        tallies = placed.groupBy("cluster_no").agg(
+            F.expr("count(*) AS size"),
+            F.expr("count_if(nearest != cluster_no) AS leaving"),
+            F.expr("max(struct(sq_distance, customer_id)) AS farthest"),
+        )
+        tallies = sorted(tallies.collect(), key=lambda tally: (-tally.size, tally.cluster_no))
+        largest_first = [tally.cluster_no for tally in tallies]
+        distance, outsider = max((tally.farthest for tally in tallies), default=(0, None))
+        if len(tallies) < clusters and distance > _ROUNDING:
+            vacant = min(set(range(clusters)).difference(largest_first))
+            moved = F.when(F.col("customer_id") == outsider, vacant).otherwise(F.col("nearest"))
+        elif sum(tally.leaving for tally in tallies) > SETTLED_SHARE * sum(tally.size for tally in tallies):
+            moved = F.col("nearest")
+        else:
+            by_size = F.array_position(F.lit(largest_first).cast("array<int>"), F.col("cluster_no")).cast("int") - 1
+            mean_profiles.replace(means.withColumn("cluster_no", by_size))
+            return placed.select("customer_id", "purchase_count", by_size.alias("cluster_no"), "sq_distance")
+        members = placed.select("customer_id", moved.alias("cluster_no"))
+
+
+def _means(profiles: DataFrame, members: DataFrame) -> DataFrame:
+    sums = profiles.join(members, "customer_id").groupBy("cluster_no", "merchant_category").agg(F.sum("share").alias("sum"))
+    one_per_cluster = members.groupBy("cluster_no").agg(F.expr("count(*) AS customer_count"))
+    return sums.join(F.broadcast(one_per_cluster), "cluster_no").selectExpr(
+        "cluster_no", "customer_count", "merchant_category", "sum / customer_count AS mean_share"
     )
+
+
+def _with_distances(profiles: DataFrame, members: DataFrame, means: DataFrame, clusters: int) -> DataFrame:
+    """Each member's `sq_distance` from their own cluster's mean, and the cluster whose mean is `nearest`."""
+    numbers = range(clusters)
     # The categories that a customer does not use are covered by starting from the mean's own squared length.
-    lengths = means.groupBy("cluster_no").agg(F.expr("sum(mean_share * mean_share) AS sq_length"))
+    sq_lengths = dict(means.groupBy("cluster_no").agg(F.expr("sum(mean_share * mean_share)")).collect())
+    by_category = means.groupBy("merchant_category").agg(
+        *(F.expr(f"sum(if(cluster_no = {number}, mean_share, 0)) AS mean_{number}") for number in numbers)
+    )
+    distances = (
+        F.expr(f"sum(share * (share - 2 * mean_{number}))") + sq_lengths.get(number, float("inf")) for number in numbers
+    )
+    is_nearer = f"array_min(distances) < distances[cluster_no] - {_ROUNDING}"
     return (
-        spread_join(placed, means.join(lengths, "cluster_no"), ["cluster_no", "merchant_category"], "customer_id")
-        .groupBy("customer_id", "purchase_count", "cluster_no")
-        .agg(F.expr("greatest(max(sq_length) + sum(share * (share - 2 * mean_share)), 0) AS sq_distance"))
+        spread_join(profiles, by_category, ["merchant_category"], "customer_id")
+        .groupBy("customer_id", "purchase_count")
+        .agg(F.array(*distances).alias("distances"))
+        .join(members, "customer_id")
+        .selectExpr(
+            "customer_id",
+            "purchase_count",
+            "cluster_no",
+            "greatest(distances[cluster_no], 0) AS sq_distance",
+            f"if({is_nearer}, int(array_position(distances, array_min(distances))) - 1, cluster_no) AS nearest",
+        )
     )
 
 
-def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    usage = profiles.groupBy("merchant_category").agg(F.expr("count(*) AS users"))
-    most_used = usage.orderBy(F.desc("users"), "merchant_category").limit(MAX_DIMENSIONS).collect()
-    if not most_used:
-        return profiles.selectExpr("customer_id", "0 AS cluster_no")
-    axes = F.lit([row.merchant_category for row in most_used])
-    on_axis = F.when(F.array_contains(axes, F.col("merchant_category")), F.struct("merchant_category", "share"))
-    coordinates = F.transform(axes, lambda axis: F.coalesce(F.col("shares")[axis], F.lit(0.0)))
+def _first_members(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
+    hashed = profiles.withColumn("axis", F.pmod(F.xxhash64("merchant_category"), F.lit(HASHED_AXES)))
+    axes = F.lit(sorted(row.axis for row in hashed.select("axis").distinct().collect())).cast("array<bigint>")
+    # Rounding makes equal profiles equal points, in whatever order their shares were added.
+    coordinates = F.transform(axes, lambda axis: F.round(F.coalesce(F.col("shares")[axis], F.lit(0.0)), 9))
     positions = (
-        profiles.groupBy("customer_id")
-        .agg(F.map_from_entries(F.collect_list(on_axis)).alias("shares"))
+        hashed.groupBy("customer_id", "axis")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("customer_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
         .select("customer_id", coordinates.alias("position"))
         .sortWithinPartitions("customer_id")
     )
-    points = materialize(positions, "customer_positions").withColumn("features", array_to_vector("position"))
+    positions = materialize(positions, "customer_positions")
+    clusters = positions.select(F.xxhash64("position")).distinct().limit(clusters).count()
+    if clusters < 2:
+        return positions.selectExpr("customer_id", "0 AS cluster_no")
+    points = positions.withColumn("features", array_to_vector("position"))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed + start, maxIter=60, tol=1e-3).fit(points)
+        return KMeans(k=clusters, seed=seed + start, maxIter=60, tol=1e-3, predictionCol="cluster_no").fit(points)
 
     best = min(for_each(profiles.sparkSession, range(RESTARTS), fit), key=lambda model: model.summary.trainingCost)
-    largest_first = sorted(range(clusters), key=lambda number: -best.summary.clusterSizes[number])
-    cluster_no = F.array_position(F.lit(largest_first), F.col("prediction")).cast("int") - 1
-    return best.transform(points).select("customer_id", cluster_no.alias("cluster_no"))
+    return best.transform(points).select("customer_id", "cluster_no")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.bands import COOLING_OFF_DAYS
-from tallyhouse.models.training import Features, ModelFolder, ranking_quality
+from tallyhouse.models.training import Features, Model, ModelFolder, ranking_quality
 from tallyhouse.operators.activity import ledger_end, with_owner
 from tallyhouse.sources.scratch import cached
 
@@ -55,7 +54,7 @@ def describe_customers(
     )
 
 
-def score(model: PipelineModel, transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def score(model: Model, transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """From a saved model, each customer's chance of staying silent for the 91 days after the ledger's end."""
     today = describe_customers(transactions, accounts, customers, days_back=(0,))
     return FEATURES.predict(model, today, "dormancy_prob").select("customer_id", "dormancy_prob")

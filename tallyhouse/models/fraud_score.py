@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.fraud_rules import BREAK_MINUTES, ODD_HOURS
-from tallyhouse.models.training import Features, ModelFolder, ranking_quality, split
+from tallyhouse.models.training import Features, Model, ModelFolder, ranking_quality, split
 from tallyhouse.operators.fraud import along_accounts
 from tallyhouse.operators.fraud_insight import verdicts
 from tallyhouse.operators.hot_keys import earlier, later, overall, tied
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import lookup
 
 _AT_NIGHT = "int(txn_hour BETWEEN {} AND {})".format(*ODD_HOURS)
 _IN_BURST = f"int(seconds_to_neighbour < {60 * BREAK_MINUTES})"
@@ -56,7 +55,7 @@ def describe_transactions(transactions: DataFrame) -> DataFrame:
     )
 
 
-def score(model: PipelineModel, transactions: DataFrame) -> DataFrame:
+def score(model: Model, transactions: DataFrame) -> DataFrame:
     """`fraud_score` per transaction from a saved model."""
     scored = FEATURES.predict(model, describe_transactions(transactions), "fraud_score")
     return scored.select("transaction_id", "fraud_score")
@@ -66,15 +65,15 @@ def train_and_score(
     transactions: DataFrame, reviews: DataFrame, folder: ModelFolder, test_from: str = "2025-07-01"
 ) -> DataFrame:
     """Learn from the reviewed transactions dated before `test_from`, score all, and test on the other reviews."""
+    labels = lookup(verdicts(reviews).withColumnRenamed("is_fraud", "label"), "verdicts")
     labelled = (
         describe_transactions(transactions)
-        .join(verdicts(reviews).withColumnRenamed("is_fraud", "label"), "transaction_id", "left")
+        .join(labels, "transaction_id", "left")
         .selectExpr("*", split("label", f"transaction_date < TIMESTAMP_NTZ '{test_from}'") + " AS split")
     )
-    with cached(labelled):
-        model = FEATURES.fit_probability(labelled.where("split = 'train'"), "label")
-        scored = FEATURES.predict(model, labelled, "fraud_score")
-        scores = folder.scores.replace(scored.select("transaction_id", "split", "label", "fraud_score"))
+    model = FEATURES.fit_probability(labelled.where("split = 'train'"), "label")
+    scored = FEATURES.predict(model, labelled, "fraud_score")
+    scores = folder.scores.replace(scored.select("transaction_id", "split", "label", "fraud_score"))
     folder.save(model)
     folder.report(ranking_quality(scores.where("split = 'test'"), "label", "fraud_score"))
     return scores

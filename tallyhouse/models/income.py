@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.models.training import Features, ModelFolder, split
+from tallyhouse.models.training import Features, Model, ModelFolder, split
 from tallyhouse.sources.scratch import cached
 
 _EVERYDAY_INCOME = 60_000
@@ -53,7 +52,7 @@ def describe_customers(customers: DataFrame, accounts: DataFrame, transactions:
     return customers.select("customer_id", "region", "income").join(per_customer, "customer_id", "left")
 
 
-def score(model: PipelineModel, customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
+def score(model: Model, customers: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
     """`estimated_income` per customer from a saved model."""
     described = describe_customers(customers, accounts, transactions)
     return _estimated(model, described).select("customer_id", "estimated_income")
@@ -77,6 +76,6 @@ def train_and_score(
     return scores
 
 
-def _estimated(model: PipelineModel, described: DataFrame) -> DataFrame:
+def _estimated(model: Model, described: DataFrame) -> DataFrame:
     plausible = f"greatest(1D, least(exp(log_income), {_LARGEST_INCOME}D))"
     return FEATURES.predict(model, described, "log_income").selectExpr("*", f"{plausible} AS estimated_income")

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from tallyhouse.models.training import Features, ModelFolder, ranking_quality, split
+from tallyhouse.models.training import Features, Model, ModelFolder, ranking_quality, split
 from tallyhouse.operators.activity import with_customer
 
 # Each input is measured from an everyday value, so that an unknown one counts as ordinary.
@@ -22,7 +21,7 @@ def describe_loans(loans: DataFrame, customers: DataFrame) -> DataFrame:
     return with_customer(loans, customers, "loan_id", "income", how="left")
 
 
-def score(model: PipelineModel, loans: DataFrame, customers: DataFrame) -> DataFrame:
+def score(model: Model, loans: DataFrame, customers: DataFrame) -> DataFrame:
     """`default_prob` per loan from a saved model."""
     scored = FEATURES.predict(model, describe_loans(loans, customers), "default_prob")
     return scored.select("loan_id", "default_prob")

@@ -3,83 +3,129 @@
 All are generalized linear models on hand-made features, fitted by MLlib on every training row. Newton's method
 gets there in a handful of passes, and unlike sampled trees or a gradient search it arrives at the same model
 however the rows are partitioned.
+
+Categories and regions are free text, with any number of values. Each value is encoded by its effect: how far the
+mean target of its training rows lies from that of all, shrunk towards 0 where they are few. The effects are a table
+that is joined in and saved with the model.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import lookup, materialize
 from tallyhouse.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
-# The most common values of the categorical inputs get a coefficient each; rarer ones share the intercept.
-MAX_CATEGORY_VALUES = 1_000
 # Ridge penalties, tried in turn. Only a handful of examples that are too easy to separate needs the stronger ones.
 _PENALTIES = (0.003, 0.3, 30, 3e6)
 _MAX_PASSES = 25
 _PRIOR_WEIGHT = 0.01
+# A value's effect is shrunk as if it had this many more rows with the overall mean.
+_SMOOTHING_ROWS = 20
+# A training row gets its effects from the other folds, or the model would learn to trust what is its own label.
+_FOLDS = 5
+
+
+class Model(NamedTuple):
+    """A fitted learner and, if it has categorical inputs, the `effect` of each `value` of them."""
+
+    learner: PipelineModel
+    effects: DataFrame | None
 
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs: named SQL expressions in which null counts as 0, and categorical columns."""
+    """A model's inputs: named SQL expressions in which null counts as 0, and categorical columns.
+
+    The first column of the examples is their id.
+    """
 
     numeric: dict[str, str]
     categorical: tuple[str, ...] = ()
 
-    def fit_probability(self, examples: DataFrame, outcome: str) -> PipelineModel:
+    def fit_probability(self, examples: DataFrame, outcome: str) -> Model:
         """Logistic regression on a boolean column."""
-        training = self._training_table(examples, outcome, prior_targets=(0.0, 1.0))
+        training, effects = self._training_table(examples, outcome, prior_targets=(0.0, 1.0))
         for penalty in _PENALTIES:
-            model = self._pipeline("binomial", penalty).fit(training)
-            if model.stages[-1].summary.numIterations < _MAX_PASSES:
-                return model
+            learner = self._pipeline("binomial", penalty).fit(training)
+            if learner.stages[-1].summary.numIterations < _MAX_PASSES:
+                return Model(learner, effects)
         raise RuntimeError(f"The model of {outcome} does not converge")
 
-    def fit_value(self, examples: DataFrame, target: str, prior: float) -> PipelineModel:
+    def fit_value(self, examples: DataFrame, target: str, prior: float) -> Model:
         """Least squares, which predicts `prior` if there are no examples."""
-        training = self._training_table(examples, target, prior_targets=(prior - 1, prior + 1))
-        return self._pipeline("gaussian", penalty=1e-5).fit(training)
-
-    def predict(self, model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-        """`rows` with the model's probability or value as the column `name`."""
-        return model.transform(self._encoded(rows)).select(*rows.columns, F.col("prediction").alias(name))
-
-    def _training_table(self, examples: DataFrame, target: str, prior_targets: tuple[float, float]) -> DataFrame:
+        training, effects = self._training_table(examples, target, prior_targets=(prior - 1, prior + 1))
+        return Model(self._pipeline("gaussian", penalty=1e-5).fit(training), effects)
+
+    def predict(self, model: Model, rows: DataFrame, name: str) -> DataFrame:
+        """`rows` with the model's probability or value as the column `name`. An unseen category has no effect."""
+        encoded = self._encoded(rows, model.effects)
+        return model.learner.transform(encoded).select(*rows.columns, F.col("prediction").alias(name))
+
+    def _training_table(
+        self, examples: DataFrame, target: str, prior_targets: tuple[float, float]
+    ) -> tuple[DataFrame, DataFrame | None]:
+        fold = f"pmod(hash({examples.columns[0]}), {_FOLDS}) AS fold"
+        examples = examples.selectExpr("*", f"double({target}) AS target", "1D AS weight", fold)
+        by_fold = effects = None
+        if self.categorical:
+            examples = materialize(examples, "examples")
+            by_fold = self._effects(examples)
+            effects = by_fold.where(f"fold = {_FOLDS}").drop("fold")
         # Two prior rows of almost no weight keep the fit defined with no examples, or with only one outcome.
         prior = examples.sparkSession.range(1, numPartitions=1).select(
             F.explode(F.lit(list(prior_targets))).alias("target"), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
-        weighted = examples.selectExpr("*", f"double({target}) AS target", "1D AS weight")
-        encoded = self._encoded(weighted.unionByName(prior, allowMissingColumns=True))
-        needed = encoded.select("target", "weight", encoded.colRegex("`x_.*`"))
-        return materialize(needed.hint("rebalance"), "training_examples")
+        encoded = self._encoded(examples.unionByName(prior, allowMissingColumns=True), by_fold, "fold")
+        needed = encoded.select("target", "weight", *self._inputs)
+        return materialize(needed.hint("rebalance"), "training_examples"), effects
+
+    def _effects(self, examples: DataFrame) -> DataFrame:
+        """Each value's `effect` when one `fold` is left out. The fold after the last leaves out nothing."""
+        values = F.explode(F.array(*(F.expr(_value_of(name)) for name in self.categorical))).alias("value")
+        excess = F.col("target") - examples.agg(F.avg("target")).scalar()
+        return (
+            examples.select(F.col("fold").alias("own_fold"), excess.alias("excess"), values)
+            .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(_FOLDS))))
+            .where("fold != own_fold")
+            .groupBy("value", "fold")
+            .agg(F.expr(f"sum(excess) / (count(*) + {_SMOOTHING_ROWS}) AS effect"))
+        )
+
+    @property
+    def _inputs(self) -> list[str]:
+        return [f"x_{name}" for name in (*self.numeric, *self.categorical)]
 
     def _pipeline(self, family: str, penalty: float) -> Pipeline:
-        inputs, stages = [f"x_{name}" for name in self.numeric], []
-        if self.categorical:
-            inputs.append("x_categories")
-            stages.append(CountVectorizer(inputCol="x_values", outputCol="x_categories", vocabSize=MAX_CATEGORY_VALUES))
         learner = GeneralizedLinearRegression(
             family=family, labelCol="target", weightCol="weight", regParam=penalty, maxIter=_MAX_PASSES
         )
-        return Pipeline(stages=[*stages, VectorAssembler(inputCols=inputs, outputCol="features"), learner])
+        return Pipeline(stages=[VectorAssembler(inputCols=self._inputs, outputCol="features"), learner])
+
+    def _encoded(self, rows: DataFrame, effects: DataFrame | None, *more_keys: str) -> DataFrame:
+        if self.categorical:
+            effects = lookup(effects, "category_effects")
+        for name in self.categorical:
+            joined = rows.withColumn("value", F.expr(_value_of(name))).join(effects, ["value", *more_keys], "left")
+            rows = joined.withColumn(f"x_{name}", F.expr("coalesce(effect, 0)")).drop("value", "effect")
+        return rows.selectExpr("*", *(f"coalesce(double({value}), 0) AS x_{name}" for name, value in self.numeric.items()))
+
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
-        numbers = [f"coalesce(double({value}), 0) AS x_{name}" for name, value in self.numeric.items()]
-        values = ", ".join(f"concat_ws('=', '{name}', {name})" for name in self.categorical)
-        return rows.selectExpr("*", *numbers, f"cast(array({values}) AS array<string>) AS x_values")
+def _value_of(column: str) -> str:
+    """SQL for a categorical value that names its column. Null is a value of its own."""
+    return f"concat_ws('=', '{column}', {column})"
 
 
 class ModelFolder:
@@ -87,14 +133,17 @@ class ModelFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.model_path = f"{filesystem.qualified(spark, str(path))}/model"
+        self.effects = StoredTable(spark, f"{path}/effects")
         self.scores = StoredTable(spark, f"{path}/scores")
         self.quality = StoredTable(spark, f"{path}/quality")
 
-    def save(self, model: PipelineModel) -> None:
-        model.save(self.model_path)
+    def save(self, model: Model) -> None:
+        model.learner.save(self.model_path)
+        if model.effects is not None:
+            self.effects.replace(model.effects)
 
-    def load(self) -> PipelineModel:
-        return PipelineModel.load(self.model_path)
+    def load(self) -> Model:
+        return Model(PipelineModel.load(self.model_path), self.effects.read() if self.effects.exists() else None)
 
     def report(self, quality: DataFrame) -> None:
         """Store and log a one-row table of measures."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models import anomalies, clusters, dormancy, fraud_score, income, loan_default
 from tallyhouse.models.outflow_forecast import regional_outflow_forecast
-from tallyhouse.models.training import ModelFolder
+from tallyhouse.models.training import Features, ModelFolder
 from tallyhouse.operators.fraud_insight import verdicts
 from tallyhouse.plans.plain_sql import statement
 from tallyhouse.sources.bank import DataFolder
@@ -138,6 +138,37 @@ def test_each_distinct_profile_gets_a_cluster_while_there_are_enough(spark, tmp_
     assert {(row.cluster_no, row.sq_distance) for row in members} == {(number, 0) for number in range(tastes)}
 
 
+@pytest.mark.parametrize("tastes, common_categories", [(4, 1100), (1, 300)])
+def test_profiles_are_told_apart_by_their_rarest_category(spark, tmp_path, tastes, common_categories):
+    profiles = spark.range(40).selectExpr(
+        "id AS customer_id",
+        f"{common_categories + 1}L AS purchase_count",
+        f"explode(cast(array_append(sequence(1, {common_categories}), -int(id % {tastes})) AS array<string>))"
+        " AS merchant_category",
+        f"1D / {common_categories + 1} AS share",
+    )
+    members = clusters.customer_clusters(profiles, StoredTable(spark, str(tmp_path))).collect()
+    assert sorted(row.cluster_no for row in members) == sorted(list(range(tastes)) * (40 // tastes))
+    assert max(row.sq_distance for row in members) < 1e-12
+
+
+def test_profiles_that_hash_alike_are_parted_by_the_exact_steps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clusters, "HASHED_AXES", 1)
+    category = "string(id % 3) AS merchant_category"
+    profiles = spark.range(30).selectExpr("id AS customer_id", "1L AS purchase_count", category, "1D AS share")
+    members = clusters.customer_clusters(profiles, StoredTable(spark, str(tmp_path))).collect()
+    assert {(row.cluster_no, row.sq_distance) for row in members} == {(0, 0), (1, 0), (2, 0)}
+
+
+def test_the_rarest_of_thousands_of_categories_moves_a_score(spark, folders):
+    common = spark.range(30_000).selectExpr("id", "string(id % 1500) AS kind", "id % 10 = 0 AS outcome")
+    examples = common.union(spark.range(-10, 0).selectExpr("id", "'rare'", "true"))
+    features = Features(numeric={}, categorical=("kind",))
+    folders[0].save(features.fit_probability(examples, "outcome"))
+    chances = by_key(features.predict(folders[0].load(), spark.sql("VALUES 'rare', 'unseen', '1' t(kind)"), "chance"))
+    assert chances["rare"] > 2 * chances["unseen"] > 2 * chances["1"]
+
+
 def test_outflow_forecast_beats_repeating_the_last_week(bank):
     owners = bank.accounts, bank.customers
     rows = regional_outflow_forecast(bank.transactions, *owners).collect()
