@@ -11,14 +11,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.jobs import full_run, loading, reporting, upkeep
+from tallyhouse.jobs import closing, full_run, loading, reporting, upkeep
 from tallyhouse.models import dormancy, fraud_score, income, loan_default
 from tallyhouse.models.training import ModelFolder
 from tallyhouse.operators import constraints
-from tallyhouse.operators.audit import row_counts
+from tallyhouse.operators.audit import constraint_audit, row_counts
 from tallyhouse.session import open_session
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.bank import Bank, DataFolder, Warehouse
+from tallyhouse.sources.scratch import releasing_scratch
 from tallyhouse.sources.stored import StoredTable
 from tallyhouse.streaming import alerts, cases, ledger
 from tallyhouse.streaming.csv_ingest import CsvIngest
@@ -52,7 +53,7 @@ class Run:
         """The core tables: those of `--input`, or else those that were loaded into the warehouse."""
         return self.folder if self.options.input else self.warehouse.attach()
 
-    @property
+    @functools.cached_property
     def lines(self) -> DataFrame:
         """Raw CSV lines: the files under `--landing`, or else the archived lines of `--input`."""
         if self.options.input and not self.options.landing:
@@ -102,6 +103,13 @@ def check_files(run: Run) -> DataFrame:
     return row_counts({check.__name__: run.warehouse.write(check.__name__, check(run.lines)) for check in checks})
 
 
+@command
+def check_tables(run: Run) -> DataFrame:
+    """Report the values of the typed tables that break the schema."""
+    tables = {table: run.bank.scan(table) for table in schemas.BANK_TABLES}
+    return run.warehouse.write("constraint_audit", constraint_audit(tables))
+
+
 @command
 def load(run: Run) -> DataFrame:
     """Load the raw CSV files, setting bad lines aside."""
@@ -121,6 +129,27 @@ def export(run: Run) -> None:
         print(f"{name}: {folder}")
 
 
+@command
+def export_and_reload(run: Run) -> DataFrame:
+    """Export the input tables, load the files into the warehouse, and account for every row."""
+    return loading.export_and_reload(run.folder, f"{run.output}/export", run.warehouse)
+
+
+@command
+def reopen(run: Run) -> DataFrame:
+    """Make the stored tables, reports and views readable by name, and list them or run --sql on them."""
+    run.warehouse.attach()
+    if run.options.sql:
+        return run.spark.sql(run.options.sql)
+    return run.spark.sql(f"SHOW TABLES IN {run.warehouse.namespace}").where("NOT isTemporary").drop("isTemporary")
+
+
+@command
+def update_bank(run: Run) -> DataFrame:
+    """Apply the pending changes of --input to the stored bank, and update its dashboard reports."""
+    return closing.update_bank(run.warehouse, run.folder)
+
+
 @command
 def files_to_reports(run: Run) -> DataFrame:
     """Load the raw CSV files, write all reports and publish the views. Continues a stopped run."""
@@ -193,8 +222,7 @@ def refresh_cash_flow(run: Run) -> DataFrame:
 @command
 def refresh_flags(run: Run) -> DataFrame:
     """Update the stored fraud dashboard for new transactions, and log the flags that change."""
-    changes = upkeep.refresh_fraud_flags(run.table("current_flags"), run.folder.transactions, run.folder.feed)
-    return run.table("flag_changes").append(changes)
+    return upkeep.refresh_fraud_flags(run.table("current_flags"), run.folder.transactions, run.folder.feed)
 
 
 @command
@@ -226,61 +254,61 @@ def train_income_model(run: Run) -> DataFrame:
 @command
 def stream_csv(run: Run) -> StreamJob:
     """Ingest transaction files as they land."""
-    return CsvIngest(run.spark, run.required("landing"), run.output)
+    return CsvIngest(run.spark, run.required("landing"), run.warehouse)
 
 
 @command
 def stream_ledger(run: Run) -> StreamJob:
     """Append the feed to the ledger exactly once."""
-    return ledger.LedgerAppend(run.feed, run.output, run.folder.transactions)
+    return ledger.LedgerAppend(run.feed, run.warehouse, run.folder.transactions)
 
 
 @command
 def stream_credit(run: Run) -> StreamJob:
     """Keep credit balances and risk tiers current."""
-    return ledger.CreditUtilization(run.feed, run.output, run.folder.transactions, run.folder.accounts)
+    return ledger.CreditUtilization(run.feed, run.warehouse, run.folder.transactions, run.folder.accounts)
 
 
 @command
 def stream_cash_flow(run: Run) -> StreamJob:
     """Keep daily regional cash flow current."""
-    return ledger.RegionalCashFlow(run.feed, run.output, run.folder.accounts, run.folder.customers)
+    return ledger.RegionalCashFlow(run.feed, run.warehouse, run.folder.accounts, run.folder.customers)
 
 
 @command
 def stream_recency(run: Run) -> StreamJob:
     """Keep frequency and recency bands current."""
-    return ledger.FrequencyRecency(run.feed, run.output, run.folder.transactions, run.folder.accounts)
+    return ledger.FrequencyRecency(run.feed, run.warehouse, run.folder.transactions, run.folder.accounts)
 
 
 @command
 def stream_odd_hours(run: Run) -> StreamJob:
     """Alert on night-time purchases."""
-    return alerts.OddHourAlerts(run.feed, run.output, run.folder.accounts)
+    return alerts.OddHourAlerts(run.feed, run.warehouse, run.folder.accounts)
 
 
 @command
 def stream_outliers(run: Run) -> StreamJob:
     """Alert on outlying debits."""
-    return alerts.AmountOutlierAlerts(run.feed, run.output, run.folder.transactions)
+    return alerts.AmountOutlierAlerts(run.feed, run.warehouse, run.folder.transactions)
 
 
 @command
 def stream_rapid_fire(run: Run) -> StreamJob:
     """Alert on rapid-fire debits."""
-    return alerts.RapidFireAlerts(run.feed, run.output)
+    return alerts.RapidFireAlerts(run.feed, run.warehouse)
 
 
 @command
 def stream_bursts(run: Run) -> StreamJob:
     """Build burst cases."""
-    return cases.BurstEpisodes(run.feed, run.output)
+    return cases.BurstEpisodes(run.feed, run.warehouse)
 
 
 @command
 def stream_confirmations(run: Run) -> StreamJob:
     """Report fraud that analysts confirm within a week."""
-    return cases.ConfirmedFraud(run.feed, run.reviews, run.output)
+    return cases.ConfirmedFraud(run.feed, run.reviews, run.warehouse)
 
 
 def parser() -> argparse.ArgumentParser:
@@ -298,6 +326,7 @@ def parser() -> argparse.ArgumentParser:
     options.add_argument("--namespace", default="bank", help="catalog namespace of the warehouse (default: bank)")
     options.add_argument("--account", type=int, default=1, help="account of the statement (default: 1)")
     options.add_argument("--name", help="the plan to run, as MODULE.FUNCTION within tallyhouse.plans")
+    options.add_argument("--sql", help="a query over the reopened warehouse, such as 'TABLE bank.vw_fraud_flags'")
     return options
 
 
@@ -307,13 +336,14 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig()
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     spark = spark or open_session(f"tallyhouse {options.command}")
-    outcome = COMMANDS[options.command](Run(spark, options))
-    if isinstance(outcome, StreamJob):
-        if options.every:
-            outcome.start(processingTime=options.every)
-            spark.streams.awaitAnyTermination()
-        else:
-            outcome.catch_up()
-        outcome = outcome.result()
-    if outcome is not None:
-        outcome.show(25, truncate=False)
+    with releasing_scratch(spark):
+        outcome = COMMANDS[options.command](Run(spark, options))
+        if isinstance(outcome, StreamJob):
+            if options.every:
+                outcome.start(processingTime=options.every)
+                spark.streams.awaitAnyTermination()
+            else:
+                outcome.catch_up()
+            outcome = outcome.result()
+        if outcome is not None:
+            outcome.show(25, truncate=False)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import reporting
 from tallyhouse.jobs.loading import load_files
-from tallyhouse.jobs.views import register_views
 from tallyhouse.operators.audit import row_counts
 from tallyhouse.schemas import BANK_TABLES
 from tallyhouse.sources.bank import Warehouse
@@ -22,15 +21,7 @@ def run_files_to_reports(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     tag = f"run{warehouse.stored(SUMMARY_TABLE).next_number()}"
     load_files(lines, warehouse, tag=tag)
-    with reporting.fraud_reports(warehouse) as fraud, reporting.segmentation_reports(warehouse) as segmentation:
-        reports = [
-            *reporting.ledger_reports(warehouse, account_id=None),
-            *fraud,
-            *segmentation,
-            *reporting.business_reports(warehouse),
-        ]
-        reporting.write_reports(warehouse, reports, tag)
-    register_views(warehouse, warehouse)
+    reports = reporting.write_all_reports(warehouse, account_id=None, tag=tag)
 
     loaded, reported = (
         row_counts({output.name: warehouse.read(output.name) for output in outputs}).selectExpr(

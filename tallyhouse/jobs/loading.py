@@ -5,19 +5,20 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import for_each
-from tallyhouse.operators.audit import column_profiles
+from tallyhouse.operators.audit import column_profiles, control_figures
 from tallyhouse.operators.changes import apply_defaults
 from tallyhouse.operators.constraints import mark_duplicates, mark_orphans
 from tallyhouse.operators.hot_keys import spread_join
-from tallyhouse.schemas import BANK_TABLES, Table
-from tallyhouse.sources import csv_files
+from tallyhouse.schemas import BANK_TABLES, TEXT, Table
+from tallyhouse.sources import csv_export, csv_files
 from tallyhouse.sources.bank import Bank, Warehouse
 from tallyhouse.sources.csv_format import lines_of, parse_lines, rejected_lines
 from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.stored import StoredTable
 
 
 def create_tables(bank: Bank, warehouse: Warehouse) -> DataFrame:
@@ -135,9 +136,49 @@ def _file_log(files: DataFrame, judged: DataFrame, earlier_logs: list[DataFrame]
 
 
 def export_tables(bank: Bank, output: str) -> dict[str, str]:
-    """Write the four core tables as CSV in the format that the load reads. Returns each table's folder."""
+    """Write the four core tables as CSV files that the load reads, in place of an earlier export.
 
-    def export(table: Table) -> tuple[str, str]:
-        return table.name, csv_files.write_csv(bank.scan(table), f"{output}/{table.name}")
+    Returns each table's folder. Texts whose line feeds the files cannot hold are kept in `texts_with_line_feeds`.
+    """
+    folders = {table.name: f"{output}/{table.name}" for table in BANK_TABLES}
+    for_each(bank.spark, BANK_TABLES, lambda table: csv_export.write_csv(bank.scan(table), folders[table.name]))
+    texts = [
+        bank.scan(table)
+        .where(F.col(column).contains("\n"))
+        .select(F.lit(table.name), table.key, F.lit(column), column)
+        .toDF("table_name", "record_id", "column_name", "text")
+        for table in BANK_TABLES
+        for column, data_type in table.columns.items()
+        if data_type == TEXT
+    ]
+    texts_with_line_feeds(bank.spark, output).replace(functools.reduce(DataFrame.union, texts))
+    return folders
+
+
+def texts_with_line_feeds(spark: SparkSession, export: str) -> StoredTable:
+    """An export's side output: each such `text` unchanged, with its `table_name`, `record_id` and `column_name`."""
+    return StoredTable(spark, f"{export}/_texts_with_line_feeds")
+
+
+def export_and_reload(bank: Bank, export: str, warehouse: Warehouse) -> DataFrame:
+    """Prove an export by loading it, and count and total each table's source rows by what became of them.
+
+    A row comes back 'identical' or 'changed', or has the outcome for which the load quarantined it.
+    """
+    sources = {table: bank.scan(table) for table in BANK_TABLES}
+    export_tables(bank, export)
+    load_files(csv_files.read_lines(bank.spark, export), warehouse)
+
+    def outcomes(table: Table) -> DataFrame:
+        loaded = warehouse.scan(table).select(table.key, F.struct(*table.columns).alias("loaded"))
+        key = f"try_cast(substring_index(raw_line, ',', 1) AS bigint) AS {table.key}"
+        rejected = warehouse.read(quarantine_of(table)).selectExpr(key, "outcome")
+        compared = F.when(F.struct(*table.columns) == F.col("loaded"), "identical").otherwise("changed")
+        return (
+            sources[table]
+            .join(loaded.unionByName(rejected, allowMissingColumns=True), table.key, "left")
+            .groupBy(F.lit(table.name).alias("table_name"), F.coalesce("outcome", compared).alias("outcome"))
+            .agg(*control_figures(table.control_column))
+        )
 
-    return dict(for_each(bank.spark, BANK_TABLES, export))
+    return functools.reduce(DataFrame.union, map(outcomes, BANK_TABLES))

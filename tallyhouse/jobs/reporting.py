@@ -14,6 +14,8 @@ from tallyhouse.concurrency import for_each
 from tallyhouse.jobs import views
 from tallyhouse.operators import cash_flow, credit, fraud, ledger, loans, segments
 from tallyhouse.operators.activity import customer_activity
+from tallyhouse.operators.audit import control_figures
+from tallyhouse.schemas import Table
 from tallyhouse.sources.bank import Bank, Warehouse
 from tallyhouse.sources.scratch import cached
 
@@ -26,6 +28,9 @@ class Report(NamedTuple):
     build: Callable[[], DataFrame]
 
 
+Output = Table | Report | views.View
+
+
 def ledger_reports(bank: Bank, account_id: int | None) -> list[Report]:
     """The statement of one account, or the balances of all if none is given, and the spending reports."""
     transactions, accounts = bank.transactions, bank.accounts
@@ -125,19 +130,30 @@ def write_reports(warehouse: Warehouse, reports: Iterable[Report], tag: str = ""
     for_each(warehouse.spark, reports, write)
 
 
-def control_totals(warehouse: Warehouse, outputs: Sequence[Report | views.View]) -> DataFrame:
+def control_totals(warehouse: Warehouse, outputs: Sequence[Output]) -> DataFrame:
     """The row count and control total of each output, read back from the warehouse by name."""
     totals = [
-        warehouse.read(output.name).select(
-            F.lit(output.name).alias("report_name"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"coalesce(sum(cast({output.control_column} AS decimal(38,2))), 0) AS control_total"),
-        )
+        warehouse.read(output.name).select(F.lit(output.name).alias("report_name"), *control_figures(output.control_column))
         for output in outputs
     ]
     return functools.reduce(DataFrame.unionByName, totals)
 
 
+def totals_by_kind(warehouse: Warehouse, **kinds: Sequence[Output]) -> DataFrame:
+    """`control_totals` of several kinds of output, each row led by its `kind`."""
+    totals = [control_totals(warehouse, outputs).select(F.lit(kind).alias("kind"), "*") for kind, outputs in kinds.items()]
+    return functools.reduce(DataFrame.unionByName, totals)
+
+
+def write_all_reports(warehouse: Warehouse, account_id: int | None = 1, tag: str = "") -> list[Report]:
+    """Write the fifteen reports of a warehouse's own tables and publish the five views. Returns the reports."""
+    with fraud_reports(warehouse) as on_fraud, segmentation_reports(warehouse) as on_segments:
+        reports = [*ledger_reports(warehouse, account_id), *on_fraud, *on_segments, *business_reports(warehouse)]
+        write_reports(warehouse, reports, tag)
+    views.register_views(warehouse, warehouse)
+    return reports
+
+
 def _run(bank: Bank, warehouse: Warehouse, reports: list[Report], published: list[views.View]) -> DataFrame:
     write_reports(warehouse, reports)
     views.register_views(bank, warehouse, published)

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from tallyhouse.functions import money
-from tallyhouse.functions.lending import DAYS_PER_PERIOD, MAX_PERIODS
+from tallyhouse.functions import clock, money
+from tallyhouse.functions.lending import DAYS_PER_PERIOD, MAX_PERIODS, default_probability
+from tallyhouse.operators.activity import with_customer
 from tallyhouse.sizing import fits_broadcast
 
 # A yearly rate in hundredths of a percent, over this, is the rate per period.
 _RATE_SCALE = 12 * 100 * 100
 
 
-def loan_amortization(loans: DataFrame) -> DataFrame:
+def loan_amortization(loans: DataFrame, *carried: str) -> DataFrame:
     """One row per loan and 30-day period, with the interest, the payment and the balance left.
 
     Payments are a level annuity rounded half up to cents, and the last one settles whatever rounding has left.
-    Loans without a positive amount, a rate of at least 0 and a possible term have no schedule.
+    Loans without a positive amount, a rate of at least 0 and a possible term have no schedule. Further columns of
+    the loans can be `carried` along.
     """
     terms = loans.selectExpr(
         "loan_id",
         "issue_date",
+        *carried,
         f"{money.cents.sql('loan_amount')} AS principal",
         f"{money.cents.sql('interest_rate')} AS rate",
         f"datediff(due_date, issue_date) div {DAYS_PER_PERIOD} AS periods",
@@ -49,6 +54,49 @@ def loan_amortization(loans: DataFrame) -> DataFrame:
         money.from_cents("charged", 14).alias("interest"),
         money.from_cents("opening + charged - closing", 14).alias("payment"),
         money.from_cents("closing", 14).alias("balance"),
+        *carried,
+    )
+
+
+def loan_book_runoff(loans: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """What the current loans are due to repay in each month after `as_of`, and what is then still owed.
+
+    The expected loss is each payment times its loan's chance of default, with no recovery and no discounting.
+    Payments on loans that cannot be scored are shown apart. The last window has one row per calendar month.
+    """
+    current = with_customer(loans.where("status = 'current'"), customers, "loan_id", "income", how="left")
+    periods = loan_amortization(current.withColumn("default_prob", default_probability()), "default_prob")
+
+    def total(amount: str, name: str, over: str = "") -> Column:
+        return F.expr(f"cast(coalesce(sum({amount}) {over}, 0) AS decimal(24,2)) AS {name}")
+
+    monthly = (
+        periods.where(F.col("pay_date") > as_of)
+        .groupBy(clock.month_of("pay_date").alias("month"))
+        .agg(
+            # A loan is counted at the first of its periods in the month.
+            F.count_if(
+                (F.col("period_no") == 1)
+                | (F.date_sub("pay_date", DAYS_PER_PERIOD) <= as_of)
+                | (F.dayofmonth("pay_date") <= DAYS_PER_PERIOD)
+            ).alias("loan_count"),
+            total("payment", "total_payment"),
+            total("interest", "total_interest"),
+            total("payment - interest", "total_principal"),
+            F.expr("coalesce(sum(payment * default_prob), 0) AS expected_loss"),
+            total("if(default_prob IS NULL, payment, NULL)", "unscored_payment"),
+        )
+    )
+    later_months = "OVER (ORDER BY month DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return monthly.select(
+        clock.month_label().alias("month"),
+        "loan_count",
+        "total_payment",
+        "total_interest",
+        "total_principal",
+        total("total_principal", "remaining_principal", later_months),
+        "expected_loss",
+        "unscored_payment",
     )
 
 

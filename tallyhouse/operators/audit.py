@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock
-from tallyhouse.operators.activity import with_account
-from tallyhouse.operators.hot_keys import overall, running
-from tallyhouse.schemas import CREDIT_TYPES, DEBIT_TYPES
+from tallyhouse.schemas import CREDIT_TYPES, DEBIT_TYPES, Table
+from tallyhouse.sources.scratch import lookup
+
+# Two bookings of the same event agree in everything but their id.
+_EVENT = "struct(account_id, transaction_date, amount, merchant_category, transaction_type) AS event"
+
+
+def control_figures(column: str) -> list[Column]:
+    """Aggregates to reconcile a table by: its `row_count`, and the sum of a column as `control_total`."""
+    return [
+        F.expr("count(*) AS row_count"),
+        F.expr(f"coalesce(sum(cast({column} AS decimal(38,2))), 0) AS control_total"),
+    ]
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -37,28 +47,78 @@ def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def ledger_convention_audit(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per transaction and way in which it would distort the reports."""
+    """One row per transaction and way in which it would distort the reports.
+
+    Doubtful accounts and doubled events are rare. Aggregates find them, and only they are joined to the ledger.
+    """
     issues = {
         "missing_value": "account_id IS NULL OR transaction_date IS NULL OR amount IS NULL",
         "sign_mismatch": (
             f"(amount > 0 AND transaction_type IN {DEBIT_TYPES}) OR (amount < 0 AND transaction_type IN {CREDIT_TYPES})"
         ),
-        "unknown_account": "account_id IS NOT NULL AND is_known IS NULL",
+        "unknown_account": "is_unknown",
         "before_opening": f"{clock.day_of.sql()} < opened_date",
+        "double_booking": "transaction_id > first_id",
     }
     found = ", ".join(f"if({condition}, '{issue}', NULL)" for issue, condition in issues.items())
-    doubled = double_bookings(transactions).selectExpr("transaction_id", "'double_booking' AS issue", "account_id")
     return (
-        with_account(transactions, accounts.selectExpr("account_id", "opened_date", "true AS is_known"), "left")
+        transactions.selectExpr("*", _EVENT)
+        .join(lookup(_doubtful_accounts(transactions, accounts), "doubtful_accounts"), "account_id", "left")
+        .join(lookup(_doubled_events(transactions), "doubled_events"), "event", "left")
         .selectExpr("transaction_id", f"explode(array({found})) AS issue", "account_id")
         .where("issue IS NOT NULL")
-        .unionByName(doubled)
     )
 
 
-def double_bookings(transactions: DataFrame) -> DataFrame:
-    """Transactions that repeat one with a lower id, `first_id`, in every other column."""
-    complete = transactions.dropna(subset=["account_id", "transaction_date", "amount"])
-    event = ["account_id", "transaction_date", "amount", "merchant_category", "transaction_type"]
-    bookings = running(complete, event, "transaction_id", "transaction_id", first_id=overall("min", "transaction_id"))
-    return bookings.where("transaction_id > first_id")
+def _doubtful_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    return (
+        transactions.where("account_id IS NOT NULL")
+        .groupBy("account_id")
+        .agg(F.min(clock.day_of()).alias("first_used"))
+        .join(accounts.selectExpr("account_id", "opened_date", "true AS is_known"), "account_id", "left")
+        .where("is_known IS NULL OR first_used < opened_date")
+        .selectExpr("account_id", "opened_date", "is_known IS NULL AS is_unknown")
+    )
+
+
+def _doubled_events(transactions: DataFrame) -> DataFrame:
+    return (
+        transactions.dropna(subset=["account_id", "transaction_date", "amount"])
+        .groupBy(F.expr(_EVENT))
+        .agg(F.expr("min(transaction_id) AS first_id"), F.expr("count(*) AS bookings"))
+        .where("bookings > 1")
+    )
+
+
+def constraint_audit(tables: dict[Table, DataFrame]) -> DataFrame:
+    """One row per value of the typed tables that breaks the schema: where it is, the `rule` and the `found_value`.
+
+    A faulty parent still counts as present, and a repeated key is reported once.
+    """
+    findings = [_broken_rules(table, rows, tables.get(table.parent)) for table, rows in tables.items()]
+    return functools.reduce(DataFrame.union, findings)
+
+
+def _broken_rules(table: Table, rows: DataFrame, parents: DataFrame | None) -> DataFrame:
+    repeated = rows.where(F.col(table.key).isNotNull()).groupBy(table.key).count().where("count > 1")
+    breaches = [
+        *((column, "missing", f"{column} IS NULL") for column in table.required),
+        *((column, "not_listed", f"{column} NOT IN {listed}") for column, listed in table.listed_values.items()),
+        *((column, "too_long", f"length({column}) > {limit}") for column, limit in table.max_lengths.items()),
+    ]
+    if parents is not None:
+        parent_key = table.parent.key
+        unknown = rows.select(parent_key).dropna().distinct().join(parents, parent_key, "left_anti")
+        rows = rows.join(lookup(unknown.withColumn("is_orphan", F.lit(True)), "unknown_parents"), parent_key, "left")
+        breaches.append((parent_key, "orphan", "is_orphan"))
+
+    def reported(suspects: DataFrame, *checks: tuple[str, str, str]) -> DataFrame:
+        found = ", ".join(
+            f"if({condition}, struct('{column}' AS column_name, '{rule}' AS rule, string({column}) AS found_value), NULL)"
+            for column, rule, condition in checks
+        )
+        offending = suspects.where(" OR ".join(condition for *_, condition in checks))
+        located = offending.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS record_id", f"inline(array({found}))")
+        return located.where("rule IS NOT NULL")
+
+    return reported(rows, *breaches).union(reported(repeated, (table.key, "duplicate_key", "true")))

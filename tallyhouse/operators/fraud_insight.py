@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import bands, fraud_rules, money
+from tallyhouse.operators.bursts import burst_clusters
 from tallyhouse.operators.fraud import label_transactions, with_debit_history
+from tallyhouse.operators.sampling import ANOMALY_KINDS
 
 _LABEL_COUNTS = {
     "outlier_count": fraud_rules.OUTLIER,
@@ -59,6 +61,39 @@ def fraud_rule_backtest(
     )
 
 
+def planted_anomaly_recall(planted: DataFrame) -> DataFrame:
+    """The share of each kind of planted anomaly that each rule catches; for 'none', of untouched transactions.
+
+    `planted` is a ledger from `inject_anomalies`. The rules judge all of it, blind to the kinds. The copies of a
+    burst are one case, which is caught if any of them is flagged.
+    """
+    entries = planted.fillna("none", "anomaly_kind")
+    rules = {
+        "amount_outliers": fraud_rules.is_outlying_debit.sql(),
+        "odd_hour_purchases": fraud_rules.is_odd_hour.sql(),
+        "rapid_fire_debits": fraud_rules.is_rapid_fire.sql(),
+        "fraud_flags": f"{fraud_rules.dashboard_label.sql()} IS NOT NULL",
+    }
+    met = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in rules.items())
+    flagged = with_debit_history(entries).selectExpr("transaction_id", "anomaly_kind", f"explode(array({met})) AS rule")
+    clustered = burst_clusters(entries, carried=["anomaly_kind"]).withColumn("rule", F.lit("burst_clusters"))
+    caught = flagged.dropna().unionByName(clustered.select(*flagged.columns)).distinct().withColumn("caught", F.lit(1))
+
+    every_kind = planted.sparkSession.range(1).select(F.explode(F.lit([*ANOMALY_KINDS, "none"])).alias("anomaly_kind"))
+    cases = (
+        entries.groupBy("anomaly_kind")
+        .agg(F.expr("count_if(copy_no = 0) AS cases"))
+        .unionByName(every_kind, allowMissingColumns=True)
+        .withColumn("rule", F.explode(F.lit([*rules, "burst_clusters"])))
+    )
+    return (
+        cases.unionByName(caught, allowMissingColumns=True)
+        .groupBy("anomaly_kind", "rule")
+        .agg(F.expr("coalesce(sum(cases), 0) AS case_count"), F.expr("count(caught) AS caught_count"))
+        .withColumn("caught_share", F.expr("try_divide(caught_count, case_count)"))
+    )
+
+
 def account_flag_totals(transactions: DataFrame) -> DataFrame:
     """Per account: its transactions, spend and balance, and how many carry each dashboard label."""
     return (

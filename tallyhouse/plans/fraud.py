@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import bursts, fraud, fraud_insight, hidden_outliers, sampling
 from tallyhouse.sources.bank import DataFolder
+from tallyhouse.sources.scratch import materialize
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +83,11 @@ def inject_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.inject_anomalies(bank.transactions, bank.accounts, bank.customers)
 
 
+def planted_anomaly_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each kind of planted anomaly each rule catches, and how much of the untouched ledger."""
+    return fraud_insight.planted_anomaly_recall(materialize(inject_anomalies(spark, data_dir), "planted_ledger"))
+
+
 def _in_order(findings: DataFrame, *order: str) -> DataFrame:
     """Sort by `order`, then by id.
 

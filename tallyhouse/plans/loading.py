@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.jobs import loading
 from tallyhouse.operators import changes
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_export
 from tallyhouse.sources.bank import DataFolder, Warehouse
 from tallyhouse.sources.scratch import scratch_path
 
@@ -60,14 +60,20 @@ def export_bank_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the four tables as CSV files, and read their records back."""
     folders = loading.export_tables(DataFolder(spark, data_dir), scratch_path(spark, "export"))
     records = [
-        csv_files.read_records(spark, folder).selectExpr(
-            f"'{name}' AS table_name", "bigint(substring_index(record, ',', 1)) AS record_id", "record"
+        csv_export.read_records(spark, folders[table.name], list(table.columns)).selectExpr(
+            f"'{table.name}' AS table_name", "bigint(substring_index(record, ',', 1)) AS record_id", "record"
         )
-        for name, folder in folders.items()
+        for table in schemas.BANK_TABLES
     ]
     return functools.reduce(DataFrame.union, records)
 
 
+def export_reload_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the four tables, load the files back, and account for every source row."""
+    bank, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, "bank")
+    return loading.export_and_reload(bank, scratch_path(spark, "export"), warehouse)
+
+
 def _loaded(spark: SparkSession, data_dir: str, table: schemas.Table) -> DataFrame:
     warehouse = Warehouse.scratch(spark, "bank")
     loading.load_files(DataFolder(spark, data_dir).landing_lines, warehouse, [table])

@@ -39,3 +39,9 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each core table."""
     bank = DataFolder(spark, data_dir)
     return audit.row_counts({table.name: bank.scan(table) for table in BANK_TABLES})
+
+
+def bank_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphans, unlisted values, overlong text, missing values and repeated keys in the typed tables."""
+    bank = DataFolder(spark, data_dir)
+    return audit.constraint_audit({table: bank.scan(table) for table in BANK_TABLES})

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import full_run, reporting, views
+from tallyhouse.jobs import full_run, loading, reporting, views
+from tallyhouse.schemas import BANK_TABLES
+from tallyhouse.session import sibling_session
 from tallyhouse.sources.bank import DataFolder, Warehouse
+from tallyhouse.sources.stored import StoredTable
 
 
 def ledger_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +37,21 @@ def files_to_reports_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_run.run_files_to_reports(lines, Warehouse.scratch(spark, "bank"))
 
 
+def reopen_bank_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bank with its reports and views, reopen it by its location alone, and total everything by name.
+
+    A new session with a namespace of its own stands for the later one, which inherits no name.
+    """
+    stored = Warehouse.scratch(spark, "bank")
+    loading.create_tables(DataFolder(spark, data_dir), stored)
+    reports = reporting.write_all_reports(stored)
+
+    reopened = Warehouse(sibling_session(spark), stored.location, f"{stored.namespace}_reopened").attach()
+    totals = reporting.totals_by_kind(reopened, table=BANK_TABLES, report=reports, view=views.ALL_VIEWS)
+    inventory = totals.toDF("object_kind", "object_name", "row_count", "control_total")
+    return StoredTable.scratch(spark, "inventory").replace(inventory)
+
+
 def register_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five views, and give each one's control totals."""
     return reporting.publish_report_views(DataFolder(spark, data_dir), Warehouse.scratch(spark, "reports"))

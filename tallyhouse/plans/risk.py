@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,12 @@ def loan_amortization(spark: SparkSession, data_dir: str) -> DataFrame:
     return amortization.loan_amortization(DataFolder(spark, data_dir).loans)
 
 
+def loan_book_runoff(spark: SparkSession, data_dir: str, as_of: date = date(2025, 12, 31)) -> DataFrame:
+    """The current loans' repayments, remaining principal and expected losses, month by month."""
+    bank = DataFolder(spark, data_dir)
+    return amortization.loan_book_runoff(bank.loans, bank.customers, as_of).orderBy("month")
+
+
 def pre_loan_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's cash flow in the 90 days before a loan, and their balance at its issue."""
     bank = DataFolder(spark, data_dir)

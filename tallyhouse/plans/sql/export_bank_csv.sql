@@ -1,6 +1,7 @@
 WITH fields AS (
     SELECT table_name, record_id, column_no,
-        coalesce(if(rule = 'timestamp', left(texts[column_no], 19), texts[column_no]), '') AS text
+        coalesce(if(rule = 'timestamp', left(texts[column_no], 19), replace(texts[column_no], chr(10), ' ')), '')
+            AS text
     FROM ${bank_values} JOIN ${bank_columns} USING (table_name)
 )
 SELECT table_name, record_id,

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs import upkeep
+from tallyhouse.jobs import closing, loading, upkeep
 from tallyhouse.operators import customer_history
-from tallyhouse.sources.bank import DataFolder
+from tallyhouse.sources.bank import DataFolder, Warehouse
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -48,3 +48,10 @@ def refresh_fraud_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags that change when the stored dashboard is refreshed with the feed."""
     bank = DataFolder(spark, data_dir)
     return upkeep.refresh_fraud_flags(StoredTable.scratch(spark, "fraud_flags"), bank.transactions, bank.feed)
+
+
+def bank_update_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the bank, apply all pending changes, and total its updated tables and dashboard reports."""
+    folder, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark, "bank")
+    loading.create_tables(folder, warehouse)
+    return closing.update_bank(warehouse, folder)

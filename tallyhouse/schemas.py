@@ -21,10 +21,14 @@ def struct(**columns: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A core table. Its first column is the primary key; a child holds its parent's key by the same name."""
+    """A core table. Its first column is the primary key; a child holds its parent's key by the same name.
+
+    `control_column` is summed to reconcile the table with a copy of it.
+    """
 
     name: str
     columns: dict[str, T.DataType]
+    control_column: str
     parent: Table | None = None
     not_null: tuple[str, ...] = ()
     max_lengths: dict[str, int] = field(default_factory=dict)
@@ -56,11 +60,13 @@ CREDIT_TYPES = ("payment", "deposit")
 CUSTOMERS = Table(
     "customers",
     dict(customer_id=ID, full_name=TEXT, region=TEXT, income=MONEY, signup_date=DATE),
+    control_column="income",
     max_lengths={"full_name": 100, "region": 50},
 )
 ACCOUNTS = Table(
     "accounts",
     dict(account_id=ID, customer_id=ID, account_type=TEXT, credit_limit=MONEY, opened_date=DATE),
+    control_column="credit_limit",
     parent=CUSTOMERS,
     not_null=("account_type",),
     listed_values={"account_type": ("checking", "savings", "credit")},
@@ -75,6 +81,7 @@ TRANSACTIONS = Table(
         merchant_category=TEXT,
         transaction_type=TEXT,
     ),
+    control_column="amount",
     parent=ACCOUNTS,
     max_lengths={"merchant_category": 50},
     listed_values={"transaction_type": DEBIT_TYPES + CREDIT_TYPES},
@@ -90,6 +97,7 @@ LOANS = Table(
         due_date=DATE,
         status=TEXT,
     ),
+    control_column="loan_amount",
     parent=CUSTOMERS,
     listed_values={"status": ("current", "paid", "defaulted")},
     defaults={"status": "current"},

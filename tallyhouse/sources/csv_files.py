@@ -1,4 +1,4 @@
-"""CSV files on storage: reading a landing folder as numbered lines, and exporting tables."""
+"""CSV files on storage: reading a landing folder as numbered lines, and putting archived lines back into one."""
 
 from __future__ import annotations
 
@@ -8,27 +8,36 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.schemas import Table
-from tallyhouse.sources import csv_format, filesystem
+from tallyhouse.schemas import BANK_TABLES
+from tallyhouse.sources import csv_export, filesystem
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.stored import StoredTable
 
 LINES_PER_FILE = 250_000
 
-# A file is delivered either whole, as `FOLDER/TABLE.csv`, or in pieces that were written in parallel. A piece's
-# path gives the file's URL-encoded name and the number that the piece's first line has in the file.
-_PIECE = r"r'(?:^|/)file=([^/]+)/line=(-?\d+)/[^/]+$'"
+_TABLE = "|".join(table.name for table in BANK_TABLES)
+# Besides a whole `FOLDER/TABLE.csv`, a landing folder may hold an export's `TABLE/part-N.csv`, which is read as
+# `part-N/TABLE.csv`, and a file in pieces that were written in parallel. A piece's path has a hash of the file's
+# name and the number that its first line has in the file. That line is a label: the hash, and the name URL-encoded.
+_EXPORTED = rf"r'(^|/)({_TABLE})/(part-\d+)\.csv$'"
+PIECE_FOLDER = "/piece_of="
+_PIECE_START = rf"r'{PIECE_FOLDER}\w+/line=(-?\d+)/[^/]+$'"
+_IS_LABEL = f"contains(path, '{PIECE_FOLDER}') AND contains(path, '{PIECE_FOLDER}' || left(raw_line, 64) || '/')"
 _SCHEME_AND_HOST = "^[^:]+:(//[^/]*)?"
 
 
 def read_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """`file_name`, `line_no` and `raw_line` of every file under a landing folder.
+    """`file_name`, `line_no` and `raw_line` of every file under a landing folder, which may be an export.
 
     The text is read once into a scratch table. So the checks and loads that follow all see the same delivery,
-    and each can skip the files of other tables.
+    and each can skip the files of other tables. It is an error if no file is of any table.
     """
+    if any(csv_export.is_half_replaced(spark, f"{landing}/{table.name}") for table in BANK_TABLES):
+        raise RuntimeError(f"The export in {landing} was stopped midway. Run it again before loading it.")
     ordered = materialize(in_read_order(located_lines(spark.read, landing)), "landing")
-    return number_lines(ordered, materialize(describe_blocks(ordered, landing), "landing_blocks"))
+    blocks = materialize(describe_blocks(ordered, landing), "landing_blocks")
+    if blocks.where(F.col("file_name").rlike(rf"/({_TABLE})\.csv\z")).isEmpty():
+        raise FileNotFoundError(f"{landing} holds no FOLDER/TABLE.csv and no TABLE/part-N.csv")
+    return number_lines(ordered, blocks)
 
 
 def located_lines(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
@@ -47,73 +56,44 @@ def describe_blocks(ordered: DataFrame, landing: str) -> DataFrame:
     """Each block's `file_name`, and the offset that turns its read order into line numbers."""
     root = re.sub(_SCHEME_AND_HOST, "", filesystem.qualified(ordered.sparkSession, landing)).rstrip("/")
     below_root = f"regexp_replace(path, '{_SCHEME_AND_HOST}(/[^/]+){{{root.count('/')}}}/', '')"
-    piece_of, piece_from = (f"nullif(regexp_extract(name, {_PIECE}, {group}), '')" for group in (1, 2))
+    first_line = f"coalesce(bigint(nullif(regexp_extract(path, {_PIECE_START}), '')), 1)"
     lines_before = "sum(lines) OVER (PARTITION BY path ORDER BY block) - lines"
     return (
         ordered.groupBy("path", "block")
-        .agg(F.expr("count(*) AS lines"), F.expr("min(read_order) AS first_read"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("min(read_order) AS first_read"),
+            F.expr(f"get(collect_set(substr(raw_line, 65)) FILTER (WHERE {_IS_LABEL}), 0) AS label"),
+        )
         .selectExpr("*", f"url_decode(replace({below_root}, '+', '%2B')) AS name")
         .selectExpr(
             "path",
             "block",
-            f"coalesce(url_decode(url_decode({piece_of})), name) AS file_name",
-            f"coalesce(bigint({piece_from}), 1) + {lines_before} - first_read AS line_offset",
+            f"coalesce(url_decode(label), regexp_replace(name, {_EXPORTED}, '$1$3/$2.csv')) AS file_name",
+            f"{first_line} + {lines_before} - first_read AS line_offset",
         )
     )
 
 
 def number_lines(ordered: DataFrame, blocks: DataFrame) -> DataFrame:
     """Lines numbered from 1 within their file, although a large file is read as many blocks in parallel."""
-    numbered = ordered.join(blocks, ["path", "block"])
+    numbered = ordered.where(f"NOT ({_IS_LABEL})").join(blocks, ["path", "block"])
     return numbered.selectExpr("file_name", "read_order + line_offset AS line_no", "raw_line")
 
 
 def write_pieces(lines: DataFrame, landing: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Put archived lines back into a landing folder as text, each file in pieces of bounded size.
 
-    Empty lines stand in for missing line numbers. One also opens each piece, since a reader takes a byte order
-    mark off the first line of a file.
+    Empty lines stand in for missing line numbers. A file's name may be of any length and in any script.
     """
     in_piece = "OVER (PARTITION BY file_name, piece ORDER BY line_no)"
-    padding = rf"repeat('\n', int(coalesce(line_no - lag(line_no) {in_piece} - 1, 1)))"
+    label = r"sha2(file_name, 256) || url_encode(file_name) || '\n'"
+    padding = rf"repeat('\n', int(line_no - lag(line_no) {in_piece} - 1))"
     pieces = lines.selectExpr("*", f"line_no div {lines_per_file} AS piece").selectExpr(
-        "url_encode(file_name) AS file",
+        "sha2(file_name, 256) AS piece_of",
         f"first(line_no) {in_piece} - 1 AS line",
         "line_no",
-        f"concat({padding}, raw_line) AS value",
-    )
-    ordered = pieces.sortWithinPartitions("file", "line", "line_no").drop("line_no")
-    ordered.write.mode("append").partitionBy("file", "line").text(landing)
-
-
-def write_csv(rows: DataFrame, path: str, lines_per_file: int = LINES_PER_FILE) -> str:
-    """Export `rows` in place of the earlier export at `path`, and return the folder that holds the new files.
-
-    Each file is UTF-8 with CRLF line endings and starts with the header. Nothing is shuffled.
-    """
-    spark = rows.sparkSession
-    header = ",".join(rows.columns)
-    # The low 33 bits of the increasing id count rows within the task, which starts a file at each multiple.
-    starts_file = F.monotonically_increasing_id() % 2**33 % lines_per_file == 0
-    opening = F.when(starts_file, header + csv_format.LINE_END).otherwise("")
-    records = rows.select(F.concat(opening, csv_format.record(rows.schema)).alias("value"))
-    # Spark always writes a file for the first task. Giving it a bare header means that none is ever blank.
-    lines = spark.range(1, numPartitions=1).select(F.lit(header).alias("value")).union(records)
-    writer = lines.write.format("text").options(lineSep=csv_format.LINE_END, maxRecordsPerFile=lines_per_file)
-    return StoredTable(spark, path).replace_files(writer)
-
-
-def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The files of `write_csv` as lines for the load, each file standing for one folder's `TABLE.csv`."""
-    return read_lines(spark, folder).withColumn("file_name", F.concat("file_name", F.lit(f"/{table.name}.csv")))
-
-
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The `record`s in the files of `write_csv`, which are small enough to read whole."""
-    record = r"""r'((?:[^"\r]++|"[^"]*+")++)\r\n'"""
-    return (
-        spark.read.text(folder, wholetext=True)
-        .selectExpr(f"posexplode(regexp_extract_all(value, {record})) AS (place, record)")
-        .where("place > 0")
-        .select("record")
+        f"concat(coalesce({padding}, {label}), raw_line) AS value",
     )
+    ordered = pieces.sortWithinPartitions("piece_of", "line", "line_no").drop("line_no")
+    ordered.write.mode("append").partitionBy("piece_of", "line").text(landing)

@@ -118,12 +118,16 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 
 def record(schema: T.StructType) -> Column:
-    """A row as one record, without its line ending. Text is quoted only where it has to be."""
+    """A row as one record, without its line ending. Text is quoted only where it has to be.
+
+    No record may span lines, so a line feed in text is written as a space.
+    """
 
     def text_of(field: T.StructField) -> str:
         if isinstance(field.dataType, T.StringType):
-            quoted = f"""concat('"', replace({field.name}, '"', '""'), '"')"""
-            return rf"""if({field.name} RLIKE '[,"\r\n]', {quoted}, {field.name})"""
+            text = rf"replace({field.name}, '\n', ' ')"
+            quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+            return rf"""if({text} RLIKE '[,"\r]', {quoted}, {text})"""
         if isinstance(field.dataType, T.TimestampNTZType):
             return f"substring_index(string({field.name}), '.', 1)"
         return f"string({field.name})"

@@ -49,6 +49,19 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] for row in found] if len(columns) == 1 else found
 
 
+def assert_rows(rows: DataFrame, expected: str, in_order: bool = False) -> None:
+    """Compare some columns with a table drawn with bars. Text is quoted if it is empty or has outer white space."""
+    columns, *wanted = ([cell.strip() for cell in line.split("|")] for line in expected.strip().splitlines())
+    found = [[_shown(row[column]) for column in columns] for row in rows.collect()]
+    assert (found if in_order else sorted(found)) == (wanted if in_order else sorted(wanted)), found
+
+
+def _shown(value) -> str:
+    if isinstance(value, str):
+        return value if value and value == value.strip() else repr(value)
+    return "null" if value is None else str(round(value, 6) if isinstance(value, float) else value)
+
+
 def _typed(value, data_type: T.DataType):
     if value is not None and isinstance(data_type, T.DecimalType):
         return Decimal(value)

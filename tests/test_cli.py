@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from tallyhouse import cli
-from tallyhouse.sources.bank import DataFolder
+from tallyhouse.sources import csv_files
+from tallyhouse.sources.bank import DataFolder, Warehouse
 from tallyhouse.sources.stored import StoredTable
-from tests.comparison import assert_matches_sql
-from tests.rows import values
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.rows import ledger, values
 
 
 @pytest.fixture
@@ -31,6 +34,40 @@ def test_reports_can_follow_a_load_made_by_another_process(spark, run, tmp_path)
     run("fraud-detection", "cli_reporter")
     assert values(spark.table("cli_reporter.vw_fraud_flags"), "fraud_flag") == ["Odd hour"]
 
+    files_before = sorted((tmp_path / "out").rglob("*"))
+    for _ in range(2):
+        run("reopen", "cli_reader")
+    assert sorted((tmp_path / "out").rglob("*")) == files_before
+    for name in ("vw_fraud_flags", "fraud_flags"):
+        assert values(spark.table(f"cli_reader.{name}"), "fraud_flag") == ["Odd hour"]
+    Warehouse(spark, tmp_path / "out", "cli_reader").write("transactions", ledger(spark))
+    assert spark.table("cli_reader.vw_fraud_flags").isEmpty()
+
+
+def test_a_repeated_export_leaves_one_generation_that_loads(spark, run, small_dir, tmp_path):
+    for _ in range(2):
+        run("export", "cli_export", "--input", small_dir)
+    export = tmp_path / "out" / "export"
+    assert [path.name for path in (export / "customers").glob("[!._]*")] == ["part-00000.csv"]
+    run("load", "cli_export", "--landing", export)
+    customers = DataFolder(spark, small_dir).customers.replace("", None)
+    assert_same_rows(spark.table("cli_export.customers").collect(), customers.collect())
+
+
+def test_loading_a_folder_without_any_table_file_is_an_error(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "notes.txt").write_text("nothing to load")
+    with pytest.raises(FileNotFoundError, match="holds no"):
+        run("load", "cli_nothing", "--landing", tmp_path / "landing")
+
+
+def test_all_file_checks_see_one_reading_of_the_landing_folder(run, tmp_path):
+    (tmp_path / "landing" / "north").mkdir(parents=True)
+    (tmp_path / "landing" / "north" / "loans.csv").write_text("header\n1,,,,,,\n")
+    with mock.patch.object(csv_files, "read_lines", wraps=csv_files.read_lines) as reading:
+        run("check-files", "cli_checks", "--landing", tmp_path / "landing")
+    assert reading.call_count == 1
+
 
 def test_any_plan_can_be_stored(spark, run, small_dir):
     run("plan", "cli_plans", "--input", small_dir, "--name", "risk.high_risk_spells")

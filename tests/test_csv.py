@@ -4,23 +4,19 @@ from __future__ import annotations
 
 import csv
 import io
-from pathlib import Path
-from urllib.parse import urlsplit
+
+import pytest
 
 from tallyhouse.jobs import loading
 from tallyhouse.operators import constraints
 from tallyhouse.schemas import ACCOUNTS, BANK_TABLES, CUSTOMERS
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_export, csv_files, filesystem
 from tallyhouse.sources.bank import DataFolder
 from tallyhouse.sources.csv_format import parse_lines
 from tests.comparison import assert_same_rows
 from tests.rows import csv_lines, table, values
 
 
-def data_files(folder: str) -> list[Path]:
-    return sorted(Path(urlsplit(folder).path).glob("part-*"))
-
-
 def test_fields_are_unquoted_but_never_trimmed(spark):
     lines = ['1,"Ray, ""Bee""", Hill ,1.5,2024-02-29\r', '"02",a\\b,"\\N",,\\N', "", "\r"]
     parsed = parse_lines(csv_lines(spark, {"a/customers.csv": lines}), CUSTOMERS)
@@ -66,7 +62,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path)
 
 
 def test_archived_lines_survive_delivery_in_pieces(spark, awkward_dir, tmp_path):
-    lines = DataFolder(spark, awkward_dir).landing_lines
+    long_name = csv_lines(spark, {f"{'Северное отделение +100% ' * 20}/loans.csv": ["1,,,,,,"]})
+    lines = DataFolder(spark, awkward_dir).landing_lines.union(long_name)
     csv_files.write_pieces(lines, str(tmp_path), lines_per_file=100)
     delivered = csv_files.read_lines(spark, str(tmp_path))
     assert_same_rows(delivered.where("raw_line != ''").collect(), lines.where("raw_line != ''").collect())
@@ -76,20 +73,54 @@ def test_every_exported_file_has_one_header_and_reads_as_standard_csv(spark, tmp
     names = ["plain", 'q"uote', "com,ma", " pad ", "back\\", "two\nlines", "cr\r\nlf", "名前"]
     rows = table(spark, CUSTOMERS.schema, [(number, name, "", "-0.5") for number, name in enumerate(names)])
     records = []
-    for path in data_files(csv_files.write_csv(rows.repartition(2), str(tmp_path), lines_per_file=3)):
+    csv_export.write_csv(rows.repartition(2), str(tmp_path), lines_per_file=3)
+    for path in tmp_path.glob("*.csv"):
         text = path.read_bytes().decode()
         header, *body = csv.reader(io.StringIO(text, newline=""))
         assert header == list(CUSTOMERS.columns)
         assert text.endswith("\r\n")
-        assert len(body) <= 3
+        assert 1 <= len(body) <= 3
         records += body
-    assert sorted(records) == [[str(number), name, "", "-0.50", ""] for number, name in enumerate(names)]
+    assert sorted(records) == [[str(n), name.replace("\n", " "), "", "-0.50", ""] for n, name in enumerate(names)]
+
+
+def test_a_smaller_export_leaves_no_earlier_record_and_no_other_file_changed(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("mine")
+    for size in (9, 2, 0):
+        csv_export.write_csv(spark.range(size, 2 * size, numPartitions=1), str(tmp_path), lines_per_file=3)
+        records = csv_export.read_records(spark, str(tmp_path), ["id"])
+        assert sorted(int(row.record) for row in records.collect()) == list(range(size, 2 * size))
+    assert (tmp_path / "notes.csv").read_text() == "mine"
+    assert not any(path.is_dir() for path in tmp_path.iterdir())
+
+
+def test_an_export_that_stopped_midway_is_not_loaded(spark, tmp_path, monkeypatch):
+    def stop_at_data(session, finished, path, put=filesystem.put_in_place):
+        if path.endswith(".csv"):
+            raise InterruptedError
+        put(session, finished, path)
+
+    rows = table(spark, CUSTOMERS.schema, [(1,)])
+    csv_export.write_csv(rows, str(tmp_path / "customers"))
+    monkeypatch.setattr(filesystem, "put_in_place", stop_at_data)
+    with pytest.raises(InterruptedError):
+        csv_export.write_csv(rows, str(tmp_path / "customers"))
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        csv_files.read_lines(spark, str(tmp_path))
+
+
+def test_texts_with_line_feeds_are_kept_beside_the_export(spark, awkward_dir, tmp_path):
+    bank = DataFolder(spark, awkward_dir)
+    loading.export_tables(bank, str(tmp_path))
+    kept = loading.texts_with_line_feeds(spark, str(tmp_path)).read().where("column_name = 'full_name'")
+    names = values(bank.customers.where(r"contains(full_name, '\n')"), "customer_id", "full_name")
+    assert names and values(kept, "record_id", "text") == names
 
 
 def test_an_export_reads_back_as_the_same_tables(spark, small_dir, tmp_path):
     bank = DataFolder(spark, small_dir)
-    folders = loading.export_tables(bank, str(tmp_path))
+    loading.export_tables(bank, str(tmp_path))
+    lines = csv_files.read_lines(spark, str(tmp_path))
     for core_table in BANK_TABLES:
-        lines = csv_files.read_export(spark, folders[core_table.name], core_table)
         read_back = parse_lines(lines, core_table).where("fault IS NULL").select(*core_table.columns)
         assert_same_rows(read_back.collect(), bank.scan(core_table).replace("", None).collect())

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tallyhouse.jobs import full_run, loading, reporting, upkeep, views
+from tallyhouse.jobs import closing, full_run, loading, reporting, upkeep, views
 from tallyhouse.operators import cash_flow, fraud
-from tallyhouse.schemas import ACCOUNTS, CUSTOMER_UPDATES, CUSTOMERS, TRANSACTIONS
+from tallyhouse.schemas import ACCOUNTS, CORRECTIONS, CUSTOMER_UPDATES, CUSTOMERS, TRANSACTIONS
 from tallyhouse.sources.bank import DataFolder, Warehouse
+from tallyhouse.sources.keyed import KeyedTable
 from tallyhouse.sources.stored import StoredTable
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import csv_lines, ledger, table, values
@@ -28,6 +29,10 @@ def bank(spark, small_dir):
     return DataFolder(spark, small_dir)
 
 
+def stop(*_):
+    raise InterruptedError
+
+
 def test_refused_lines_are_quarantined_with_their_reason(spark, warehouse):
     files = {
         "a/customers.csv": ["1,,,,", "2,,,bad,"],
@@ -87,9 +92,6 @@ def test_views_show_their_tables_present_content(spark, warehouse):
 
 
 def test_a_restarted_run_redoes_only_what_was_unfinished(bank, warehouse, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
         broken.setattr(cash_flow, "monthly_cash_flow", stop)
         full_run.run_files_to_reports(bank.landing_lines, warehouse)
@@ -148,3 +150,30 @@ def test_refreshed_flags_equal_a_full_rebuild(bank, stored):
     assert changes.isEmpty()
     grown = bank.transactions.union(bank.feed.drop("posted_at")).distinct()
     assert_same_rows(stored.read().collect(), fraud.fraud_flags(grown).collect())
+
+
+def test_a_refresh_that_stops_before_updating_the_flags_keeps_its_changes(bank, stored, monkeypatch):
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(KeyedTable, "rewrite", stop)
+        upkeep.refresh_fraud_flags(stored, bank.transactions, bank.feed)
+    assert_matches_sql(upkeep.refresh_fraud_flags(stored, bank.transactions, bank.feed), "refresh_fraud_flags", bank.path)
+    assert_matches_sql(stored.companion("changes").read().drop("new_row"), "refresh_fraud_flags", bank.path)
+
+
+def test_one_correction_rewrites_one_file_of_the_ledger(spark, bank, stored):
+    stored.rows_per_file = 500
+    before = upkeep.merge_ledger_corrections(stored, bank.transactions, bank.corrections.limit(0))
+    void = table(spark, CORRECTIONS, [(1, "10:00", True, bank.transactions.first().transaction_id)])
+    after = upkeep.merge_ledger_corrections(stored, bank.transactions, void)
+    assert len(before.inputFiles()) > 10 and len(set(before.inputFiles()) ^ set(after.inputFiles())) == 2
+    assert after.count() == before.count() - 1
+
+
+def test_a_stopped_close_stays_readable_and_reruns_end_alike(bank, warehouse, monkeypatch):
+    loading.create_tables(bank, warehouse)
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(KeyedTable, "append", stop)
+        closing.update_bank(warehouse, bank)
+    assert not Warehouse(bank.spark, warehouse.location, f"{warehouse.namespace}_reader").attach().transactions.isEmpty()
+    for _ in range(2):
+        assert_matches_sql(closing.update_bank(warehouse, bank), "bank_update_run", bank.path)
