@@ -24,6 +24,7 @@ from tallyhouse.sources.scratch import materialize
 
 # Weights are whole numbers, so that their sums do not depend on any order.
 WEIGHT_UNIT = 1_000_000
+SHORT_WORD_LETTERS = 3
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,12 @@ class LeakSearch:
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
-        if self.min_item_words < self.shingle_words:
-            raise ValueError("An item must be at least one shingle long")
+        if self.min_item_words < max(self.shingle_words, 2):
+            raise ValueError("An item must be at least two words and one shingle long")
 
 
 class WindowClass(NamedTuple):
-    """Windows for items of at least `width + stride - 1` words, the fewest that are sure to hold one."""
+    """Windows for items of at least `width + stride` words, the fewest that are sure to hold one."""
 
     width: int
     stride: int
@@ -66,7 +67,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     items = materialize(_items(benchmark, search), "benchmark-items")
     passages = _with_passes(_with_weights(items.drop("item_id").dropDuplicates(["passage"]), search), search)
     passages = materialize(passages, "benchmark-passages")
-    texts = documents.select("doc_id", _word_hashes().alias("hashes"))
+    texts = _with_features(documents, "doc_id")
 
     passes = passages.groupBy("pass").agg(F.collect_set("width")).collect()
     found = [
@@ -98,21 +99,33 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSe
     return without_ids(documents, find_leaks(documents, benchmark, search))
 
 
-def _word_hashes() -> Column:
-    return F.transform(terms(F.lower(text_or_empty())), lambda word: F.xxhash64(word))
+def _with_features(rows: DataFrame, key: str) -> DataFrame:
+    """The `words` of each text, and the `hashes` with which all but the last vote on a fingerprint.
+
+    Short words are the frequent ones, and would make all fingerprints alike. They are hashed with the next word.
+    """
+
+    def features(words: Column) -> Column:
+        def feature(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, F.when(F.length(word) <= SHORT_WORD_LETTERS, F.get(words, at + 1)))
+
+        return F.slice(F.transform(words, feature), 1, F.greatest(F.size(words) - 1, F.lit(0)))
+
+    split = rows.select(key, terms(F.lower(text_or_empty())).alias("words"))
+    return split.withColumn("hashes", bind(F.col("words"), features))
 
 
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Items with their words and window `width`. Items of the same words are one `passage`."""
-    items = benchmark.select("item_id", _word_hashes().alias("hashes")).withColumn("length", F.size("hashes"))
-    fitting = (F.when(F.col("length") >= width + stride - 1, width) for width, stride in WINDOW_CLASSES)
+    items = _with_features(benchmark, "item_id").withColumn("length", F.size("words"))
+    fitting = (F.when(F.col("length") >= width + stride, width) for width, stride in WINDOW_CLASSES)
     items = items.where(F.col("length") >= search.min_item_words)
-    return items.withColumns({"passage": F.xxhash64("hashes"), "width": F.greatest(*fitting)})
+    return items.withColumns({"passage": F.xxhash64("words"), "width": F.greatest(*fitting)})
 
 
 def _with_weights(passages: DataFrame, search: LeakSearch) -> DataFrame:
     """Add the shingles, grouped by their inverse frequency among the passages. A shared template weighs little."""
-    shingle = F.explode(F.array_distinct(window_hashes(F.col("hashes"), search.shingle_words)))
+    shingle = F.explode(F.array_distinct(window_hashes(F.col("words"), search.shingle_words)))
     shingles = passages.select("passage", shingle.alias("shingle"))
     weight = F.ceil(F.log1p(passages.count() / F.count("*")) * WEIGHT_UNIT)
     weighted = shingles.join(shingles.groupBy("shingle").agg(weight.alias("weight")), "shingle")
@@ -122,7 +135,7 @@ def _with_weights(passages: DataFrame, search: LeakSearch) -> DataFrame:
 
 
 def _with_passes(passages: DataFrame, search: LeakSearch) -> DataFrame:
-    index_rows = (F.col("length") - F.col("width") + 1).cast("long") * search.index.keys_per_fingerprint
+    index_rows = (F.col("length") - F.col("width")).cast("long") * search.index.keys_per_fingerprint
     counted = with_running(passages, {"rows_so_far": index_rows}, order=["length", "passage"])
     return counted.withColumn("pass", F.floor((F.col("rows_so_far") - index_rows) / search.max_index_rows))
 
@@ -146,7 +159,7 @@ def _search(texts: DataFrame, passages: DataFrame, widths: list[int], search: Le
     word_offset = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
     # The margin leaves room for words that a copy has gained.
     margin = (F.col("length") / 8).cast("int") + 1
-    span = F.slice("hashes", F.greatest(word_offset - margin, F.lit(0)) + 1, F.col("length") + 2 * margin)
+    span = F.slice("words", F.greatest(word_offset - margin, F.lit(0)) + 1, F.col("length") + 2 * margin)
     candidates = aligned.select("doc_id", "passage", word_offset.alias("word_offset"), span.alias("span")).distinct()
 
     compared = candidates.join(F.broadcast(passages.select("passage", "weighted")), "passage")
