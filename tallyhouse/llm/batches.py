@@ -1,46 +1,24 @@
-"""Running Python on Arrow batches of text: shipping the code, bounding the memory and splitting words."""
+"""Running Python on Arrow batches of text: bounding the memory and splitting words."""
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.files import write_file
-from tallyhouse.sources.filesystem import qualified
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 2 << 20
 
-_supplied_applications: set[str] = set()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in tasks. If it runs from an archive, `--py-files` has done so already."""
-    package, context = Path(__file__).parents[1], spark.sparkContext
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    folder = qualified(spark, scratch_path(spark, "library"))
-    name, _ = write_file(folder, folder.rpartition("/")[2], ".zip", [content.getvalue()])
-    context.addPyFile(f"{folder}/{name}")
-    _supplied_applications.add(context.applicationId)
-
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` with a function of this library."""

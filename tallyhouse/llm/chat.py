@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import text_or_empty
-from tallyhouse.llm.frames import XOR, lookup, with_running
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.llm.frames import XOR, with_running
+from tallyhouse.sources.scratch import lookup, materialize
 
 # The order in which roles speak when their turns bear the same number. Other roles come first.
 ROLES = ("system", "user", "assistant", "tool")

@@ -1,4 +1,4 @@
-"""DataFrame steps that several operators share: unique ids, checked broadcasts and running totals."""
+"""DataFrame steps that several operators share: unique ids and running totals."""
 
 from __future__ import annotations
 
@@ -9,21 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sizing import input_bytes
-from tallyhouse.sources.scratch import materialize
-
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 16 << 20
-
-
-def lookup(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store a narrow table that is about to be joined to texts, and mark it for broadcast if it proves small.
-
-    That spares the texts a shuffle. A larger table is left to an ordinary join, with the same result.
-    """
-    stored = materialize(rows, purpose)
-    is_small = input_bytes(stored) <= MAX_BROADCAST_BYTES and stored.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(stored) if is_small else stored
+from tallyhouse.sources.scratch import lookup, materialize
 
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -37,7 +23,8 @@ def one_row_per_id(rows: DataFrame, key: str = "doc_id") -> DataFrame:
         return rows
     repeated = lookup(repeated, "repeated-ids")
     packed = rows.select(key, F.struct("*").alias("row"))
-    chosen = packed.join(repeated, key, "left_semi").groupBy(key).agg(F.min_by("row", F.to_json("row")).alias("row"))
+    first = F.min_by("row", F.to_json("row", {"ignoreNullFields": "false"}))
+    chosen = packed.join(repeated, key, "left_semi").groupBy(key).agg(first.alias("row"))
     return packed.join(repeated, key, "left_anti").unionByName(chosen).select("row.*")
 
 

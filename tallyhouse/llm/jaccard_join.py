@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, map_batches, slices
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.frames import lookup, one_row_per_id, without_ids
+from tallyhouse.llm.frames import one_row_per_id, without_ids
 from tallyhouse.llm.partenum import PartEnum
 from tallyhouse.llm.shingles import OverlapMatrix, ShingleSets
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import lookup, materialize
 
 # A longer set counts as several when blocks are filled.
 SHINGLES_PER_SET = 500

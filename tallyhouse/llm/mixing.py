@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import text_or_empty, words
-from tallyhouse.llm.frames import lookup, one_row_per_id, with_running
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.llm.frames import one_row_per_id, with_running
+from tallyhouse.sources.scratch import lookup, materialize
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:

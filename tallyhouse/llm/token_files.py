@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import files
 from tallyhouse.llm.addressable_codes import WORD, AddressableCodes
 from tallyhouse.llm.batches import Batches, map_batches, offsets_of, slices
-from tallyhouse.llm.frames import lookup, with_running
+from tallyhouse.llm.frames import with_running
 from tallyhouse.llm.tokenization import Vocabulary
 from tallyhouse.sources.filesystem import qualified
+from tallyhouse.sources.scratch import lookup
 
 MAGIC = b"TOKDAC01"
 TEXT_BYTES_AT_ONCE = 4 << 20
