@@ -32,12 +32,18 @@ FURNITURE_NAMES = tuple(
 ARTICLE_MARKS = ("article", "main", ".article", ".main", ".content", ".post", ".entry", ".story")
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # The ways in which text sits within a part, and markup that says nothing.
-LEAVES = (
-    *((heading,) for heading in HEADINGS),
-    *map(tuple, map(str.split, "p,p b,p em,ul li,ol li,dl dd,blockquote p,pre code,table tbody tr td,figure figcaption,span,".split(","))),
+LEAVES = tuple(
+    tuple(tags.split())
+    for tags in (
+        *HEADINGS,
+        *("", "span", "p", "p b", "p em", "ul li", "ol li", "dl dd"),
+        *("blockquote p", "pre code", "table tbody tr td", "figure figcaption"),
+    )
 )
-NEUTRAL_MARKS = ("div", "section", "table", "td", ".container", ".wrapper", ".row", ".col", ".page", ".body", ".text")
+CONTAINERS = ("div", "div", "section", "ul", "p")
+NEUTRAL_MARKS = ("div", "section", ".container", ".wrapper", ".inner", ".row", ".col", ".page", ".body", ".text")
 
+_LEAF_TAGS = frozenset(tag for leaf in LEAVES for tag in leaf)
 _FURNITURE = frozenset(FURNITURE_TAGS + FURNITURE_NAMES)
 _TELLING = _FURNITURE.union(ARTICLE_MARKS)
 _PROSE = frozenset(("p", "blockquote", "pre", *HEADINGS))
@@ -67,7 +73,7 @@ def weak_labels(pages: Sequence[Sequence[Block]], min_template_pages: int = 3) -
 
 
 def training_batches(examples: Sequence[Example], pages_per_batch: int, seed: int) -> Iterator[tuple[PageBatch, np.ndarray]]:
-    """An endless stream of examples, half of them disturbed."""
+    """An endless stream of examples, most of them disturbed."""
     chance = random.Random(seed)
     texts = [block.text for example in examples for block, _ in example]
 
@@ -130,16 +136,23 @@ def _renamed(example: Example, chance: random.Random) -> Example:
 
 
 def _furnished(example: Example, texts: Sequence[str], chance: random.Random) -> Example:
-    """Add marked furniture before, after and within the page's parts. Its texts may be prose, as comments are."""
+    """Add marked furniture before, after and within the page's parts. Its texts may be prose, as comments are.
+
+    Some additions to the article bear no telling mark and so belong to it. Thus the mark alone makes the difference.
+    """
     furnished = list(example)
-    for _ in range(chance.randint(0, 6)):
-        at = chance.choice((0, len(furnished), chance.randint(0, len(furnished))))
-        neighbour = chance.choice(example)[0]
-        around = [step for step in neighbour.path if step in ARTICLE_MARKS] if chance.random() < 0.6 else []
-        mark = (chance.choice(FURNITURE_TAGS),) if chance.random() < 0.3 else ("div", chance.choice(FURNITURE_NAMES))
-        is_linked = chance.random() < 0.25
-        for _ in range(chance.choice((1, 1, 2, 5))):
+    for _ in range(chance.randint(0, 10)):
+        at = chance.choice((0, len(furnished), *chance.choices(range(len(furnished)), k=3)))
+        host, host_label = chance.choice(example)
+        around = [step for step in host.path if step not in _LEAF_TAGS]
+        if host_label == 1 and chance.random() < 0.25:
+            marks, is_linked = (chance.choice(CONTAINERS), chance.choice(NEUTRAL_MARKS)), False
+        else:
+            named = (chance.choice(CONTAINERS), chance.choice(FURNITURE_NAMES))
+            marks = (chance.choice(FURNITURE_TAGS),) if chance.random() < 0.2 else named
+            is_linked = chance.random() < 0.1
+        for _ in range(chance.choice((1, 1, 1, 3))):
             leaf = (*chance.choice(LEAVES), "a") if is_linked else chance.choice((("p",), chance.choice(LEAVES)))
-            block = _with_path(Block((), chance.choice(texts), float(is_linked)), *around, *mark, *leaf)
+            block = _with_path(Block((), chance.choice(texts), float(is_linked)), *around, *marks, *leaf)
             furnished.insert(at, (block, float(not _is_furniture(block))))
     return furnished
