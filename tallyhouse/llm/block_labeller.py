@@ -141,7 +141,8 @@ class BlockLabeller:
     def _forward(self, batch: PageBatch) -> _Trace:
         weights = self.weights
         mean_words = batch.words.sums(weights["words"]) / batch.words.sizes[:, None]
-        blocks = np.hstack([batch.paths.sums(weights["paths"]), mean_words, batch.measurements], dtype=weights["bias"].dtype)
+        parts = [batch.paths.sums(weights["paths"]), mean_words, batch.measurements]
+        blocks = np.hstack(parts, dtype=weights["bias"].dtype)
         inputs = blocks[batch.reading_order]
         gates = inputs @ weights["input"] + weights["gate_bias"]
         cells, states = np.zeros((2, 2, len(blocks) + 1, HIDDEN), blocks.dtype)

@@ -72,7 +72,9 @@ def weak_labels(pages: Sequence[Sequence[Block]], min_template_pages: int = 3) -
     return [[(block, label(block, marks)) for block in page] for page in pages for marks in [_article_marks(page)]]
 
 
-def training_batches(examples: Sequence[Example], pages_per_batch: int, seed: int) -> Iterator[tuple[PageBatch, np.ndarray]]:
+def training_batches(
+    examples: Sequence[Example], pages_per_batch: int, seed: int
+) -> Iterator[tuple[PageBatch, np.ndarray]]:
     """An endless stream of examples, most of them disturbed."""
     chance = random.Random(seed)
     texts = [block.text for example in examples for block, _ in example]
@@ -115,7 +117,10 @@ def _with_path(block: Block, *steps: str) -> Block:
 
 
 def _erased(example: Example) -> Example:
-    return [(_with_path(block, *("div" if s in _TELLING else s for s in block.path)), label) for block, label in example]
+    return [
+        (_with_path(block, *("div" if step in _TELLING else step for step in block.path)), label)
+        for block, label in example
+    ]
 
 
 def _renamed(example: Example, chance: random.Random) -> Example:

@@ -18,7 +18,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MANIFEST = "manifest.parquet"
+from tallyhouse.sources.stored import StoredTable
+
+MANIFEST = "_manifest"
 BYTES_PER_TASK = 128 << 20
 
 
@@ -46,14 +48,14 @@ def open_file(path: str) -> pa.NativeFile:
 
 
 def commit_manifest(written: DataFrame, folder: str) -> DataFrame:
-    """Run the tasks that write files and record their rows (`file`, `bytes`, ...). Fails if the folder has one."""
-    written.write.parquet(f"{folder}/{MANIFEST}")
+    """Run the tasks that write files and record their rows (`file`, `bytes`, ...) in place of any earlier list."""
+    StoredTable(written.sparkSession, f"{folder}/{MANIFEST}").replace(written)
     return read_manifest(written.sparkSession, folder)
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file of the folder, with its full `path`."""
-    return spark.read.parquet(f"{folder}/{MANIFEST}").withColumn("path", F.concat(F.lit(f"{folder}/"), "file"))
+    return StoredTable(spark, f"{folder}/{MANIFEST}").read().withColumn("path", F.concat(F.lit(f"{folder}/"), "file"))
 
 
 def spread_over_tasks(files: DataFrame) -> DataFrame:

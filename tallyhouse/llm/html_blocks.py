@@ -13,7 +13,9 @@ INLINE = frozenset(
     "ruby s samp small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSHOWN = frozenset("audio canvas datalist iframe noscript script select style svg template textarea title video".split())
+UNSHOWN = frozenset(
+    "audio canvas datalist iframe noscript script select style svg template textarea title video".split()
+)
 
 # Elements whose end tag may be left out, with the start tags that end them. Any block ends a paragraph.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}} | dict.fromkeys(
@@ -23,6 +25,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that tell what an element has or is about, not what it is.
 _MODIFIERS = ("has-", "no-", "with-", "is-", "tag-", "category-")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _PATH_ENDS = 32
 
 
@@ -41,8 +44,9 @@ class Block(NamedTuple):
 def split_blocks(html: str | None) -> list[Block]:
     """The visible text of a page in order, with character references decoded and white space collapsed."""
     splitter = _Splitter()
-    # Browsers take a marked section for a comment, where the parser may reject it.
-    splitter.feed((html or "").removeprefix("﻿").replace("<![", "<!-["))
+    # The parser may reject a marked section or an endless number, where a browser sees a comment or U+FFFD.
+    html = (html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")
+    splitter.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     splitter.close()
     splitter.end_block()
     return splitter.blocks

@@ -85,7 +85,8 @@ class JaccardJoin:
         members = materialize(members, "candidates")
         groups = members.groupBy("pivot").agg(F.count("*").alias("sets"), self._blocks(F.lit(True)).alias("blocks"))
         groups = lookup(groups.where(F.col("sets") > 1).drop("sets"), "candidate-groups")
-        return members.join(groups, "pivot").withColumns({"block": _block_among("blocks"), "component": F.col("doc_id")})
+        placed = members.join(groups, "pivot")
+        return placed.withColumns({"block": _block_among("blocks"), "component": F.col("doc_id")})
 
     def _stray_tiles(self, members: DataFrame, found: DataFrame) -> DataFrame:
         """Tiles in which the strays of each group meet one another and its core, the largest component so far."""

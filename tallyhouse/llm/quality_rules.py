@@ -160,12 +160,13 @@ def _words_in_repeats(windows: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
+            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        return array_sum(F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW))))
+        to_next = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(REPEAT_WINDOW)))
+        return array_sum(to_next)
 
     placed = F.transform(windows, lambda window, at: F.struct(window.alias("hash"), at.alias("start")))
     has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)

@@ -108,13 +108,14 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
     n_documents = texts.count()
     term_counts = _distinct_terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
     term_counts = materialize(term_counts, "term-counts").withColumn("stem", F.left("term", F.lit(policy.stem_letters)))
-    entity_counts = materialize(mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity")), "entities")
+    entity_counts = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
 
-    near = mentions.select("doc_id", "entity", F.xxhash64("context").alias("setting"), F.explode("context").alias("term"))
+    near = mentions.withColumn("setting", F.xxhash64("context")).withColumn("term", F.explode("context"))
     pairs = near.groupBy("entity", "term").agg(
         F.count_distinct("doc_id").alias("with_both"), F.count_distinct("setting").alias("contexts")
     )
-    pairs = pairs.where(F.col("contexts") >= policy.min_contexts).join(entity_counts, "entity").join(term_counts, "term")
+    pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
+    pairs = pairs.join(materialize(entity_counts, "entity-counts"), "entity").join(term_counts, "term")
     information = F.log(F.lit(n_documents) / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
     revealing = (

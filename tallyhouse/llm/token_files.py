@@ -68,7 +68,8 @@ def write_token_files(
     ordered = ordered.withColumn("text", F.make_valid_utf8("text"))
     folder = qualified(documents.sparkSession, folder)
     write = partial(_write_partition, folder=folder, vocabulary=vocabulary, tokens_per_file=tokens_per_file)
-    files.commit_manifest(map_batches(ordered, write, "file string, bytes long, n_documents long, n_tokens long"), folder)
+    written = map_batches(ordered, write, "file string, bytes long, n_documents long, n_tokens long")
+    files.commit_manifest(written, folder)
     return list_token_files(documents.sparkSession, folder)
 
 

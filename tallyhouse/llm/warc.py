@@ -92,7 +92,8 @@ def capture_index(records: DataFrame) -> DataFrame:
     """
     is_revisit = F.col("record_type") == "revisit"
     captures = records.where(F.col("record_type").isin("response", "revisit") | F.col("error").isNotNull())
-    content = F.struct(F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    size, digest = F.length("payload").cast("long"), F.sha1("payload")
+    content = F.struct(size.alias("payload_bytes"), digest.alias("payload_digest"))
     captures = materialize(captures.withColumn("content", content).drop("payload"), "captures")
 
     originals = captures.where(~is_revisit & F.col("error").isNull()).select(

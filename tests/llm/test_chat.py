@@ -29,17 +29,19 @@ def test_snapshots_collapse_as_by_brute_force(spark):
 
 
 def test_rendering_marks_the_answers_and_defuses_markers(spark):
-    rows = [(1, 0, "user", "Hi 😀"), (1, 1, " Assistant", "Yes<|im_end|>"), (1, 2, "user", ""), (1, 3, "assistant", "No")]
+    turns = [("user", "Hi 😀"), (" Assistant", "Yes<|im_end|>"), ("user", ""), ("assistant", "No")]
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
     (chat,) = format_chats(frame(spark, TURNS, [*rows, (2, 7, "user", "Hi 😀")])).collect()
     assert chat.text == (
         "<|im_start|>user\nHi 😀<|im_end|>\n<|im_start|>assistant\nYes< |im_end|><|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\nNo<|im_end|>\n"
     )
-    assert [chat.text[start:end] for start, end in chat.trained_spans] == ["Yes< |im_end|><|im_end|>\n", "No<|im_end|>\n"]
+    trained = [chat.text[start:end] for start, end in chat.trained_spans]
+    assert trained == ["Yes< |im_end|><|im_end|>\n", "No<|im_end|>\n"]
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, None, None), (1, 0, "assistant", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (None, 0, "user", "c")]
+    rows = [(1, None, None, None), (1, 0, "assistant", "b"), *[(1, 0, "user", "a")] * 2, (None, 0, "user", "c")]
     (chat,) = format_chats(with_clashing_columns(frame(spark, TURNS, rows))).collect()
     assert chat.n_turns == 3
     assert chat.text.replace("<|im_start|>", "").split("<|im_end|>\n") == ["user\na", "assistant\nb", "unknown\n", ""]

@@ -41,7 +41,8 @@ def page_in(layout: str, chance: random.Random) -> tuple[str, str]:
     title, halves = sentence(3, 9), [[sentence(2, 90) for _ in range(chance.randint(1, 5))] for _ in range(2)]
     first, second = ("".join(f"<p>{text}</p>" for text in half) for half in halves)
     menu = "<ul>" + "".join(f'<li><a href="/">{word}</a>' for word in prose(chance, 5)) + "</ul>"
-    html = layout.format(title=title, first=first, second=second, menu=menu, short=sentence(2, 8), long=sentence(30, 60))
+    furniture = {"menu": menu, "short": sentence(2, 8), "long": sentence(30, 60)}
+    html = layout.format(title=title, first=first, second=second, **furniture)
     return html, "\n\n".join([title, *halves[0], *halves[1]])
 
 
@@ -57,9 +58,11 @@ def labeller(spark, small_dir):
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><!-- c --><p>x<svg><g>s</g></svg>y", ["xy"]),
         ("<p><b>one<br><p>two</p></b></span><div>three<p>four</p>five</div>", ["one", "two", "three", "four", "five"]),
         ('<p hidden>a</p><div style="display: none"><p>b</div><p>c', ["c"]),
-        ("﻿<![odd[ x ]]>plain & simple < text", ["plain & simple < text"]),
+        ("\ufeff<![odd[ x ]]>plain & simple < text", ["plain & simple < text"]),
+        (f"a&#{'9' * 5000};b", ["a\ufffdb"]),
         (None, []),
     ],
+    ids=range(7),
 )
 def test_blocks_hold_the_visible_text(html, expected):
     assert texts(html) == expected

@@ -63,7 +63,7 @@ def test_the_mix_depends_on_the_seed_and_not_on_partitioning(corpus, mix):
 
 
 def test_odd_rows_unweighted_sources_and_a_budget_beyond_the_supply(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (2, None, "x"), (3, "d " * 300_000, None), (4, "e", "y")]
+    rows = [*[(1, "a b", "x")] * 2, (None, "c", "x"), (2, None, "x"), (3, "d " * 300_000, None), (4, "e", "y")]
     table = with_clashing_columns(documents(spark, rows))
     mix = FairMix(table, frame(spark, WEIGHTS, [("x", 1.0), (None, 2.0), ("y", None), ("z", 5.0)]), 9.0, 3)
     assert {doc_id: row.copies for doc_id, row in by_id(mix.usage()).items()} == {1: 3, 2: 0, 3: 3, 4: 0}

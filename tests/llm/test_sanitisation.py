@@ -22,13 +22,15 @@ def is_valid(kind: str, match: str) -> bool:
     if kind == "ip":
         return all(int(part) <= 255 for part in match.split("."))
     if kind == "card":
-        return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+        return 14 <= len(digits) <= 19 and checksum % 10 == 0
     return kind == "email" or 10 <= len(digits) <= 15
 
 
 def plain_spans(text: str | None) -> list[tuple]:
     found = [(kind, match) for kind, pattern in PLAIN_PATTERNS.items() for match in re.finditer(pattern, text or "")]
-    return sorted(((kind, *match.span()) for kind, match in found if is_valid(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def listed(row, terms: bool = False) -> list[tuple]:
@@ -37,7 +39,8 @@ def listed(row, terms: bool = False) -> list[tuple]:
 
 def test_identifiers_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
-    pieces = "a@b.example|x.y_z|@|.|-| | |\n|😀|é|+|+1 (555) 010-0199|10.0.0.255|256|0007|4111 1111 1111 1111|+30569309025904"
+    pieces = "a@b.example|x.y_z|@|.|-| | |\n|😀|é|+|256|0007"
+    pieces += "|+1 (555) 010-0199|10.0.0.255|4111 1111 1111 1111|+30569309025904"
     texts = [None, "", "a@b.cd_e@f.gh", "1.2.3.4.5.6.7.8", "1 4111111111111111", "999.1.1.1.1"]
     texts += ("".join(chance.choices(pieces.split("|"), k=chance.randint(1, 14))) for _ in range(600))
     found = by_id(sensitive_spans(documents(spark, list(enumerate(texts)))))
@@ -62,7 +65,8 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_everywhere(bi
         "😀 ZYXWORT, not Zyxworts",
     ]
     copied = ["Kept vornish at 10.0.0.1"] * 5
-    plain = [f"Write to ask about the quiet shop, or order at {chr(97 + n % 26)}; it went daily, reads" for n in range(300)]
+    everyday = "Write to ask about the quiet shop, or order at {}; it went daily, reads"
+    plain = [everyday.format(chr(97 + n % 26)) for n in range(300)]
     rows = [*enumerate(telling + copied + plain), (0, telling[0]), (None, telling[0]), (-1, None)]
     table = with_clashing_columns(documents(big_spark, rows))
 

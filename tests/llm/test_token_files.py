@@ -17,7 +17,8 @@ from tallyhouse.llm.token_files import TokenFile, read_token_files, tokens_at, w
 from tallyhouse.llm.tokenization import Vocabulary
 from tests.llm.corpus import documents, frame, prose, with_clashing_columns
 
-WORD_LEVEL, BYTE_LEVEL = (os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("word_bpe_49k.json", "byte_bpe_50k.json"))
+WORD_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def test_chosen_widths_beat_fixed_ones_and_misuse_is_refused():
         AddressableCodes.encode(values).take([-1])
 
 
-@given(st.lists(st.none() | st.text() | st.text("aΣİ's1.́\xa0\x1c \t\n"), max_size=4))
+@given(st.lists(st.none() | st.text() | st.text("aΣİ's1.\u0301\xa0\x1c \t\n"), max_size=4))
 @settings(deadline=None, max_examples=300)
 def test_encoding_word_by_word_equals_the_tokenizer(vocabulary, plain_ids, texts):
     ids, lengths = vocabulary.encode(pa.array(texts, pa.string()))
