@@ -18,7 +18,7 @@ from tallyhouse.llm import plans
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.session import open_session
-from tallyhouse.sources.scratch import scratch_path
+from tallyhouse.sources.scratch import releasing_scratch, scratch_path
 from tallyhouse.sources.stored import StoredTable
 
 
@@ -73,9 +73,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
-if __name__ == "__main__":
+def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="folder for each stage's result and the token files")
-    arguments = parser.parse_args()
-    print(f"{run(open_session('corpus-pipeline'), arguments.input, arguments.output).count()} documents tokenized")
+    arguments, spark = parser.parse_args(), open_session("corpus pipeline")
+    with releasing_scratch(spark):
+        print(f"{run(spark, arguments.input, arguments.output).count()} documents tokenized")
+
+
+if __name__ == "__main__":
+    main()
