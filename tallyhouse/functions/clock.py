@@ -23,12 +23,6 @@ def micros(time: str = "transaction_date") -> str:
     return f"({time} - {_EPOCH}) div INTERVAL 1 MICROSECOND"
 
 
-@SqlRule
-def instant(time: str) -> str:
-    """A wall-clock time read as UTC, for watermarks, which accept no zoneless times."""
-    return f"timestamp_micros({micros.sql(time)})"
-
-
 @SqlRule
 def day_of(time: str = "transaction_date") -> str:
     """The calendar date."""

@@ -1,4 +1,4 @@
-"""The recurring close: all pending changes go into the stored bank, and its dashboard reports are brought up to date."""
+"""The recurring close: pending changes go into the stored bank, and its dashboard reports are brought up to date."""
 
 from __future__ import annotations
 
@@ -60,7 +60,8 @@ def _update_ledger(warehouse: Warehouse, pending: DataFolder) -> None:
     ledger = KeyedTable.over(warehouse.stored(TRANSACTIONS.name), TRANSACTIONS.key)
     final = upkeep.record_corrections(ledger, pending.corrections)
     feed = pending.feed.select(*TRANSACTIONS.columns)
-    booked, corrected = (table.read_around(feed.select(ledger.key)) for table in (ledger, upkeep.corrections_of(ledger)))
+    ids = feed.select(ledger.key)
+    booked, corrected = ledger.read_around(ids), upkeep.corrections_of(ledger).read_around(ids)
     arrivals = changes.unseen(feed, booked.select(ledger.key).union(corrected.select(ledger.key)))
     ledger.rewrite(final.select(ledger.key), lambda rows: changes.corrected_ledger(rows, final).drop("row_state"))
     ledger.append(ledger.arranged(arrivals))

@@ -133,7 +133,9 @@ def write_reports(warehouse: Warehouse, reports: Iterable[Report], tag: str = ""
 def control_totals(warehouse: Warehouse, outputs: Sequence[Output]) -> DataFrame:
     """The row count and control total of each output, read back from the warehouse by name."""
     totals = [
-        warehouse.read(output.name).select(F.lit(output.name).alias("report_name"), *control_figures(output.control_column))
+        warehouse.read(output.name).select(
+            F.lit(output.name).alias("report_name"), *control_figures(output.control_column)
+        )
         for output in outputs
     ]
     return functools.reduce(DataFrame.unionByName, totals)
@@ -141,7 +143,9 @@ def control_totals(warehouse: Warehouse, outputs: Sequence[Output]) -> DataFrame
 
 def totals_by_kind(warehouse: Warehouse, **kinds: Sequence[Output]) -> DataFrame:
     """`control_totals` of several kinds of output, each row led by its `kind`."""
-    totals = [control_totals(warehouse, outputs).select(F.lit(kind).alias("kind"), "*") for kind, outputs in kinds.items()]
+    totals = [
+        control_totals(warehouse, outputs).select(F.lit(kind).alias("kind"), "*") for kind, outputs in kinds.items()
+    ]
     return functools.reduce(DataFrame.unionByName, totals)
 
 

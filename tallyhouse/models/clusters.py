@@ -59,10 +59,12 @@ def customer_clusters(profiles: DataFrame, mean_profiles: StoredTable, clusters:
         tallies = sorted(tallies.collect(), key=lambda tally: (-tally.size, tally.cluster_no))
         largest_first = [tally.cluster_no for tally in tallies]
         distance, outsider = max((tally.farthest for tally in tallies), default=(0, None))
-        if len(tallies) < clusters and distance > _ROUNDING:
+        leaving = sum(tally.leaving for tally in tallies)
+        lacks_a_cluster = len(tallies) < clusters and distance > _ROUNDING
+        if lacks_a_cluster and not leaving:
             vacant = min(set(range(clusters)).difference(largest_first))
-            moved = F.when(F.col("customer_id") == outsider, vacant).otherwise(F.col("nearest"))
-        elif sum(tally.leaving for tally in tallies) > SETTLED_SHARE * sum(tally.size for tally in tallies):
+            moved = F.when(F.col("customer_id") == outsider, vacant).otherwise(F.col("cluster_no"))
+        elif lacks_a_cluster or leaving > SETTLED_SHARE * sum(tally.size for tally in tallies):
             moved = F.col("nearest")
         else:
             by_size = F.array_position(F.lit(largest_first).cast("array<int>"), F.col("cluster_no")).cast("int") - 1
@@ -72,7 +74,8 @@ def customer_clusters(profiles: DataFrame, mean_profiles: StoredTable, clusters:
 
 
 def _means(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    sums = profiles.join(members, "customer_id").groupBy("cluster_no", "merchant_category").agg(F.sum("share").alias("sum"))
+    placed = profiles.join(members, "customer_id")
+    sums = placed.groupBy("cluster_no", "merchant_category").agg(F.sum("share").alias("sum"))
     one_per_cluster = members.groupBy("cluster_no").agg(F.expr("count(*) AS customer_count"))
     return sums.join(F.broadcast(one_per_cluster), "cluster_no").selectExpr(
         "cluster_no", "customer_count", "merchant_category", "sum / customer_count AS mean_share"

@@ -120,7 +120,8 @@ class Features:
         for name in self.categorical:
             joined = rows.withColumn("value", F.expr(_value_of(name))).join(effects, ["value", *more_keys], "left")
             rows = joined.withColumn(f"x_{name}", F.expr("coalesce(effect, 0)")).drop("value", "effect")
-        return rows.selectExpr("*", *(f"coalesce(double({value}), 0) AS x_{name}" for name, value in self.numeric.items()))
+        numbers = (f"coalesce(double({value}), 0) AS x_{name}" for name, value in self.numeric.items())
+        return rows.selectExpr("*", *numbers)
 
 
 def _value_of(column: str) -> str:

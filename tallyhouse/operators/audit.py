@@ -113,12 +113,12 @@ def _broken_rules(table: Table, rows: DataFrame, parents: DataFrame | None) -> D
         breaches.append((parent_key, "orphan", "is_orphan"))
 
     def reported(suspects: DataFrame, *checks: tuple[str, str, str]) -> DataFrame:
-        found = ", ".join(
-            f"if({condition}, struct('{column}' AS column_name, '{rule}' AS rule, string({column}) AS found_value), NULL)"
-            for column, rule, condition in checks
+        finding = "if({2}, struct('{0}' AS column_name, '{1}' AS rule, string({0}) AS found_value), NULL)"
+        findings = f"inline(array({', '.join(finding.format(*check) for check in checks)}))"
+        return (
+            suspects.where(" OR ".join(condition for *_, condition in checks))
+            .selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS record_id", findings)
+            .where("rule IS NOT NULL")
         )
-        offending = suspects.where(" OR ".join(condition for *_, condition in checks))
-        located = offending.selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS record_id", f"inline(array({found}))")
-        return located.where("rule IS NOT NULL")
 
     return reported(rows, *breaches).union(reported(repeated, (table.key, "duplicate_key", "true")))

@@ -136,7 +136,8 @@ def _repeat_rule(accounts: pa.StructArray, sigmas: float) -> pa.StructArray:
             for power, moment in enumerate((count, total, squares)):
                 np.subtract.at(moment, owner, copies[gone].astype(object) * cents[gone].astype(object) ** power)
         first[active], stop[active] = new_first, new_stop
-        has_extremes = np.where(is_complete[active], new_first < new_stop, (new_first < gap[active]) & (gap[active] < new_stop))
+        has_both_ends = (new_first < gap[active]) & (gap[active] < new_stop)
+        has_extremes = np.where(is_complete[active], new_first < new_stop, has_both_ends)
         active = active[has_lost & has_extremes]
 
     owner, *columns = (np.concatenate(column) for column in zip(*rounds))

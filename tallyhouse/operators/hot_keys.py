@@ -89,9 +89,11 @@ class _Cuts:
     _remembered: dict[tuple, list[Row]] = {}
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], position: str = "0L"):
-        self._plain_key = keys[0] if len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType) else None
+        is_plain = len(keys) == 1 and isinstance(rows.schema[keys[0]].dataType, IntegralType)
+        self._plain_key = keys[0] if is_plain else None
         self.group = f"coalesce({keys[0]}, {_NULL_GROUP}L)" if self._plain_key else f"xxhash64({', '.join(keys)})"
-        cuts = [] if fits_broadcast(rows) else self._drawn(rows.selectExpr(f"{self.group} AS grp", f"{position} AS pos"))
+        placed = rows.selectExpr(f"{self.group} AS grp", f"{position} AS pos")
+        cuts = [] if fits_broadcast(rows) else self._drawn(placed)
         self.points = sorted({(cut.grp, cut.pos) for cut in cuts})
         self._cuts_per_group = Counter(cut.grp for cut in cuts)
 

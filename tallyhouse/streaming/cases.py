@@ -33,7 +33,8 @@ class BurstEpisodes(PaceJob):
         self.runs.create_if_absent(lambda: chained_runs(slot_runs(no_rows(self.spark, self.feed.schema))))
         self.warehouse.publish(self.runs)
         long_enough = f"SELECT *, {_IS_OUTDATED} AS is_outdated FROM {{runs}} WHERE debit_count >= {MIN_BURST_DEBITS}"
-        self.warehouse.define_view("episodes", f"SELECT * EXCEPT (is_outdated) FROM ({long_enough}) WHERE NOT is_outdated")
+        standing = f"SELECT * EXCEPT (is_outdated) FROM ({long_enough}) WHERE NOT is_outdated"
+        self.warehouse.define_view("episodes", standing)
 
     def apply_timely(self, debits: DataFrame, tag: str) -> None:
         first, last = debits.agg(F.min(clock.micros()), F.max(clock.micros())).first()

@@ -75,7 +75,8 @@ def test_predecessors_and_totals_equal_brute_force(big_spark, seed, count):
         group = [row for row in rows if row[1] == key]
         before = [row[2] for row in group if None not in (position, row[2]) and (row[2], row[0]) < (position, number)]
         summed = [row[3] for row in group if row[3] is not None]
-        expected.append((number, key, position, value, max(before, default=None), sum(summed) if summed else None, None))
+        total = sum(summed) if summed else None
+        expected.append((number, key, position, value, max(before, default=None), total, None))
     arguments = table(big_spark, SCHEMA, rows), "key", "position", "id"
     assert_same_rows(hot_keys.with_predecessor(*arguments, total="value", nothing="bigint(NULL)").collect(), expected)
     assert_same_rows(hot_keys.with_predecessor(*arguments).collect(), [row[:5] for row in expected])

@@ -156,7 +156,8 @@ def test_a_refresh_that_stops_before_updating_the_flags_keeps_its_changes(bank,
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
         broken.setattr(KeyedTable, "rewrite", stop)
         upkeep.refresh_fraud_flags(stored, bank.transactions, bank.feed)
-    assert_matches_sql(upkeep.refresh_fraud_flags(stored, bank.transactions, bank.feed), "refresh_fraud_flags", bank.path)
+    changes = upkeep.refresh_fraud_flags(stored, bank.transactions, bank.feed)
+    assert_matches_sql(changes, "refresh_fraud_flags", bank.path)
     assert_matches_sql(stored.companion("changes").read().drop("new_row"), "refresh_fraud_flags", bank.path)
 
 
@@ -174,6 +175,7 @@ def test_a_stopped_close_stays_readable_and_reruns_end_alike(bank, warehouse, mo
     with monkeypatch.context() as broken, pytest.raises(InterruptedError):
         broken.setattr(KeyedTable, "append", stop)
         closing.update_bank(warehouse, bank)
-    assert not Warehouse(bank.spark, warehouse.location, f"{warehouse.namespace}_reader").attach().transactions.isEmpty()
+    reopened = Warehouse(bank.spark, warehouse.location, f"{warehouse.namespace}_reader").attach()
+    assert not reopened.transactions.isEmpty()
     for _ in range(2):
         assert_matches_sql(closing.update_bank(warehouse, bank), "bank_update_run", bank.path)

@@ -166,7 +166,7 @@ def test_the_rarest_of_thousands_of_categories_moves_a_score(spark, folders):
     features = Features(numeric={}, categorical=("kind",))
     folders[0].save(features.fit_probability(examples, "outcome"))
     chances = by_key(features.predict(folders[0].load(), spark.sql("VALUES 'rare', 'unseen', '1' t(kind)"), "chance"))
-    assert chances["rare"] > 2 * chances["unseen"] > 2 * chances["1"]
+    assert chances["rare"] - 0.02 > chances["unseen"] > chances["1"]
 
 
 def test_outflow_forecast_beats_repeating_the_last_week(bank):

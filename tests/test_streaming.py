@@ -106,7 +106,7 @@ def test_batches_in_any_order_find_their_neighbours(big_spark, awkward_dir, inbo
         (alerts.RapidFireAlerts, (), "alerts"),
     ],
 )
-def test_after_each_batch_the_result_can_be_read_by_name_without_the_job(spark, inbox, home, job_class, tables, relation):
+def test_each_batch_can_be_read_by_name_without_the_job(spark, inbox, home, job_class, tables, relation):
     bank = {
         "transactions": ledger(spark, (1, "09:00", -50)),
         "accounts": table(spark, schemas.ACCOUNTS.schema, [(1, 1, "credit", 100)]),

@@ -302,12 +302,12 @@ def test_fraud_rule_backtest(run):
 
 def test_fraud_rate_by_segment(run):
     assert_rows(
-        run(fraud.fraud_rate_by_segment).withColumnRenamed("flagged_customers", "customers"),
+        run(fraud.fraud_rate_by_segment).withColumnRenamed("flagged_customers", "owners"),
         """
-        region  | income_tier   | txn_count | outlier_count | odd_hour_count | rapid_fire_count | customers | flagged_pct
-        null    | High Income   | 1         | 0             | 0              | 0                | 0         | 0.00
-        ' hill' | High Income   | 4         | 1             | 2              | 1                | 1         | 100.00
-        Hill    | Middle Income | 4         | 0             | 0              | 0                | 0         | 0.00
+        region  | income_tier   | txn_count | outlier_count | odd_hour_count | rapid_fire_count | owners | flagged_pct
+        null    | High Income   | 1         | 0             | 0              | 0                | 0      | 0.00
+        ' hill' | High Income   | 4         | 1             | 2              | 1                | 1      | 100.00
+        Hill    | Middle Income | 4         | 0             | 0              | 0                | 0      | 0.00
         """,
     )
 
