@@ -62,7 +62,6 @@ class AddressableCodes:
     @classmethod
     def encode(cls, values: np.ndarray, widths: Sequence[int] | None = None) -> AddressableCodes:
         """Encode with the given chunk widths, or with those that take the least room for these values."""
-        values = values.astype(np.uint32, copy=False)
         *inner, last = widths or best_widths(values)
         levels = []
         for width in inner:
@@ -70,8 +69,8 @@ class AddressableCodes:
             bitmap = np.zeros(_words(len(values)), WORD)
             bitmap.view(np.uint8)[: (len(values) + 7) // 8] = np.packbits(goes_on, bitorder="little")
             ranks = np.cumulative_sum(np.bitwise_count(bitmap), dtype=WORD, include_initial=True)[:-1:WORDS_PER_RANK]
-            levels.append(Level(width, len(values), _pack(values & ((1 << width) - 1), width), bitmap, ranks))
-            values = np.compress(goes_on, values) >> width
+            levels.append(Level(width, len(values), _pack(values, width), bitmap, ranks))
+            values = values[goes_on] >> width
         if int(values.max(initial=0)) >> last:
             raise ValueError("The chunk widths do not cover the largest value")
         return cls([*levels, Level(last, len(values), _pack(values, last), np.zeros(0, WORD), np.zeros(0, WORD))])
@@ -143,17 +142,17 @@ def _words(bits: int) -> int:
     return -(-bits // 64)
 
 
-def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
-    """Lay chunks end to end, lowest bit first. Every 64 of them fill `width` words, and the last 64 are padded."""
-    lanes = np.pad(chunks, (0, -len(chunks) % 64)).reshape(-1, 64)
-    words = np.zeros((len(lanes), width), WORD)
-    for rows in _cache_sized(len(lanes)):
+def _pack(values: np.ndarray, width: int) -> np.ndarray:
+    """Lay the lowest `width` bits of the values end to end. Every 64 fill `width` words; the last 64 are padded."""
+    words = np.zeros((_words(len(values)), width), WORD)
+    for rows in _cache_sized(len(words)):
+        chunks = values[64 * rows.start : 64 * rows.stop].astype(WORD) & ((1 << width) - 1)
+        lanes = np.pad(chunks, (0, -len(chunks) % 64)).reshape(-1, 64)
         for lane in range(64):
             word, shift = divmod(lane * width, 64)
-            wide = lanes[rows, lane].astype(WORD)
-            words[rows, word] |= wide << shift
+            words[rows, word] |= lanes[:, lane] << shift
             if shift + width > 64:
-                words[rows, word + 1] |= wide >> (64 - shift)
+                words[rows, word + 1] |= lanes[:, lane] >> (64 - shift)
     return words.ravel()
 
 

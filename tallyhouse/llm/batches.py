@@ -34,6 +34,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
         for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
             if stop > start:
                 yield batch.slice(start, stop - start)
+                # Arrow's allocator would keep what the slice's work has freed, in a worker that outlives the task.
+                pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import files
 from tallyhouse.llm.addressable_codes import WORD, AddressableCodes
-from tallyhouse.llm.batches import Batches, map_batches, offsets_of, slices
+from tallyhouse.llm.batches import SLICE_BYTES, Batches, map_batches, offsets_of, slices
 from tallyhouse.llm.frames import with_running
 from tallyhouse.llm.tokenization import Vocabulary
 from tallyhouse.sources.filesystem import qualified
 from tallyhouse.sources.scratch import lookup
 
 MAGIC = b"TOKDAC01"
-TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 class TokenFile:
@@ -109,7 +108,7 @@ def _write_partition(batches: Batches, folder: str, vocabulary: Vocabulary, toke
 
 def _file_loads(batches: Batches, vocabulary: Vocabulary, tokens_per_file: int) -> Iterator[list[np.ndarray]]:
     held, held_tokens = [], 0
-    for batch in slices(batches, "text", min(TEXT_BYTES_AT_ONCE, tokens_per_file)):
+    for batch in slices(batches, "text", min(SLICE_BYTES, tokens_per_file)):
         ids, lengths = vocabulary.encode(batch["text"])
         held.append((batch["doc_id"].to_numpy().copy(), ids, lengths))
         held_tokens += len(ids)

@@ -14,8 +14,7 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm.batches import Words
 
-MAX_REMEMBERED_BYTES = 48 << 20
-_IDS = pa.large_list(pa.uint32())
+MAX_REMEMBERED_BYTES = 32 << 20
 _SPACING_PROBE = " It's 12 o'clock,\tCafé  au\n\nlait - isn't it? "
 
 
@@ -35,14 +34,14 @@ class Vocabulary:
         """
         vocabulary = cls(zlib.compress(Path(path).read_bytes()), end_id, by_word)
         if by_word:
-            encoder, probe = _Encoder(vocabulary.definition), pa.array([_SPACING_PROBE])
+            encoder, probe = _Encoder(vocabulary.definition, end_id), pa.array([_SPACING_PROBE])
             if encoder.word_by_word(probe) != encoder.whole(probe):
                 raise ValueError(f"White space matters to the tokenizer in {path}, so it cannot encode word by word")
         return vocabulary
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has, the end id included. A null text is empty."""
-        encoder, texts = _encoder_of_this_process(self.definition), texts.fill_null("")
+        encoder, texts = _encoder_of_this_process(self.definition, self.end_id), texts.fill_null("")
         lists = encoder.word_by_word(texts) if self.by_word else encoder.whole(texts)
         offsets = lists.offsets.to_numpy()
         return np.insert(lists.values.to_numpy(), offsets[1:], self.end_id), np.diff(offsets) + 1
@@ -51,16 +50,19 @@ class Vocabulary:
 class _Encoder:
     """A tokenizer that remembers the ids of the first words it meets, among which are all the frequent ones."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, end_id: int):
         self._tokenizer = Tokenizer.from_buffer(zlib.decompress(definition))
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
+        largest_id = max(end_id, *self._tokenizer.get_vocab().values())
+        self._ids_type = pa.large_list(pa.uint16() if largest_id < 2**16 else pa.uint32())
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], self._ids_type)
 
     def whole(self, texts: pa.Array) -> pa.Array:
         """One text at a time: Spark has given this task one core, and a batch would start a thread on each."""
         encode = functools.partial(self._tokenizer.encode, add_special_tokens=False)
-        return pa.array((encode(text).ids for text in texts.to_numpy(zero_copy_only=False)), _IDS, size=len(texts))
+        encoded = (encode(text).ids for text in texts.to_numpy(zero_copy_only=False))
+        return pa.array(encoded, self._ids_type, size=len(texts))
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
@@ -68,19 +70,20 @@ class _Encoder:
         return pa.LargeListArray.from_arrays(by_word.offsets.take(words.offsets), by_word.values)
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        wanted_at = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
+        wanted_at = pc.index_in(self._known_words, distinct)
+        known_ids = self._known_ids.filter(wanted_at.is_valid())
         places = np.full(len(distinct), -1)
-        places[wanted_at[known]] = known
+        places[wanted_at.drop_null().to_numpy()] = np.arange(len(known_ids))
 
         new_words = distinct.filter(places < 0)
-        places[places < 0] = np.arange(len(new_words)) + len(self._known_words)
-        ids = pa.concat_arrays([self._known_ids, self.whole(new_words)])
-        if self._known_words.nbytes + new_words.nbytes + ids.nbytes <= MAX_REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return ids.take(places)
+        new_ids = self.whole(new_words)
+        places[places < 0] = np.arange(len(new_words)) + len(known_ids)
+        if self._known_words.nbytes + self._known_ids.nbytes < MAX_REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return pa.concat_arrays([known_ids, new_ids]).take(places)
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder_of_this_process(definition: bytes) -> _Encoder:
-    return _Encoder(definition)
+def _encoder_of_this_process(definition: bytes, end_id: int) -> _Encoder:
+    return _Encoder(definition, end_id)
