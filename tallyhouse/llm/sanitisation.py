@@ -31,13 +31,14 @@ class DisclosurePolicy:
 
     A term co-occurs with an entity if it stands within `context_words` of it in a document. It is hidden, in all
     documents, from a disclosure of `max_disclosure` on, provided that it co-occurs in `min_contexts` different
-    surroundings: one sentence is a coincidence, however often it is copied. It is generalised to its first
-    `stem_letters` if that stem holds too little information to reach the limit, and otherwise removed.
+    surroundings. At 1, a word found nowhere else but beside one identifier is hidden, as a surname would have to be;
+    more asks for evidence that copies of one sentence cannot give. A term is generalised to its first `stem_letters`
+    if that stem holds too little information to reach the limit, and otherwise removed.
     """
 
     max_disclosure: float = 0.95
     context_words: int = 10
-    min_contexts: int = 2
+    min_contexts: int = 1
     stem_letters: int = 2
 
 

@@ -6,7 +6,7 @@ import math
 import random
 import re
 
-from tallyhouse.llm.sanitisation import revealing_terms, sanitise, sensitive_spans
+from tallyhouse.llm.sanitisation import DisclosurePolicy, revealing_terms, sanitise, sensitive_spans
 from tests.llm.corpus import by_id, documents, with_clashing_columns
 
 PLAIN_PATTERNS = {
@@ -70,12 +70,14 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_everywhere(bi
     rows = [*enumerate(telling + copied + plain), (0, telling[0]), (None, telling[0]), (-1, None)]
     table = with_clashing_columns(documents(big_spark, rows))
 
-    terms = by_id(revealing_terms(table), "term")
+    assert "vornish" in by_id(revealing_terms(table), "term")
+    policy = DisclosurePolicy(min_contexts=2)
+    terms = by_id(revealing_terms(table, policy), "term")
     assert {term: row.replacement for term, row in terms.items()} == {"zyxwort": "[REMOVED]", "quillmaker": "qu*"}
     share = 20 / 327
     assert math.isclose(terms["zyxwort"].disclosure, math.log(20 / 21 / share) / -math.log(share))
 
-    cleaned = sanitise(table)
+    cleaned = sanitise(table, policy)
     assert cleaned.dtypes == table.dtypes
     texts = dict(cleaned.select("doc_id", "text").collect())
     assert texts[0] == "Write to [REMOVED] at [EMAIL] about the qu* shop"
