@@ -31,6 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return names.join(materialize(smallest, "components"), "name").select("node", "component")
 
 
+def with_more_edges(components: DataFrame, edges: DataFrame) -> DataFrame:
+    """The `connected_components` after adding edges whose ends are components, or nodes that had no edge before."""
+    merged = materialize(connected_components(edges), "merged-components")
+    moved = _renamed(components, "component", merged.toDF("node", "name"))
+    return moved.unionByName(merged.join(components, "node", "left_anti")).select("node", "component")
+
+
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return ordered.where(F.col("a") < F.col("b")).distinct()

@@ -5,7 +5,7 @@
 2. Sets that share a signature are candidates. All signatures with the same smallest holder, the pivot, form one
    group, so that a set travels once per group and not once per signature or per pair.
 3. Groups are verified in tiles of bounded size. A group too large for one tile is first linked along a chain of
-   tiles. Only its members outside the largest component found that way are then held against all the others.
+   tiles. After that, only pairs from different components are left, and a bound on their overlap rules out most.
 """
 
 from __future__ import annotations
@@ -16,19 +16,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm import tiling
 from tallyhouse.llm.batches import Batches, map_batches, slices
-from tallyhouse.llm.components import connected_components
+from tallyhouse.llm.components import connected_components, with_more_edges
 from tallyhouse.llm.frames import one_row_per_id, without_ids
 from tallyhouse.llm.partenum import PartEnum
 from tallyhouse.llm.shingles import OverlapMatrix, ShingleSets
 from tallyhouse.sources.scratch import lookup, materialize
 
-# A longer set counts as several when blocks are filled.
-SHINGLES_PER_SET = 500
-
 
 class JaccardJoin:
     """The documents (`doc_id`, `text`) whose sets of shingles have a Jaccard similarity of `threshold` or more.
@@ -47,7 +45,8 @@ class JaccardJoin:
         sets = materialize(_shingle_sets(without_ids(texts, self._loners), shingle_words), "shingle-sets")
         self._copies = materialize(_with_representatives(sets), "copies")
         self._sets = without_ids(sets, self._copies.where(F.col("doc_id") != F.col("representative_id")))
-        self._members = self._with_blocks(_candidate_groups(self._sets, self._scheme))
+        pivots = materialize(_pivots(self._sets, self._scheme), "pivots")
+        self._members = tiling.with_blocks(tiling.merged_groups(pivots), block_sets)
 
     def membership(self) -> DataFrame:
         """`doc_id`, `n_shingles` and `representative_id`: the smallest id with the same non-empty set."""
@@ -55,21 +54,16 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every similar pair of representatives, `a` < `b`. Prefer `components` where near copies abound."""
-        tiles = _in_tiles(self._members, F.sequence(F.lit(0), F.col("blocks") - 1))
-        return self._verified(tiles, _all_links).distinct()
+        return self._verified(tiling.all_tiles(self._members), _all_links).distinct()
 
     def components(self) -> DataFrame:
         """The `membership` of every document, and its `component_id`: the smallest id that links lead to."""
-        block, last_block = F.col("block"), F.col("blocks") - 1
-        neighbours = F.array_distinct(F.array(F.greatest(block - 1, F.lit(0)), F.least(block + 1, last_block)))
-        edges = materialize(self._verified(_in_tiles(self._members, neighbours), _spanning_links), "links")
-        found = connected_components(edges)
-        # With up to two blocks, the chain has brought every pair together.
-        unsettled = self._members.where(F.col("blocks") > 2)
+        found = connected_components(self._verified(tiling.chain_tiles(self._members), _spanning_links))
+        unsettled = self._members.where(F.col("blocks") > 2).drop("block", "blocks")
         if not unsettled.isEmpty():
             found = materialize(found, "chained-components")
-            missed = self._verified(self._stray_tiles(unsettled, found), _spanning_links)
-            found = connected_components(found.toDF("a", "b").unionByName(missed))
+            tiles = tiling.stray_tiles(self._with_slack(unsettled, found), self._block_sets)
+            found = with_more_edges(found, self._verified(tiles, _spanning_links))
 
         linked = self._copies.join(found.withColumnRenamed("node", "representative_id"), "representative_id", "left")
         everyone = linked.unionByName(self._loners, allowMissingColumns=True)
@@ -80,34 +74,21 @@ class JaccardJoin:
             F.coalesce("representative_id", "doc_id").alias("representative_id"),
         )
 
-    def _with_blocks(self, members: DataFrame) -> DataFrame:
-        """Split each group of two or more into `blocks`. At first, every set is a `component` of its own."""
-        members = materialize(members, "candidates")
-        groups = members.groupBy("pivot").agg(F.count("*").alias("sets"), self._blocks(F.lit(True)).alias("blocks"))
-        groups = lookup(groups.where(F.col("sets") > 1).drop("sets"), "candidate-groups")
-        placed = members.join(groups, "pivot")
-        return placed.withColumns({"block": _block_among("blocks"), "component": F.col("doc_id")})
-
-    def _stray_tiles(self, members: DataFrame, found: DataFrame) -> DataFrame:
-        """Tiles in which the strays of each group meet one another and its core, the largest component so far."""
-        members = members.select("pivot", "doc_id", "n_shingles").join(found.toDF("doc_id", "found"), "doc_id", "left")
-        members = materialize(members.withColumn("component", F.coalesce("found", "doc_id")), "large-groups")
-        is_stray = F.col("component") != F.col("core")
-        sizes = members.groupBy("pivot", "component").count()
-        cores = lookup(sizes.groupBy("pivot").agg(F.max_by("component", "count").alias("core")), "cores")
-        members = members.join(cores, "pivot")
-        layouts = members.groupBy("pivot").agg(
-            self._blocks(is_stray).alias("stray_blocks"), self._blocks(~is_stray).alias("core_blocks")
-        )
-        members = members.join(lookup(layouts.where(F.col("stray_blocks") > 0), "group-layouts"), "pivot")
-        stray_blocks = F.col("stray_blocks")
-        block = F.when(is_stray, _block_among("stray_blocks")).otherwise(stray_blocks + _block_among("core_blocks"))
-        partners = F.when(is_stray, stray_blocks + F.col("core_blocks")).otherwise(stray_blocks)
-        return _in_tiles(members.withColumn("block", block), F.sequence(F.lit(0), partners - 1))
-
-    def _blocks(self, counted: Column) -> Column:
-        load = F.sum(F.when(counted, F.greatest("n_shingles", F.lit(SHINGLES_PER_SET))).otherwise(0))
-        return F.ceil(load / (self._block_sets * SHINGLES_PER_SET))
+    def _with_slack(self, members: DataFrame, found: DataFrame) -> DataFrame:
+        """Members with their `component` so far, and the `slack` in their overlap with a set of another component.
+
+        That overlap is at most the number of their shingles that occur in more than one component. For two similar
+        sets, the mean of those numbers reaches the overlap that the threshold needs: their slacks sum to 0 or more.
+        """
+        placed = members.drop("component").join(found.toDF("doc_id", "component"), "doc_id", "left")
+        members = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")), "large-groups")
+        sets = members.select("doc_id", "component").distinct().join(self._sets.select("doc_id", "shingles"), "doc_id")
+        held = map_batches(sets, _one_row_per_shingle, "shingle long, doc_id long, component long")
+        spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+        common = held.join(lookup(spread.where("is_common"), "common-shingles"), "shingle").groupBy("doc_id").count()
+        part, whole = self._scheme.threshold.as_integer_ratio()
+        slack = F.col("count") * (part + whole) - 2 * part * F.col("n_shingles")
+        return materialize(members.join(common, "doc_id").withColumn("slack", slack).drop("count"), "slack")
 
     def _verified(self, members: DataFrame, verify: Callable[[pa.Table, OverlapMatrix], pa.Table]) -> DataFrame:
         threshold = self._scheme.threshold
@@ -167,8 +148,8 @@ def _with_representatives(sets: DataFrame) -> DataFrame:
     return joined.select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("representative_id"))
 
 
-def _candidate_groups(sets: DataFrame, scheme: PartEnum) -> DataFrame:
-    """`pivot`, `doc_id` and `n_shingles`, such that any two similar sets have a pivot in common."""
+def _pivots(sets: DataFrame, scheme: PartEnum) -> DataFrame:
+    """`doc_id`, `n_shingles` and `pivots`, such that any two similar sets have a pivot in common."""
 
     def sign(batches: Batches) -> Batches:
         for batch in slices(batches, "shingles"):
@@ -188,21 +169,16 @@ def _candidate_groups(sets: DataFrame, scheme: PartEnum) -> DataFrame:
     buckets = signed.groupBy("signature").agg(F.count("*").alias("sets"), F.min("doc_id").alias("pivot"))
     shared = signed.join(materialize(buckets.where(F.col("sets") > 1), "shared-signatures"), "signature")
     most_frequent_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("sets"), "signature")
-    needed = shared.withColumn("rank", F.row_number().over(most_frequent_first)).where(F.col("rank") > F.col("spare"))
-    return needed.select("pivot", "doc_id", "n_shingles").distinct()
-
-
-def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("pivot", "doc_id"), F.col(blocks))
-
-
-def _in_tiles(members: DataFrame, partner_blocks: Column) -> DataFrame:
-    """List the `tiles` in which each member's block meets the given blocks of its group."""
+    ranked = shared.repartition("doc_id").withColumn("rank", F.row_number().over(most_frequent_first))
+    needed = ranked.where(F.col("rank") > F.col("spare"))
+    return needed.groupBy("doc_id", "n_shingles").agg(F.collect_set("pivot").alias("pivots"))
 
-    def tile(partner: Column) -> Column:
-        return F.struct(F.least("block", partner).alias("low_block"), F.greatest("block", partner).alias("high_block"))
 
-    return members.select("pivot", "doc_id", "component", F.transform(partner_blocks, tile).alias("tiles"))
+def _one_row_per_shingle(batches: Batches) -> Batches:
+    for batch in slices(batches, "shingles"):
+        sets = ShingleSets.from_bytes(batch["shingles"])
+        owners = batch.select(["doc_id", "component"]).take(sets.owners())
+        yield owners.add_column(0, "shingle", pa.array(sets.hashes.view(np.int64)))
 
 
 def _all_links(tile: pa.Table, matrix: OverlapMatrix) -> pa.Table:

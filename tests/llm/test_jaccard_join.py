@@ -16,6 +16,7 @@ from tallyhouse.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from tallyhouse.llm.partenum import PartEnum
 from tallyhouse.llm.shingles import ShingleSets
 from tests.llm.corpus import by_id, documents, edited, prose, with_clashing_columns, words_of
+from tests.metering import task_meter
 
 
 def shingles(text: str | None, width: int) -> set[tuple]:
@@ -96,6 +97,20 @@ def test_links_and_components_equal_brute_force(big_spark, width, percent, block
     assert sorted(join.links().collect()) == sorted(link for link in links if representatives.issuperset(link))
 
 
+def test_work_on_a_template_that_most_texts_share_grows_in_proportion(big_spark):
+    def shuffled_rows(count: int) -> int:
+        chance = random.Random(1)
+        template = prose(chance, 80)
+        texts = [template + prose(chance, chance.randint(14, 18)) for _ in range(count)]
+        rows = list(enumerate(map(" ".join, texts + [words[:-1] for words in texts[::10]])))
+        with task_meter(big_spark) as measured:
+            found = JaccardJoin(documents(big_spark, rows), block_sets=2).components()
+            assert found.where("doc_id != component_id").count() == count // 10
+        return measured["shuffled"]
+
+    assert shuffled_rows(1600) < 4.4 * shuffled_rows(400)
+
+
 def test_dropping_keeps_the_smallest_id_all_columns_and_wordless_texts(spark):
     text = " ".join(prose(random.Random(5), 200_000))
     rows = [(4, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (7, None), (8, None), (9, "")]
