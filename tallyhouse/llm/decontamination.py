@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import array_sum, bind, terms, text_or_empty, window_hashes
+from tallyhouse.llm.expressions import array_sum, bind, indices, terms, text_or_empty, window_hashes
 from tallyhouse.llm.frames import one_row_per_id, with_running, without_ids
 from tallyhouse.llm.simhash import MAX_WINDOW, HammingIndex, with_fingerprints
 from tallyhouse.sources.scratch import materialize
@@ -25,6 +25,7 @@ from tallyhouse.sources.scratch import materialize
 # Weights are whole numbers, so that their sums do not depend on any order.
 WEIGHT_UNIT = 1_000_000
 SHORT_WORD_LETTERS = 3
+MAX_PASSAGE_WORDS = 120
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class LeakSearch:
     """What counts as a leak, and how it is looked for.
 
     A passage is a leak if it holds `threshold` of the weight of an item's shingles of `shingle_words`. Items under
-    `min_item_words` are everyday phrases and prove nothing. One pass broadcasts at most `max_index_rows`, plus
-    those of one item.
+    `min_item_words` are everyday phrases and prove nothing. Those over `MAX_PASSAGE_WORDS` are cut into equal
+    parts, any of which is a leak. One pass broadcasts at most `max_index_rows`, plus those of one such part.
     """
 
     shingle_words: int = 3
@@ -67,7 +68,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     items = materialize(_items(benchmark, search), "benchmark-items")
     passages = _with_passes(_with_weights(items.drop("item_id").dropDuplicates(["passage"]), search), search)
     passages = materialize(passages, "benchmark-passages")
-    texts = _with_features(documents, "doc_id")
+    texts = _with_features(_with_words(documents, "doc_id"))
 
     passes = passages.groupBy("pass").agg(F.collect_set("width")).collect()
     found = [
@@ -99,8 +100,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSe
     return without_ids(documents, find_leaks(documents, benchmark, search))
 
 
-def _with_features(rows: DataFrame, key: str) -> DataFrame:
-    """The `words` of each text, and the `hashes` with which all but the last vote on a fingerprint.
+def _with_words(rows: DataFrame, key: str) -> DataFrame:
+    return rows.select(key, terms(F.lower(text_or_empty())).alias("words"))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add the `hashes` with which all `words` but the last vote on a fingerprint.
 
     Short words are the frequent ones, and would make all fingerprints alike. They are hashed with the next word.
     """
@@ -111,15 +116,24 @@ def _with_features(rows: DataFrame, key: str) -> DataFrame:
 
         return F.slice(F.transform(words, feature), 1, F.greatest(F.size(words) - 1, F.lit(0)))
 
-    split = rows.select(key, terms(F.lower(text_or_empty())).alias("words"))
-    return split.withColumn("hashes", bind(F.col("words"), features))
+    return rows.withColumn("hashes", bind(F.col("words"), features))
 
 
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Items with their words and window `width`. Items of the same words are one `passage`."""
-    items = _with_features(benchmark, "item_id").withColumn("length", F.size("words"))
+    """Items, or their parts, with their words and window `width`. Those of the same words are one `passage`."""
+
+    def parts(words: Column) -> Column:
+        count = F.ceil(F.size(words) / MAX_PASSAGE_WORDS).cast("int")
+
+        def start(part: Column) -> Column:
+            return (part.cast("long") * F.size(words) / count).cast("int")
+
+        return F.transform(indices(count), lambda part: F.slice(words, start(part) + 1, start(part + 1) - start(part)))
+
+    items = _with_words(benchmark, "item_id").where(F.size("words") >= search.min_item_words)
+    items = _with_features(items.withColumn("words", F.explode(bind(F.col("words"), parts))))
+    items = items.withColumn("length", F.size("words"))
     fitting = (F.when(F.col("length") >= width + stride, width) for width, stride in WINDOW_CLASSES)
-    items = items.where(F.col("length") >= search.min_item_words)
     return items.withColumns({"passage": F.xxhash64("words"), "width": F.greatest(*fitting)})
 
 

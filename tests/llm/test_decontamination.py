@@ -85,3 +85,10 @@ def test_nulls_repeats_ties_and_a_very_long_text(spark):
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_contaminated(documents(spark, [(1, "some text")]), frame(spark, ITEMS, [])).count() == 1
+
+
+def test_a_stretch_of_a_very_long_item_is_a_leak(spark):
+    item = prose(random.Random(4), 100_000)
+    table = documents(spark, [(1, " ".join(item[70_000:70_250])), (2, " ".join(item)), (3, " ".join(item[:30]))])
+    found = find_leaks(table, frame(spark, ITEMS, [(1, " ".join(item))]), LeakSearch(index=HammingIndex(radius=3)))
+    assert sorted(found.select("doc_id", "similarity").collect()) == [(1, 1.0), (2, 1.0)]
