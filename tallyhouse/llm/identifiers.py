@@ -48,13 +48,13 @@ def occurrences(rows: DataFrame, *kept: str) -> DataFrame:
     before, after = (F.slice("gaps", first, F.size("match")) for first in (1, 2))
     pieces = F.posexplode(F.arrays_zip("match", before.alias("before"), after.alias("after")))
     found = split.select(*kept, pieces.alias("number", "piece")).select(*kept, "number", "piece.*")
-    return found.withColumn("advance", F.length("before") + F.length("match"))
+    return found.withColumns({"length": F.length("match"), "advance": F.length("before") + F.length("match")})
 
 
 def with_positions(found: DataFrame, *row_key: str) -> DataFrame:
     """Add `start` and `end` in code points, the end exclusive, to all `occurrences` of each row."""
     so_far = Window.partitionBy(*row_key).orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    return found.withColumn("end", F.sum("advance").over(so_far)).withColumn("start", F.col("end") - F.length("match"))
+    return found.withColumn("end", F.sum("advance").over(so_far)).withColumn("start", F.col("end") - F.col("length"))
 
 
 def _digits(text: Column) -> Column:

@@ -23,6 +23,7 @@ from tallyhouse.sources.scratch import lookup, materialize
 TERM = "term"
 KINDS = (*identifiers.KINDS, TERM)
 REMOVED = "[REMOVED]"
+EVERYDAY_TERMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ def sensitive_spans(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     listed = texts.select("doc_id").join(_spans_by_document(texts, policy), "doc_id", "left")
-    return listed.withColumn("spans", F.coalesce("spans", F.array()))
+    spans = F.transform("spans", lambda span: span.dropFields("precedence", "covered_to"))
+    return listed.withColumn("spans", F.coalesce(spans, F.array()))
 
 
 def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -67,22 +69,24 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each lower-cased `term` that the policy hides, with its highest `disclosure` and its `replacement`."""
     texts = one_row_per_id(documents.select("doc_id", "text"))
-    return _revealing_terms(texts, _mentions(texts, policy), policy)
+    return _revealing_terms(_mentions(texts, policy), _term_counts(texts), texts.count(), policy)
 
 
 def _spans_by_document(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    mentions = _mentions(texts, policy)
+    mentions, term_counts = _mentions(texts, policy), _term_counts(texts)
+    revealing = lookup(_revealing_terms(mentions, term_counts, texts.count(), policy), "revealing-terms")
     mask = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
-    revealing = lookup(_revealing_terms(texts, mentions, policy), "revealing-terms")
-    spans = mentions.select("doc_id", "kind", "start", "end", mask).unionByName(_term_spans(texts, revealing))
+    masked = mentions.select("doc_id", "kind", "start", "end", mask)
+    spans = masked.unionByName(_term_spans(texts, term_counts, revealing))
 
     spans = spans.withColumn("precedence", F.array_position(F.lit(list(KINDS)), F.col("kind")))
     in_order = Window.partitionBy("doc_id").orderBy("start", "precedence")
-    covered_to = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    covered_to = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     overlaps = (covered_to > F.col("start")) | (F.lead("start").over(in_order) < F.col("end"))
     spans = spans.withColumn("hidden", (overlaps & (F.col("kind") == TERM)).eqNullSafe(True)).where(~F.col("hidden"))
-    span = F.struct("start", "precedence", "end", "kind", "replacement")
-    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    span = F.struct("start", "precedence", "end", "kind", "replacement", "covered_to")
+    listed = F.sort_array(F.collect_list(span)).alias("spans")
+    return spans.withColumn("covered_to", covered_to).groupBy("doc_id").agg(listed)
 
 
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -105,10 +109,12 @@ def _distinct_terms(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.explode(F.array_distinct(terms(F.lower(text_or_empty())))).alias("term"))
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    n_documents = texts.count()
-    term_counts = _distinct_terms(texts).groupBy("term").agg(F.count("*").alias("with_term"))
-    term_counts = materialize(term_counts, "term-counts").withColumn("stem", F.left("term", F.lit(policy.stem_letters)))
+def _term_counts(texts: DataFrame) -> DataFrame:
+    return materialize(_distinct_terms(texts).groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
+
+
+def _revealing_terms(mentions: DataFrame, counts: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
+    term_counts = counts.withColumn("stem", F.left("term", F.lit(policy.stem_letters)))
     entity_counts = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
 
     near = mentions.withColumn("setting", F.xxhash64("context")).withColumn("term", F.explode("context"))
@@ -116,7 +122,9 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
         F.count_distinct("doc_id").alias("with_both"), F.count_distinct("setting").alias("contexts")
     )
     pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
-    pairs = pairs.join(materialize(entity_counts, "entity-counts"), "entity").join(term_counts, "term")
+    pairs = pairs.join(materialize(entity_counts, "entity-counts"), "entity")
+    # A frequent term stands beside a great many entities, but with few different counts.
+    pairs = pairs.select("term", "with_both", "with_entity").distinct().join(term_counts, "term")
     information = F.log(F.lit(n_documents) / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
     revealing = (
@@ -132,25 +140,33 @@ def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePo
     return revealing.join(lookup(stems, "stems"), "stem").select("term", "disclosure", replacement.alias("replacement"))
 
 
-def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Find the documents with a revealing term, then search each for just the terms that it has."""
-    held = _distinct_terms(texts).join(revealing, "term", "left_semi")
-    alternatives = held.groupBy("doc_id").agg(F.concat_ws("|", F.collect_list("term")).alias("alternatives"))
-    whole_term = F.concat(F.lit(f"(?iu)(?<!{TERM_CHARACTER})(?:"), "alternatives", F.lit(f")(?!{TERM_CHARACTER})"))
-    searched = texts.join(lookup(alternatives, "held-terms"), "doc_id").withColumn("pattern", whole_term)
-    placed = identifiers.with_positions(identifiers.occurrences(searched, "doc_id"), "doc_id")
-    named = placed.withColumn("term", F.lower("match")).join(revealing, "term", "left")
-    replacement = F.coalesce("replacement", F.lit(REMOVED)).alias("replacement")
-    return named.select("doc_id", F.lit(TERM).alias("kind"), "start", "end", replacement)
+def _term_spans(texts: DataFrame, term_counts: DataFrame, revealing: DataFrame) -> DataFrame:
+    """Find the documents with a revealing term, and only in those work out where every term stands.
+
+    The commonest harmless terms are put aside first. They are most of the rows, and all of the skew, in a join
+    with more revealing terms than can be broadcast.
+    """
+    everyday = term_counts.join(revealing, "term", "left_anti").orderBy(F.desc("with_term")).limit(EVERYDAY_TERMS)
+    unusual = _distinct_terms(texts).join(lookup(everyday.select("term"), "everyday-terms"), "term", "left_anti")
+    holders = unusual.join(revealing, "term", "left_semi").select("doc_id").distinct()
+    searched = texts.join(lookup(holders, "holders"), "doc_id").withColumn("pattern", F.lit(f"{TERM_CHARACTER}+"))
+    found = identifiers.occurrences(searched, "doc_id").withColumn("term", F.lower("match"))
+    placed = identifiers.with_positions(found.join(revealing, "term", "left"), "doc_id").dropna(subset="replacement")
+    return placed.select("doc_id", F.lit(TERM).alias("kind"), "start", "end", "replacement")
 
 
 def _replaced(text: Column, spans: Column) -> Column:
     """The text with each span replaced, where overlapping spans become one. Null if `spans` is."""
 
-    def add(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["end"] + 1).cast("int"), (span["start"] - done["end"]).cast("int"))
-        longer = F.when(span["start"] >= done["end"], F.concat(done["text"], gap, span["replacement"]))
-        return F.struct(longer.otherwise(done["text"]).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+    def rebuilt(characters: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.array_join(F.slice(characters, (start + 1).cast("int"), (end - start).cast("int")), "")
+
+        def up_to_end_of(span: Column) -> Column:
+            is_apart = span["start"] >= span["covered_to"]
+            return F.when(is_apart, F.concat(between(span["covered_to"], span["start"]), span["replacement"]))
+
+        return F.concat_ws("", F.transform(spans, up_to_end_of), between(F.array_max(spans["end"]), F.size(characters)))
 
-    done = F.aggregate(spans, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end")), add)
-    return bind(done, lambda last: F.concat(last["text"], F.substr(text, (last["end"] + 1).cast("int"))))
+    # In an array of characters, a position is found without scanning the text from its start.
+    return F.when(spans.isNotNull(), bind(F.split(text, ""), rebuilt))

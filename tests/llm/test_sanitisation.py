@@ -86,3 +86,9 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_everywhere(bi
 
 def test_overlapping_identifiers_are_masked_once(spark):
     assert sanitise(documents(spark, [(1, "call +30569309025904 now")])).first().text == "call [PHONE] now"
+
+
+def test_a_long_directory_of_names_and_addresses_is_sanitised_in_full(spark):
+    entries = (f"😀 Name{chr(0x4E00 + number)} is at u{number}@a.example" for number in range(20_000))
+    rows = [(1, "\n".join(entries)), (2, "It is at a place, for example")]
+    assert by_id(sanitise(documents(spark, rows)))[1].text == "\n".join(["😀 [REMOVED] is at [EMAIL]"] * 20_000)
