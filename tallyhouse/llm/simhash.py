@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched, combinations, count
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 BITS = 64
 MAX_WINDOW = 63
+# A generated method that reads many more array elements takes the JVM seconds, and hundreds of MB, to compile.
+VOTES_PER_METHOD = 7
 
 
 def with_fingerprints(windows: DataFrame, widest: int) -> DataFrame:
@@ -20,25 +23,34 @@ def with_fingerprints(windows: DataFrame, widest: int) -> DataFrame:
     for all 64 bits at once. There are 2^n - 1 votes, so the highest digit of the count is the majority. Those that
     a window lacks are made up by pairs of opposite votes.
     """
-    kept = windows.columns
-    names = (f"_bits{number}" for number in count())
-    votes = {next(names): _vote(position, widest) for position in range(2 ** widest.bit_length() - 1)}
-    rows = _in_new_method(windows.selectExpr(*kept, *(f"{vote} AS {name}" for name, vote in votes.items())))
-
-    by_digit = {0: list(votes)}
-    while any(len(addends) > 1 for addends in by_digit.values()):
-        results = defaultdict(dict)
-        for digit, addends in by_digit.items():
-            for group in batched(addends, 3):
-                if len(group) == 3:
-                    a, b, c = group
-                    results[digit][next(names)] = f"{a} ^ {b} ^ {c}"
-                    results[digit + 1][next(names)] = f"({a} & {b}) | ({c} & ({a} | {b}))"
-                else:
-                    results[digit].update((name, name) for name in group)
-        rows = rows.selectExpr(*kept, *(f"{sql} AS {name}" for own in results.values() for name, sql in own.items()))
-        by_digit = {digit: list(own) for digit, own in results.items()}
-    return rows.select(*kept, F.col(by_digit[max(by_digit)][0]).alias("fingerprint"))
+    rows, names = windows, (f"_bits{number}" for number in count())
+    by_digit: dict[int, list[str]] = {0: []}
+    for positions in batched(range(2 ** widest.bit_length() - 1), VOTES_PER_METHOD):
+        if positions[0] < widest:
+            rows = _in_new_method(rows)
+        votes = {next(names): _vote(position, widest) for position in positions}
+        rows = rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in votes.items()))
+        by_digit[0] += votes
+        while any(len(addends) > 2 for addends in by_digit.values()):
+            results = _added_in_threes(by_digit, names)
+            columns = (f"{sql} AS {name}" for own in results.values() for name, sql in own.items())
+            rows = rows.selectExpr(*windows.columns, *columns)
+            by_digit = {digit: list(own) for digit, own in results.items()}
+    return rows.select(*windows.columns, F.col(by_digit[max(by_digit)][0]).alias("fingerprint"))
+
+
+def _added_in_threes(by_digit: dict[int, list[str]], names: Iterator[str]) -> dict[int, dict[str, str]]:
+    """One layer of full adders: three columns of a digit become their sum, and a carry for the next digit."""
+    results = defaultdict(dict)
+    for digit, addends in by_digit.items():
+        for group in batched(addends, 3):
+            if len(group) == 3:
+                a, b, c = group
+                results[digit][next(names)] = f"{a} ^ {b} ^ {c}"
+                results[digit + 1][next(names)] = f"({a} & {b}) | ({c} & ({a} | {b}))"
+            else:
+                results[digit].update((name, name) for name in group)
+    return results
 
 
 def _vote(position: int, widest: int) -> str:
@@ -49,7 +61,7 @@ def _vote(position: int, widest: int) -> str:
 
 
 def _in_new_method(rows: DataFrame) -> DataFrame:
-    """The same rows. Generated code starts a new method at a generator, and the JVM compiles only short methods."""
+    """The same rows. Spark starts a new method of its generated code at every generator."""
     return rows.select("*", F.explode(F.array(F.lit(0))).alias("_once")).drop("_once")
 
 
