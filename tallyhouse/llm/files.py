@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Iterable
@@ -66,5 +67,6 @@ def spread_over_tasks(files: DataFrame) -> DataFrame:
 
 
 def _resolve(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop writes paths unescaped, and Arrow expects a proper URI."""
-    return fs.FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+    """Hadoop writes paths unescaped and has its own scheme for S3, where Arrow expects a standard URI."""
+    uri = path if path.startswith("/") else quote(re.sub("^s3a:", "s3:", path), safe=":/@")
+    return fs.FileSystem.from_uri(uri)
