@@ -50,7 +50,7 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     `conversations` has one row per turn: `conv_id`, `turn`, `role`, `text`. Only the order of the turn numbers
     matters. Null numbers come last, and ties go by role and then by a hash of the content. Of equal conversations
     the smallest id stays. Repeated rows count once, a null text is empty, a null role is "unknown", rows without a
-    conversation are left out, and other columns are ignored.
+    conversation are left out, and other columns are ignored. An empty table gives no rows.
     """
     return _maximal(_numbered(_turns(conversations)))
 

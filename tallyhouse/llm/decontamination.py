@@ -63,7 +63,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
 
     Returns `doc_id`, `item_id`, the best passage's `similarity` and its `word_offset` (the first on a tie). Words
     are runs of letters and digits, so case, punctuation and spacing do not matter. Null and empty texts match
-    nothing, texts of any length are searched in full, repeated rows count once and other columns are ignored.
+    nothing, texts of any length are searched in full, repeated rows count once and other columns are ignored. A null
+    id is reported as it is. If either table is empty, there is no leak.
     """
     items = materialize(_items(benchmark, search), "benchmark-items")
     passages = _with_passes(_with_weights(items.drop("item_id").dropDuplicates(["passage"]), search), search)

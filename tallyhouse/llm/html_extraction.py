@@ -43,7 +43,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
 
     The blocks that the labeller accepts are joined in page order by a blank line. Pages of any size and any state
     of markup are read in full. A null html, or one without main text, gives an empty text. Null ids and urls and
-    repeated rows pass through, and other columns are ignored.
+    repeated rows pass through, and other columns are ignored. An empty table gives no rows.
     """
     pages = pages.select("page_id", "url", F.make_valid_utf8("html").alias("text"))
     extracted = map_batches(pages, partial(_extract, labeller=labeller), pages.schema)

@@ -34,7 +34,7 @@ class JaccardJoin:
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer than `shingle_words`
     is a single shingle; a null or wordless text has none and is linked with nothing. Texts of any length count in
     full, and shingles are compared by 64-bit hashes. Rows without an id are left out, rows that share one count
-    once, and other columns are ignored. A task holds two blocks of about `block_sets` sets.
+    once, and other columns are ignored. An empty table gives no rows. A task holds two blocks of about `block_sets`.
     """
 
     def __init__(self, documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 1024):

@@ -34,7 +34,8 @@ class FairMix:
     by about one of them, and the budget is never exceeded. The same `seed` gives the same mix.
 
     Null is a source like any other. Sources without a positive weight get nothing, and null or wordless texts are
-    never taken. Rows without an id are left out, rows that share one count once, and ties go by id.
+    never taken. Rows without an id are left out, rows that share one count once, and ties go by id. Other columns
+    play no part, and an empty table gives an empty mix.
     """
 
     def __init__(

@@ -87,7 +87,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
     Words are runs of anything but ASCII white space, and only lines with a word count. `n_dup_lines` are equal to an
     earlier line, and `n_repeat_words` lie in a window of eight words that occurs twice or more. A null text is an
     empty one: it measures 0 throughout and has too few words. Repeated rows and null ids are judged like any other,
-    and further columns are ignored.
+    further columns are ignored, and an empty table gives an empty ledger.
     """
     text, lines = F.col("text"), F.col("lines")
     texts = documents.select("doc_id", text_or_empty().alias("text"))

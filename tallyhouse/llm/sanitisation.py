@@ -49,7 +49,7 @@ def sensitive_spans(documents: DataFrame, policy: DisclosurePolicy = DisclosureP
     A span has a `start` and an exclusive `end` in code points, a `kind` and a `replacement`. Spans are ordered by
     start and then as in `KINDS`. Identifiers of different kinds may overlap; terms overlap nothing. Null and empty
     texts have no spans, and texts of any length are searched in full. Rows without an id are left out, rows that
-    share one count once, and other columns are ignored.
+    share one count once, and other columns are ignored. An empty table gives no rows.
     """
     texts = one_row_per_id(documents.select("doc_id", "text"))
     listed = texts.select("doc_id").join(_spans_by_document(texts, policy), "doc_id", "left")

@@ -61,6 +61,7 @@ def write_token_files(
     Texts of any length are encoded in full and never span files, so a file runs somewhat over `tokens_per_file`.
     A null or empty text is just the end id. Rows that share an id are all written, as a mix that repeats documents
     requires, in the order of a hash of their texts. Rows without an id are left out and other columns are ignored.
+    An empty table gives no files.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
