@@ -10,19 +10,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 7 << 20
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship the library, and limit the bytes of an Arrow batch unless the session has made its own choice.
+
+    By default a batch is ten thousand documents, which the executor and its Python worker each hold in full.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` with a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 

@@ -16,8 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import prepare_python_tasks
 from tallyhouse.llm.frames import one_row_per_id
-from tallyhouse.shipping import ship_library
 from tallyhouse.sources.scratch import materialize
 
 LEVEL = 3
@@ -81,7 +81,10 @@ class CompressionClassifier:
         return _sigmoid(self.slope * savings + self.intercept)
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """`doc_id`, `score` and `predicted` (1 from a score of 0.5 on) for every row, whatever else it holds."""
+        """`doc_id`, `score` and `predicted` (1 from a score of 0.5 on) for every row, whatever else it holds.
+
+        Texts of any length count in full. Null ids and repeated rows pass through, and no rows give no rows.
+        """
         scored = documents.select("doc_id", self._score(documents).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -90,7 +93,7 @@ class CompressionClassifier:
         return documents.where(self._score(documents) >= min_score)
 
     def _score(self, documents: DataFrame) -> Column:
-        ship_library(documents.sparkSession)
+        prepare_python_tasks(documents.sparkSession)
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
