@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -46,8 +47,15 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLIC
         for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
             if stop > start:
                 yield batch.slice(start, stop - start)
-                # Arrow's allocator would keep what the slice's work has freed, in a worker that outlives the task.
                 pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. The allocators would keep it, in a worker that outlives its task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

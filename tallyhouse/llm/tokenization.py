@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import functools
+import threading
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -12,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.batches import Words
+from tallyhouse.llm.batches import Words, release_memory
 
 MAX_REMEMBERED_BYTES = 32 << 20
+IDLE_SECONDS = 3
 _SPACING_PROBE = " It's 12 o'clock,\tCafé  au\n\nlait - isn't it? "
 
 
@@ -41,8 +45,9 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each has, the end id included. A null text is empty."""
-        encoder, texts = _encoder_of_this_process(self.definition, self.end_id), texts.fill_null("")
-        lists = encoder.word_by_word(texts) if self.by_word else encoder.whole(texts)
+        texts = texts.fill_null("")
+        with _KeptEncoder.use(self) as encoder:
+            lists = encoder.word_by_word(texts) if self.by_word else encoder.whole(texts)
         offsets = lists.offsets.to_numpy()
         return np.insert(lists.values.to_numpy(), offsets[1:], self.end_id), np.diff(offsets) + 1
 
@@ -84,6 +89,25 @@ class _Encoder:
         return pa.concat_arrays([known_ids, new_ids]).take(places)
 
 
-@functools.lru_cache(maxsize=1)
-def _encoder_of_this_process(definition: bytes, end_id: int) -> _Encoder:
-    return _Encoder(definition, end_id)
+class _KeptEncoder:
+    """A worker's encoder. It is kept from task to task, and dropped once idle, so that later stages get its memory."""
+
+    _encoders: dict[Vocabulary, _Encoder] = {}
+    _expiry: threading.Timer | None = None
+
+    @classmethod
+    @contextmanager
+    def use(cls, vocabulary: Vocabulary) -> Iterator[_Encoder]:
+        if cls._expiry:
+            cls._expiry.cancel()
+        encoder = cls._encoders.get(vocabulary) or _Encoder(vocabulary.definition, vocabulary.end_id)
+        cls._encoders = {vocabulary: encoder}
+        yield encoder
+        cls._expiry = threading.Timer(IDLE_SECONDS, cls._drop)
+        cls._expiry.daemon = True
+        cls._expiry.start()
+
+    @classmethod
+    def _drop(cls) -> None:
+        cls._encoders = {}
+        release_memory()
