@@ -175,7 +175,7 @@ def _search(texts: DataFrame, passages: DataFrame, widths: list[int], search: Le
     # The margin leaves room for words that a copy has gained.
     margin = (F.col("length") / 8).cast("int") + 1
     span = F.slice("words", F.greatest(word_offset - margin, F.lit(0)) + 1, F.col("length") + 2 * margin)
-    candidates = aligned.select("doc_id", "passage", word_offset.alias("word_offset"), span.alias("span")).distinct()
+    candidates = aligned.select("doc_id", "passage", word_offset.alias("word_offset"), span.alias("span"))
 
     compared = candidates.join(F.broadcast(passages.select("passage", "weighted")), "passage")
     similarity = bind(window_hashes(F.col("span"), search.shingle_words), _weighted_share)
@@ -191,12 +191,12 @@ def _windows(rows: DataFrame, widest: int) -> DataFrame:
 
 
 def _within_radius(windows: DataFrame, wanted: DataFrame, index: HammingIndex) -> DataFrame:
-    """Pair windows with each `wanted` fingerprint of their width that lies within the radius."""
+    """Pair windows, once, with each `wanted` fingerprint of their width that lies within the radius."""
     slot = (F.col("key") * (MAX_WINDOW + 1) + F.col("width")).alias("slot")
     listed = index.listed(wanted.select("width", "fingerprint").distinct())
-    probes = windows.select("*", F.explode(index.probe_keys(F.col("fingerprint"))).alias("key"))
+    probes = windows.select("*", F.posexplode(index.probe_keys(F.col("fingerprint"))).alias("block", "key"))
     met = probes.select("*", slot).join(F.broadcast(listed.select(slot, F.col("fingerprint").alias("wanted"))), "slot")
-    return met.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= index.radius)
+    return met.where(index.is_first_meeting(F.col("block"), F.col("fingerprint").bitwiseXOR(F.col("wanted"))))
 
 
 def _weighted_share(found: Column) -> Column:

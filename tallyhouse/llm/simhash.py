@@ -83,12 +83,8 @@ class HammingIndex:
 
     def probe_keys(self, fingerprint: Column) -> Column:
         """An array with the key of each block: its number and its bits."""
-        keys = []
-        for block in range(min(self.blocks, self.radius + 1)):
-            bits = self._bits(block)
-            value = F.shiftrightunsigned(fingerprint, bits.start).bitwiseAND((1 << len(bits)) - 1)
-            keys.append(value.bitwiseOR(block << (BITS // self.blocks + 1)))
-        return F.array(*keys)
+        numbers, shift = range(min(self.blocks, self.radius + 1)), BITS // self.blocks + 1
+        return F.array(*(self._value(fingerprint, block).bitwiseOR(block << shift) for block in numbers))
 
     def listed(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every `key` under which its `fingerprint` has to be found."""
@@ -97,6 +93,13 @@ class HammingIndex:
         own_key = F.get(self.probe_keys(F.col("fingerprint")), F.col("block").cast("int"))
         return varied.withColumn("key", own_key.bitwiseXOR(F.col("mask"))).drop("block", "mask")
 
+    def is_first_meeting(self, block: Column, difference: Column) -> Column:
+        """Whether fingerprints with this exclusive or lie within the radius and have met in no earlier block."""
+        is_first = F.bit_count(difference) <= self.radius
+        for earlier in range(self.blocks - 1):
+            is_first &= (block <= earlier) | (F.bit_count(self._value(difference, earlier)) >= self._share(earlier))
+        return is_first
+
     @property
     def keys_per_fingerprint(self) -> int:
         return len(self._variations())
@@ -104,12 +107,19 @@ class HammingIndex:
     def _bits(self, block: int) -> range:
         return range(block * BITS // self.blocks, (block + 1) * BITS // self.blocks)
 
+    def _value(self, fingerprint: Column, block: int) -> Column:
+        bits = self._bits(block)
+        return F.shiftrightunsigned(fingerprint, bits.start).bitwiseAND((1 << len(bits)) - 1)
+
+    def _share(self, block: int) -> int:
+        return (self.radius + self.blocks - block) // self.blocks
+
     def _variations(self) -> list[tuple[int, int]]:
         """Each block with each mask of fewer bits than its share."""
         return [
             (block, sum(1 << bit for bit in flipped))
             for block in range(self.blocks)
-            for flips in range((self.radius + self.blocks - block) // self.blocks)
+            for flips in range(self._share(block))
             for flipped in combinations(range(len(self._bits(block))), flips)
         ]
 

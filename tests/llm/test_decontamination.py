@@ -31,15 +31,17 @@ def test_fingerprints_are_the_majority_of_each_bit(spark, widest):
 
 
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(0, 4), HammingIndex(3, 4), HammingIndex(7, 3)])
-def test_the_index_meets_every_fingerprint_within_its_radius(spark, index):
+def test_the_index_meets_every_fingerprint_within_its_radius_once(spark, index):
     chance = random.Random(index.radius)
     originals = [chance.getrandbits(64) for _ in range(400)]
     changed = [bits ^ sum(1 << bit for bit in chance.sample(range(64), index.radius)) for bits in originals]
     listed, probing = (
         frame(spark, "id long, fingerprint long", list(enumerate(map(signed, side)))) for side in (originals, changed)
     )
-    probes = probing.select("id", F.explode(index.probe_keys(F.col("fingerprint"))).alias("key"))
-    assert probes.join(index.listed(listed), ["id", "key"]).select("id").distinct().count() == len(originals)
+    probes = probing.select("*", F.posexplode(index.probe_keys(F.col("fingerprint"))).alias("block", "key"))
+    met = probes.join(index.listed(listed).withColumnRenamed("fingerprint", "other"), ["id", "key"])
+    first = met.where(index.is_first_meeting(F.col("block"), F.expr("fingerprint ^ other")))
+    assert sorted(row.id for row in first.collect()) == list(range(len(originals)))
 
 
 def test_verbatim_items_of_any_length_are_found_at_any_offset_in_several_passes(big_spark):
