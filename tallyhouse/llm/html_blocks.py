@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from tallyhouse.llm.html_scanner import StartTag, scan
+
 # HTML elements that run within a line, that have no content, and whose content is not shown as text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr picture q rp rt "
@@ -25,7 +26,7 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that tell what an element has or is about, not what it is.
 _MODIFIERS = ("has-", "no-", "with-", "is-", "tag-", "category-")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _PATH_ENDS = 32
 
 
@@ -44,10 +45,13 @@ class Block(NamedTuple):
 def split_blocks(html: str | None) -> list[Block]:
     """The visible text of a page in order, with character references decoded and white space collapsed."""
     splitter = _Splitter()
-    # The parser may reject a marked section or an endless number, where a browser sees a comment or U+FFFD.
-    html = (html or "").removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-[")
-    splitter.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    splitter.close()
+    for token in scan((html or "").removeprefix("\N{BYTE ORDER MARK}")):
+        if isinstance(token, str):
+            splitter.add_text(token)
+        elif isinstance(token, StartTag):
+            splitter.start_element(token.name, token.attributes)
+        else:
+            splitter.end_element(token.name)
     splitter.end_block()
     return splitter.blocks
 
@@ -59,9 +63,8 @@ class _Element(NamedTuple):
     block_depth: int
 
 
-class _Splitter(HTMLParser):
+class _Splitter:
     def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._stack = [_Element("", (), True, 0)]
         self._open: Counter[str] = Counter()
@@ -70,7 +73,7 @@ class _Splitter(HTMLParser):
         # The deepest element that has held all of the current block so far, and its path when text last came.
         self._holder, self._path = 0, ()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attrs: dict[str, str]) -> None:
         is_block = tag not in INLINE and tag not in UNSHOWN
         if is_block:
             self._close_implied(tag)
@@ -78,7 +81,7 @@ class _Splitter(HTMLParser):
                 self.end_block()
         if tag in VOID:
             if tag == "br":
-                self.handle_data(" ")
+                self.add_text(" ")
             return
         parent = self._stack[-1]
         is_shown = parent.is_shown and tag not in UNSHOWN and (tag in ("html", "body") or not _is_hidden(attrs))
@@ -86,14 +89,14 @@ class _Splitter(HTMLParser):
         self._stack.append(_Element(tag, _extended(parent.path, tag, attrs), is_shown, block_depth))
         self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop() != tag:
                 pass
         elif tag == "p" and self._stack[-1].is_shown:
             self.end_block()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if not self._stack[-1].is_shown or not data:
             return
         if not data.isspace():
@@ -130,19 +133,19 @@ class _Splitter(HTMLParser):
         return element.tag
 
 
-def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")) for name, value in attrs)
+def _is_hidden(attrs: dict[str, str]) -> bool:
+    return "hidden" in attrs or ("style" in attrs and _INVISIBLE.search(attrs["style"]) is not None)
 
 
-def _extended(path: tuple[str, ...], tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, ...]:
+def _extended(path: tuple[str, ...], tag: str, attrs: dict[str, str]) -> tuple[str, ...]:
     """The path of a child element. What encloses the whole page, as some sites do with a form, is left out."""
     if tag in ("html", "body"):
         return path
     if tag in ("main", "article") and "form" in path:
         path = path[: path.index("form")]
     steps = [tag]
-    for attribute, value in attrs:
-        if value and attribute in ("class", "id", "role", "itemprop"):
+    for attribute in _NAMING_ATTRIBUTES:
+        if value := attrs.get(attribute):
             names = (name for name in value.split() if not name.startswith(_MODIFIERS))
             steps += (f".{part.lower()}" for name in names for part in _NAME_PART.findall(name))
     path = tuple(dict.fromkeys((*path, *steps)))
