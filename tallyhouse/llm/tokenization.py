@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import functools
+import re
+import string
 import threading
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -20,6 +21,10 @@ from tallyhouse.llm.batches import Words, release_memory
 MAX_REMEMBERED_BYTES = 32 << 20
 IDLE_SECONDS = 3
 _SPACING_PROBE = " It's 12 o'clock,\tCafé  au\n\nlait - isn't it? "
+# A plain word has only letters of ASCII and Latin-1, and at most one of these marks after them.
+_PLAIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_PLAIN_LETTERS}]++)([{_PLAIN_MARKS}]?)")
 
 
 @dataclass(frozen=True)
@@ -53,7 +58,11 @@ class Vocabulary:
 
 
 class _Encoder:
-    """A tokenizer that remembers the ids of the first words it meets, among which are all the frequent ones."""
+    """A tokenizer that remembers the ids of the first words it meets, among which are all the frequent ones.
+
+    Most of a new word's time goes into normalising and splitting it. If the tokenizer proves to do no more to a plain
+    word than to respell it letter by letter and set its mark apart, such words go straight to its model.
+    """
 
     def __init__(self, definition: bytes, end_id: int):
         self._tokenizer = Tokenizer.from_buffer(zlib.decompress(definition))
@@ -62,12 +71,13 @@ class _Encoder:
         largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._ids_type = pa.large_list(pa.uint16() if largest_id < 2**16 else pa.uint32())
         self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], self._ids_type)
+        self._model = self._tokenizer.model
+        self._spelling = {ord(letter): self._respelled(letter) for letter in _PLAIN_LETTERS}
+        self._mark_ids = {mark: self._encode(mark) for mark in ("", *_PLAIN_MARKS)}
+        self._has_shortcut = self._shortcut_agrees()
 
     def whole(self, texts: pa.Array) -> pa.Array:
-        """One text at a time: Spark has given this task one core, and a batch would start a thread on each."""
-        encode = functools.partial(self._tokenizer.encode, add_special_tokens=False)
-        encoded = (encode(text).ids for text in texts.to_numpy(zero_copy_only=False))
-        return pa.array(encoded, self._ids_type, size=len(texts))
+        return self._each(texts, self._encode)
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
@@ -81,13 +91,39 @@ class _Encoder:
         places[wanted_at.drop_null().to_numpy()] = np.arange(len(known_ids))
 
         new_words = distinct.filter(places < 0)
-        new_ids = self.whole(new_words)
+        new_ids = self._each(new_words, self._encode_by_shortcut if self._has_shortcut else self._encode)
         places[places < 0] = np.arange(len(new_words)) + len(known_ids)
         if self._known_words.nbytes + self._known_ids.nbytes < MAX_REMEMBERED_BYTES:
             self._known_words = pa.concat_arrays([self._known_words, new_words])
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
         return pa.concat_arrays([known_ids, new_ids]).take(places)
 
+    def _each(self, texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.Array:
+        """One text at a time: Spark has given this task one core, and a batch would start a thread on each."""
+        return pa.array(map(encode, texts.to_numpy(zero_copy_only=False)), self._ids_type, size=len(texts))
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_by_shortcut(self, word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            return [token.id for token in tokens] + self._mark_ids[plain[2]]
+        return self._encode(word)
+
+    def _respelled(self, letter: str) -> str:
+        """A letter as the model gets to see it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+    def _shortcut_agrees(self) -> bool:
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) <= set(_PLAIN_LETTERS + _PLAIN_MARKS) for token in added):
+            return False
+        probes = (letters + mark for letters in (_PLAIN_LETTERS, *_PLAIN_LETTERS) for mark in self._mark_ids)
+        return all(self._encode_by_shortcut(word) == self._encode(word) for word in probes)
+
 
 class _KeptEncoder:
     """A worker's encoder. It is kept from task to task, and dropped once idle, so that later stages get its memory."""
