@@ -1,30 +1,28 @@
 """Finding benchmark items that have leaked into training documents, with built-in functions only.
 
-Items are classed by length, and each class has a window nearly as long as its items. Documents are fingerprinted
-by SimHash window after window, and items at every offset. The stride is so short that any copy of an item holds a
-whole window, so a verbatim copy is always found. An edited one is found if a window stays within the Hamming
-radius. Each candidate is then verified on its shingles, which are weighted by their rarity among the items.
+An item is a set of shingles, weighted by their rarity among the items. Its heaviest shingles are anchors: so many
+that the others together stay under the threshold. Every leak therefore holds an anchor, however it was shortened or
+edited. Documents are looked up at every word, and where one has an anchor, all its passages are weighed exactly.
 
-The corpus is never shuffled. It streams past a broadcast index; a benchmark too large for that takes several passes.
+The texts are never shuffled, only the places of the shingles that they share with the benchmark. They stream past a
+broadcast index; a benchmark too large for that takes several passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import array_sum, bind, indices, terms, text_or_empty, window_hashes
+from tallyhouse.llm.expressions import bind, indices, terms, text_or_empty
 from tallyhouse.llm.frames import one_row_per_id, with_running, without_ids
-from tallyhouse.llm.simhash import MAX_WINDOW, HammingIndex, with_fingerprints
 from tallyhouse.sources.scratch import materialize
 
 # Weights are whole numbers, so that their sums do not depend on any order.
 WEIGHT_UNIT = 1_000_000
-SHORT_WORD_LETTERS = 3
 MAX_PASSAGE_WORDS = 120
 
 
@@ -35,12 +33,13 @@ class LeakSearch:
     A passage is a leak if it holds `threshold` of the weight of an item's shingles of `shingle_words`. Items under
     `min_item_words` are everyday phrases and prove nothing. Those over `MAX_PASSAGE_WORDS` are cut into equal
     parts, any of which is a leak. One pass broadcasts at most `max_index_rows`, plus those of one such part.
+
+    A passage is as long as the item, plus an eighth of that and one word on each side for what a copy has gained.
     """
 
     shingle_words: int = 3
     threshold: float = 0.6
     min_item_words: int = 6
-    index: HammingIndex = HammingIndex()
     max_index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
@@ -48,16 +47,6 @@ class LeakSearch:
             raise ValueError("An item must be at least two words and one shingle long")
 
 
-class WindowClass(NamedTuple):
-    """Windows for items of at least `width + stride` words, the fewest that are sure to hold one."""
-
-    width: int
-    stride: int
-
-
-WINDOW_CLASSES = tuple(WindowClass(width, width // 3 + 1) for width in (1, 3, 5, 7, 11, 15, 21, 29, 41, MAX_WINDOW))
-
-
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per document (`doc_id`, `text`) and item (`item_id`, `text`) that it holds.
 
@@ -67,13 +56,14 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     id is reported as it is. If either table is empty, there is no leak.
     """
     items = materialize(_items(benchmark, search), "benchmark-items")
-    passages = _with_passes(_with_weights(items.drop("item_id").dropDuplicates(["passage"]), search), search)
-    passages = materialize(passages, "benchmark-passages")
-    texts = _with_features(_with_words(documents, "doc_id"))
+    passages = _with_passes(items.drop("item_id").dropDuplicates(["passage"]), search)
+    shingles = materialize(_weighted_shingles(passages, search), "benchmark-shingles")
+    # The digest keeps apart different texts under one id.
+    texts = _with_words(documents, F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document"))
 
-    passes = passages.groupBy("pass").agg(F.collect_set("width")).collect()
+    passes = shingles.groupBy("pass").agg(F.collect_set("width")).collect()
     found = [
-        materialize(_search(texts, passages.where(F.col("pass") == number), widths, search), "leaks")
+        materialize(_search(texts, shingles.where(F.col("pass") == number), widths, search), "leaks")
         for number, widths in passes or [(0, [1])]
     ]
     leaks = reduce(DataFrame.unionByName, found).join(items.select("passage", "item_id").distinct(), "passage")
@@ -101,27 +91,12 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSe
     return without_ids(documents, find_leaks(documents, benchmark, search))
 
 
-def _with_words(rows: DataFrame, key: str) -> DataFrame:
+def _with_words(rows: DataFrame, key: str | Column) -> DataFrame:
     return rows.select(key, terms(F.lower(text_or_empty())).alias("words"))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    """Add the `hashes` with which all `words` but the last vote on a fingerprint.
-
-    Short words are the frequent ones, and would make all fingerprints alike. They are hashed with the next word.
-    """
-
-    def features(words: Column) -> Column:
-        def feature(word: Column, at: Column) -> Column:
-            return F.xxhash64(word, F.when(F.length(word) <= SHORT_WORD_LETTERS, F.get(words, at + 1)))
-
-        return F.slice(F.transform(words, feature), 1, F.greatest(F.size(words) - 1, F.lit(0)))
-
-    return rows.withColumn("hashes", bind(F.col("words"), features))
-
-
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
-    """Items, or their parts, with their words and window `width`. Those of the same words are one `passage`."""
+    """Items, or their parts, with their words and shingle `width`. Those of the same words are one `passage`."""
 
     def parts(words: Column) -> Column:
         count = F.ceil(F.size(words) / MAX_PASSAGE_WORDS).cast("int")
@@ -132,75 +107,83 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
         return F.transform(indices(count), lambda part: F.slice(words, start(part) + 1, start(part + 1) - start(part)))
 
     items = _with_words(benchmark, "item_id").where(F.size("words") >= search.min_item_words)
-    items = _with_features(items.withColumn("words", F.explode(bind(F.col("words"), parts))))
-    items = items.withColumn("length", F.size("words"))
-    fitting = (F.when(F.col("length") >= width + stride, width) for width, stride in WINDOW_CLASSES)
-    return items.withColumns({"passage": F.xxhash64("words"), "width": F.greatest(*fitting)})
+    items = items.withColumn("words", F.explode(bind(F.col("words"), parts))).withColumn("length", F.size("words"))
+    return items.withColumns({"passage": F.xxhash64("words"), "width": F.lit(search.shingle_words)})
+
+
+def _with_passes(passages: DataFrame, search: LeakSearch) -> DataFrame:
+    index_rows = (F.col("length") - F.col("width") + 1).cast("long")
+    counted = with_running(passages, {"rows_so_far": index_rows}, order=["length", "passage"])
+    return counted.withColumn("pass", F.floor((F.col("rows_so_far") - index_rows) / search.max_index_rows))
 
 
-def _with_weights(passages: DataFrame, search: LeakSearch) -> DataFrame:
-    """Add the shingles, grouped by their inverse frequency among the passages. A shared template weighs little."""
-    shingle = F.explode(F.array_distinct(window_hashes(F.col("words"), search.shingle_words)))
-    shingles = passages.select("passage", shingle.alias("shingle"))
+def _weighted_shingles(passages: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each passage's distinct shingles, with their first `offset`, their `weight` and the passage's `whole` weight.
+
+    The weight is the inverse frequency among the passages, so a shared template weighs little.
+    """
+    placed = passages.select("*", F.posexplode(_shingles([search.shingle_words])).alias("offset", "shingle"))
+    letters = F.length(F.array_join(F.slice("words", F.col("offset") + 1, F.col("width")), ""))
+    shingles = placed.groupBy("pass", "passage", "length", "width", "shingle").agg(
+        F.min("offset").alias("offset"), F.min(letters).alias("letters")
+    )
     weight = F.ceil(F.log1p(passages.count() / F.count("*")) * WEIGHT_UNIT)
     weighted = shingles.join(shingles.groupBy("shingle").agg(weight.alias("weight")), "shingle")
-    grouped = weighted.groupBy("passage", "weight").agg(F.collect_list("shingle").alias("shingles"))
-    by_passage = grouped.groupBy("passage").agg(F.collect_list(F.struct("weight", "shingles")).alias("weighted"))
-    return passages.join(by_passage, "passage")
 
+    passage = Window.partitionBy("passage")
+    whole = F.sum("weight").over(passage)
+    # Any order finds every leak. This one makes anchors of long words, which few documents have by chance.
+    so_far = F.sum("weight").over(passage.orderBy("weight", "letters", "shingle"))
+    return weighted.withColumns({"whole": whole, "is_anchor": so_far / whole >= search.threshold}).drop("letters")
 
-def _with_passes(passages: DataFrame, search: LeakSearch) -> DataFrame:
-    index_rows = (F.col("length") - F.col("width")).cast("long") * search.index.keys_per_fingerprint
-    counted = with_running(passages, {"rows_so_far": index_rows}, order=["length", "passage"])
-    return counted.withColumn("pass", F.floor((F.col("rows_so_far") - index_rows) / search.max_index_rows))
 
+def _shingles(widths: Iterable[int]) -> Column:
+    """A hash of every run of `width` `words`, the row's width being one of those given.
+
+    Words are fetched one by one, because a slice within a lambda would copy the whole text each time.
+    """
+
+    def runs(words: Column, width: int) -> Column:
+        starts = indices(F.size(words) - width + 1)
+        return F.transform(starts, lambda at: F.xxhash64(*(F.get(words, at + step) for step in range(width))))
 
-def _search(texts: DataFrame, passages: DataFrame, widths: list[int], search: LeakSearch) -> DataFrame:
+    def of_own_width(words: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("width") == width, runs(words, width)) for width in widths))
+
+    return bind(F.col("words"), of_own_width)
+
+
+def _search(texts: DataFrame, shingles: DataFrame, widths: list[int], search: LeakSearch) -> DataFrame:
     """One pass over the corpus. Everything broadcast here is within the bound of a pass."""
-    every_offset = passages.select("passage", "length", "hashes", "width", F.lit(1).alias("stride"))
-    wanted = materialize(_windows(every_offset, max(widths)).drop("hashes"), "benchmark-windows")
-    classes = F.array(
-        *(
-            F.struct(F.lit(width).alias("width"), F.lit(stride).alias("stride"))
-            for width, stride in WINDOW_CLASSES
-            if width in widths
-        )
+    texts = texts.withColumn("width", F.explode(F.lit(widths)))
+    everywhere = texts.select("document", F.posexplode(_shingles(widths)).alias("position", "shingle"))
+    hits = materialize(everywhere.join(F.broadcast(shingles.select("shingle")), "shingle", "left_semi"), "shingle-hits")
+
+    anchors = shingles.where("is_anchor").select("shingle", "passage")
+    candidates = hits.join(F.broadcast(anchors), "shingle").select("document", "passage").distinct()
+    shared = candidates.join(F.broadcast(shingles), "passage").join(hits, ["document", "shingle"])
+    return _similarities(shared).where(F.col("similarity") >= search.threshold)
+
+
+def _similarities(shared: DataFrame) -> DataFrame:
+    """Weigh the span that starts at each shared shingle. No span that starts elsewhere holds more than the next such.
+
+    As a span slides along a document, a shingle's weight comes in when its end reaches the shingle, and goes when
+    its start has passed it. A repeated shingle comes in only once its previous occurrence has gone.
+    """
+    position, length, weight = F.col("position"), F.col("length"), F.col("weight")
+    margin = (length / 8).cast("int") + 1
+    pair = Window.partitionBy("document", "passage")
+    previous = F.lag("position").over(Window.partitionBy("document", "passage", "shingle").orderBy("position"))
+    first_start = F.greatest(position + F.col("width") - (length + 2 * margin), previous + 1)
+    steps = F.array(
+        F.struct(first_start.alias("start"), weight.alias("change")),
+        F.struct(position.alias("start"), (-weight).alias("change")),
     )
-    windows = _windows(texts.select("*", F.inline(classes)), max(widths))
-    near = _within_radius(windows, wanted, search.index)
-
-    places = wanted.withColumnsRenamed({"fingerprint": "wanted", "start": "offset"})
-    aligned = near.join(F.broadcast(places), ["width", "wanted"])
-    word_offset = F.greatest(F.col("start") - F.col("offset"), F.lit(0))
-    # The margin leaves room for words that a copy has gained.
-    margin = (F.col("length") / 8).cast("int") + 1
-    span = F.slice("words", F.greatest(word_offset - margin, F.lit(0)) + 1, F.col("length") + 2 * margin)
-    candidates = aligned.select("doc_id", "passage", word_offset.alias("word_offset"), span.alias("span"))
-
-    compared = candidates.join(F.broadcast(passages.select("passage", "weighted")), "passage")
-    similarity = bind(window_hashes(F.col("span"), search.shingle_words), _weighted_share)
-    verified = compared.select("doc_id", "passage", "word_offset", similarity.alias("similarity"))
-    return verified.where(F.col("similarity") >= search.threshold)
-
-
-def _windows(rows: DataFrame, widest: int) -> DataFrame:
-    """One row per window of `width` word `hashes`, every `stride` words, with its `start` and `fingerprint`."""
-    last_start = F.size("hashes") - F.col("width")
-    starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.col("stride")))
-    return with_fingerprints(rows.select("*", F.explode(starts).alias("start")).drop("stride"), widest)
-
-
-def _within_radius(windows: DataFrame, wanted: DataFrame, index: HammingIndex) -> DataFrame:
-    """Pair windows, once, with each `wanted` fingerprint of their width that lies within the radius."""
-    slot = (F.col("key") * (MAX_WINDOW + 1) + F.col("width")).alias("slot")
-    listed = index.listed(wanted.select("width", "fingerprint").distinct())
-    probes = windows.select("*", F.posexplode(index.probe_keys(F.col("fingerprint"))).alias("block", "key"))
-    met = probes.select("*", slot).join(F.broadcast(listed.select(slot, F.col("fingerprint").alias("wanted"))), "slot")
-    return met.where(index.is_first_meeting(F.col("block"), F.col("fingerprint").bitwiseXOR(F.col("wanted"))))
-
-
-def _weighted_share(found: Column) -> Column:
-    """The share of the weight of the row's passage that lies on the shingles found."""
-    whole = F.transform("weighted", lambda group: group["weight"] * F.size(group["shingles"]))
-    held = F.transform("weighted", lambda group: group["weight"] * F.size(F.array_intersect(group["shingles"], found)))
-    return array_sum(held) / array_sum(whole)
+    held = F.sum("change").over(pair.orderBy("start", F.desc("change")).rowsBetween(Window.unboundedPreceding, -1))
+
+    occurrences = shared.withColumn("steps", steps).withColumn("is_copy", previous.eqNullSafe(position))
+    swept = occurrences.where(~F.col("is_copy")).select("*", F.inline("steps"))
+    weighed = swept.withColumn("similarity", held / F.col("whole")).where(F.col("change") < 0)
+    word_offset = F.greatest(position - F.col("offset"), F.lit(0))
+    return weighed.select("document.doc_id", "passage", word_offset.alias("word_offset"), "similarity")

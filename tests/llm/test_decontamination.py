@@ -2,13 +2,14 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import LeakSearch, contamination_report, drop_contaminated, find_leaks
 from tallyhouse.llm.simhash import HammingIndex, with_fingerprints
-from tests.llm.corpus import by_id, documents, frame, prose, with_clashing_columns
+from tests.llm.corpus import by_id, documents, edited, frame, prose, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
@@ -17,6 +18,23 @@ def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def plain_leaks(texts: list[list[str]], items: list[list[str]]) -> dict[tuple[int, int], float]:
+    """The best similarity of each leaking pair, from every span of every text against every item."""
+
+    def shingles(words: list[str]) -> set[tuple]:
+        return set(zip(words, words[1:], words[2:]))
+
+    counts = Counter(shingle for item in items for shingle in shingles(item))
+    weights = {shingle: math.ceil(math.log1p(len(items) / count) * 1_000_000) for shingle, count in counts.items()}
+    best = {}
+    for item_id, item in enumerate(items):
+        wanted, span = shingles(item), len(item) + 2 * (len(item) // 8 + 1)
+        for doc_id, words in enumerate(texts):
+            held = (sum(map(weights.get, wanted & shingles(words[at : at + span]))) for at in range(len(words)))
+            best[doc_id, item_id] = max(held, default=0) / sum(map(weights.get, wanted))
+    return {pair: similarity for pair, similarity in best.items() if similarity >= 0.6}
+
+
 @pytest.mark.parametrize("widest", [1, 5, 41, 63])
 def test_fingerprints_are_the_majority_of_each_bit(spark, widest):
     chance = random.Random(widest)
@@ -54,7 +72,7 @@ def test_verbatim_items_of_any_length_are_found_at_any_offset_in_several_passes(
             rows.append((len(rows), " ".join([*prose(chance, offset), copy, *prose(chance, offset % 3 * 20)])))
             expected.append((len(rows) - 1, item_id, 1.0))
     benchmark = frame(big_spark, ITEMS, [(item_id, " ".join(item)) for item_id, item in enumerate(items)])
-    search = LeakSearch(max_index_rows=100 * HammingIndex().keys_per_fingerprint)
+    search = LeakSearch(max_index_rows=100)
     found = find_leaks(documents(big_spark, rows), benchmark, search)
     assert sorted(found.select("doc_id", "item_id", "similarity").collect()) == expected
 
@@ -72,6 +90,36 @@ def test_edited_copies_are_verified_exactly_and_shuffled_words_or_a_template_are
     assert all(row.doc_id == row.item_id and math.isclose(row.similarity, 40 / 43, abs_tol=0.02) for row in found)
 
 
+def test_shortened_and_edited_copies_at_every_offset_equal_a_brute_force_search(spark):
+    chance = random.Random(5)
+    items = [prose(chance, length) for length in (6, 15, 27, 37, 59, 120)]
+    items += [items[3][:20] + prose(chance, 10), prose(chance, 5) * 4]
+    texts = []
+    # Made-up copies: cut short, edited, pulled apart and with their halves swapped.
+    for item in items:
+        for offset in range(23):
+            kept, half = round(len(item) * chance.choice((0.6, 0.65, 0.7, 0.75))), len(item) // 2
+            first = chance.randint(0, len(item) - kept)
+            copies = [item[first : first + kept], edited(chance, item, len(item) // 7 + 1)]
+            copies += [item[:half] + prose(chance, offset) + item[half:], item[half:] + item[:half]]
+            texts += [prose(chance, offset) + copy + prose(chance, offset % 3 * 10) for copy in copies]
+    table, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, items))
+    found = find_leaks(documents(spark, table), frame(spark, ITEMS, benchmark)).collect()
+    expected = plain_leaks(texts, items)
+    assert len(found) == len(expected)
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == expected
+
+
+def test_a_leak_lies_in_one_passage_of_one_text(spark):
+    chance = random.Random(6)
+    item, other = prose(chance, 40), prose(chance, 60)
+    rows = [(1, item[:20]), (1, other[:20] + item[20:]), (2, item[:20] + other + item[20:]), (3, item[:20] * 3)]
+    rows += [(4, other + item + other + item)] * 2 + [(None, other[:7] + item)]
+    table = documents(spark, [(doc_id, " ".join(words)) for doc_id, words in rows])
+    found = find_leaks(table, frame(spark, ITEMS, [(9, " ".join(item))]))
+    assert by_id(found) == {4: (4, 9, 1.0, 60), None: (None, 9, 1.0, 7)}
+
+
 def test_nulls_repeats_ties_and_a_very_long_text(spark):
     chance = random.Random(3)
     item, long_text = " ".join(prose(chance, 30)), " ".join(prose(chance, 150_000))
@@ -92,5 +140,5 @@ def test_an_empty_benchmark_contaminates_nothing(spark):
 def test_a_stretch_of_a_very_long_item_is_a_leak(spark):
     item = prose(random.Random(4), 100_000)
     table = documents(spark, [(1, " ".join(item[70_000:70_250])), (2, " ".join(item)), (3, " ".join(item[:30]))])
-    found = find_leaks(table, frame(spark, ITEMS, [(1, " ".join(item))]), LeakSearch(index=HammingIndex(radius=3)))
+    found = find_leaks(table, frame(spark, ITEMS, [(1, " ".join(item))]))
     assert sorted(found.select("doc_id", "similarity").collect()) == [(1, 1.0), (2, 1.0)]
