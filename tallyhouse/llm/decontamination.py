@@ -31,7 +31,7 @@ class LeakSearch:
     """What counts as a leak, and how it is looked for.
 
     A passage is a leak if it holds `threshold` of the weight of an item's shingles of `shingle_words`. Items under
-    `min_item_words` are everyday phrases and prove nothing. Those over `MAX_PASSAGE_WORDS` are cut into equal
+    `min_item_words` are a single shingle, and leak only whole. Those over `MAX_PASSAGE_WORDS` are cut into equal
     parts, any of which is a leak. One pass broadcasts at most `max_index_rows`, plus those of one such part.
 
     A passage is as long as the item, plus an eighth of that and one word on each side for what a copy has gained.
@@ -46,6 +46,10 @@ class LeakSearch:
         if self.min_item_words < max(self.shingle_words, 2):
             raise ValueError("An item must be at least two words and one shingle long")
 
+    @property
+    def shingle_widths(self) -> list[int]:
+        return sorted({*range(1, self.min_item_words), self.shingle_words})
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """One row per document (`doc_id`, `text`) and item (`item_id`, `text`) that it holds.
@@ -106,9 +110,10 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
         return F.transform(indices(count), lambda part: F.slice(words, start(part) + 1, start(part + 1) - start(part)))
 
-    items = _with_words(benchmark, "item_id").where(F.size("words") >= search.min_item_words)
+    items = _with_words(benchmark, "item_id")
     items = items.withColumn("words", F.explode(bind(F.col("words"), parts))).withColumn("length", F.size("words"))
-    return items.withColumns({"passage": F.xxhash64("words"), "width": F.lit(search.shingle_words)})
+    width = F.when(F.col("length") < search.min_item_words, F.col("length")).otherwise(search.shingle_words)
+    return items.withColumns({"passage": F.xxhash64("words"), "width": width})
 
 
 def _with_passes(passages: DataFrame, search: LeakSearch) -> DataFrame:
@@ -122,7 +127,7 @@ def _weighted_shingles(passages: DataFrame, search: LeakSearch) -> DataFrame:
 
     The weight is the inverse frequency among the passages, so a shared template weighs little.
     """
-    placed = passages.select("*", F.posexplode(_shingles([search.shingle_words])).alias("offset", "shingle"))
+    placed = passages.select("*", F.posexplode(_shingles(search.shingle_widths)).alias("offset", "shingle"))
     letters = F.length(F.array_join(F.slice("words", F.col("offset") + 1, F.col("width")), ""))
     shingles = placed.groupBy("pass", "passage", "length", "width", "shingle").agg(
         F.min("offset").alias("offset"), F.min(letters).alias("letters")

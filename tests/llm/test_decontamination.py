@@ -127,10 +127,20 @@ def test_nulls_repeats_ties_and_a_very_long_text(spark):
     rows = [(1, f"{long_text} {item}"), (2, item), (2, item), (3, None), (4, ""), (5, "of the"), (None, item)]
     table = with_clashing_columns(documents(spark, rows))
     report = by_id(contamination_report(table, with_clashing_columns(benchmark)))
-    assert report == {n: (n, True, 2, 4, 1.0) for n in (1, 2)} | {n: (n, False, 0, None, 0.0) for n in (3, 4, 5)}
+    leaking = {n: (n, True, 2 + (" of the " in f" {text} "), 4, 1.0) for n, text in rows[:2]}
+    assert report == leaking | {5: (5, True, 1, 8, 1.0)} | {n: (n, False, 0, None, 0.0) for n in (3, 4)}
     kept = drop_contaminated(table, benchmark)
     assert kept.columns == table.columns
-    assert sorted(by_id(kept)) == [3, 4, 5]
+    assert sorted(by_id(kept)) == [3, 4]
+
+
+def test_short_items_leak_only_as_their_whole_sequence_of_words(spark):
+    # Made-up questions and texts.
+    items = ["Zorblat", "Define quonk", "Who built Varn?", "How deep is Olm?", "Where does the Ilse end?", "山多高，水多深？", "?"]
+    texts = [*items, *(f"First this: {item.upper()} - then that" for item in items)]
+    texts += ["Zorblats", "quonk define", "Who built old Varn?", "How deep is it?", "Where does the Ilse go?", "山多高"]
+    found = find_leaks(documents(spark, list(enumerate(texts))), frame(spark, ITEMS, list(enumerate(items))))
+    assert sorted(found.collect()) == [(first + n, n, 1.0, at) for first, at in ((0, 0), (7, 2)) for n in range(6)]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
