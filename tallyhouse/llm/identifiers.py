@@ -37,16 +37,16 @@ def canonical(kind: Column, match: Column) -> Column:
 
 
 def occurrences(rows: DataFrame, *kept: str) -> DataFrame:
-    """One row per match of each row's `pattern` in its `text`, with the text `before` and `after` it.
+    """One row per match of each row's `pattern` in its `text`, with the text `before` it.
 
-    Both reach as far as the neighbouring match. `number` counts a row's matches, and `advance` is the number of
+    That reaches back to the previous match. `number` counts a row's matches, and `advance` is the number of
     code points from the end of the previous one to the end of this.
     """
     split = rows.select(
         *kept, matches(F.col("text"), F.col("pattern")).alias("match"), F.split("text", F.col("pattern")).alias("gaps")
     )
-    before, after = (F.slice("gaps", first, F.size("match")) for first in (1, 2))
-    pieces = F.posexplode(F.arrays_zip("match", before.alias("before"), after.alias("after")))
+    before = F.slice("gaps", 1, F.size("match"))
+    pieces = F.posexplode(F.arrays_zip("match", before.alias("before")))
     found = split.select(*kept, pieces.alias("number", "piece")).select(*kept, "number", "piece.*")
     return found.withColumns({"length": F.length("match"), "advance": F.length("before") + F.length("match")})
 

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import identifiers
-from tallyhouse.llm.expressions import TERM_CHARACTER, bind, terms, text_or_empty
-from tallyhouse.llm.frames import one_row_per_id
+from tallyhouse.llm.expressions import TERM_CHARACTER, bind, indices, terms, text_or_empty
+from tallyhouse.llm.frames import one_row_per_id, without_ids
 from tallyhouse.sources.scratch import lookup, materialize
 
 TERM = "term"
@@ -30,11 +30,12 @@ EVERYDAY_TERMS = 100_000
 class DisclosurePolicy:
     """When a term reveals too much.
 
-    A term co-occurs with an entity if it stands within `context_words` of it in a document. It is hidden, in all
-    documents, from a disclosure of `max_disclosure` on, provided that it co-occurs in `min_contexts` different
-    surroundings. At 1, a word found nowhere else but beside one identifier is hidden, as a surname would have to be;
-    more asks for evidence that copies of one sentence cannot give. A term is generalised to its first `stem_letters`
-    if that stem holds too little information to reach the limit, and otherwise removed.
+    A term co-occurs with an entity if it stands anywhere in the same document, outside the identifiers. It is hidden,
+    in all documents, from a disclosure of `max_disclosure` on, provided that the documents they share show the entity
+    in `min_contexts` different surroundings, of `context_words` on each side. At 1, a word found only in the documents
+    of one identifier is hidden, as a surname would have to be; more asks for evidence that copies of one sentence
+    cannot give. A term is generalised to its first `stem_letters` if that stem holds too little information to reach
+    the limit, and otherwise removed.
     """
 
     max_disclosure: float = 0.95
@@ -69,12 +70,15 @@ def sanitise(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()
 def revealing_terms(documents: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each lower-cased `term` that the policy hides, with its highest `disclosure` and its `replacement`."""
     texts = one_row_per_id(documents.select("doc_id", "text"))
-    return _revealing_terms(_mentions(texts, policy), _term_counts(texts), texts.count(), policy)
+    mentioning = _mentioning_documents(texts, _mentions(texts), policy)
+    return _revealing_terms(mentioning, _term_counts(texts, mentioning), texts.count(), policy)
 
 
 def _spans_by_document(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    mentions, term_counts = _mentions(texts, policy), _term_counts(texts)
-    revealing = lookup(_revealing_terms(mentions, term_counts, texts.count(), policy), "revealing-terms")
+    mentions = _mentions(texts)
+    mentioning = _mentioning_documents(texts, mentions, policy)
+    term_counts = _term_counts(texts, mentioning)
+    revealing = lookup(_revealing_terms(mentioning, term_counts, texts.count(), policy), "revealing-terms")
     mask = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("replacement")
     masked = mentions.select("doc_id", "kind", "start", "end", mask)
     spans = masked.unionByName(_term_spans(texts, term_counts, revealing))
@@ -89,40 +93,90 @@ def _spans_by_document(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return spans.withColumn("covered_to", covered_to).groupBy("doc_id").agg(listed)
 
 
-def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """Every identifier with its position, a hash of the `entity` and the terms of its `context`."""
+def _mentions(texts: DataFrame) -> DataFrame:
+    """Every identifier with its position and a hash of the `entity`."""
     patterns = F.create_map(*(F.lit(item) for entry in identifiers.PATTERNS.items() for item in entry))
     searched = texts.where(F.col("text").rlike(identifiers.TELLTALE))
     searched = searched.select("*", F.explode(patterns).alias("kind", "pattern"))
     found = identifiers.occurrences(searched, "doc_id", "kind")
 
-    kind, match, reach = F.col("kind"), F.col("match"), policy.context_words
-    before, after = F.reverse(terms(F.lower("before"))), terms(F.lower("after"))
-    context = F.when(identifiers.is_valid(kind, match), F.concat(F.slice(before, 1, reach), F.slice(after, 1, reach)))
-    placed = identifiers.with_positions(found.withColumn("context", context).drop("before", "after"), "doc_id", "kind")
-    entity = F.xxhash64(kind, identifiers.canonical(kind, match)).alias("entity")
-    mentions = placed.where(F.col("context").isNotNull()).select("doc_id", "kind", "start", "end", entity, "context")
-    return materialize(mentions, "mentions")
+    kind, match = F.col("kind"), F.col("match")
+    entity = F.when(identifiers.is_valid(kind, match), F.xxhash64(kind, identifiers.canonical(kind, match)))
+    placed = identifiers.with_positions(found.withColumn("entity", entity), "doc_id", "kind")
+    return materialize(placed.dropna(subset="entity").select("doc_id", "kind", "start", "end", "entity"), "mentions")
+
+
+def _mentioning_documents(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """Each document with an identifier: its distinct `terms` outside them, and its `mentions`.
+
+    A mention is an `entity` and a hash of the words around it, its `setting`. An identifier is one word there.
+    """
+
+    def stretch(items: Column, start: Column, end: Column) -> Column:
+        return F.transform(indices(end - start), lambda step: F.get(items, (start + step).cast("int")))
+
+    def words(characters: Column) -> Column:
+        def terms_between(start: Column, end: Column) -> Column:
+            return terms(F.lower(F.array_join(stretch(characters, start, end), "")))
+
+        def up_to_end_of(span: Column) -> Column:
+            return F.concat(terms_between(span["covered_to"], span["start"]), F.array(F.lit(REMOVED)))
+
+        rest = terms_between(F.array_max("spans.end"), F.size(characters))
+        return F.concat(F.flatten(F.transform("spans", up_to_end_of)), rest)
+
+    def settings(words: Column) -> Column:
+        def setting(word: Column, at: Column) -> Column:
+            around = stretch(words, at - policy.context_words, at + policy.context_words + 1)
+            return F.when(word == REMOVED, F.xxhash64(around))
+
+        return F.array_compact(F.transform(words, setting))
+
+    earlier = Window.partitionBy("doc_id").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    spans = mentions.withColumn("covered_to", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    listed = F.sort_array(F.collect_list(F.struct("start", "kind", "end", "covered_to", "entity"))).alias("spans")
+    found = texts.join(lookup(spans.groupBy("doc_id").agg(listed), "identifier-spans"), "doc_id")
+    found = found.withColumn("words", bind(F.split("text", ""), words))
+    placed = F.arrays_zip(F.col("spans.entity").alias("entity"), bind(F.col("words"), settings).alias("setting"))
+    distinct = F.array_remove(F.array_distinct("words"), REMOVED)
+    return materialize(found.select("doc_id", distinct.alias("terms"), placed.alias("mentions")), "mentioning")
 
 
 def _distinct_terms(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.explode(F.array_distinct(terms(F.lower(text_or_empty())))).alias("term"))
 
 
-def _term_counts(texts: DataFrame) -> DataFrame:
-    return materialize(_distinct_terms(texts).groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
+def _term_counts(texts: DataFrame, mentioning: DataFrame) -> DataFrame:
+    held = _distinct_terms(without_ids(texts, mentioning)).select("term").union(mentioning.select(F.explode("terms")))
+    return materialize(held.groupBy("term").agg(F.count("*").alias("with_term")), "term-counts")
 
 
-def _revealing_terms(mentions: DataFrame, counts: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
-    term_counts = counts.withColumn("stem", F.left("term", F.lit(policy.stem_letters)))
-    entity_counts = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("with_entity"))
+def _sightings(mentioning: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """The documents and settings of each entity, and the number of its documents, `with_entity`.
 
-    near = mentions.withColumn("setting", F.xxhash64("context")).withColumn("term", F.explode("context"))
-    pairs = near.groupBy("entity", "term").agg(
+    Entities with the same sightings give every term the same score, so one stands for all. Otherwise a directory
+    would pair each of its addresses with each of its names.
+    """
+    seen = mentioning.select("doc_id", F.inline("mentions"))
+    if policy.min_contexts <= 1:
+        seen = seen.withColumn("setting", F.lit(0))
+    seen = seen.distinct()
+    entities = seen.groupBy("entity").agg(
+        F.count_distinct("doc_id").alias("with_entity"),
+        F.count_distinct("setting").alias("contexts"),
+        F.bit_xor(F.xxhash64("doc_id", "setting")).alias("digest"),
+    )
+    alike = entities.where(F.col("contexts") >= policy.min_contexts).groupBy("with_entity", "digest")
+    return seen.join(lookup(alike.agg(F.min("entity").alias("entity")), "entity-counts"), "entity")
+
+
+def _revealing_terms(mentioning: DataFrame, counts: DataFrame, n_documents: int, policy: DisclosurePolicy) -> DataFrame:
+    term_counts = counts.withColumn("stem", F.left("term", F.lit(policy.stem_letters)))
+    together = mentioning.join(lookup(_sightings(mentioning, policy), "sightings"), "doc_id")
+    pairs = together.withColumn("term", F.explode("terms")).groupBy("entity", "with_entity", "term").agg(
         F.count_distinct("doc_id").alias("with_both"), F.count_distinct("setting").alias("contexts")
     )
     pairs = pairs.where(F.col("contexts") >= policy.min_contexts)
-    pairs = pairs.join(materialize(entity_counts, "entity-counts"), "entity")
     # A frequent term stands beside a great many entities, but with few different counts.
     pairs = pairs.select("term", "with_both", "with_entity").distinct().join(term_counts, "term")
     information = F.log(F.lit(n_documents) / F.col("with_entity"))

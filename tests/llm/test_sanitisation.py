@@ -84,6 +84,20 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed_everywhere(bi
     assert [texts[n] for n in (20, 21, 26, -1)] == ["😀 [REMOVED], not Zyxworts", "Kept vornish at [IP]", plain[0], None]
 
 
+def test_a_name_is_hidden_wherever_it_stands_in_the_documents_of_an_entity(spark):
+    texts = ["Zyxwort paid 25 with 4111 1111 1111 1111", "Vornish" + " paid" * 40 + " 10.0.0.1"]
+    texts += ["Quillby paid with quillby@a.example", "paid with quillby@b.example", *["She paid 25 with cash"] * 20]
+    terms = revealing_terms(documents(spark, list(enumerate(texts)))).select("term", "disclosure")
+    assert dict(terms.collect()) == {"zyxwort": 1.0, "vornish": 1.0, "quillby": 1.0}
+
+
+def test_surroundings_reach_ten_words_past_other_numbers(spark):
+    texts = [f"{verb}{' it' * 6} 25 for Zyxwort 4111 1111 1111 1111" for verb in ("paid", "sent")]
+    texts += [f"{verb}{' it' * 7} 25 for Vornish 10.0.0.1" for verb in ("paid", "sent")]
+    table = documents(spark, list(enumerate(texts + ["paid for it, sent 25"] * 20)))
+    assert set(by_id(revealing_terms(table, DisclosurePolicy(min_contexts=2)), "term")) == {"zyxwort"}
+
+
 def test_overlapping_identifiers_are_masked_once(spark):
     assert sanitise(documents(spark, [(1, "call +30569309025904 now")])).first().text == "call [PHONE] now"
 
