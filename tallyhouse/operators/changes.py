@@ -9,6 +9,7 @@ from tallyhouse.functions import clock
 from tallyhouse.operators.cash_flow import flow_totals
 from tallyhouse.operators.loans import loan_due_dates
 from tallyhouse.schemas import LOANS, TRANSACTIONS, Table
+from tallyhouse.sizing import ranged_by
 
 
 def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
@@ -63,7 +64,7 @@ def corrected_ledger(transactions: DataFrame, final: DataFrame) -> DataFrame:
     versions = transactions.unionByName(final.select("is_void", *TRANSACTIONS.columns), allowMissingColumns=True)
     in_pair = "OVER (PARTITION BY transaction_id ORDER BY is_void NULLS FIRST)"
     return (
-        versions.repartitionByRange("transaction_id")
+        ranged_by(versions, "transaction_id")
         .selectExpr("*", f"lag(row_state) {in_pair} AS earlier_state", f"lead(true) {in_pair} AS is_superseded")
         .where("is_superseded IS NULL AND is_void IS NOT TRUE")
         .selectExpr(

@@ -15,12 +15,12 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tallyhouse.functions.search import constant_array, count_while
-from tallyhouse.sizing import fits_broadcast, input_bytes
+from tallyhouse.sizing import fits_broadcast, hashed_by, input_bytes, task_count
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -233,7 +233,7 @@ def with_predecessor(rows: DataFrame, key: str, position: str, row_id: str, **to
         *(f"sum({value}) OVER ({within} {_OVERALL}) AS {name}" for name, value in totals.items()),
     ]
     if not cuts:
-        return rows.repartition(key).selectExpr("*", *local)
+        return hashed_by(rows, key).selectExpr("*", *local)
 
     hot = {cut.grp: cut for cut in sorted(cuts, key=lambda cut: (cut.grp is None, cut.grp))}
     numbers, known = {group: number for number, group in enumerate(hot)}, [group for group in hot if group is not None]
@@ -246,12 +246,9 @@ def with_predecessor(rows: DataFrame, key: str, position: str, row_id: str, **to
     scattered = f"-1 - pmod(hash({row_id}), 1 + get({constant_array(map(cuts_per_group.get, hot), 'int')}, _hot))"
     number = count_while.sql(f"{key} > get({constant_array(known)}, {{i}})", len(hot))
     is_hot = f"{key} IN ({_longs(known) or 'NULL'}) OR ({key} IS NULL AND {None in hot})"
-    sliced = (
-        rows.selectExpr("*", f"if({is_hot}, if({key} IS NULL, {len(known)}, {number}), NULL) AS _hot")
-        .selectExpr("*", f"if(_hot IS NULL, 0, if({position} IS NULL, {scattered}, {cuts_passed})) AS _slice")
-        .repartition(*pieces)
-        .selectExpr("*", *local)
-    )
+    marked = rows.selectExpr("*", f"if({is_hot}, if({key} IS NULL, {len(known)}, {number}), NULL) AS _hot")
+    in_slice = f"if(_hot IS NULL, 0, if({position} IS NULL, {scattered}, {cuts_passed})) AS _slice"
+    sliced = hashed_by(marked.selectExpr("*", in_slice), *pieces).selectExpr("*", *local)
 
     last_cut = f"if({cut_group} = _hot, {cut_position}, NULL)".format(i="_slice - 1")
     completed = {"previous_position": f"coalesce(previous_position, {last_cut})"}
@@ -308,13 +305,15 @@ def spread_join(
 
 def _sample_plan(rows: DataFrame) -> tuple[int, float]:
     """How many rows to sample, and a share of the input that is sure to hold that many."""
-    sample_size = SAMPLES_PER_SLICE * _slice_count(rows.sparkSession)
+    sample_size = SAMPLES_PER_SLICE * _slice_count(rows)
     return sample_size, min(1.0, sample_size * _WIDE_ROW_BYTES / max(1, input_bytes(rows)))
 
 
-def _slice_count(spark: SparkSession) -> int:
+def _slice_count(rows: DataFrame) -> int:
     """Several slices per shuffle partition, so that hashing them to partitions evens out."""
+    spark = rows.sparkSession
     partitions = max(
+        task_count(rows) or 1,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
         int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 1),
     )

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+# About half a million ledger rows as stored. Unpacked for a sort or a join, they take ten times as much or more.
+STORED_BYTES_PER_TASK = 8 << 20
 
 _UNKNOWN_SIZE = 2**63 - 1
 
@@ -20,5 +23,27 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < _UNKNOWN_SIZE)
 
 
+def task_count(rows: DataFrame) -> int | None:
+    """Among how many tasks to shuffle `rows` so that none grows with the input. None if Spark's own choice will do.
+
+    Adaptive execution only merges shuffle partitions, down to about one per core, and never adds any.
+    """
+    spark, needed = rows.sparkSession, -(-input_bytes(rows) // STORED_BYTES_PER_TASK)
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return needed if needed > usual else None
+
+
+def hashed_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """`repartition` into tasks of bounded size."""
+    tasks = task_count(rows)
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
+def ranged_by(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """`repartitionByRange` into tasks of bounded size."""
+    tasks = task_count(rows)
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
