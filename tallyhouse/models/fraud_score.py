@@ -9,7 +9,8 @@ from tallyhouse.models.training import Features, Model, ModelFolder, ranking_qua
 from tallyhouse.operators.fraud import along_accounts
 from tallyhouse.operators.fraud_insight import verdicts
 from tallyhouse.operators.hot_keys import earlier, later, overall, tied
-from tallyhouse.sources.scratch import lookup
+from tallyhouse.sizing import bounded_join
+from tallyhouse.sources.scratch import temporary
 
 _AT_NIGHT = "int(txn_hour BETWEEN {} AND {})".format(*ODD_HOURS)
 _IN_BURST = f"int(seconds_to_neighbour < {60 * BREAK_MINUTES})"
@@ -31,13 +32,18 @@ FEATURES = Features(
 )
 
 
-def describe_transactions(transactions: DataFrame) -> DataFrame:
-    """What the model sees of each transaction: a debit's size against its account's, and its nearest debit."""
-    sized = transactions.selectExpr("*", "if(amount < 0, ln(1 - double(amount)), NULL) AS log_size")
+def describe_transactions(transactions: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """What the model sees of each transaction: a debit's size against its account's, and its nearest debit.
+
+    With `labels`, at most one per transaction, each also gets its `label`.
+    """
+    log_size = "if(amount < 0, ln(1 - double(amount)), NULL)"
     debit_time = "if(amount < 0, transaction_date, NULL)"
+    labelled = transactions if labels is None else bounded_join(transactions, labels, ["transaction_id"], "left")
     history = along_accounts(
-        sized,
-        size_total=overall("sum", "log_size"),
+        labelled,
+        source=transactions,
+        size_total=overall("sum", log_size),
         debit_count=overall("sum", "int(amount < 0)"),
         previous_at=earlier("max", debit_time),
         tied_debits=tied("sum", "int(amount < 0)"),
@@ -47,10 +53,11 @@ def describe_transactions(transactions: DataFrame) -> DataFrame:
     return history.selectExpr(
         "transaction_id",
         "transaction_date",
+        *([] if labels is None else ["label"]),
         *FEATURES.categorical,
         "hour(transaction_date) AS txn_hour",
-        "log_size",
-        "log_size - try_divide(size_total, debit_count) AS relative_size",
+        f"{log_size} AS log_size",
+        f"{log_size} - try_divide(size_total, debit_count) AS relative_size",
         f"if(account_id IS NOT NULL AND {debit_time} IS NOT NULL, {nearest}, NULL) AS seconds_to_neighbour",
     )
 
@@ -64,16 +71,21 @@ def score(model: Model, transactions: DataFrame) -> DataFrame:
 def train_and_score(
     transactions: DataFrame, reviews: DataFrame, folder: ModelFolder, test_from: str = "2025-07-01"
 ) -> DataFrame:
-    """Learn from the reviewed transactions dated before `test_from`, score all, and test on the other reviews."""
-    labels = lookup(verdicts(reviews).withColumnRenamed("is_fraud", "label"), "verdicts")
-    labelled = (
-        describe_transactions(transactions)
-        .join(labels, "transaction_id", "left")
+    """Learn from the reviewed transactions dated before `test_from`, score all, and test on the other reviews.
+
+    Verdicts grow with the ledger, so they are joined to it while its rows are still narrow. The accounts' histories
+    are then described once, for both learning and scoring.
+    """
+    labels = verdicts(reviews).withColumnRenamed("is_fraud", "label")
+    described = (
+        describe_transactions(transactions, labels)
         .selectExpr("*", split("label", f"transaction_date < TIMESTAMP_NTZ '{test_from}'") + " AS split")
+        .drop("transaction_date")
     )
-    model = FEATURES.fit_probability(labelled.where("split = 'train'"), "label")
-    scored = FEATURES.predict(model, labelled, "fraud_score")
-    scores = folder.scores.replace(scored.select("transaction_id", "split", "label", "fraud_score"))
+    with temporary(described, "described_transactions") as labelled:
+        model = FEATURES.fit_probability(labelled.where("split = 'train'"), "label")
+        scored = FEATURES.predict(model, labelled, "fraud_score")
+        scores = folder.scores.replace(scored.select("transaction_id", "split", "label", "fraud_score"))
     folder.save(model)
     folder.report(ranking_quality(scores.where("split = 'test'"), "label", "fraud_score"))
     return scores

@@ -20,9 +20,9 @@ FINDING_COLUMNS = ("transaction_id", "account_id", "transaction_date", "amount")
 MIN_BASELINE_DEBITS = 10
 
 
-def along_accounts(transactions: DataFrame, **measures: Measure) -> DataFrame:
-    """Transactions with measures taken along their account's history."""
-    return running(transactions, ["account_id"], clock.micros.sql(), "transaction_id", **measures)
+def along_accounts(transactions: DataFrame, source: DataFrame | None = None, **measures: Measure) -> DataFrame:
+    """Transactions with measures taken along their account's history. See `SlicedGroups` for `source`."""
+    return running(transactions, ["account_id"], clock.micros.sql(), "transaction_id", source, **measures)
 
 
 def with_debit_gaps(transactions: DataFrame, **totals: str) -> DataFrame:

@@ -161,23 +161,30 @@ class SlicedGroups:
     row per slice. The rows on a cut form a slice of their own. They all have the same result, which the
     totals alone give, so that slice is scattered freely and even a huge tie never meets in one task.
 
-    Null is a key like any other, and a null position comes before all others.
+    Null is a key like any other, and a null position comes before all others. If `rows` are costly to compute, a
+    `source` with the same keys and positions is sampled in their place.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], position: str, row_id: str):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], position: str, row_id: str, source: DataFrame | None = None
+    ):
         self._keys = list(keys)
-        rows = rows.selectExpr("*", f"greatest({position}, {_FIRST_POSITION}L) AS _position")
-        self._cuts = _Cuts(rows, keys, "_position")
+        self._tasks = task_count(rows)
+        positioned = ["*", f"greatest({position}, {_FIRST_POSITION}L) AS _position"]
+        rows = rows.selectExpr(*positioned)
+        self._cuts = _Cuts(rows if source is None else source.selectExpr(*positioned), keys, "_position")
         self.rows = self._cuts.with_slices(rows, row_id)
         self.is_hot = self._cuts.is_hot
         # A further window within these needs no shuffle after `measure`, and sees the whole of an ordinary group.
-        self.pieces = [*self._keys, "_slice", "_shard"]
+        # Without cuts the slice is a constant, and Spark would shuffle a second time if that were among them.
+        self.pieces = [*self._keys, "_slice", "_shard"] if self._cuts.points else self._keys
 
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add a column per measure to `self.rows`, or to rows derived from them. All calls share a shuffle."""
         window = f"PARTITION BY {', '.join(self.pieces)} ORDER BY _position"
         # Shuffling first means that the measures' inputs are computed afterwards and do not travel.
-        local = rows.repartition(*self.pieces).selectExpr(
+        shuffled = rows.repartition(self._tasks, *self.pieces) if self._tasks else rows.repartition(*self.pieces)
+        local = shuffled.selectExpr(
             "*", *(f"{m.aggregate}({m.value}) OVER ({window} {m.frame}) AS {name}" for name, m in measures.items())
         )
         if not self._cuts.points:
@@ -212,9 +219,16 @@ class SlicedGroups:
         return totals.selectExpr(*(f"{key} AS _of_{key}" for key in [*self._keys, "_slice"]), *carried)
 
 
-def running(rows: DataFrame, keys: Sequence[str], position: str, row_id: str, **measures: Measure) -> DataFrame:
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    row_id: str,
+    source: DataFrame | None = None,
+    **measures: Measure,
+) -> DataFrame:
     """`rows` with one more column per measure, taken along `position` within each group of `keys`."""
-    groups = SlicedGroups(rows, keys, position, row_id)
+    groups = SlicedGroups(rows, keys, position, row_id, source)
     return groups.measure(groups.rows, **measures).drop("_position", "_slice", "_shard")
 
 

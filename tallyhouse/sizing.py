@@ -45,5 +45,12 @@ def ranged_by(rows: DataFrame, *order: str | Column) -> DataFrame:
     return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
 
 
+def bounded_join(large: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A join on evenly spread keys, in as many tasks as `large` needs."""
+    if tasks := task_count(large):
+        large, other = large.repartition(tasks, *keys), other.repartition(tasks, *keys)
+    return large.join(other, keys, how)
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))

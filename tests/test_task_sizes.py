@@ -7,7 +7,8 @@ from collections import Counter
 import pytest
 
 from tallyhouse import schemas, sizing
-from tallyhouse.plans import upkeep
+from tallyhouse.plans import learning, upkeep
+from tallyhouse.sources import scratch
 from tallyhouse.sources.bank import DataFolder
 from tests.metering import task_meter
 
@@ -65,3 +66,10 @@ def metered(plan, bank: DataFolder) -> Counter:
 
 def test_the_close_sorts_a_bounded_share_of_the_ledger_per_task(bank):
     assert metered(upkeep.bank_update_run, bank)["largest_task"] < LEDGER_ROWS / 4
+
+
+def test_fraud_scores_move_the_ledger_once_for_verdicts_and_once_for_histories(bank, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_ROWS", LEDGER_ROWS // 100)
+    measured = metered(learning.fraud_model_scores, bank)
+    assert measured["shuffled"] < 2.3 * LEDGER_ROWS
+    assert measured["largest_task"] < LEDGER_ROWS / 4
