@@ -14,9 +14,10 @@ from tallyhouse.operators.changes import apply_defaults
 from tallyhouse.operators.constraints import mark_duplicates, mark_orphans
 from tallyhouse.operators.hot_keys import spread_join
 from tallyhouse.schemas import BANK_TABLES, TEXT, Table
+from tallyhouse.sizing import bounded_join
 from tallyhouse.sources import csv_export, csv_files
 from tallyhouse.sources.bank import Bank, Warehouse
-from tallyhouse.sources.csv_format import lines_of, parse_lines, rejected_lines
+from tallyhouse.sources.csv_format import lines_of, parse_lines, rejected_lines, with_plain_lines, without_plain_lines
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import StoredTable
 
@@ -64,14 +65,12 @@ def quarantine_of(table: Table) -> str:
 
 
 def _load_table(lines: DataFrame, table: Table, warehouse: Warehouse, tag: str) -> None:
-    parsed = parse_lines(lines, table)
-    if table.parent:
-        parsed = mark_orphans(parsed, table, warehouse.scan(table.parent))
-    with cached(parsed):
-        judged = mark_duplicates(parsed, table)
+    with cached(without_plain_lines(parse_lines(lines, table), table)) as parsed:
+        linked = mark_orphans(parsed, table, warehouse.scan(table.parent)) if table.parent else parsed
+        judged = mark_duplicates(linked, table)
         outputs = {
             table.name: judged.where("fault IS NULL").select(*table.columns),
-            quarantine_of(table): rejected_lines(judged),
+            quarantine_of(table): rejected_lines(with_plain_lines(judged, table)),
         }
         stored = for_each(warehouse.spark, outputs, lambda name: warehouse.write(name, outputs[name], tag).count())
         data_lines = parsed.count()
@@ -96,10 +95,9 @@ def _load_table_strictly(
     lines: DataFrame, table: Table, warehouse: Warehouse, earlier_logs: list[DataFrame]
 ) -> DataFrame:
     files = lines_of(lines, table).select("folder", "file_name").distinct()
-    parsed = parse_lines(lines, table)
-    if table.parent:
-        parsed = mark_orphans(parsed, table, warehouse.read(f"folder_{table.parent.name}"), ["folder"])
-    with cached(parsed):
+    with cached(parse_lines(lines, table)) as parsed:
+        if table.parent:
+            parsed = mark_orphans(parsed, table, warehouse.read(f"folder_{table.parent.name}"), ["folder"])
         log = _file_log(files, mark_duplicates(parsed, table, ["folder"]), earlier_logs)
         log = warehouse.stored(f"folder_{table.name}_log").replace(log)
         loaded_folders = log.where("status = 'loaded'").select("folder")
@@ -170,13 +168,15 @@ def export_and_reload(bank: Bank, export: str, warehouse: Warehouse) -> DataFram
     load_files(csv_files.read_lines(bank.spark, export), warehouse)
 
     def outcomes(table: Table) -> DataFrame:
-        loaded = warehouse.scan(table).select(table.key, F.struct(*table.columns).alias("loaded"))
+        values = [column for column in table.columns if column != table.key]
+        copies = (f"{column} AS loaded_{column}" for column in values)
+        loaded = warehouse.scan(table).selectExpr(table.key, *copies, "true AS is_loaded")
         key = f"try_cast(substring_index(raw_line, ',', 1) AS bigint) AS {table.key}"
         rejected = warehouse.read(quarantine_of(table)).selectExpr(key, "outcome")
-        compared = F.when(F.struct(*table.columns) == F.col("loaded"), "identical").otherwise("changed")
+        is_same = " AND ".join(f"{column} <=> loaded_{column}" for column in values)
+        compared = F.expr(f"if(is_loaded AND {is_same}, 'identical', 'changed')")
         return (
-            sources[table]
-            .join(loaded.unionByName(rejected, allowMissingColumns=True), table.key, "left")
+            bounded_join(sources[table], loaded.unionByName(rejected, allowMissingColumns=True), [table.key], "left")
             .groupBy(F.lit(table.name).alias("table_name"), F.coalesce("outcome", compared).alias("outcome"))
             .agg(*control_figures(table.control_column))
         )

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.operators.hot_keys import overall, running, spread_join
 from tallyhouse.schemas import BANK_TABLES, Table
 from tallyhouse.sources.csv_format import fault, field_rule, split_lines
 from tallyhouse.sources.scratch import materialize
@@ -93,13 +93,18 @@ def check_foreign_keys(lines: DataFrame) -> DataFrame:
 
 
 def mark_orphans(parsed: DataFrame, table: Table, parents: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Give a fault to each sound line whose parent is not among the loaded `parents` of the same `scope`."""
+    """Give a fault to each sound line whose parent is not among the loaded `parents` of the same `scope`.
+
+    Only keys are shuffled to find the missing parents. Those are usually few enough to broadcast.
+    """
     link = [*scope, table.parent.key]
-    is_orphan = f"fault IS NULL AND {table.parent.key} IS NOT NULL AND has_parent IS NULL"
+    wanted = parsed.where(f"fault IS NULL AND {table.parent.key} IS NOT NULL").select(*link).distinct()
+    missing = materialize(wanted.join(parents, link, "left_anti"), "missing_parents")
+    is_orphan = "fault IS NULL AND lacks_parent"
     return (
-        spread_join(parsed, parents.selectExpr(*link, "true AS has_parent"), link, "file_name, line_no", "left")
+        spread_join(parsed, missing.selectExpr(*link, "true AS lacks_parent"), link, "file_name, line_no", "left")
         .withColumn("fault", F.expr(f"if({is_orphan}, {fault('orphan', table.parent.key)}, fault)"))
-        .drop("has_parent")
+        .drop("lacks_parent")
     )
 
 
@@ -109,14 +114,10 @@ def mark_duplicates(parsed: DataFrame, table: Table, scope: Sequence[str] = ())
     Only keys and places are shuffled to find the repeated keys. Those are usually few enough to broadcast.
     """
     key, place = [*scope, table.key], "struct(file_name, line_no)"
-    repeated = materialize(
-        parsed.where("fault IS NULL")
-        .groupBy(*key)
-        .agg(F.expr(f"min({place}) AS first_place"), F.expr("count(*) AS lines"))
-        .where("lines > 1")
-        .drop("lines"),
-        "repeated_keys",
-    )
+    sound = parsed.where("fault IS NULL").select(*key, "file_name", "line_no")
+    firsts = running(sound, key, "0L", "file_name, line_no", first_place=overall("min", place))
+    repeats = firsts.where(f"{place} > first_place").select(*key, "first_place")
+    repeated = materialize(repeats.distinct(), "repeated_keys")
     is_duplicate = f"fault IS NULL AND {place} > first_place"
     return (
         spread_join(parsed, repeated, key, "file_name, line_no", "left")

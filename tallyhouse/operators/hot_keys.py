@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from tallyhouse.functions.search import constant_array, count_while
-from tallyhouse.sizing import fits_broadcast, hashed_by, input_bytes, task_count
+from tallyhouse.sizing import bounded_join, fits_broadcast, hashed_by, input_bytes, task_count
 
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
@@ -308,13 +308,15 @@ def spread_join(
     it, the facts of hot keys are salted and only their lookup rows are copied. Adaptive execution is no
     substitute: it does not split a join whose lookup side is an aggregate or another join on the same key.
     """
-    cuts = None if fits_broadcast(lookup) else _Cuts(facts, keys)
-    if cuts is None or not cuts.points:
+    if fits_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
+    cuts = _Cuts(facts, keys)
+    if not cuts.points:
+        return bounded_join(facts, lookup, list(keys), how)
     salted = facts.selectExpr("*", f"hash({row_id}) & ({cuts.ways} - 1) AS _salt")
     same_types = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     copies = same_types.selectExpr("*", f"explode(sequence(0, {cuts.ways} - 1)) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return bounded_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _sample_plan(rows: DataFrame) -> tuple[int, float]:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.schemas import BANK_TABLES
 from tallyhouse.sources import csv_export, filesystem
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import lookup, materialize
 
 LINES_PER_FILE = 250_000
 
@@ -33,8 +33,8 @@ def read_lines(spark: SparkSession, landing: str) -> DataFrame:
     """
     if any(csv_export.is_half_replaced(spark, f"{landing}/{table.name}") for table in BANK_TABLES):
         raise RuntimeError(f"The export in {landing} was stopped midway. Run it again before loading it.")
-    ordered = materialize(in_read_order(located_lines(spark.read, landing)), "landing")
-    blocks = materialize(describe_blocks(ordered, landing), "landing_blocks")
+    ordered = materialize(in_read_order(located_lines(spark.read, landing)), "landing", compression="zstd")
+    blocks = lookup(describe_blocks(ordered, landing), "landing_blocks")
     if blocks.where(F.col("file_name").rlike(rf"/({_TABLE})\.csv\z")).isEmpty():
         raise FileNotFoundError(f"{landing} holds no FOLDER/TABLE.csv and no TABLE/part-N.csv")
     return number_lines(ordered, blocks)

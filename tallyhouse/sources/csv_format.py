@@ -107,6 +107,17 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def without_plain_lines(parsed: DataFrame, table: Table) -> DataFrame:
+    """Parsed lines in less space: `raw_line` is null where it is just the `record` of the typed columns."""
+    ended = parsed.selectExpr("*", r"if(endswith(raw_line, '\r'), '\r', '') AS ending")
+    return ended.withColumn("raw_line", F.nullif("raw_line", F.concat(record(table.schema), "ending")))
+
+
+def with_plain_lines(parsed: DataFrame, table: Table) -> DataFrame:
+    """Undo `without_plain_lines`."""
+    return parsed.withColumn("raw_line", F.coalesce("raw_line", F.concat(record(table.schema), "ending")))
+
+
 def fault(outcome: str, column_name: str) -> str:
     """SQL for a value of the `fault` column."""
     return f"named_struct('outcome', '{outcome}', 'column_name', '{column_name}')"

@@ -44,14 +44,14 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
             filesystem.remove_own_folder(spark, _handed_out.pop())
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table.
 
     This is for a costly result that a lazy plan reads several times, and for a lookup whose true size Spark has
     to know in order to decide on broadcasting it.
     """
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,10 +7,12 @@ from collections import Counter
 import pytest
 
 from tallyhouse import schemas, sizing
-from tallyhouse.plans import learning, upkeep
+from tallyhouse.jobs.loading import load_files
+from tallyhouse.plans import learning, loading, upkeep
 from tallyhouse.sources import scratch
-from tallyhouse.sources.bank import DataFolder
+from tallyhouse.sources.bank import DataFolder, Warehouse
 from tests.metering import task_meter
+from tests.rows import csv_lines, values
 
 LEDGER_ROWS, ACCOUNTS = 80_000, 1_000
 
@@ -73,3 +75,15 @@ def test_fraud_scores_move_the_ledger_once_for_verdicts_and_once_for_histories(b
     measured = metered(learning.fraud_model_scores, bank)
     assert measured["shuffled"] < 2.3 * LEDGER_ROWS
     assert measured["largest_task"] < LEDGER_ROWS / 4
+
+
+def test_the_round_trip_compares_a_bounded_share_of_the_ledger_per_task(bank):
+    assert metered(loading.export_reload_run, bank)["largest_task"] < LEDGER_ROWS / 4
+
+
+def test_orphans_and_repeats_are_quarantined_as_delivered(spark):
+    # These faulty lines are made up for the test.
+    refused = ["1,,credit,,", "1,,credit,,\r", "01,,CREDIT,5.0,\r", "2,9,credit,5.00,\r", '3,9,"credit",\\N,', ",,,,"]
+    warehouse = Warehouse.scratch(spark, "bank")
+    load_files(csv_lines(spark, {"a/accounts.csv": ["1,,credit,,", *refused]}), warehouse, [schemas.ACCOUNTS])
+    assert values(warehouse.read("accounts_quarantine"), "line_no", "raw_line") == list(enumerate(refused, 3))
