@@ -13,8 +13,8 @@ from tallyhouse.operators.audit import column_profiles, control_figures
 from tallyhouse.operators.changes import apply_defaults
 from tallyhouse.operators.constraints import mark_duplicates, mark_orphans
 from tallyhouse.operators.hot_keys import spread_join
-from tallyhouse.schemas import BANK_TABLES, TEXT, Table
-from tallyhouse.sizing import bounded_join
+from tallyhouse.schemas import BANK_TABLES, TEXT, TRANSACTIONS, Table
+from tallyhouse.sizing import bounded_join, ranged_by
 from tallyhouse.sources import csv_export, csv_files
 from tallyhouse.sources.bank import Bank, Warehouse
 from tallyhouse.sources.csv_format import lines_of, parse_lines, rejected_lines, with_plain_lines, without_plain_lines
@@ -22,11 +22,18 @@ from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.stored import StoredTable
 
 
-def create_tables(bank: Bank, warehouse: Warehouse) -> DataFrame:
-    """Store the four core tables under their declared schemas, and profile what was stored."""
+def create_tables(bank: Bank, warehouse: Warehouse, by_account: bool = False) -> DataFrame:
+    """Store the four core tables under their declared schemas, and profile what was stored.
+
+    `by_account` suits a bank that is stored for reporting. One shuffle puts each account's transactions side by
+    side, and every report and view then sums an account where it lies. Corrections touch fewer files without it.
+    """
 
     def store(table: Table) -> tuple[str, DataFrame]:
-        return table.name, warehouse.write(table.name, apply_defaults(bank.scan(table), table))
+        rows = apply_defaults(bank.scan(table), table)
+        if by_account and table is TRANSACTIONS:
+            rows = ranged_by(rows, "account_id", table.key).sortWithinPartitions("account_id", table.key)
+        return table.name, warehouse.write(table.name, rows)
 
     return column_profiles(dict(for_each(warehouse.spark, BANK_TABLES, store)))
 

@@ -54,7 +54,7 @@ def ledger_reports(bank: Bank, account_id: int | None) -> list[Report]:
 @contextmanager
 def fraud_reports(bank: Bank) -> Iterator[list[Report]]:
     """Four reports from one shuffle of the ledger."""
-    with cached(fraud.suspects(bank.transactions)) as suspects:
+    with cached(fraud.suspects(bank.transactions.drop("merchant_category"))) as suspects:
         yield [
             Report("amount_outliers", "amount", lambda: fraud.outlier_findings(suspects)),
             Report("odd_hour_purchases", "amount", lambda: fraud.odd_hour_purchases(suspects)),

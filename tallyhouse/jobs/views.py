@@ -13,6 +13,7 @@ from typing import NamedTuple
 from tallyhouse.concurrency import for_each
 from tallyhouse.functions import bands, clock, fraud_rules, money, sigma
 from tallyhouse.schemas import BANK_TABLES
+from tallyhouse.sizing import task_count
 from tallyhouse.sources.bank import Bank, Warehouse
 
 
@@ -56,11 +57,10 @@ FRAUD_FLAGS = View(
         SELECT /*+ BROADCAST(busiest) */ *, pmod(xxhash64(transaction_id), shards) AS shard
         FROM {{transactions}} LEFT JOIN busiest USING (account_id)
         WHERE account_id IS NOT NULL
-        DISTRIBUTE BY account_id, shard
     ), entries AS (
         SELECT *, if(amount < 0, transaction_date, NULL) AS debit_at,
             if(amount < 0 AND shard IS NOT NULL, {clock.slot_of.sql(_SLOT)}, NULL) AS slot
-        FROM scattered
+        FROM (SELECT /*+ REPARTITION(account_id, shard) */ * FROM scattered)
     ), history AS (
         SELECT {_FLAG_COLUMNS}, slot,
             {_for_moments("coalesce(whole_{name}, sum({value}) OVER whole_shard) AS {name}")},
@@ -76,13 +76,13 @@ FRAUD_FLAGS = View(
         FROM (SELECT *, {fraud_rules.dashboard_label.sql()} AS label FROM history)
         LATERAL VIEW explode(if(closes_slot, array(false, true), array(false))) AS is_witness
         WHERE is_witness OR opens_slot OR label IS NOT NULL
+    ), seated AS (
+        SELECT /*+ REPARTITION(account_id, meeting, apart) */ *, if(meeting IS NULL, transaction_id, NULL) AS apart
+        FROM meetings
     ), compared AS (
         SELECT *, (transaction_date - lag(transaction_date) OVER met) div INTERVAL 1 MINUTE AS minutes_since_last
-        FROM meetings
-        WINDOW met AS (
-            PARTITION BY account_id, meeting, if(meeting IS NULL, transaction_id, NULL)
-            ORDER BY transaction_date, transaction_id
-        )
+        FROM seated
+        WINDOW met AS (PARTITION BY account_id, meeting, apart ORDER BY transaction_date, transaction_id)
     )
     SELECT {_FLAG_COLUMNS}, coalesce(label, '{fraud_rules.RAPID_FIRE}') AS fraud_flag
     FROM compared
@@ -161,11 +161,14 @@ def register_views(bank: Bank, warehouse: Warehouse, views: Iterable[View] = ALL
     """Create or replace views over a bank's tables in the warehouse's namespace.
 
     This session can also read each by its bare name, and a later one gets them back from `Warehouse.attach`.
+    A view that repartitions a large ledger does so into as many tasks as the ledger needs at this time.
     """
     elsewhere = {} if bank is warehouse else {table.name: bank.sql_name(table) for table in BANK_TABLES}
+    tasks = task_count(bank.transactions)
 
     def register(view: View) -> None:
-        warehouse.define_view(view.name, view.query, elsewhere)
+        query = view.query.replace("REPARTITION(", f"REPARTITION({tasks}, ") if tasks else view.query
+        warehouse.define_view(view.name, query, elsewhere)
         warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view.name} AS TABLE {warehouse.namespace}.{view.name}")
 
     for_each(warehouse.spark, views, register)

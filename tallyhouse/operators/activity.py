@@ -15,6 +15,11 @@ def ledger_end(transactions: DataFrame) -> Column:
     return transactions.agg(clock.day_of("max(transaction_date)")).scalar()
 
 
+def monthly_amounts(transactions: DataFrame) -> DataFrame:
+    """What a monthly report needs of each transaction. A `month` takes far less of a shuffle than the time does."""
+    return transactions.select("transaction_id", "account_id", clock.month_of().alias("month"), "amount")
+
+
 def with_customer(
     rows: DataFrame, customers: DataFrame, row_id: str, *columns: str | Column, how: str = "inner"
 ) -> DataFrame:

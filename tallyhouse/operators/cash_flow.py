@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
-from tallyhouse.operators.activity import with_owner
+from tallyhouse.operators.activity import monthly_amounts, with_owner
 from tallyhouse.operators.customer_history import effective_updates
 from tallyhouse.operators.hot_keys import running, so_far
 from tallyhouse.sources.scratch import materialize
@@ -47,8 +47,8 @@ def monthly_cash_flow(transactions: DataFrame) -> DataFrame:
 def regional_cash_flow(transactions: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
     """Inflow and outflow per month and owner's present region."""
     return (
-        with_owner(transactions, accounts, customers, "region")
-        .groupBy("region", clock.month_of().alias("month"))
+        with_owner(monthly_amounts(transactions), accounts, customers, "region")
+        .groupBy("region", "month")
         .agg(*flow_totals())
         .withColumn("month", clock.month_label())
         .drop("txn_count")

@@ -283,8 +283,8 @@ def _cut_rows(rows: DataFrame, key: str, position: str, row_id: str, totals: dic
         (drawn if totals else drawn.where("draw < 1"))
         .groupBy("grp", F.expr(f"if(draw < 1, floor(draw * {sample_size}), NULL) AS bucket"))
         .agg(
-            F.expr(f"min_by({position}, draw) AS pos"),
-            F.expr(f"min_by({row_id}, draw) AS id"),
+            F.expr(f"min_by({position}, if(draw < 1, draw, NULL)) AS pos"),
+            F.expr(f"min_by({row_id}, if(draw < 1, draw, NULL)) AS id"),
             *(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()),
         )
         .withColumns({name: F.expr(f"sum({name}) OVER (PARTITION BY grp)") for name in sums})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
-from tallyhouse.operators.activity import customer_totals, fill_quiet_months, with_account
+from tallyhouse.operators.activity import customer_totals, fill_quiet_months, monthly_amounts, with_account
 from tallyhouse.operators.hot_keys import earlier, running, so_far
 from tallyhouse.sizing import fits_broadcast
 from tallyhouse.sources.scratch import materialize
@@ -34,8 +34,8 @@ def account_statement(transactions: DataFrame, account_id: int) -> DataFrame:
 def monthly_spend_change(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each customer's spend per month, against their previous month that had any transaction."""
     return (
-        with_account(transactions, accounts.select("account_id", "customer_id"))
-        .groupBy("customer_id", clock.month_of().alias("month"))
+        with_account(monthly_amounts(transactions), accounts.select("account_id", "customer_id"))
+        .groupBy("customer_id", "month")
         .agg(money.outflow().alias("total_spend"))
         .selectExpr(
             "customer_id",

@@ -43,7 +43,7 @@ def reopen_bank_run(spark: SparkSession, data_dir: str) -> DataFrame:
     A new session with a namespace of its own stands for the later one, which inherits no name.
     """
     stored = Warehouse.scratch(spark, "bank")
-    loading.create_tables(DataFolder(spark, data_dir), stored)
+    loading.create_tables(DataFolder(spark, data_dir), stored, by_account=True)
     reports = reporting.write_all_reports(stored)
 
     reopened = Warehouse(sibling_session(spark), stored.location, f"{stored.namespace}_reopened").attach()

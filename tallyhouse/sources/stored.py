@@ -10,11 +10,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.sizing import input_bytes
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.scratch import scratch_path
 
 # A restart repeats only the last writes, so only their tags are remembered.
 REMEMBERED_TAGS = 16
+# What comes from more input than this is compressed harder. Less is not, as Spark broadcasts by the size of the files.
+DENSELY_PACKED_BYTES = 64 << 20
 
 
 class Write(NamedTuple):
@@ -142,7 +145,8 @@ class StoredTable:
             return self.read_tagged(tag)
         number = self._number + 1
         folder = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet(f"{self.path}/{folder}")
+        codec = "zstd" if input_bytes(rows) > DENSELY_PACKED_BYTES else None
+        rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet(f"{self.path}/{folder}", compression=codec)
         self._schema = rows.schema
         writes = [*kept, self._described(Write(folder, merges))]
         tagged = dict([*self._tagged.items(), (tag, folder)][-REMEMBERED_TAGS:]) if tag else self._tagged

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from tallyhouse import schemas, sizing
-from tallyhouse.jobs.loading import load_files
-from tallyhouse.plans import learning, loading, upkeep
+from tallyhouse.jobs.loading import create_tables, load_files
+from tallyhouse.operators.fraud import account_baselines
+from tallyhouse.plans import learning, loading, reporting, upkeep
 from tallyhouse.sources import scratch
 from tallyhouse.sources.bank import DataFolder, Warehouse
 from tests.metering import task_meter
@@ -87,3 +88,16 @@ def test_orphans_and_repeats_are_quarantined_as_delivered(spark):
     warehouse = Warehouse.scratch(spark, "bank")
     load_files(csv_lines(spark, {"a/accounts.csv": ["1,,credit,,", *refused]}), warehouse, [schemas.ACCOUNTS])
     assert values(warehouse.read("accounts_quarantine"), "line_no", "raw_line") == list(enumerate(refused, 3))
+
+
+def test_reports_and_reopened_views_take_a_bounded_share_of_the_ledger_per_task(bank):
+    assert metered(reporting.reopen_bank_run, bank)["largest_task"] < LEDGER_ROWS / 4
+
+
+def test_a_ledger_stored_by_account_is_summed_where_it_lies(bank):
+    warehouse = Warehouse.scratch(bank.spark, "bank")
+    create_tables(bank, warehouse, by_account=True)
+    with task_meter(bank.spark) as measured:
+        account_baselines(warehouse.transactions).collect()
+    assert measured["shuffled"] < 1.1 * ACCOUNTS
+    assert sorted(warehouse.transactions.collect()) == sorted(bank.transactions.collect())
