@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock
+from tallyhouse.operators.hot_keys import overall, running
 from tallyhouse.schemas import CREDIT_TYPES, DEBIT_TYPES, Table
 from tallyhouse.sources.scratch import lookup
 
 # Two bookings of the same event agree in everything but their id.
-_EVENT = "struct(account_id, transaction_date, amount, merchant_category, transaction_type) AS event"
+_EVENT = ("account_id", "transaction_date", "amount", "merchant_category", "transaction_type")
+_IS_INCOMPLETE = "account_id IS NULL OR transaction_date IS NULL OR amount IS NULL"
 
 
 def control_figures(column: str) -> list[Column]:
@@ -49,22 +51,22 @@ def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
 def ledger_convention_audit(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per transaction and way in which it would distort the reports.
 
-    Doubtful accounts and doubled events are rare. Aggregates find them, and only they are joined to the ledger.
+    Doubtful accounts are rare. An aggregate finds them, and only they are joined to the ledger. Events are nearly as
+    many as rows, so an aggregate would hold them all. They are sorted instead, in tasks of bounded size.
     """
     issues = {
-        "missing_value": "account_id IS NULL OR transaction_date IS NULL OR amount IS NULL",
+        "missing_value": _IS_INCOMPLETE,
         "sign_mismatch": (
             f"(amount > 0 AND transaction_type IN {DEBIT_TYPES}) OR (amount < 0 AND transaction_type IN {CREDIT_TYPES})"
         ),
         "unknown_account": "is_unknown",
         "before_opening": f"{clock.day_of.sql()} < opened_date",
-        "double_booking": "transaction_id > first_id",
+        "double_booking": f"transaction_id > first_id AND NOT ({_IS_INCOMPLETE})",
     }
     found = ", ".join(f"if({condition}, '{issue}', NULL)" for issue, condition in issues.items())
     return (
-        transactions.selectExpr("*", _EVENT)
+        running(transactions, _EVENT, "0L", "transaction_id", first_id=overall("min", "transaction_id"))
         .join(lookup(_doubtful_accounts(transactions, accounts), "doubtful_accounts"), "account_id", "left")
-        .join(lookup(_doubled_events(transactions), "doubled_events"), "event", "left")
         .selectExpr("transaction_id", f"explode(array({found})) AS issue", "account_id")
         .where("issue IS NOT NULL")
     )
@@ -81,15 +83,6 @@ def _doubtful_accounts(transactions: DataFrame, accounts: DataFrame) -> DataFram
     )
 
 
-def _doubled_events(transactions: DataFrame) -> DataFrame:
-    return (
-        transactions.dropna(subset=["account_id", "transaction_date", "amount"])
-        .groupBy(F.expr(_EVENT))
-        .agg(F.expr("min(transaction_id) AS first_id"), F.expr("count(*) AS bookings"))
-        .where("bookings > 1")
-    )
-
-
 def constraint_audit(tables: dict[Table, DataFrame]) -> DataFrame:
     """One row per value of the typed tables that breaks the schema: where it is, the `rule` and the `found_value`.
 

@@ -8,8 +8,9 @@ import pytest
 
 from tallyhouse import schemas, sizing
 from tallyhouse.jobs.loading import create_tables, load_files
+from tallyhouse.operators.audit import ledger_convention_audit
 from tallyhouse.operators.fraud import account_baselines
-from tallyhouse.plans import learning, loading, reporting, upkeep
+from tallyhouse.plans import learning, loading, quality, reporting, upkeep
 from tallyhouse.sources import scratch
 from tallyhouse.sources.bank import DataFolder, Warehouse
 from tests.metering import task_meter
@@ -101,3 +102,17 @@ def test_a_ledger_stored_by_account_is_summed_where_it_lies(bank):
         account_baselines(warehouse.transactions).collect()
     assert measured["shuffled"] < 1.1 * ACCOUNTS
     assert sorted(warehouse.transactions.collect()) == sorted(bank.transactions.collect())
+
+
+def test_the_audit_holds_a_bounded_share_of_the_events_per_task(bank):
+    assert metered(quality.ledger_convention_audit, bank)["largest_task"] < LEDGER_ROWS / 4
+
+
+def test_one_event_booked_throughout_the_ledger_is_audited_in_parts(bank, monkeypatch):
+    event = bank.transactions.where("transaction_id = 7").drop("transaction_id").hint("broadcast")
+    copies = scratch.materialize(bank.transactions.select("transaction_id").crossJoin(event), "copies")
+    monkeypatch.setattr(sizing, "STORED_BYTES_PER_TASK", sizing.input_bytes(copies) // 16)
+    with task_meter(bank.spark) as measured:
+        found = ledger_convention_audit(copies, bank.accounts).select("transaction_id", "issue").collect()
+    assert sorted(found) == [(number, "double_booking") for number in range(1, LEDGER_ROWS)]
+    assert measured["largest_task"] < LEDGER_ROWS / 4
