@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import clock
 from tallyhouse.functions.bands import COOLING_OFF_DAYS
 from tallyhouse.models.training import Features, Model, ModelFolder, ranking_quality
 from tallyhouse.operators.activity import ledger_end, with_owner
@@ -35,11 +36,13 @@ def describe_customers(
 ) -> DataFrame:
     """Each customer's history as it stood some `days_back` from the ledger's end, and whether they `went_dormant`.
 
-    All cutoffs come from one pass over the ledger.
+    All cutoffs come from one pass over the ledger, in which a task sums up a bounded share of the accounts.
     """
-    dated = with_owner(transactions.where("transaction_date IS NOT NULL"), accounts, customers)
+    dated = transactions.where("transaction_date IS NOT NULL")
+    days = dated.select("transaction_id", "account_id", clock.day_of().alias("day"))
     return (
-        dated.select("customer_id", F.datediff(ledger_end(transactions), "transaction_date").alias("from_end"))
+        with_owner(days, accounts, customers, gathered=True)
+        .select("customer_id", F.datediff(ledger_end(transactions), "day").alias("from_end"))
         .selectExpr("*", f"explode(array({', '.join(map(str, days_back))})) AS days_back")
         .selectExpr("customer_id", "days_back", "from_end - days_back AS age")
         .groupBy("customer_id", "days_back")

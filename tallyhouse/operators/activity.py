@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
-from tallyhouse.operators.hot_keys import spread_join
+from tallyhouse.operators.hot_keys import gathering_join, spread_join
 from tallyhouse.sizing import fits_broadcast
 
 
@@ -38,12 +38,21 @@ def account_owners(accounts: DataFrame, customers: DataFrame, *columns: str | Co
 
 
 def with_owner(
-    transactions: DataFrame, accounts: DataFrame, customers: DataFrame, *columns: str | Column, how: str = "inner"
+    transactions: DataFrame,
+    accounts: DataFrame,
+    customers: DataFrame,
+    *columns: str | Column,
+    how: str = "inner",
+    gathered: bool = False,
 ) -> DataFrame:
     """Transactions with `customer_id` and the given columns of their owner. A left join keeps those without one.
 
     Unless both lookups can be broadcast they are joined to each other first, so the ledger moves once at most.
+    If `gathered`, a large ledger always moves. Otherwise an aggregate by customer may hold them all in every task.
     """
+    if gathered:
+        owned = account_owners(accounts, customers, *columns, how=how)
+        return gathering_join(transactions, owned, ["account_id"], "transaction_id", how)
     holders, owners = accounts.select("account_id", "customer_id"), customers.select("customer_id", *columns)
     if fits_broadcast(holders) and fits_broadcast(owners):
         return transactions.join(holders, "account_id", how).join(owners, "customer_id", how)

@@ -310,6 +310,13 @@ def spread_join(
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
+    return gathering_join(facts, lookup, keys, row_id, how)
+
+
+def gathering_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
+) -> DataFrame:
+    """A `spread_join` that shuffles large facts whatever the lookup, so that a task has a bounded share of the keys."""
     cuts = _Cuts(facts, keys)
     if not cuts.points:
         return bounded_join(facts, lookup, list(keys), how)

@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse import schemas, sizing
 from tallyhouse.jobs.loading import create_tables, load_files
+from tallyhouse.operators.activity import with_owner
 from tallyhouse.operators.audit import ledger_convention_audit
 from tallyhouse.operators.fraud import account_baselines
 from tallyhouse.plans import learning, loading, quality, reporting, upkeep
@@ -116,3 +117,15 @@ def test_one_event_booked_throughout_the_ledger_is_audited_in_parts(bank, monkey
         found = ledger_convention_audit(copies, bank.accounts).select("transaction_id", "issue").collect()
     assert sorted(found) == [(number, "double_booking") for number in range(1, LEDGER_ROWS)]
     assert measured["largest_task"] < LEDGER_ROWS / 4
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "100k"])
+def test_dormancy_sums_up_a_bounded_share_of_the_customers_per_task(bank, broadcast_limit):
+    bank.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    owned = with_owner(bank.transactions, bank.accounts, bank.customers, gathered=True)
+    held = owned.selectExpr("spark_partition_id() AS task", "customer_id").distinct().collect()
+    assert max(Counter(row.task for row in held).values()) < ACCOUNTS / 8
+
+
+def test_dormancy_joins_a_bounded_share_of_the_ledger_per_task(bank):
+    assert metered(learning.dormancy_model, bank)["largest_task"] < LEDGER_ROWS / 4
