@@ -9,6 +9,7 @@ from tallyhouse.functions import clock
 from tallyhouse.functions.bands import COOLING_OFF_DAYS
 from tallyhouse.models.training import Features, Model, ModelFolder, ranking_quality
 from tallyhouse.operators.activity import ledger_end, with_owner
+from tallyhouse.sizing import hashed_by
 from tallyhouse.sources.scratch import cached
 
 # A customer is Dormant after this many days without a transaction.
@@ -36,16 +37,18 @@ def describe_customers(
 ) -> DataFrame:
     """Each customer's history as it stood some `days_back` from the ledger's end, and whether they `went_dormant`.
 
-    All cutoffs come from one pass over the ledger, in which a task sums up a bounded share of the accounts.
+    All cutoffs come from one pass over the ledger, in which a task sums up a bounded share of the accounts. Those
+    sums are then added up for a bounded share of the customers. A single aggregate by customer would end in the
+    session's fixed number of tasks, however large the bank.
     """
     dated = transactions.where("transaction_date IS NOT NULL")
     days = dated.select("transaction_id", "account_id", clock.day_of().alias("day"))
-    return (
+    per_account = (
         with_owner(days, accounts, customers, gathered=True)
-        .select("customer_id", F.datediff(ledger_end(transactions), "day").alias("from_end"))
+        .withColumn("from_end", F.datediff(ledger_end(transactions), "day"))
         .selectExpr("*", f"explode(array({', '.join(map(str, days_back))})) AS days_back")
-        .selectExpr("customer_id", "days_back", "from_end - days_back AS age")
-        .groupBy("customer_id", "days_back")
+        .selectExpr("*", "from_end - days_back AS age")
+        .groupBy("account_id", "_salt", "customer_id", "days_back")
         .agg(
             F.expr("count_if(age >= 0) AS txn_count"),
             F.expr("min(if(age >= 0, age, NULL)) AS idle_days"),
@@ -53,6 +56,17 @@ def describe_customers(
             *(F.expr(f"count_if(age >= 0 AND age < {days}) AS recent_{days}") for days in _RECENT_DAYS),
             F.expr(f"count_if(age BETWEEN -{HORIZON_DAYS} AND -1) = 0 AS went_dormant"),
         )
+    )
+    return (
+        hashed_by(per_account, "customer_id", "days_back")
+        .groupBy("customer_id", "days_back")
+        .agg(
+            F.expr("sum(txn_count) AS txn_count"),
+            F.expr("min(idle_days) AS idle_days"),
+            F.expr("max(tenure_days) AS tenure_days"),
+            *(F.expr(f"sum(recent_{days}) AS recent_{days}") for days in _RECENT_DAYS),
+            F.expr("bool_and(went_dormant) AS went_dormant"),
+        )
         .where("txn_count > 0")
     )
 

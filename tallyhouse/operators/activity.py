@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import clock, money
 from tallyhouse.operators.hot_keys import gathering_join, spread_join
-from tallyhouse.sizing import fits_broadcast
+from tallyhouse.sizing import fits_broadcast, input_bytes
 
 
 def ledger_end(transactions: DataFrame) -> Column:
@@ -48,10 +48,14 @@ def with_owner(
     """Transactions with `customer_id` and the given columns of their owner. A left join keeps those without one.
 
     Unless both lookups can be broadcast they are joined to each other first, so the ledger moves once at most.
-    If `gathered`, a large ledger always moves. Otherwise an aggregate by customer may hold them all in every task.
+    If `gathered`, a large ledger always moves, and the rows have the `_salt` of a `gathering_join`. Otherwise an
+    aggregate by customer may hold them all in every task.
     """
     if gathered:
         owned = account_owners(accounts, customers, *columns, how=how)
+        # A hash join holds none of the ledger. It cannot spill, so the owners must be known to be the smaller side.
+        if input_bytes(accounts) and input_bytes(owned) <= input_bytes(transactions):
+            owned = owned.hint("shuffle_hash")
         return gathering_join(transactions, owned, ["account_id"], "transaction_id", how)
     holders, owners = accounts.select("account_id", "customer_id"), customers.select("customer_id", *columns)
     if fits_broadcast(holders) and fits_broadcast(owners):

@@ -310,20 +310,23 @@ def spread_join(
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, list(keys), how)
-    return gathering_join(facts, lookup, keys, row_id, how)
+    return gathering_join(facts, lookup, keys, row_id, how).drop("_salt")
 
 
 def gathering_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner"
 ) -> DataFrame:
-    """A `spread_join` that shuffles large facts whatever the lookup, so that a task has a bounded share of the keys."""
+    """A `spread_join` that shuffles large facts whatever the lookup, so that a task has a bounded share of the keys.
+
+    The added `_salt` tells the parts of a hot key apart. Grouping by it and the keys needs no further shuffle.
+    """
     cuts = _Cuts(facts, keys)
     if not cuts.points:
-        return bounded_join(facts, lookup, list(keys), how)
+        return bounded_join(facts, lookup, list(keys), how).withColumn("_salt", F.lit(0))
     salted = facts.selectExpr("*", f"hash({row_id}) & ({cuts.ways} - 1) AS _salt")
     same_types = lookup.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
     copies = same_types.selectExpr("*", f"explode(sequence(0, {cuts.ways} - 1)) AS _salt")
-    return bounded_join(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return bounded_join(salted, copies, [*keys, "_salt"], how)
 
 
 def _sample_plan(rows: DataFrame) -> tuple[int, float]:

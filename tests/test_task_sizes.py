@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas, sizing
 from tallyhouse.jobs.loading import create_tables, load_files
+from tallyhouse.models.dormancy import describe_customers
 from tallyhouse.operators.activity import with_owner
 from tallyhouse.operators.audit import ledger_convention_audit
 from tallyhouse.operators.fraud import account_baselines
 from tallyhouse.plans import learning, loading, quality, reporting, upkeep
 from tallyhouse.sources import scratch
 from tallyhouse.sources.bank import DataFolder, Warehouse
+from tests.comparison import query
 from tests.metering import task_meter
 from tests.rows import csv_lines, values
 
@@ -129,3 +132,40 @@ def test_dormancy_sums_up_a_bounded_share_of_the_customers_per_task(bank, broadc
 
 def test_dormancy_joins_a_bounded_share_of_the_ledger_per_task(bank):
     assert metered(learning.dormancy_model, bank)["largest_task"] < LEDGER_ROWS / 4
+
+
+def test_dormancy_meets_more_customers_with_more_tasks(bank):
+    transactions = bank.transactions.withColumn("account_id", F.col("transaction_id"))
+    accounts = transactions.selectExpr("account_id", "account_id AS customer_id")
+    with task_meter(bank.spark) as measured:
+        described = describe_customers(transactions, accounts, accounts.select("customer_id"), (0,)).collect()
+    assert len(described) == LEDGER_ROWS
+    assert measured["largest_task"] < LEDGER_ROWS / 4
+
+
+def test_dormancy_moves_the_ledger_once_and_does_not_sort_it(bank):
+    described = describe_customers(bank.transactions, bank.accounts, bank.customers.hint("broadcast"), (91,))
+    with task_meter(bank.spark) as measured:
+        described.collect()
+    assert measured["shuffled"] < LEDGER_ROWS + 3.5 * ACCOUNTS
+    assert "Sort" not in described._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dormancy_adds_up_all_accounts_of_a_customer_and_all_parts_of_a_busy_one(bank):
+    still_used = "account_id % 3 = 1 OR transaction_date < '2025-07-01'"
+    described = describe_customers(bank.transactions.where(still_used), bank.accounts, bank.customers, (91, 165))
+    expected = query(
+        bank.path,
+        f"""
+        WITH aged AS (
+            SELECT *, (max(transaction_date) OVER ())::DATE - transaction_date::DATE - days_back AS age
+            FROM bank_transactions, (VALUES (91), (165)) AS cutoffs(days_back) WHERE {still_used}
+        )
+        SELECT customer_id, days_back, count(*) FILTER (age >= 0), min(age) FILTER (age >= 0), max(age),
+            count(*) FILTER (age BETWEEN 0 AND 29), count(*) FILTER (age BETWEEN 0 AND 90),
+            count(*) FILTER (age BETWEEN 0 AND 364), count(*) FILTER (age BETWEEN -91 AND -1) = 0
+        FROM aged JOIN bank_accounts USING (account_id) GROUP BY 1, 2 HAVING max(age) >= 0
+        """,
+    )
+    assert {row[-1] for row in expected} == {False, True}
+    assert sorted(map(tuple, described.collect())) == sorted(expected)
